@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridmargin.operators import skew
 from gridmargin.operators.frames import named, one_row_each, record
@@ -33,6 +34,8 @@ def connected_components(links: DataFrame, graph: list[str], a: str, b: str) ->
 
 def _label_in_tasks(edges: DataFrame, graph: list[str], n_edges: int) -> DataFrame:
     """Deal whole graphs into buckets of bounded size, and label each bucket with NumPy."""
+    schema = edges.select(*graph, *named(node=F.col("low"), component=F.col("low"))).schema
+    arrow_schema = to_arrow_schema(schema)
 
     # Defined here so that it is sent by value and executors need not have this package.
     def label(bucket: pa.Table) -> pa.Table:
@@ -57,15 +60,14 @@ def _label_in_tasks(edges: DataFrame, graph: list[str], n_edges: int) -> DataFra
             np.minimum.at(root, np.maximum(low, high), np.minimum(low, high))
             while (root != root[root]).any():
                 root = root[root]
-        return nodes.append_column("component", nodes["node"].take(root))
+        return nodes.append_column("component", nodes["node"].take(root)).cast(arrow_schema)
 
     n_tasks = edges.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(4 * n_tasks, math.ceil(n_edges / skew.MAX_GROUP_ROWS))
-    labelled = edges.select(*graph, *named(node=F.col("low"), component=F.col("low")))
     return (
         edges.withColumn("_bucket", F.pmod(F.xxhash64(*graph), F.lit(n_buckets)))
         .groupBy("_bucket")
-        .applyInArrow(label, labelled.schema)
+        .applyInArrow(label, schema)
     )
 
 
