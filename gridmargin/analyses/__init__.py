@@ -1,5 +1,6 @@
 """Analyses built on the methods, as functions from DataFrames to a DataFrame.
 
 `margins` always means rows from `sound_margins`, `scores` one score per zone and MTU as from
-`lowest_ratio`, and `prices` one price per zone and instant as from `clean_prices`.
+`lowest_ratio`, `prices` one price per zone and instant as from `clean_prices`, and `members` the
+price groups as from `memberships`.
 """

@@ -18,9 +18,9 @@ from gridmargin.functions.verdicts import rate_aggregates
 from gridmargin.operators.convergence import (
     converged_periods,
     group_spreads,
+    listed_memberships,
     member_prices,
     spread,
-    zone_groups,
 )
 from gridmargin.operators.frames import union_all
 from gridmargin.operators.prices import RECENCY, quotes, usable
@@ -32,14 +32,14 @@ from gridmargin.schema import TIME, ZONE, ZONE_MTU
 _TOLERANCES = {"n_within_cent": 0.015, "n_within_1": 1.005, "n_within_10": 10.005}
 
 
-def monthly_convergence(prices: DataFrame, groups: DataFrame) -> DataFrame:
+def monthly_convergence(prices: DataFrame, members: DataFrame) -> DataFrame:
     """Per zone and UTC month, how often its group had one price, or nearly so.
 
     Only instants at which the zone has a price of its own count.
     """
     n_converged = F.count_if(F.col("spread") == 0)
     return (
-        group_spreads(prices, groups, own_instants=True)
+        group_spreads(prices, members, own_instants=True)
         .groupBy(ZONE, utc_month(TIME).alias("month_start"))
         .agg(
             F.count("*").alias("n_instants"),
@@ -52,10 +52,10 @@ def monthly_convergence(prices: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def spread_by_band(scores: DataFrame, prices: DataFrame, groups: DataFrame) -> DataFrame:
+def spread_by_band(scores: DataFrame, prices: DataFrame, members: DataFrame) -> DataFrame:
     """The price spread in each zone's group, by the band of the zone's score at the same MTU."""
     return (
-        scores.join(group_spreads(prices, groups), ZONE_MTU, "left")
+        scores.join(group_spreads(prices, members), ZONE_MTU, "left")
         .groupBy(ZONE, band_index().alias("band_index"))
         .agg(
             F.count("*").alias("n_mtus"),
@@ -71,7 +71,7 @@ def compare_groups(
     zone_scores: DataFrame, prices: DataFrame, variants: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """One zone's monthly result under the price-convergence method, for each variant of its group."""
-    converged = converged_periods(prices, zone_groups(prices.sparkSession, variants))
+    converged = converged_periods(prices, listed_memberships(prices.sparkSession, variants))
     return (
         zone_scores.select(TIME, "score", F.explode(F.lit(list(variants))).alias("variant"))
         .join(converged.withColumnRenamed(ZONE, "variant"), ["variant", TIME], "left")
@@ -113,7 +113,7 @@ def _after_exclusion(is_excluded: Column) -> list[Column]:
     return [F.count_if(is_excluded).alias("n_excluded_mtus"), *rate_aggregates(remaining)]
 
 
-def flipped_by_corrections(delivered: DataFrame, groups: DataFrame) -> DataFrame:
+def flipped_by_corrections(delivered: DataFrame, members: DataFrame) -> DataFrame:
     """The instants at which a zone converges by either its first or its current prices, not both."""
     both_prices = (
         usable(quotes(delivered, with_recency=True))
@@ -126,7 +126,7 @@ def flipped_by_corrections(delivered: DataFrame, groups: DataFrame) -> DataFrame
     was_converged, is_converged = F.col("spread_first") == 0, F.col("spread_current") == 0
     change = F.when(is_converged, "now_converged").otherwise("no_longer_converged")
     return (
-        member_prices(both_prices, groups)
+        member_prices(both_prices, members.where("is_member"))
         .groupBy(ZONE_MTU)
         .agg(spread("first").alias("spread_first"), spread("current").alias("spread_current"))
         .where(was_converged != is_converged)

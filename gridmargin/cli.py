@@ -18,7 +18,7 @@ from gridmargin.jobs.assessments import (
     run_assessment,
 )
 from gridmargin.jobs.backfill import ScoreHistory
-from gridmargin.operators.convergence import converged_periods, zone_groups
+from gridmargin.operators.convergence import converged_periods, listed_memberships, memberships
 from gridmargin.operators.prices import clean_prices
 from gridmargin.operators.reports import in_reading_order
 from gridmargin.plans.catalog import QUERIES
@@ -63,8 +63,11 @@ def _assess_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _converged(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find the periods in which each zone's group had one price."""
-    groups = spark.read.parquet(args.groups) if args.groups else zone_groups(spark)
-    converged = converged_periods(clean_prices(read_prices(spark, args.path)), groups)
+    if args.groups:
+        members = memberships(spark.read.parquet(args.groups))
+    else:
+        members = listed_memberships(spark)
+    converged = converged_periods(clean_prices(read_prices(spark, args.path)), members)
     return ResultFolder(spark, args.output).write("converged_mtus", converged)
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gridmargin.functions.text import trimmed
+from gridmargin.functions.text import empty_to_null
 
 # Spark's cast also accepts "1d", "0x1p3" and "Infinity", which are not numbers in our sources.
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL = r"(?U:\A\s*+)([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)(?U:\s*+\z)"
+
+# The usual spelling, which needs no trimming and cannot overflow.
+_PLAIN_DECIMAL = r"\A-?\d{1,18}+(?:\.\d*+)?\z"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -34,22 +37,22 @@ def canonical(number: Column | str) -> Column:
     return nan_to_null(number) + 0.0
 
 
-def parse_number(text: Column | str, decimal_comma: bool = False) -> Column:
+def parse_number(text: Column, decimal_comma: bool = False) -> Column:
     """The finite decimal number that the text spells, else null.
 
     With `decimal_comma` every comma is read as a point, so a thousands separator makes the text
     unreadable instead of silently changing its value.
     """
-    digits = trimmed(text)
     if decimal_comma:
-        digits = F.replace(digits, F.lit(","), F.lit("."))
-    return finite_or_null(F.when(digits.rlike(_DECIMAL), digits).try_cast("double")) + 0.0
+        text = F.replace(text, F.lit(","), F.lit("."))
+    unusual = finite_or_null(empty_to_null(F.regexp_extract(text, _DECIMAL, 1)).try_cast("double"))
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).otherwise(unusual) + 0.0
 
 
 def as_number(frame: DataFrame, name: str, decimal_comma: bool = False) -> Column:
     """A column of any numeric or text type as a double, null where it holds no number."""
     if isinstance(frame.schema[name].dataType, StringType):
-        return parse_number(name, decimal_comma)
+        return parse_number(F.col(name), decimal_comma)
     return nan_to_null(F.col(name).cast("double"))
 
 

@@ -17,7 +17,12 @@ _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 def trimmed(text: Column | str) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
+    ends = (text, F.substring(text, -1, 1))
+    is_bare = (F.least(*ends) >= "!") & (F.greatest(*ends) < "\x7f")
+    return F.when(is_bare, F.col(text) if isinstance(text, str) else text).otherwise(
+        F.btrim(text, F.lit(WHITE_SPACE))
+    )
 
 
 def empty_to_null(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from gridmargin.functions.numbers import whole_quotient
-from gridmargin.functions.text import trimmed
+from gridmargin.functions.text import WHITE_SPACE
 
 # Durations in microseconds.
 SECOND = 1_000_000
@@ -21,10 +21,10 @@ HOUR = 3600 * SECOND
 DAY = 24 * HOUR
 
 # Spark's cast alone is too lenient: it reads "12:00" as noon today and "2025" as New Year.
-_DATE_AND_MINUTE = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d{1,6})?"
+_DATE_AND_MINUTE = r"\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d"
+_PLAIN_TIME = rf"\A{_DATE_AND_MINUTE}:[0-5]\dZ?\z"
+_SECONDS = r":[0-5]\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
-_SECONDS_POSITION = len("YYYY-MM-DD HH:MM") + 1
 
 
 def instant(moment: datetime) -> Column:
@@ -38,27 +38,37 @@ def wall_clock_as_utc(wall_clock: Column) -> Column:
     return F.timestamp_micros((since_epoch.cast("decimal(18,6)") * SECOND).cast("long"))
 
 
-def parse_time(text: Column | str, formats: Sequence[str] = ()) -> Column:
+def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
     """The instant that the text spells, else null.
 
     Readable text is a date, a space or `T`, hours and minutes, then optional seconds with up to
     six decimals and an optional `Z` or `±HH:MM`. No offset means UTC. `formats` adds Spark
     datetime patterns for other UTC layouts, such as `dd/MM/yyyy HH:mm`.
     """
-    text = trimmed(text)
-    with_offset = (
-        F.when(text.rlike(rf"\A{_DATE_AND_MINUTE}(?:{_SECONDS})?\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE_AND_MINUTE}(?:{_SECONDS})?{_OFFSET}\z"), text)
-    )
-    # The cast only reads an offset that follows seconds.
-    has_seconds = F.substring(with_offset, _SECONDS_POSITION, 1) == ":"
-    complete = F.when(has_seconds, with_offset).otherwise(
-        F.overlay(with_offset, F.lit(":00"), _SECONDS_POSITION, 0)
+
+    def ends_with(tail: str) -> Column:
+        return text.rlike(rf"(?U:\A\s*+){_DATE_AND_MINUTE}{tail}(?U:\s*+\z)")
+
+    # The cast reads an offset only after seconds, and assumes the session's zone without one.
+    bare = F.btrim(text, F.lit(WHITE_SPACE))
+    complete = (
+        F.when(ends_with(_SECONDS), F.concat(bare, F.lit("Z")))
+        .when(ends_with(_SECONDS + _OFFSET), bare)
+        .when(ends_with(_OFFSET), F.overlay(bare, F.lit(":00"), len("YYYY-MM-DD HH:MM") + 1, 0))
+        .when(ends_with(""), F.concat(bare, F.lit(":00Z")))
     )
     others = [
-        F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{layout} X")) for layout in formats
+        F.try_to_timestamp(F.concat(bare, F.lit(" Z")), F.lit(f"{layout} X")) for layout in formats
     ]
-    return F.coalesce(complete.try_cast("timestamp"), *others)
+    unusual = F.coalesce(complete.try_cast("timestamp"), *others)
+    return F.when(text.rlike(_PLAIN_TIME), _parse_plain_time(text)).otherwise(unusual)
+
+
+def _parse_plain_time(text: Column) -> Column:
+    """Nearly all text has the plain layout, whose fields are quicker to add up than to cast."""
+    hours, minutes, seconds = (F.substring(text, at, 2).try_cast("long") for at in (12, 15, 18))
+    days = F.unix_date(text.try_cast("date"))
+    return F.timestamp_seconds(((days * 24 + hours) * 60 + minutes) * 60 + seconds)
 
 
 def as_utc(frame: DataFrame, name: str) -> Column:

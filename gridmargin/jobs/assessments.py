@@ -113,7 +113,7 @@ class _Run:
         members = sorted({member for group in groups.values() for member in group})
         prices = clean_prices(self.inputs["prices"], members)
         return convergence.converged_periods(
-            prices, convergence.zone_groups(prices.sparkSession, groups)
+            prices, convergence.listed_memberships(prices.sparkSession, groups)
         )
 
 

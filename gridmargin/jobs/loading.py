@@ -3,30 +3,33 @@
 Each job writes the table, and beside it `files`: the rows and columns that every file delivered.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmargin.functions.numbers import nan_to_null
 from gridmargin.operators.prices import parse_prices
-from gridmargin.sources.constraints import read_constraints
+from gridmargin.sources.constraints import stack_constraints
 from gridmargin.sources.delimited import TextFiles
+from gridmargin.sources.footers import read_footers
 from gridmargin.sources.links import with_link_numbers
-from gridmargin.sources.provenance import PROVENANCE, SOURCE_FILE
 from gridmargin.storage.results import ResultFolder
 
 
 def load_constraints(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Combine a folder's Parquet files into the table `constraints`, with NaN as null."""
-    delivered = read_constraints(spark, folder, with_source_file=True)
+    footers = read_footers(spark, folder)
+    delivered = stack_constraints(spark, footers)
     numbers = {name: nan_to_null(name) for name, kind in delivered.dtypes if kind == "double"}
     results = ResultFolder(spark, output)
     table = results.write("constraints", delivered.withColumns(numbers))
 
-    n_columns = len(table.drop(*PROVENANCE, SOURCE_FILE).columns)
-    report = table.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(
-        F.count("*").alias("n_rows"), F.lit(n_columns).alias("n_columns")
-    )
-    results.write("files", report)
+    report = {
+        "file_name": [footer.path.rpartition("/")[2] for footer in footers],
+        "n_rows": [footer.n_rows for footer in footers],
+        "n_columns": [footer.n_columns for footer in footers],
+    }
+    results.write("files", spark.createDataFrame(pa.table(report)))
     return table
 
 

@@ -32,18 +32,23 @@ def cluster_profiles(profiles: DataFrame, k: int = 6, seed: int = 0) -> DataFram
     Clusters are numbered from the lowest mean margin to the highest.
     """
     profiles = materialize(profiles)
-    centres = [[]]
-    if not profiles.isEmpty():
-        vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        model = KMeans(k=k, seed=seed).fit(vectors)
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    centres = sorted(_learn_centres(profiles, k, seed), key=sum)
 
     def candidate(centre: Column, number: Column) -> Column:
         squares = F.zip_with("profile", centre, lambda own, typical: (own - typical) ** 2)
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
         return record(distance=distance, cluster_id=number, centre=centre)
 
-    nearest = F.array_min(F.transform(F.lit(centres), candidate))
+    nearest = F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), candidate))
     return profiles.withColumn("nearest", nearest).select(
         *profiles.columns, "nearest.cluster_id", "nearest.centre", "nearest.distance"
     )
+
+
+def _learn_centres(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
+    # MLlib's k-means fails on too few distinct points, but then each is its own best centre.
+    distinct = profiles.select("profile").distinct().take(k + 1)
+    if len(distinct) <= k:
+        return [row.profile for row in distinct]
+    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    return [centre.tolist() for centre in KMeans(k=k, seed=seed).fit(vectors).clusterCenters()]

@@ -12,44 +12,72 @@ from pyspark.sql import functions as F
 from gridmargin.functions.text import trimmed
 from gridmargin.functions.times import as_utc
 from gridmargin.operators.frames import one_row_each, record
-from gridmargin.operators.skew import lookup_join
+from gridmargin.operators.skew import fits_broadcast, lookup_join
 from gridmargin.rules import HOME_PRICE_GROUPS
 from gridmargin.schema import MARGIN_COLUMNS, TIME, ZONE, ZONE_MTU, MarginColumns, require_columns
 
 GROUP_INPUTS = ("assessed_zone", "member_zone")
 
 
-def zone_groups(
-    spark: SparkSession, groups: Mapping[str, Iterable[str]] = HOME_PRICE_GROUPS
-) -> DataFrame:
-    """A table of price groups from a mapping of each assessed zone to its members."""
-    pairs = [
-        record(assessed_zone=zone, member_zone=member)
-        for zone, members in groups.items()
-        for member in members
-    ]
-    if not pairs:
-        raise ValueError("at least one price group with a member is needed")
-    return spark.range(0, 1, numPartitions=1).select(one_row_each(pairs))
-
+def memberships(groups: DataFrame, priced_zones: DataFrame | None = None) -> DataFrame:
+    """The price groups as a lookup: `bidding_zone`, `member_zone`, `is_member` and `n_members`.
 
-def member_prices(prices: DataFrame, groups: DataFrame, with_own: bool = False) -> DataFrame:
-    """Repeat each price under every assessed zone whose group holds its zone.
-
-    `prices` has one row per zone and instant. In the result, `bidding_zone` is the assessed zone,
-    `n_members` the size of its group and `member_zone` the zone that was priced. `with_own` also
-    gives a zone its own price where it is outside its group, marked by `is_member` being false.
+    A zone outside its own group gets a row too, with `is_member` false, so that its own price can
+    be found. `priced_zones` is a single column with the zone of every price row. With it, groups
+    that those prices cannot say anything about are left out, which saves copying a central zone's
+    prices to hundreds of them.
     """
     require_columns(groups, GROUP_INPUTS, "zone groups")
-    listed = [record(member_zone=F.col("member_zone"), is_member=True)]
-    own = [record(member_zone=F.col("assessed_zone"), is_member=False)] if with_own else []
+    roles = [
+        record(member_zone=F.col("member_zone"), is_member=True),
+        record(member_zone=F.col("assessed_zone"), is_member=False),
+    ]
+    group = Window.partitionBy(ZONE)
     members = (
-        groups.where(F.isnotnull("assessed_zone") & F.isnotnull("member_zone"))
-        .select(F.col("assessed_zone").alias(ZONE), one_row_each(listed + own))
+        groups.dropna(subset=GROUP_INPUTS)
+        .select(F.col("assessed_zone").alias(ZONE), one_row_each(roles))
+        .repartition(ZONE)
         .groupBy(ZONE, "member_zone")
         .agg(F.bool_or("is_member").alias("is_member"))
-        .withColumn("n_members", F.count_if("is_member").over(Window.partitionBy(ZONE)))
+        .withColumn("n_members", F.count_if("is_member").over(group))
     )
+    if priced_zones is not None:
+        codes = priced_zones.toDF("code").select(trimmed("code").alias("member_zone")).distinct()
+        is_priced = F.isnotnull("priced")
+        has_own = F.bool_or(is_priced & (F.col("member_zone") == F.col(ZONE))).over(group)
+        has_all = F.bool_and(is_priced | ~F.col("is_member")).over(group)
+        members = (
+            members.join(codes.withColumn("priced", F.lit(True)), "member_zone", "left")
+            .withColumn("is_relevant", has_own | has_all)
+            .where("is_relevant")
+            .select(members.columns)
+        )
+    # A shuffle by zone instead would put a zone's whole price series in one task.
+    return F.broadcast(members) if fits_broadcast(groups) else members
+
+
+def listed_memberships(
+    spark: SparkSession, groups: Mapping[str, Iterable[str]] = HOME_PRICE_GROUPS
+) -> DataFrame:
+    """The same lookup for a few groups, given as a mapping from assessed zone to members."""
+    sets = {zone: set(members) for zone, members in groups.items()}
+    if not sets or not all(sets.values()):
+        raise ValueError("there must be a price group, and every group must have a member")
+    rows = [
+        record(
+            bidding_zone=zone,
+            member_zone=member,
+            is_member=member in members,
+            n_members=F.lit(len(members)).cast("long"),
+        )
+        for zone, members in sets.items()
+        for member in sorted(members | {zone})
+    ]
+    return F.broadcast(spark.range(0, 1, numPartitions=1).select(one_row_each(rows)))
+
+
+def member_prices(prices: DataFrame, members: DataFrame) -> DataFrame:
+    """Repeat each price under every assessed zone that `members` lists for the priced zone."""
     return prices.withColumnRenamed(ZONE, "member_zone").join(members, "member_zone")
 
 
@@ -58,15 +86,15 @@ def spread(price: Column | str) -> Column:
     return F.when(F.count(price) == F.max("n_members"), F.max(price) - F.min(price))
 
 
-def group_spreads(prices: DataFrame, groups: DataFrame, own_instants: bool = False) -> DataFrame:
+def group_spreads(prices: DataFrame, members: DataFrame, own_instants: bool = False) -> DataFrame:
     """Per assessed zone and instant: `n_members`, `n_priced`, the lowest `price` and the `spread`.
 
-    The instants are those at which any member has a price or, with `own_instants`, those at which
-    the assessed zone itself has one.
+    `prices` has one row per zone and instant. With `own_instants`, only the instants at which the
+    assessed zone itself has a price are listed.
     """
     price = F.when(F.col("is_member"), F.col("price"))
     spreads = (
-        member_prices(prices, groups, with_own=own_instants)
+        member_prices(prices, members)
         .groupBy(ZONE_MTU)
         .agg(
             F.max("n_members").alias("n_members"),
@@ -79,9 +107,9 @@ def group_spreads(prices: DataFrame, groups: DataFrame, own_instants: bool = Fal
     return (spreads.where("has_own_price") if own_instants else spreads).drop("has_own_price")
 
 
-def converged_periods(prices: DataFrame, groups: DataFrame) -> DataFrame:
+def converged_periods(prices: DataFrame, members: DataFrame) -> DataFrame:
     """The instants at which every member of a zone's group has a price and all are equal."""
-    converged = group_spreads(prices, groups).where(F.col("spread") == 0)
+    converged = group_spreads(prices, members).where(F.col("spread") == 0)
     return converged.select(*ZONE_MTU, "n_members", "price")
 
 

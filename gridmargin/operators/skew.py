@@ -16,13 +16,13 @@ SALTS = 256
 MAX_GROUP_ROWS = 500_000
 
 
-def measured_bytes(frame: DataFrame) -> int:
-    """About how much memory the rows take in a hash table, from a pass over them."""
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a hash table of the rows is small enough to broadcast, from a pass over them."""
     row_bytes = F.lit(32 + 8 * len(frame.columns))
     for field in frame.schema:
         if isinstance(field.dataType, StringType | ArrayType | StructType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
@@ -41,7 +41,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    if measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return _null_safe_join(rows, F.broadcast(lookup), on, how)
 
     key_hash = F.xxhash64(*on)

@@ -82,7 +82,7 @@ def assess_link_files(
     spark: SparkSession, data: str, output: str | None = None, criteria: Criteria = HOME_CRITERIA
 ) -> DataFrame:
     """The rates of each newly delivered export on its own, with and without the link's margin."""
-    exports = with_link_numbers(Tables(spark, data).link_files().rows())
+    exports = with_link_numbers(Tables(spark, data).link_files.rows())
     return assess_each_export(exports, output, criteria).withColumnRenamed("file_name", "file_path")
 
 

@@ -8,69 +8,69 @@ from gridmargin.plans.tables import Tables
 
 def limiting_constraint_ranking(spark: SparkSession, data: str) -> DataFrame:
     """The five constraints of each zone that were most often the worst one when it failed."""
-    return constraints.most_often_limiting(Tables(spark, data).margins())
+    return constraints.most_often_limiting(Tables(spark, data).margins)
 
 
 def shadow_price_ranking(spark: SparkSession, data: str) -> DataFrame:
     """The five constraints of each zone that limited the market most, by total shadow price."""
-    return constraints.highest_shadow_prices(Tables(spark, data).margins())
+    return constraints.highest_shadow_prices(Tables(spark, data).margins)
 
 
 def constraint_scorecard(spark: SparkSession, data: str) -> DataFrame:
     """Each constraint's monthly record: failures, bindings, and its typical and lowest margin."""
-    return constraints.monthly_scorecard(Tables(spark, data).margins())
+    return constraints.monthly_scorecard(Tables(spark, data).margins)
 
 
 def shortfall_cost(spark: SparkSession, data: str) -> DataFrame:
     """The MW missing to the target per zone and day, and their value at the shadow price."""
-    return constraints.daily_shortfall(Tables(spark, data).margins())
+    return constraints.daily_shortfall(Tables(spark, data).margins)
 
 
 def element_compliance(spark: SparkSession, data: str) -> DataFrame:
     """Each physical line by its worst contingency, and the contingency that fails it most."""
-    return constraints.by_element(Tables(spark, data).margins())
+    return constraints.by_element(Tables(spark, data).margins)
 
 
 def fmax_rating_history(spark: SparkSession, data: str) -> DataFrame:
     """Each constraint's maximum flow as validity periods, which expose deratings and outages."""
-    return constraints.rating_history(Tables(spark, data).constraints())
+    return constraints.rating_history(Tables(spark, data).constraints)
 
 
 def margin_outliers(spark: SparkSession, data: str) -> DataFrame:
     """The margins that lie far outside their own constraint's history."""
-    return constraints.outlying_margins(Tables(spark, data).margins())
+    return constraints.outlying_margins(Tables(spark, data).margins)
 
 
 def single_fix_gain(spark: SparkSession, data: str) -> DataFrame:
     """How far a zone's rate would rise if one constraint alone always met the target."""
-    return reinforcement.single_fixes(Tables(spark, data).margins())
+    return reinforcement.single_fixes(Tables(spark, data).margins)
 
 
 def greedy_reinforcement_plan(spark: SparkSession, data: str) -> DataFrame:
     """Up to five constraints to reinforce in each zone, each winning the most compliant MTUs."""
-    return reinforcement.greedy_plan(Tables(spark, data).margins())
+    return reinforcement.greedy_plan(Tables(spark, data).margins)
 
 
 def congested_corridors(spark: SparkSession, data: str) -> DataFrame:
     """The connected groups of lines that miss the target in each MTU."""
-    return topology.failing_corridors(Tables(spark, data).margins())
+    return topology.failing_corridors(Tables(spark, data).margins)
 
 
 def link_mncc_impact(spark: SparkSession, data: str) -> DataFrame:
     """Each MTU's share of compliant constraints with and without the link's margin."""
-    return link.share_impact(Tables(spark, data).link_exports())
+    return link.share_impact(Tables(spark, data).link_exports)
 
 
 def link_effect_by_constraint(spark: SparkSession, data: str) -> DataFrame:
     """The constraints that the link's margin helps or hurts, for export and for import."""
-    return link.effect_by_constraint(Tables(spark, data).link_exports())
+    return link.effect_by_constraint(Tables(spark, data).link_exports)
 
 
 def link_compliant_flow_range(spark: SparkSession, data: str) -> DataFrame:
     """The range of link flows at which every constraint of a zone and MTU would comply."""
-    return link.compliant_flow_range(Tables(spark, data).link_exports())
+    return link.compliant_flow_range(Tables(spark, data).link_exports)
 
 
 def link_flow_response_fit(spark: SparkSession, data: str) -> DataFrame:
     """How each constraint's margin responds to the link's flow, beside its stated sensitivity."""
-    return link.flow_response(Tables(spark, data).link_exports())
+    return link.flow_response(Tables(spark, data).link_exports)

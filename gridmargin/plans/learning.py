@@ -21,14 +21,14 @@ TRAIN_BEFORE = datetime(2025, 10, 1, tzinfo=UTC)
 
 def bootstrap_compliance_interval(spark: SparkSession, data: str) -> DataFrame:
     """Each zone's compliance rate with a 95% interval that allows for dependence within a day."""
-    return rate_intervals(Tables(spark, data).scores())
+    return rate_intervals(Tables(spark, data).scores)
 
 
 def predict_binding(
     spark: SparkSession, data: str, output: str | None = None, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """The probability that each later row limits the market, from a model that is saved too."""
-    margins = Tables(spark, data).margins()
+    margins = Tables(spark, data).margins
     is_training = F.col(TIME) < instant(train_before)
     model = BindingModel.train(margins.where(is_training), output)
     predicted = model.predict(margins.where(~is_training))
@@ -39,17 +39,17 @@ def forecast_worst_margin(
     spark: SparkSession, data: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
     """Each zone's worst-constraint margin forecast a day ahead, beside the actual one."""
-    return day_ahead_forecast(Tables(spark, data).scores(), train_before)
+    return day_ahead_forecast(Tables(spark, data).scores, train_before)
 
 
 def cluster_daily_profiles(spark: SparkSession, data: str) -> DataFrame:
     """Each zone's days, grouped into six typical shapes of the worst-constraint margin."""
-    return cluster_profiles(daily_profiles(Tables(spark, data).scores()))
+    return cluster_profiles(daily_profiles(Tables(spark, data).scores))
 
 
 def explain_noncompliance(spark: SparkSession, data: str) -> DataFrame:
     """Deratings, outages, time, price and link flow, ranked by how well they explain failures."""
     tables = Tables(spark, data)
     return rank_conditions(
-        conditions_by_mtu(tables.constraints(), tables.prices(), tables.link_exports())
+        conditions_by_mtu(tables.constraints, tables.prices, tables.link_exports)
     )

@@ -10,6 +10,7 @@ from gridmargin.plans.tables import Tables
 from gridmargin.rules import BRANCH, HOME_OPERATOR, MARGIN_BANDS, TARGET, Bands, Zones
 from gridmargin.schema import NAME, TIME, ZONE, ZONE_MTU, require_inputs
 from gridmargin.storage.results import ResultFolder
+from gridmargin.storage.scratch import materialize
 
 
 def scoped_margin_ratio(
@@ -20,7 +21,7 @@ def scoped_margin_ratio(
     cnec_type: str = BRANCH,
 ) -> DataFrame:
     """One operator's physical constraints, with the share of capacity available for trade."""
-    rows = margins.scoped_margins(Tables(spark, data).constraints(), operator, cnec_type)
+    rows = margins.scoped_margins(Tables(spark, data).constraints, operator, cnec_type)
     ratios = rows.select("row_id", TIME, "bidding_zone_from", NAME, "ratio")
     return ResultFolder(spark, output).write("margin_ratios", ratios)
 
@@ -60,12 +61,12 @@ def credit_non_binding(
 
 def clean_spot_prices(spark: SparkSession, data: str) -> DataFrame:
     """One valid price per zone and instant: the first that was delivered."""
-    return clean_prices(Tables(spark, data).delivered_prices())
+    return clean_prices(Tables(spark, data).delivered_prices)
 
 
 def converged_mtus(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The instants at which all zones of each assessed zone's group had the same price."""
-    return ResultFolder(spark, output).write("converged_mtus", Tables(spark, data).converged())
+    return ResultFolder(spark, output).write("converged_mtus", Tables(spark, data).converged)
 
 
 def converged_mtus_from_files(
@@ -73,15 +74,16 @@ def converged_mtus_from_files(
 ) -> DataFrame:
     """The converged instants of each zone, straight from newly delivered price files."""
     tables = Tables(spark, data)
-    prices = clean_prices(tables.price_files().require_files().rows())
-    converged = convergence.converged_periods(prices, tables.zone_groups())
+    delivered = materialize(tables.price_files.require_files().rows().select(*PRICE_INPUTS))
+    members = convergence.memberships(tables.zone_groups, delivered.select("map_code"))
+    converged = convergence.converged_periods(clean_prices(delivered), members)
     return ResultFolder(spark, output).write("converged_mtus", converged.drop("n_members"))
 
 
 def exclude_converged(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The non-redundant margin rows that are left once converged periods are removed."""
     tables = Tables(spark, data)
-    constraints, prices = tables.constraints(), tables.delivered_prices()
+    constraints, prices = tables.constraints, tables.delivered_prices
     require_inputs(
         {
             "constraints": (constraints, [*margins.MARGIN_INPUTS, "non_redundant"]),
@@ -89,9 +91,7 @@ def exclude_converged(spark: SparkSession, data: str, output: str | None = None)
         }
     )
     results = ResultFolder(spark, output)
-    converged = results.write(
-        "converged_mtus", convergence.converged_periods(clean_prices(prices), tables.zone_groups())
-    )
+    converged = results.write("converged_mtus", tables.converged)
     rows = margins.non_redundant(margins.scoped_margins(constraints, operator=None))
     remaining = results.write("remaining_rows", convergence.exclude_converged(rows, converged))
     return remaining.select("row_id", *ZONE_MTU, NAME, "ratio")
@@ -99,7 +99,7 @@ def exclude_converged(spark: SparkSession, data: str, output: str | None = None)
 
 def link_margin(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Each export row with its zone, the link's forecast flow and the margin that this uses."""
-    prepared = with_link_margin(Tables(spark, data).link_exports())
+    prepared = with_link_margin(Tables(spark, data).link_exports)
     stored = ResultFolder(spark, output).write(
         "link_constraints", prepared.withColumnRenamed(ZONE, "bidding_zone_from")
     )
@@ -137,5 +137,5 @@ def band_distribution(
 
 
 def _of_all_operators(spark: SparkSession, data: str, *also_required: str) -> DataFrame:
-    constraints = Tables(spark, data).constraints()
+    constraints = Tables(spark, data).constraints
     return margins.scoped_margins(constraints, operator=None, also_required=also_required)

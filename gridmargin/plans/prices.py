@@ -13,18 +13,18 @@ from gridmargin.rules import HOME_PRICE_GROUPS
 def convergence_rate_monthly(spark: SparkSession, data: str) -> DataFrame:
     """How often each zone's group had one price per month, exactly and within small tolerances."""
     tables = Tables(spark, data)
-    return prices.monthly_convergence(tables.prices(), tables.zone_groups())
+    return prices.monthly_convergence(tables.prices, tables.members)
 
 
 def convergence_group_sensitivity(spark: SparkSession, data: str) -> DataFrame:
     """How DK1's monthly result depends on whether NO2 belongs to its price group."""
     tables = Tables(spark, data)
-    worst = worst_constraint(non_redundant(scoped_margins(tables.constraints())), zones=["DK1"])
+    worst = worst_constraint(non_redundant(scoped_margins(tables.constraints)), zones=["DK1"])
     group = HOME_PRICE_GROUPS["DK1"]
     wider_group = (*group, "NO2")
     return prices.compare_groups(
         worst.withColumnRenamed("ratio", "score"),
-        clean_prices(tables.delivered_prices(), zones=wider_group),
+        clean_prices(tables.delivered_prices, zones=wider_group),
         {"without_no2": group, "with_no2": wider_group},
     )
 
@@ -32,23 +32,23 @@ def convergence_group_sensitivity(spark: SparkSession, data: str) -> DataFrame:
 def unconverged_whole_hour(spark: SparkSession, data: str) -> DataFrame:
     """Each zone's rate if an MTU is only left out when prices converged throughout its hour."""
     tables = Tables(spark, data)
-    scores = lowest_ratio(non_redundant(tables.margins()))
-    return prices.excluding_whole_hours(scores, tables.converged())
+    scores = lowest_ratio(non_redundant(tables.margins))
+    return prices.excluding_whole_hours(scores, tables.converged)
 
 
 def price_correction_impact(spark: SparkSession, data: str) -> DataFrame:
     """The instants whose convergence verdict flips when corrected prices are used."""
     tables = Tables(spark, data)
-    return prices.flipped_by_corrections(tables.delivered_prices(), tables.zone_groups())
+    return prices.flipped_by_corrections(tables.delivered_prices, tables.members)
 
 
 def price_spread_by_band(spark: SparkSession, data: str) -> DataFrame:
     """The price spread in each zone's group, by the band of its worst-constraint score."""
     tables = Tables(spark, data)
-    return prices.spread_by_band(tables.scores(), tables.prices(), tables.zone_groups())
+    return prices.spread_by_band(tables.scores, tables.prices, tables.members)
 
 
 def price_islands(spark: SparkSession, data: str) -> DataFrame:
     """The connected areas of neighbouring zones that share one price at each instant."""
     tables = Tables(spark, data)
-    return topology.equal_price_areas(tables.prices(), tables.zone_groups())
+    return topology.equal_price_areas(tables.prices, tables.zone_groups)

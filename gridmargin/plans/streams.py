@@ -37,7 +37,7 @@ def stream_price_convergence(
     spark: SparkSession, data: str, output: str | None = None
 ) -> DataFrame:
     """Each zone's convergence status, kept current as prices and their corrections arrive."""
-    job = PriceConvergence(spark, Tables(spark, data).zone_groups(), output)
+    job = PriceConvergence(spark, Tables(spark, data).zone_groups, output)
     return job.catch_up(_prices(spark, data))
 
 
@@ -45,7 +45,7 @@ def stream_unconverged_scores(
     spark: SparkSession, data: str, output: str | None = None
 ) -> DataFrame:
     """The price-convergence method on two feeds, withdrawing a score once its prices converge."""
-    job = UnconvergedScores(spark, Tables(spark, data).zone_groups(), output)
+    job = UnconvergedScores(spark, Tables(spark, data).zone_groups, output)
     return job.catch_up(job.combined_feed(_constraints(spark, data), _prices(spark, data)))
 
 

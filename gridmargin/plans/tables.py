@@ -1,10 +1,11 @@
 """A data folder: one Parquet file or folder per table, called `<table>.parquet`."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmargin.operators.convergence import converged_periods
+from gridmargin.operators.convergence import converged_periods, memberships
 from gridmargin.operators.margins import sound_margins
 from gridmargin.operators.prices import clean_prices
 from gridmargin.operators.scoring import lowest_ratio
@@ -28,38 +29,53 @@ class Tables:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(files.literal(self.path(table)))
 
+    @cached_property
     def constraints(self) -> DataFrame:
         return read_constraints(self.spark, self.path("fb_domain"))
 
+    @cached_property
     def delivered_prices(self) -> DataFrame:
         return read_prices(self.spark, self.path("spot_prices"))
 
+    @cached_property
     def link_exports(self) -> DataFrame:
         return read_link_exports(self.spark, self.path("link_domain"))
 
+    @cached_property
     def price_files(self) -> TextFiles:
         """Price files that are not loaded yet, from the table that holds their lines."""
         return TextFiles.from_lines(self.read("spot_file_lines"), PRICE_FORMAT)
 
+    @cached_property
     def link_files(self) -> TextFiles:
         """Exports that are not loaded yet, from the table that holds their lines."""
         return TextFiles.from_lines(self.read("link_file_lines"), LINK_FORMAT)
 
+    @cached_property
     def zone_groups(self) -> DataFrame:
         return self.read("zone_groups")
 
+    @cached_property
     def margins(self) -> DataFrame:
         """The complete, finite constraint rows of every operator, with their margin ratio."""
-        return sound_margins(self.constraints())
+        return sound_margins(self.constraints)
 
+    @cached_property
     def scores(self) -> DataFrame:
         """The lowest of those ratios in each zone and MTU."""
-        return lowest_ratio(self.margins())
+        return lowest_ratio(self.margins)
 
+    @cached_property
     def prices(self) -> DataFrame:
         """The first readable price of each zone and instant."""
-        return clean_prices(self.delivered_prices())
+        return clean_prices(self.delivered_prices)
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """The price groups, ready for joining to the prices."""
+        return memberships(self.zone_groups, self.delivered_prices.select("map_code"))
+
+    @cached_property
     def converged(self) -> DataFrame:
         """The instants at which each zone's group had one price."""
-        return converged_periods(self.prices(), self.zone_groups())
+        return converged_periods(self.prices, self.members)

@@ -17,13 +17,13 @@ from gridmargin.storage.scratch import new_folder
 
 def load_spot_folder(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Newly delivered price files, with their differing headers, as one typed table."""
-    prices = loading.load_prices(Tables(spark, data).price_files(), output)
+    prices = loading.load_prices(Tables(spark, data).price_files, output)
     return prices.drop("row_id", "resolution_code").withColumnRenamed("file_name", "file_path")
 
 
 def load_link_exports(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Newly delivered interconnector exports, with their varying columns, as one typed table."""
-    exports = loading.load_link_exports(Tables(spark, data).link_files(), output)
+    exports = loading.load_link_exports(Tables(spark, data).link_files, output)
     return exports.drop("row_id").withColumnRenamed("file_name", "file_path")
 
 
@@ -32,22 +32,22 @@ def ingest_summary(spark: SparkSession, data: str) -> DataFrame:
     tables = Tables(spark, data)
     return audits.delivery_summary(
         {
-            "fb_domain": (tables.constraints(), TIME),
-            "spot_prices": (tables.delivered_prices(), TIME),
-            "link_domain": (tables.link_exports(), "datetime_utc"),
+            "fb_domain": (tables.constraints, TIME),
+            "spot_prices": (tables.delivered_prices, TIME),
+            "link_domain": (tables.link_exports, "datetime_utc"),
         }
     )
 
 
 def validate_domain_rows(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The constraint rows that go to quarantine, with all their faults."""
-    quarantine = validation.validate_constraints(Tables(spark, data).constraints(), output)
+    quarantine = validation.validate_constraints(Tables(spark, data).constraints, output)
     return quarantine.select("row_id", "file_name", "reasons")
 
 
 def validate_spot_rows(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The price rows that cleaning discards, telling harmless repeats from conflicting prices."""
-    quarantine = validation.validate_prices(Tables(spark, data).delivered_prices(), output)
+    quarantine = validation.validate_prices(Tables(spark, data).delivered_prices, output)
     return quarantine.select("row_id", "file_name", "reason", "kept_row_id")
 
 
@@ -55,7 +55,7 @@ def merge_domain_revisions(spark: SparkSession, data: str, output: str | None =
     """The current constraints: the published rows with corrections and withdrawals merged in."""
     tables = Tables(spark, data)
     store = ConstraintStore(spark, output or new_folder(spark, "constraints"))
-    store.add_published(tables.constraints())
+    store.add_published(tables.constraints)
     store.apply(tables.read("domain_revisions"))
     return store.current()
 
@@ -63,7 +63,7 @@ def merge_domain_revisions(spark: SparkSession, data: str, output: str | None =
 def rescore_after_revisions(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The stored scores that revisions touched, and whether their verdict changed."""
     tables = Tables(spark, data)
-    constraints = tables.constraints()
+    constraints = tables.constraints
     store = ScoreStore(spark, output or new_folder(spark, "scores"))
     store.score_published(constraints)
     return store.rescore(constraints, tables.read("domain_revisions"))
@@ -72,7 +72,7 @@ def rescore_after_revisions(spark: SparkSession, data: str, output: str | None =
 def upsert_spot_prices(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """The current prices after all files are applied, corrections replacing earlier rows."""
     store = PriceStore(spark, output or new_folder(spark, "prices"))
-    store.apply_new_files(Tables(spark, data).delivered_prices())
+    store.apply_new_files(Tables(spark, data).delivered_prices)
     return store.prices.read().select(*ZONE_MTU, "price", "update_time_utc", "row_id")
 
 
@@ -86,7 +86,7 @@ def backfill_monthly_scores(
 ) -> DataFrame:
     """A summary of the score history, which is built month by month and can be resumed."""
     history = ScoreHistory(spark, output or new_folder(spark, "history"))
-    history.backfill(Tables(spark, data).constraints(), first_month, last_month, redo)
+    history.backfill(Tables(spark, data).constraints, first_month, last_month, redo)
     return history.summary()
 
 
@@ -94,21 +94,21 @@ def mtu_coverage_gaps(spark: SparkSession, data: str) -> DataFrame:
     """The hours for which a zone has no score or no price, and so drops out of the rates."""
     tables = Tables(spark, data)
     return audits.coverage_gaps(
-        {"fb_domain": tables.margins(), "spot_prices": usable(quotes(tables.delivered_prices()))}
+        {"fb_domain": tables.margins, "spot_prices": usable(quotes(tables.delivered_prices))}
     )
 
 
 def repeated_constraint_audit(spark: SparkSession, data: str) -> DataFrame:
     """The constraints published more than once for an MTU, which distort the share methods."""
-    return audits.repeated_constraints(Tables(spark, data).margins())
+    return audits.repeated_constraints(Tables(spark, data).margins)
 
 
 def link_forecast_audit(spark: SparkSession, data: str) -> DataFrame:
     """The periods whose forecast row is missing, empty or repeated in an export."""
-    return audits.forecast_problems(Tables(spark, data).link_exports())
+    return audits.forecast_problems(Tables(spark, data).link_exports)
 
 
 def reconcile_link_with_domain(spark: SparkSession, data: str) -> DataFrame:
     """Where the interconnector exports and the published constraints disagree."""
     tables = Tables(spark, data)
-    return audits.link_discrepancies(tables.constraints(), tables.link_exports())
+    return audits.link_discrepancies(tables.constraints, tables.link_exports)

@@ -26,63 +26,63 @@ def method_agreement(spark: SparkSession, data: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data: str) -> DataFrame:
     """Each zone's compliance if the target were anything from 0% to 100%."""
-    return methods.sweep_thresholds(Tables(spark, data).margins())
+    return methods.sweep_thresholds(Tables(spark, data).margins)
 
 
 def compliance_rollup(spark: SparkSession, data: str) -> DataFrame:
     """Daily, monthly, quarterly and yearly compliance of each zone and of all zones together."""
-    return trends.calendar_rollup(Tables(spark, data).scores())
+    return trends.calendar_rollup(Tables(spark, data).scores)
 
 
 def compliance_by_market_hour(spark: SparkSession, data: str) -> DataFrame:
     """The weekdays and local hours at which each zone tends to miss the target."""
-    return trends.weekly_pattern(Tables(spark, data).scores())
+    return trends.weekly_pattern(Tables(spark, data).scores)
 
 
 def rolling_compliance(spark: SparkSession, data: str) -> DataFrame:
     """Each zone's compliance over the trailing seven days, at every MTU."""
-    return trends.trailing_compliance(Tables(spark, data).scores())
+    return trends.trailing_compliance(Tables(spark, data).scores)
 
 
 def noncompliance_episodes(spark: SparkSession, data: str) -> DataFrame:
     """The unbroken stretches in which a zone missed the target, with their lowest point."""
-    return trends.failing_episodes(Tables(spark, data).margins())
+    return trends.failing_episodes(Tables(spark, data).margins)
 
 
 def margin_duration_curve(spark: SparkSession, data: str) -> DataFrame:
     """The margin that each zone's worst constraint reached in 1%, 2%, ... 100% of its MTUs."""
-    return trends.duration_curve(Tables(spark, data).scores())
+    return trends.duration_curve(Tables(spark, data).scores)
 
 
 def compliance_against_targets(spark: SparkSession, data: str) -> DataFrame:
     """Monthly compliance with the transitional target or derogation in force at each MTU."""
     tables = Tables(spark, data)
-    return trends.against_targets(tables.scores(), tables.read("zone_targets"))
+    return trends.against_targets(tables.scores, tables.read("zone_targets"))
 
 
 def compliance_as_published(spark: SparkSession, data: str) -> DataFrame:
     """Each zone's verdicts as known when the MTU began, against the final ones."""
-    return trends.timely_against_final(Tables(spark, data).margins())
+    return trends.timely_against_final(Tables(spark, data).margins)
 
 
 def border_compliance(spark: SparkSession, data: str) -> DataFrame:
     """Monthly compliance of each border between two zones, per direction and in both at once."""
-    return trends.by_border(Tables(spark, data).margins())
+    return trends.by_border(Tables(spark, data).margins)
 
 
 def approx_margin_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """The estimated monthly distribution of all margins in each zone, for box plots."""
-    return sketches.monthly_quantiles(Tables(spark, data).margins())
+    return sketches.monthly_quantiles(Tables(spark, data).margins)
 
 
 def approx_distinct_failures(
     spark: SparkSession, data: str, output: str | None = None
 ) -> DataFrame:
     """About how many constraints and MTUs failed per operator, from stored daily sketches."""
-    daily = sketches.daily_failure_sketches(Tables(spark, data).margins())
+    daily = sketches.daily_failure_sketches(Tables(spark, data).margins)
     return sketches.distinct_failures(ResultFolder(spark, output).write("daily_sketches", daily))
 
 
 def _method_scores(spark: SparkSession, data: str) -> DataFrame:
     tables = Tables(spark, data)
-    return methods.scores_by_method(tables.margins(), tables.converged())
+    return methods.scores_by_method(tables.margins, tables.converged)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gridmargin.functions.numbers import as_number
 from gridmargin.functions.times import as_utc
+from gridmargin.sources.footers import Footer, read_footers
 from gridmargin.sources.parquet_folder import scan_by_layout, stack
-from gridmargin.sources.provenance import SOURCE_FILE
 
 CONSTRAINT_TYPES = {
     "date_time_utc": "timestamp",
@@ -29,15 +29,19 @@ CONSTRAINT_TYPES = {
 }
 
 
-def read_constraints(spark: SparkSession, path: str, with_source_file: bool = False) -> DataFrame:
+def read_constraints(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file, or stack a folder's top-level Parquet files by column name.
 
     Known columns get their standard name and type, whether a file calls one `dateTimeUtc` or
     `date_time_utc` and however it stores it. Other columns are kept, and are null for files that
     lack them. No row is changed or dropped. Raises FileNotFoundError if there is no file.
     """
-    constraints = stack([_standardized(scan) for scan in scan_by_layout(spark, path)])
-    return constraints if with_source_file else constraints.drop(SOURCE_FILE)
+    return stack_constraints(spark, read_footers(spark, path))
+
+
+def stack_constraints(spark: SparkSession, footers: list[Footer]) -> DataFrame:
+    """The same for files whose footers have been read already."""
+    return stack([_standardized(scan) for scan in scan_by_layout(spark, footers)])
 
 
 def _snake_case(name: str) -> str:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from gridmargin.functions.text import empty_to_null, trimmed
 from gridmargin.operators.skew import lookup_join
+from gridmargin.sources.footers import read_footers
 from gridmargin.sources.parquet_folder import scan_by_layout, stack
-from gridmargin.sources.provenance import SOURCE_FILE, row_position, scanned_file_name
+from gridmargin.sources.provenance import row_position, scanned_file_name
 from gridmargin.storage import files
 from gridmargin.storage.scratch import materialize
 
@@ -147,6 +148,6 @@ def read_delivery(spark: SparkSession, path: str, text_format: TextFormat) -> Da
     A column that no file has is left out, so that a check for required columns names it.
     """
     if not files.data_files(spark, path, SUFFIX) and files.data_files(spark, path, ".parquet"):
-        return stack(scan_by_layout(spark, path)).drop(SOURCE_FILE)
+        return stack(scan_by_layout(spark, read_footers(spark, path)))
     delivery = TextFiles.from_path(spark, path, text_format)
     return delivery.rows().drop(*delivery.absent_columns())

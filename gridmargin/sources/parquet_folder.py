@@ -2,43 +2,26 @@
 
 from collections import defaultdict
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    NumericType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import NumericType, StructType, TimestampNTZType, TimestampType
 
 from gridmargin.functions.numbers import whole_quotient
 from gridmargin.operators.frames import union_all
+from gridmargin.sources.footers import Footer
 from gridmargin.sources.provenance import with_provenance
 from gridmargin.storage import files
 
-# Spark's error conditions for files that one scan cannot read.
-_DRIFT_ERRORS = ("CANNOT_MERGE", "PARQUET_TYPE_ILLEGAL")
 
+def scan_by_layout(spark: SparkSession, footers: list[Footer]) -> list[DataFrame]:
+    """One scan for each layout among the files, which Spark could not merge if types conflict.
 
-def scan_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
-    """Scan a Parquet file, or a folder's top-level `*.parquet` files, in as few scans as possible.
-
-    Files that only differ in which columns they have share a scan. If types conflict, each
-    layout gets its own. Timestamps in nanoseconds or without a zone are read as UTC instants.
+    Timestamps in nanoseconds or without a zone are read as UTC instants.
     """
-    paths = files.data_files(spark, path, ".parquet")
-    if not paths:
-        raise FileNotFoundError(f"no Parquet files in {path}")
-    try:
-        schema = spark.read.option("mergeSchema", True).parquet(*map(files.literal, paths)).schema
-    except (PySparkException, Py4JJavaError) as error:
-        if not any(condition in str(error) for condition in _DRIFT_ERRORS):
-            raise
-        return [_scan_layout(spark, *layout) for layout in _group_by_layout(spark, paths)]
-    return [_scan(spark, paths, schema)]
+    layouts = defaultdict(list)
+    for footer in footers:
+        layouts[footer.layout].append(footer)
+    return [_scan(spark, alike) for alike in layouts.values()]
 
 
 def stack(scans: list[DataFrame]) -> DataFrame:
@@ -58,51 +41,18 @@ def stack(scans: list[DataFrame]) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    fields = [
-        StructField(field.name, TimestampType())
-        if isinstance(field.dataType, TimestampNTZType)
-        else field
-        for field in schema
-    ]
-    return with_provenance(files.read_parquet(spark, paths, StructType(fields)))
-
-
-def _scan_layout(spark: SparkSession, paths: list[str], nanosecond_columns: list[str]) -> DataFrame:
-    if nanosecond_columns:
+def _scan(spark: SparkSession, alike: list[Footer]) -> DataFrame:
+    in_nanoseconds = alike[0].nanosecond_columns
+    if in_nanoseconds:
         # Spark has no reader option for this. It only affects files that would fail without it.
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    scan = _scan(spark, paths, spark.read.parquet(files.literal(paths[0])).schema)
-    return scan.withColumns(
-        {
-            name: F.timestamp_micros(whole_quotient(scan[name] - F.pmod(scan[name], 1000), 1000))
-            for name in nanosecond_columns
-        }
-    )
+    schema = StructType()
+    for field in spark.read.parquet(files.literal(alike[0].path)).schema:
+        has_no_zone = isinstance(field.dataType, TimestampNTZType)
+        schema.add(field.name, TimestampType() if has_no_zone else field.dataType)
+    scan = with_provenance(files.read_parquet(spark, [footer.path for footer in alike], schema))
+    return scan.withColumns({name: _from_nanoseconds(scan[name]) for name in in_nanoseconds})
 
 
-def _group_by_layout(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], list[str]]]:
-    """The files of each layout and its nanosecond columns. Executors read the footers."""
-
-    def describe(batches):
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                schema = pq.read_metadata(path.removeprefix("file:").replace("s3a://", "s3://")).schema
-                columns = [(c.path, c.physical_type, str(c.logical_type)) for c in schema]
-                nanos = [name for name, _, kind in columns if "nanoseconds" in kind]
-                yield pa.record_batch(
-                    {
-                        "path": [path],
-                        "layout": [repr(sorted(columns))],
-                        "nanos": pa.array([nanos], pa.list_(pa.string())),
-                    }
-                )
-
-    footers = spark.createDataFrame([(path,) for path in paths], "path string").mapInArrow(
-        describe, "path string, layout string, nanos array<string>"
-    )
-    layouts = footers.groupBy("layout").agg(F.sort_array(F.collect_list("path")), F.first("nanos"))
-    return sorted((members, nanos) for _, members, nanos in layouts.collect())
+def _from_nanoseconds(count: Column) -> Column:
+    return F.timestamp_micros(whole_quotient(count - F.pmod(count, 1000), 1000))

@@ -12,9 +12,6 @@ from gridmargin.operators.frames import record
 
 PROVENANCE = ("row_id", "file_name")
 
-# The Parquet file that a row is read from, whereas `file_name` is the one it first arrived in.
-SOURCE_FILE = "source_file"
-
 
 def scanned_file_name() -> Column:
     """The name of the file that a scan is reading, without the percent-encoding Spark gives it."""
@@ -26,10 +23,10 @@ def row_position(file_name: Column, position: Column) -> Column:
 
 
 def with_provenance(parquet_scan: DataFrame) -> DataFrame:
-    """Add `source_file` to a Parquet scan, and `row_id` and `file_name` unless it has them."""
-    derived = {
-        "row_id": row_position(scanned_file_name(), F.col("_metadata.row_index")),
-        "file_name": scanned_file_name(),
-    }
-    absent = {name: value for name, value in derived.items() if name not in parquet_scan.columns}
-    return parquet_scan.withColumns(absent | {SOURCE_FILE: scanned_file_name()})
+    """Add `row_id` and `file_name` to a Parquet scan, unless its files have them already."""
+    added = {}
+    if "row_id" not in parquet_scan.columns:
+        added["row_id"] = row_position(scanned_file_name(), F.col("_metadata.row_index"))
+    if "file_name" not in parquet_scan.columns:
+        added["file_name"] = scanned_file_name()
+    return parquet_scan.withColumns(added)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as Hadoop's object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -18,18 +19,18 @@ def literal(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -40,7 +41,7 @@ def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
 
     Hidden files, whose names start with a point or an underscore, are left out, as in Spark.
     """
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return []
     paths = (entry.getPath().toString() for entry in system.listStatus(location) if entry.isFile())
@@ -53,10 +54,10 @@ def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name in one step, refusing to replace anything."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(f"{path} exists already")
-    if not system.rename(_resolve(spark, draft)[1], location):
+    if not system.rename(resolve(spark, draft)[1], location):
         raise OSError(f"could not rename {draft} to {path}")
 
 
@@ -67,7 +68,7 @@ def draft_path(path: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -78,7 +79,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     draft = draft_path(path)
-    system, location = _resolve(spark, draft)
+    system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())

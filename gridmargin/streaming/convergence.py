@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmargin.operators.convergence import converged_periods, group_spreads, unconverged_scores
+from gridmargin.operators.convergence import (
+    converged_periods,
+    group_spreads,
+    memberships,
+    unconverged_scores,
+)
 from gridmargin.operators.frames import union_all
 from gridmargin.operators.margins import non_redundant, sound_margins
 from gridmargin.operators.prices import first_quote, keep_current, keep_first, quotes, usable
-from gridmargin.schema import TIME, ZONE_MTU
+from gridmargin.schema import TIME, ZONE, ZONE_MTU
 from gridmargin.streaming.base import StreamingJob, refresh
 
 
@@ -24,9 +29,10 @@ class PriceConvergence(StreamingJob):
         refresh(self.table("result"), batch, [ledger], [TIME], self._statuses)
 
     def _statuses(self, publications: DataFrame) -> DataFrame:
+        members = memberships(self.groups, publications.select(ZONE))
         spread = F.col("spread")
         status = F.when(spread == 0, "converged").when(spread > 0, "split").otherwise("incomplete")
-        return group_spreads(keep_current(publications), self.groups, own_instants=True).select(
+        return group_spreads(keep_current(publications), members, own_instants=True).select(
             *ZONE_MTU, "n_members", "n_priced", status.alias("status"), "spread"
         )
 
@@ -63,5 +69,6 @@ class UnconvergedScores(StreamingJob):
             .groupBy(ZONE_MTU)
             .agg(F.sum("n_rows").alias("n_rows"), F.min("score").alias("score"))
         )
-        prices = keep_first(partial.where(F.col("feed") == "prices"))
-        return unconverged_scores(scores, converged_periods(prices, self.groups))
+        prices = partial.where(F.col("feed") == "prices")
+        members = memberships(self.groups, prices.select(ZONE))
+        return unconverged_scores(scores, converged_periods(keep_first(prices), members))

@@ -17,7 +17,7 @@ class LinkMargins(StreamingJob):
         needed = ["row_id", *EXPORT_PERIOD, *ZONE_MTU, NAME, "fmax", "ram", "link_ptdf"]
         constraints.append(assessable_constraints(rows).select(needed), batch)
         # A forecast whose time is unreadable has the same text as no assessable constraint.
-        timed = forecasts(rows).withColumn(TIME, parse_time("datetime_utc"))
+        timed = forecasts(rows).withColumn(TIME, parse_time(F.col("datetime_utc")))
         flows.append(timed.where(F.isnotnull(TIME)), batch)
 
         known_flows = flows.read(constraints.batch_periods(batch))
