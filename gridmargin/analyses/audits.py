@@ -9,7 +9,7 @@ from gridmargin.functions.numbers import canonical, is_finite, nan_to_null
 from gridmargin.functions.text import trimmed
 from gridmargin.functions.times import HOUR, as_utc, period_number
 from gridmargin.functions.verdicts import gains
-from gridmargin.operators.frames import one_row_each, record, union_all, with_costly_columns
+from gridmargin.operators.frames import named, one_row_each, record, union_all, with_costly_columns
 from gridmargin.operators.link import EXPORT_PERIOD, is_forecast
 from gridmargin.operators.skew import lookup_join
 from gridmargin.rules import HOME_LINK, Interconnector
@@ -58,7 +58,7 @@ def coverage_gaps(sources: Mapping[str, DataFrame]) -> DataFrame:
     are ever sorted together, so the calendar bounds the work of a task.
     """
     hours = union_all(
-        rows.select(F.lit(name).alias("source_table"), ZONE, period_number(TIME, HOUR).alias("hour"))
+        rows.select(ZONE, *named(source_table=F.lit(name), hour=period_number(TIME, HOUR)))
         for name, rows in sources.items()
     ).distinct()
     in_order = Window.partitionBy("source_table", ZONE).orderBy("hour")
@@ -162,11 +162,13 @@ def link_discrepancies(
     def first(side: str, number: str) -> Column:
         return F.min_by(f"{side}_{number}", f"{side}_row_id")
 
-    same_fmax, same_ram = (first("domain", name).eqNullSafe(first("link", name)) for name in numbers)
+    def agree(number: str) -> Column:
+        return first("domain", number).eqNullSafe(first("link", number))
+
     finding = (
         F.when(F.count("link_row_id") == 0, "only_domain")
         .when(F.count("domain_row_id") == 0, "only_link")
-        .when(~(same_fmax & same_ram), "differs")
+        .when(~(agree("fmax") & agree("ram")), "differs")
     )
     values = [first(side, name).alias(f"{side}_{name}") for side in sides for name in numbers]
     return (

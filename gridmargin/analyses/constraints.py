@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from gridmargin.functions.numbers import canonical, is_finite, percent, sum_if
 from gridmargin.functions.times import utc_day, utc_month
 from gridmargin.functions.verdicts import binds, fails
-from gridmargin.operators.margins import identified_rows
+from gridmargin.operators.margins import identified_branches
 from gridmargin.operators.picks import first_rows, last_delivered, leaders
 from gridmargin.operators.quantiles import with_sliced_median, with_windowed_median
 from gridmargin.operators.series import collapse_runs
 from gridmargin.operators.skew import split_oversized
-from gridmargin.rules import BRANCH, TARGET
-from gridmargin.schema import CONSTRAINT, CONSTRAINT_MTU, MARGIN_COLUMNS, NAME, TIME, ZONE, ZONE_MTU
+from gridmargin.rules import TARGET
+from gridmargin.schema import CONSTRAINT, CONSTRAINT_MTU, NAME, TIME, ZONE, ZONE_MTU
 
 
 def most_often_limiting(margins: DataFrame, n: int = 5) -> DataFrame:
@@ -125,11 +125,9 @@ def rating_history(constraints: DataFrame) -> DataFrame:
 
     Of the rows for one MTU, the last delivered counts. Missing hours do not end a period.
     """
-    rated = constraints.where((F.col("cnec_type") == BRANCH) & is_finite("fmax")).withColumns(
-        {ZONE: F.col("bidding_zone_from"), "fmax": canonical("fmax")}
-    )
-    rows = identified_rows(rated, None, MARGIN_COLUMNS, numbers=(), trim_zone=True)
-    return collapse_runs(last_delivered(rows, CONSTRAINT_MTU, ["fmax"]), CONSTRAINT, "fmax").select(
+    rated = identified_branches(constraints).where(is_finite("fmax"))
+    ratings = last_delivered(rated.withColumn("fmax", canonical("fmax")), CONSTRAINT_MTU, ["fmax"])
+    return collapse_runs(ratings, CONSTRAINT, "fmax").select(
         *CONSTRAINT,
         F.col("first_mtu").alias("valid_from"),
         F.col("next_mtu").alias("valid_to"),

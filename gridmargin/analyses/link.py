@@ -1,4 +1,4 @@
-"""What the interconnector does to the margins. All take exports as `read_link_exports` gives them."""
+"""What the interconnector does to the margins of the constraints in its exports."""
 
 from functools import reduce
 from operator import and_
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from gridmargin.functions.numbers import canonical, is_finite, sum_if
 from gridmargin.functions.verdicts import fails, gains, share_of_names, verdict_change
-from gridmargin.operators.link import assessable_constraints, link_margins
+from gridmargin.operators.link import assessable_constraints, counted_pairs, latest_pairs
 from gridmargin.operators.names import aggregate_with_name_count
-from gridmargin.operators.picks import first_rows
+from gridmargin.operators.picks import last_delivered
 from gridmargin.rules import HOME_LINK, TARGET, Interconnector
 from gridmargin.schema import CONSTRAINT, CONSTRAINT_MTU, NAME, ZONE, ZONE_MTU
 
@@ -20,7 +20,7 @@ _WITH, _WITHOUT = "ratio_with_mncc", "ratio_without_mncc"
 def share_impact(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
     """Each MTU's share of compliant constraints with and without MNCC, on exactly the same rows."""
     counts = aggregate_with_name_count(
-        link_margins(exports, link).dropna(subset=[_WITH, _WITHOUT]),
+        counted_pairs(exports, link).dropna(subset=[_WITH, _WITHOUT]),
         [ZONE],
         n_rows_gained=sum_if(gains(_WITHOUT, _WITH), "copies"),
         n_rows_lost=sum_if(gains(_WITH, _WITHOUT), "copies"),
@@ -36,11 +36,15 @@ def share_impact(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFr
 
 
 def effect_by_constraint(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
-    """How often MNCC lifts each constraint over the target or pushes it below, by flow direction."""
+    """How often MNCC moves each constraint over the target or below it, by flow direction.
+
+    Of the rows for one constraint and MTU, only the last delivered counts.
+    """
     flow = F.col("forecasted_flow")
     direction = F.when(flow > 0, "export").when(flow < 0, "import").otherwise("idle")
+    pairs = _where_finite(latest_pairs(exports, link), "mncc", _WITH, _WITHOUT)
     return (
-        _last_pairs(_where_finite(link_margins(exports, link), "mncc", _WITH, _WITHOUT))
+        last_delivered(pairs, CONSTRAINT_MTU, ["forecasted_flow", "mncc", _WITH, _WITHOUT])
         .groupBy(*CONSTRAINT, direction.alias("flow_direction"))
         .agg(
             F.count("*").alias("n_mtus"),
@@ -78,14 +82,18 @@ def compliant_flow_range(exports: DataFrame, link: Interconnector = HOME_LINK) -
 def flow_response(
     exports: DataFrame, link: Interconnector = HOME_LINK, min_mtus: int = 24
 ) -> DataFrame:
-    """Each constraint's least-squares line of `ram` on the link's flow, beside its stated PTDF."""
+    """Each constraint's least-squares line of `ram` on the link's flow, beside its stated PTDF.
+
+    Of the rows for one constraint and MTU, only the last delivered counts.
+    """
     flow = "forecasted_flow"
-    pairs = _last_pairs(_where_finite(link_margins(exports, link), flow, "link_ptdf", _WITHOUT))
+    pairs = _where_finite(latest_pairs(exports, link), "link_ptdf", _WITHOUT)
     ram_varies = F.min("ram") < F.max("ram")
     slope = F.when(ram_varies, F.regr_slope("ram", flow)).otherwise(0.0)
     explained = F.try_divide(slope * F.regr_sxy("ram", flow), F.regr_syy("ram", flow))
     return (
-        pairs.groupBy(CONSTRAINT)
+        last_delivered(pairs, CONSTRAINT_MTU, [flow, "ram", "link_ptdf"])
+        .groupBy(CONSTRAINT)
         .agg(
             F.count("*").alias("n_mtus"),
             slope.alias("slope"),
@@ -101,8 +109,3 @@ def flow_response(
 
 def _where_finite(rows: DataFrame, *numbers: str) -> DataFrame:
     return rows.where(reduce(and_, map(is_finite, numbers)))
-
-
-def _last_pairs(margins: DataFrame) -> DataFrame:
-    """Per constraint and MTU, the last row delivered, paired with its last forecast."""
-    return first_rows(margins, CONSTRAINT_MTU, [F.desc("row_id"), F.desc("forecast_row_id")])

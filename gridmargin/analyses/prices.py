@@ -22,7 +22,7 @@ from gridmargin.operators.convergence import (
     member_prices,
     spread,
 )
-from gridmargin.operators.frames import union_all
+from gridmargin.operators.frames import named, union_all
 from gridmargin.operators.prices import RECENCY, quotes, usable
 from gridmargin.operators.reports import band_index
 from gridmargin.rules import QUARTER_HOURLY_FROM
@@ -38,6 +38,7 @@ def monthly_convergence(prices: DataFrame, members: DataFrame) -> DataFrame:
     Only instants at which the zone has a price of its own count.
     """
     n_converged = F.count_if(F.col("spread") == 0)
+    n_within = {name: F.count_if(F.col("spread") < limit) for name, limit in _TOLERANCES.items()}
     return (
         group_spreads(prices, members, own_instants=True)
         .groupBy(ZONE, utc_month(TIME).alias("month_start"))
@@ -45,7 +46,7 @@ def monthly_convergence(prices: DataFrame, members: DataFrame) -> DataFrame:
             F.count("*").alias("n_instants"),
             F.count("spread").alias("n_complete"),
             n_converged.alias("n_converged"),
-            *[F.count_if(F.col("spread") < limit).alias(name) for name, limit in _TOLERANCES.items()],
+            *named(**n_within),
             percent(n_converged, F.count("*")).alias("pct_converged"),
             F.avg("spread").alias("mean_spread"),
         )
@@ -70,7 +71,7 @@ def spread_by_band(scores: DataFrame, prices: DataFrame, members: DataFrame) ->
 def compare_groups(
     zone_scores: DataFrame, prices: DataFrame, variants: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """One zone's monthly result under the price-convergence method, for each variant of its group."""
+    """One zone's monthly result by the price-convergence method, for each variant of its group."""
     converged = converged_periods(prices, listed_memberships(prices.sparkSession, variants))
     return (
         zone_scores.select(TIME, "score", F.explode(F.lit(list(variants))).alias("variant"))
@@ -97,14 +98,13 @@ def excluding_whole_hours(scores: DataFrame, converged: DataFrame) -> DataFrame:
     hour = Window.partitionBy(ZONE, period_number(TIME, HOUR))
     is_excluded = F.col("is_excluded")
     is_restored = ~is_excluded & F.isnotnull("converged_for")
+    counts = ["n_excluded_mtus", "n_mtus", "n_restored_mtus", "n_compliant_mtus"]
     return (
         instants.withColumn("is_excluded", F.sum("converged_for").over(hour).eqNullSafe(HOUR))
         .where(F.isnotnull("score"))
         .groupBy(ZONE)
         .agg(*_after_exclusion(is_excluded), F.count_if(is_restored).alias("n_restored_mtus"))
-        .select(
-            ZONE, "n_excluded_mtus", "n_mtus", "n_restored_mtus", "n_compliant_mtus", "pct_compliant"
-        )
+        .select(ZONE, *counts, "pct_compliant")
     )
 
 
@@ -114,7 +114,7 @@ def _after_exclusion(is_excluded: Column) -> list[Column]:
 
 
 def flipped_by_corrections(delivered: DataFrame, members: DataFrame) -> DataFrame:
-    """The instants at which a zone converges by either its first or its current prices, not both."""
+    """The instants at which a zone converges by its first or its current prices, but not both."""
     both_prices = (
         usable(quotes(delivered, with_recency=True))
         .groupBy(ZONE_MTU)

@@ -24,7 +24,7 @@ def equal_price_areas(prices: DataFrame, groups: DataFrame) -> DataFrame:
         .select(F.least(*GROUP_INPUTS).alias(ZONE), F.greatest(*GROUP_INPUTS).alias("neighbour"))
         .distinct()
     )
-    links = priced.join(borders, ZONE).join(
+    links = lookup_join(priced, borders, [ZONE], spread_by=TIME).join(
         priced.withColumnRenamed(ZONE, "neighbour"), ["neighbour", TIME, "price"], "left_semi"
     )
     labels = connected_components(links, [TIME], ZONE, "neighbour").withColumnRenamed("node", ZONE)

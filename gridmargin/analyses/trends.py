@@ -1,11 +1,20 @@
 """Worst-constraint compliance over time, across borders and against changing targets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmargin.functions.numbers import canonical, is_finite, percent
+from gridmargin.functions.numbers import canonical, is_finite, percent, sum_if
 from gridmargin.functions.text import trimmed
-from gridmargin.functions.times import DAY, HOUR, local_hour, local_weekday, utc_day, utc_month
+from gridmargin.functions.times import (
+    DAY,
+    HOUR,
+    local_hour,
+    local_weekday,
+    period_number,
+    time_into,
+    utc_day,
+    utc_month,
+)
 from gridmargin.functions.verdicts import complies, fails, rate_aggregates
 from gridmargin.operators.frames import one_row_each, record
 from gridmargin.operators.quantiles import quantile_cuts
@@ -48,6 +57,23 @@ def weekly_pattern(scores: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> Data
     ).agg(*rate_aggregates(), F.min("score").alias("min_score"))
 
 
+def time_weighted(scores: DataFrame) -> DataFrame:
+    """Monthly compliance by MTU and by time. An MTU lasts until the next, or to its hour's end."""
+    start = time_into(TIME, HOUR)
+    within_hour = Window.partitionBy(ZONE, period_number(TIME, HOUR)).orderBy(TIME)
+    total, compliant = F.sum("duration"), sum_if(complies("score"), "duration")
+    return (
+        scores.withColumn("duration", F.lead(start, default=HOUR).over(within_hour) - start)
+        .groupBy(ZONE, utc_month(TIME).alias("month_start"))
+        .agg(
+            *rate_aggregates(),
+            (total / HOUR).alias("hours"),
+            (compliant / HOUR).alias("compliant_hours"),
+            percent(compliant, total).alias("pct_of_time"),
+        )
+    )
+
+
 def trailing_compliance(scores: DataFrame, days: int = 7) -> DataFrame:
     """Each score with its zone's compliance over the `days` that end with it."""
     trailing = with_trailing(

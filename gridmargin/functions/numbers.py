@@ -46,7 +46,7 @@ def parse_number(text: Column, decimal_comma: bool = False) -> Column:
     if decimal_comma:
         text = F.replace(text, F.lit(","), F.lit("."))
     unusual = finite_or_null(empty_to_null(F.regexp_extract(text, _DECIMAL, 1)).try_cast("double"))
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).otherwise(unusual) + 0.0
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).otherwise(unusual)
 
 
 def as_number(frame: DataFrame, name: str, decimal_comma: bool = False) -> Column:

@@ -1,4 +1,4 @@
-"""Expressions that judge a margin or a score."""
+"""Expressions that hold a margin or a score against the target."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,6 +1,6 @@
 """The eight assessments of an operator's zones, each from deliveries to stored reports."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridmargin.analyses.audits import delivery_summary
 from gridmargin.operators import convergence, reports, scoring
 from gridmargin.operators.frames import union_all
-from gridmargin.operators.link import link_inputs, link_margins
+from gridmargin.operators.link import counted_pairs, link_inputs
 from gridmargin.operators.margins import (
     MARGIN_INPUTS,
     credit_non_binding,
@@ -29,11 +29,13 @@ from gridmargin.rules import (
     Zones,
     zone_list,
 )
-from gridmargin.schema import MARGIN_COLUMNS, NAME, TIME, require_inputs
+from gridmargin.schema import NAME, TIME, ZONE, require_columns, require_inputs
 from gridmargin.sources.constraints import read_constraints
 from gridmargin.sources.links import read_link_exports
 from gridmargin.sources.prices import read_prices
+from gridmargin.storage import files
 from gridmargin.storage.results import ResultFolder
+from gridmargin.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -85,13 +87,14 @@ class _Run:
 
     def unconverged(self) -> DataFrame:
         converged = self.results.finish("converged_mtus", self._converged)
-        return convergence.unconverged_scores(self._worst(non_redundant(self._margins())), converged)
+        scores = self._worst(non_redundant(self._margins()))
+        return convergence.unconverged_scores(scores, converged)
 
     def link_with_mncc(self) -> DataFrame:
-        return self._link_share("ratio_with_mncc")
+        return self._link_share("ratio_with_mncc", with_flow=True)
 
     def link_without_mncc(self) -> DataFrame:
-        return self._link_share("ratio_without_mncc")
+        return self._link_share("ratio_without_mncc", with_flow=False)
 
     def _margins(self) -> DataFrame:
         return scoped_margins(self.inputs["constraints"], self.criteria.operator)
@@ -100,13 +103,13 @@ class _Run:
         worst = scoring.worst_constraint(margins, self.criteria.zones)
         return worst.drop(NAME).withColumnRenamed("ratio", "score")
 
-    def _share(self, margins: DataFrame, **options) -> DataFrame:
+    def _share(self, margins: DataFrame, copies: str | None = None) -> DataFrame:
         zones, threshold = self.criteria.zones, self.criteria.threshold
-        return scoring.compliant_share(margins, zones, threshold, **options)
+        return scoring.compliant_share(margins, zones, threshold, copies=copies)
 
-    def _link_share(self, ratio: str) -> DataFrame:
-        margins = link_margins(self.inputs["link_exports"], self.criteria.link)
-        return self._share(margins, columns=replace(MARGIN_COLUMNS, ratio=ratio), copies="copies")
+    def _link_share(self, ratio: str, with_flow: bool) -> DataFrame:
+        pairs = counted_pairs(self.inputs["link_exports"], self.criteria.link, with_flow)
+        return self._share(pairs.withColumn("ratio", F.col(ratio)), copies="copies")
 
     def _converged(self) -> DataFrame:
         groups = self.criteria.price_groups
@@ -203,12 +206,14 @@ def assess_each_export(
 
     Writes `scores` and `report` to `output`, and returns the rate per file, variant and zone.
     """
+    require_columns(exports, link_inputs(criteria.link), "link exports")
     variants = {"ratio_with_mncc": "with_mncc", "ratio_without_mncc": "without_mncc"}
+    # The exports are scanned for forecasts and for constraints, so their text is parsed up front.
     margins = (
-        link_margins(exports, criteria.link)
+        counted_pairs(materialize(exports), criteria.link)
         .withColumnsRenamed(variants)
         .unpivot(
-            ["file_name", MARGIN_COLUMNS.zone, TIME, NAME, "copies"],
+            ["file_name", ZONE, TIME, NAME, "copies"],
             list(variants.values()),
             "variant",
             "ratio",
@@ -216,15 +221,14 @@ def assess_each_export(
     )
     by, threshold = ["file_name", "variant"], criteria.threshold
     results = ResultFolder(exports.sparkSession, output)
-    scores = results.write(
-        "scores", scoring.compliant_share(margins, criteria.zones, threshold, by=by, copies="copies")
-    )
+    shares = scoring.compliant_share(margins, criteria.zones, threshold, by=by, copies="copies")
+    scores = results.write("scores", shares)
     return results.write("report", reports.compliance_rate(scores, threshold, by=by))
 
 
 def _start(
     spark: SparkSession,
-    names: Iterable[str],
+    names: Collection[str],
     deliveries: Deliveries,
     output: str | None,
     criteria: Criteria,
@@ -246,7 +250,8 @@ def _start(
 
     criteria = replace(criteria, zones=zone_list(criteria.zones))
     results = ResultFolder(spark, output)
-    results.claim({"assessments": list(names), **asdict(deliveries), **asdict(criteria)})
+    sources = {kind: files.fingerprint(spark, getattr(deliveries, kind)) for kind in needed}
+    results.claim({"assessments": list(names), "inputs": sources, **asdict(criteria)})
     return _Run(inputs, criteria, results)
 
 

@@ -1,8 +1,11 @@
 """Keeping stored constraints and scores current as revisions arrive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmargin.functions.times import instant
 from gridmargin.functions.verdicts import verdict_change
 from gridmargin.operators.margins import has_sound_margin, margin_ratio
 from gridmargin.operators.picks import last_delivered
@@ -17,7 +20,7 @@ from gridmargin.operators.revisions import (
 )
 from gridmargin.operators.scoring import lowest_ratio
 from gridmargin.operators.skew import lookup_join
-from gridmargin.schema import ZONE_MTU
+from gridmargin.schema import TIME, ZONE_MTU
 from gridmargin.storage.scratch import materialize
 from gridmargin.storage.versioned import VersionedTable, undivided
 
@@ -40,6 +43,7 @@ class ConstraintStore:
 
         Applying a batch again, or batches in another order, gives the same table.
         """
+        # The union with no stored rows gives the empty `row_id` of a revision the stored type.
         versions = revised_versions(revisions).unionByName(self.versions.read([]))
         ignored = revisions.withColumn("reason", revision_fault()).where(F.isnotnull("reason"))
         self.quarantine.append_new(ignored.dropDuplicates(["revision_id"]), ["revision_id"])
@@ -74,6 +78,10 @@ class ScoreStore:
             revised.groupBy(ZONE_MTU).agg(F.count_distinct("revision_id").alias("n_revisions"))
         )
         keys, periods = touched.select(ZONE_MTU), self.scores.periods_of(touched)
+        if periods:
+            # Lets the scan skip the files that precede the first revised week.
+            first_week = instant(datetime.fromisoformat(periods[0]))
+            constraints = constraints.where(F.col(TIME) >= first_week)
         published = lookup_join(published_versions(constraints), keys, ZONE_MTU, "left_semi")
         after = current_scores(newest_versions(published.unionByName(revised)))
         before = self.scores.read(periods)

@@ -49,7 +49,8 @@ def validate_constraints(constraints: DataFrame, output: str | None = None) -> D
     quarantine = results.write("quarantine", checked.where(F.col("reasons") != ""))
     accepted = results.write("accepted", checked.where(F.col("reasons") == "").drop("reasons"))
 
-    n_delivered, n_stored = constraints.count(), quarantine.select().union(accepted.select()).count()
+    n_delivered = constraints.count()
+    n_stored = accepted.union(quarantine.drop("reasons")).count()
     if n_stored != n_delivered:
         raise RuntimeError(f"{n_delivered} rows were delivered, but {n_stored} were stored")
     return quarantine

@@ -3,19 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmargin.functions.numbers import is_finite, percent, sum_if
+from gridmargin.functions.numbers import is_finite, percent
 from gridmargin.functions.times import DAY, as_utc, local_hour, local_weekday, period_number
 from gridmargin.functions.verdicts import fails
 from gridmargin.operators.link import forecasts
-from gridmargin.operators.margins import has_sound_margin, identified_rows, margin_ratio
+from gridmargin.operators.margins import has_sound_margin, identified_branches, margin_ratio
 from gridmargin.operators.skew import lookup_join
-from gridmargin.rules import BRANCH, MARKET_TIME_ZONE
-from gridmargin.schema import CONSTRAINT, MARGIN_COLUMNS, TIME, ZONE, ZONE_MTU
+from gridmargin.rules import MARKET_TIME_ZONE
+from gridmargin.schema import CONSTRAINT, TIME, ZONE, ZONE_MTU
 from gridmargin.storage.scratch import materialize
 
 # A constraint is derated below this share of its mean maximum flow while in service.
 _DERATED_BELOW = 0.95
 
+# A price is high or low from this many standard deviations off its zone's mean.
+_UNUSUAL_PRICE = 0.5
+
 # Link flows beyond this many MW count as strong.
 _STRONG_FLOW = 700.0
 
@@ -25,20 +28,19 @@ _LEVEL_PRIOR = 10.0
 
 def conditions_by_mtu(constraints: DataFrame, prices: DataFrame, exports: DataFrame) -> DataFrame:
     """Each scored zone and MTU with `is_failing` and one text column per condition."""
-    price, flow = F.col("price_deviation"), F.col("link_flow")
     hour_block = F.floor(local_hour(TIME, MARKET_TIME_ZONE) / 4) * 4
+    is_weekend = local_weekday(TIME, MARKET_TIME_ZONE) > 5
     conditions = {
         "derating": F.when(F.col("has_derating"), "derated").otherwise("fully rated"),
         "outage": F.when(F.col("has_outage"), "outage").otherwise("all in service"),
         "time_of_day": F.format_string("%02d-%02d", hour_block, hour_block + 4),
-        "day_type": F.when(local_weekday(TIME, MARKET_TIME_ZONE) > 5, "weekend").otherwise("weekday"),
-        "price_level": F.when(price < -0.5, "low").when(price > 0.5, "high").when(price.isNotNull(), "usual").otherwise("unknown"),
-        "link_flow": _flow_level(flow),
+        "day_type": F.when(is_weekend, "weekend").otherwise("weekday"),
+        "price_level": F.coalesce("price_level", F.lit("unknown")),
+        "link_flow": F.coalesce("link_flow", F.lit("unknown")),
     }
+    priced = _grid_state(constraints).join(_price_levels(prices), ZONE_MTU, "left")
     return (
-        _grid_state(constraints)
-        .join(_price_deviations(prices), ZONE_MTU, "left")
-        .join(_link_flows(exports), TIME, "left")
+        lookup_join(priced, _link_flows(exports), [TIME], "left", spread_by=ZONE)
         .withColumns(conditions)
         .select(*ZONE_MTU, "is_failing", *conditions)
     )
@@ -78,7 +80,8 @@ def rank_conditions(conditions: DataFrame) -> DataFrame:
     risk = F.struct(percent("n_failing", "n").alias("pct"), "n", "level")
     skill = F.coalesce(1 - F.try_divide(F.sum("error"), F.sum("naive_error")), F.lit(0.0))
     summary = tested.groupBy(ZONE, "condition").agg(
-        (F.rint(skill * 1e9) / 1e9 + 0.0).alias("skill"),
+        # Nine decimals, so that the order of summation cannot decide a tie.
+        F.round(skill, 9).alias("skill"),
         F.sum("n").alias("n_mtus"),
         percent(F.sum("n_failing"), F.sum("n")).alias("pct_failing"),
         F.max(risk)["level"].alias("riskiest_level"),
@@ -106,10 +109,7 @@ def _held_out_errors(train: str, test: str) -> tuple[Column, Column]:
 
 
 def _grid_state(constraints: DataFrame) -> DataFrame:
-    branches = constraints.where(F.col("cnec_type") == BRANCH)
-    rows = identified_rows(
-        branches.withColumn(ZONE, F.col("bidding_zone_from")), None, MARGIN_COLUMNS, (), True
-    )
+    rows = identified_branches(constraints)
     fmax = F.col("fmax")
     in_service = is_finite(fmax) & (fmax > 0)
     ratings = rows.where(in_service).groupBy(CONSTRAINT).agg(F.avg(fmax).alias("usual_fmax"))
@@ -126,22 +126,20 @@ def _grid_state(constraints: DataFrame) -> DataFrame:
     )
 
 
-def _price_deviations(prices: DataFrame) -> DataFrame:
-    """Each price in standard deviations from its zone's mean."""
+def _price_levels(prices: DataFrame) -> DataFrame:
     prices = materialize(prices.select(*ZONE_MTU, "price"))
-    usual = prices.groupBy(ZONE).agg(F.avg("price").alias("mean"), F.stddev_pop("price").alias("sd"))
-    deviation = F.coalesce(F.try_divide(F.col("price") - F.col("mean"), "sd"), F.lit(0.0))
-    return prices.join(usual, ZONE).select(*ZONE_MTU, deviation.alias("price_deviation"))
+    usual = prices.groupBy(ZONE).agg(
+        F.avg("price").alias("mean"), (_UNUSUAL_PRICE * F.stddev_pop("price")).alias("leeway")
+    )
+    excess, leeway = F.col("price") - F.col("mean"), F.col("leeway")
+    level = F.when(excess > leeway, "high").when(excess < -leeway, "low").otherwise("usual")
+    compared = lookup_join(prices, usual, [ZONE], spread_by=TIME)
+    return compared.select(*ZONE_MTU, level.alias("price_level"))
 
 
 def _link_flows(exports: DataFrame) -> DataFrame:
     flows = forecasts(exports).where(is_finite("forecasted_flow"))
-    return flows.groupBy(as_utc(flows, "datetime_utc").alias(TIME)).agg(
-        F.avg("forecasted_flow").alias("link_flow")
-    )
-
-
-def _flow_level(flow: Column) -> Column:
-    direction = F.when(flow > 0, "export").when(flow < 0, "import").when(flow == 0, "idle")
-    strength = F.when(F.abs(flow) > _STRONG_FLOW, "strong")
-    return F.concat_ws(" ", strength, direction.otherwise("unknown"))
+    flow = F.avg("forecasted_flow")
+    direction = F.when(flow > 0, "export").when(flow < 0, "import").otherwise("idle")
+    level = F.concat_ws(" ", F.when(F.abs(flow) > _STRONG_FLOW, "strong"), direction)
+    return flows.groupBy(as_utc(flows, "datetime_utc").alias(TIME)).agg(level.alias("link_flow"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridmargin.functions.numbers import clamp, sum_if
 from gridmargin.functions.times import DAY, HOUR, instant, shifted, utc_hour_of_day
 from gridmargin.operators.series import with_trailing
+from gridmargin.operators.skew import lookup_join
 from gridmargin.schema import TIME, ZONE, ZONE_MTU
 from gridmargin.storage.scratch import materialize
 
@@ -54,7 +55,7 @@ def _with_usual_level(scores: DataFrame, is_training: Column) -> DataFrame:
     # A training row is left out of its own hour's effect, or the fit would trust it too much.
     deviation, own = F.col("actual_score") - F.col("baseline_score"), is_training.cast("int")
     others = F.col("total") - F.col("n") * F.col("baseline_score") - own * deviation
-    return hourly.join(levels, [ZONE, "hour"]).select(
+    return lookup_join(hourly, materialize(levels), [ZONE, "hour"], spread_by=TIME).select(
         *scores.columns,
         "baseline_score",
         deviation.alias("deviation"),

@@ -1,7 +1,7 @@
 """Connected components of many graphs at once, such as one per MTU.
 
 Graphs that fit in a task are labelled there, many at a time, after a single shuffle. Larger ones
-are contracted by joins, with the alternating large-star and small-star steps of Kiveris et al.,
+are labelled by joins, with the alternating large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014).
 """
 
@@ -72,7 +72,7 @@ def _label_in_tasks(edges: DataFrame, graph: list[str], n_edges: int) -> DataFra
 
 
 def _label_by_joins(edges: DataFrame, graph: list[str]) -> DataFrame:
-    """Contract edges until each component is a star around its smallest node."""
+    """Relink edges until each component is a star around its smallest node."""
     nodes = edges.select(*graph, F.explode(F.array("low", "high")).alias("node")).distinct()
     stars = edges.where(F.col("low") != F.col("high"))
     while not _are_stars(stars, graph):

@@ -8,7 +8,7 @@ the exact text of the time, and count once for each forecast row they find.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.functions.numbers import canonical, divide
+from gridmargin.functions.numbers import canonical, divide, is_finite
 from gridmargin.functions.text import first_whole_word
 from gridmargin.functions.times import as_utc
 from gridmargin.operators.frames import with_costly_columns
@@ -60,7 +60,7 @@ def forecasts(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame
 def attach_flow(constraints: DataFrame, flows: DataFrame, how: str = "left") -> DataFrame:
     """Pair constraints with their forecasts, adding `mncc` and the ratio with and without it."""
     mncc = canonical(F.col("link_ptdf") * F.col("forecasted_flow"))
-    return lookup_join(constraints, flows.drop(TIME), EXPORT_PERIOD, how).withColumns(
+    return lookup_join(constraints, flows, EXPORT_PERIOD, how).withColumns(
         {
             "mncc": mncc,
             "ratio_with_mncc": canonical(divide(F.col("ram") + mncc, F.col("fmax"))),
@@ -74,16 +74,27 @@ def with_link_margin(exports: DataFrame, link: Interconnector = HOME_LINK) -> Da
     return attach_flow(as_constraints(exports, link), forecasts(exports, link))
 
 
-def link_margins(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
-    """The assessable rows of `with_link_margin`, in a compact form for aggregation.
+def counted_pairs(
+    exports: DataFrame, link: Interconnector = HOME_LINK, with_flow: bool = True
+) -> DataFrame:
+    """The assessable rows of `with_link_margin`, where a row stands for `copies` equal pairs.
 
-    Forecasts that repeat a flow are merged before the join instead of multiplying rows. `copies`
-    says how many pairs a row stands for, and `forecast_row_id` is the last of their forecasts.
+    Forecasts that repeat a flow are counted before the join instead of multiplying rows. Without
+    `with_flow` all forecasts of a period are, and only the ratio without MNCC is filled in.
     """
     constraints = assessable_constraints(exports, link)
+    flow = F.when(F.lit(with_flow), F.col("forecasted_flow")).alias("forecasted_flow")
+    flows = forecasts(exports, link).groupBy(*EXPORT_PERIOD, flow).agg(F.count("*").alias("copies"))
+    return attach_flow(constraints, flows).fillna({"copies": 1})
+
+
+def latest_pairs(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
+    """Each assessable row with the last finite forecast of its period, if there is one."""
+    constraints = assessable_constraints(exports, link)
     flows = (
         forecasts(exports, link)
-        .groupBy(*EXPORT_PERIOD, "forecasted_flow")
-        .agg(F.max("forecast_row_id").alias("forecast_row_id"), F.count("*").alias("copies"))
+        .where(is_finite("forecasted_flow"))
+        .groupBy(EXPORT_PERIOD)
+        .agg(F.max_by("forecasted_flow", "forecast_row_id").alias("forecasted_flow"))
     )
-    return attach_flow(constraints, flows).fillna({"copies": 1})
+    return attach_flow(constraints, flows, "inner")

@@ -58,6 +58,11 @@ def scoped_margins(
     return with_margin_ratio(scope).withColumn(ZONE, F.col("bidding_zone_from"))
 
 
+def is_identified() -> Column:
+    """Whether a published row has a time, a zone and a name."""
+    return F.isnotnull(TIME) & F.isnotnull("bidding_zone_from") & F.isnotnull(NAME)
+
+
 def has_sound_margin() -> Column:
     """Whether a row is a physical constraint in service whose capacities are all finite."""
     finite = is_finite("ram") & is_finite("aac") & is_finite("fmax")
@@ -65,16 +70,21 @@ def has_sound_margin() -> Column:
 
 
 def margin_ratio() -> Column:
+    """The ratio of a row that has a sound margin."""
     return F.try_divide(F.col("ram") + F.col("aac"), "fmax")
 
 
+def identified_branches(constraints: DataFrame) -> DataFrame:
+    """The physical constraints that have a time, a zone and a name, with the zone trimmed."""
+    branches = constraints.where((F.col("cnec_type") == BRANCH) & is_identified())
+    return branches.withColumn(ZONE, trimmed("bidding_zone_from"))
+
+
 def sound_margins(constraints: DataFrame) -> DataFrame:
     """The input of the analyses: complete, finite rows of every operator, with trimmed zones."""
     require_columns(constraints, MARGIN_INPUTS, "constraints")
-    identified = F.isnotnull(TIME) & F.isnotnull("bidding_zone_from") & F.isnotnull(NAME)
-    return constraints.where(identified & has_sound_margin()).withColumns(
-        {ZONE: trimmed("bidding_zone_from"), "ratio": margin_ratio()}
-    )
+    sound = identified_branches(constraints).where(has_sound_margin())
+    return sound.withColumn("ratio", margin_ratio())
 
 
 def non_redundant(margins: DataFrame) -> DataFrame:
@@ -89,7 +99,7 @@ def in_zones(rows: DataFrame, zones: Zones) -> DataFrame:
     return rows if wanted is None else rows.where(F.col(ZONE).isin(wanted))
 
 
-def identified_rows(
+def method_input(
     margins: DataFrame,
     zones: Zones,
     columns: MarginColumns,
@@ -127,6 +137,6 @@ def credit_non_binding(
     Such a row stays, with a ratio of 1.0 even if its own was missing or higher. A missing shadow
     price becomes 0. Zones are compared as written. The result can feed any scoring method.
     """
-    rows = identified_rows(margins, zones, columns, ("ratio", "shadow_price"))
+    rows = method_input(margins, zones, columns, ("ratio", "shadow_price"))
     shadow_price = F.coalesce("shadow_price", F.lit(0.0))
     return rows.withColumns({"ratio": credited_ratio(shadow_price), "shadow_price": shadow_price})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.functions.numbers import as_number
+from gridmargin.functions.numbers import as_number, canonical
 from gridmargin.functions.text import trimmed
 from gridmargin.functions.times import as_utc
 from gridmargin.operators.frames import with_costly_columns
@@ -28,7 +28,7 @@ def parse_prices(delivered: DataFrame, columns: PriceColumns = PRICE_COLUMNS) ->
         columns.time: as_utc,
         columns.price: _as_price,
         columns.update_time: as_utc,
-        columns.sequence: as_number,
+        columns.sequence: _as_sequence,
     }
     return delivered.withColumns(
         {name: read(delivered, name) for name, read in readers.items() if name in delivered.columns}
@@ -57,7 +57,7 @@ def quotes(
         absent = {columns.update_time, columns.sequence} - set(delivered.columns)
         delivered = delivered.withColumns({name: F.lit(None).cast("string") for name in absent})
         values["update_time_utc"] = as_utc(delivered, columns.update_time)
-        values["sequence_no"] = as_number(delivered, columns.sequence)
+        values["sequence_no"] = _as_sequence(delivered, columns.sequence)
     parsed = with_costly_columns(delivered, values)
     return parsed.select(*values, F.col(columns.order).alias("row_id"), *keep)
 
@@ -103,4 +103,8 @@ def clean_prices(
 
 
 def _as_price(delivered: DataFrame, name: str) -> Column:
-    return as_number(delivered, name, decimal_comma=True)
+    return canonical(as_number(delivered, name, decimal_comma=True))
+
+
+def _as_sequence(delivered: DataFrame, name: str) -> Column:
+    return canonical(as_number(delivered, name))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridmargin.functions.numbers import nan_to_null
 from gridmargin.functions.text import trimmed
 from gridmargin.operators.frames import named
-from gridmargin.operators.margins import has_sound_margin, margin_ratio
+from gridmargin.operators.margins import has_sound_margin, is_identified, margin_ratio
 from gridmargin.operators.picks import first_rows
 from gridmargin.operators.scoring import lowest_ratio
 from gridmargin.schema import NAME, TIME, ZONE, require_columns
@@ -34,7 +34,7 @@ _RECENCY = ("issued_at", "revision_id", "row_id")
 def revision_fault() -> Column:
     """The first reason why a revision cannot be applied, or null if it can."""
     known_change = F.col("change_type").isin("UPSERT", "DELETE").eqNullSafe(True)
-    return F.when(~_has_key(), "incomplete_key").when(~known_change, "unknown_change_type")
+    return F.when(~is_identified(), "incomplete_key").when(~known_change, "unknown_change_type")
 
 
 def published_versions(constraints: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def published_versions(constraints: DataFrame) -> DataFrame:
         issued_at=F.lit(None).cast("timestamp"),
         withdrawn=F.lit(False),
     )
-    return _versions(constraints.where(_has_key()), [*lineage, F.col("row_id")])
+    return _versions(constraints.where(is_identified()), [*lineage, F.col("row_id")])
 
 
 def revised_versions(revisions: DataFrame) -> DataFrame:
@@ -72,10 +72,6 @@ def current_scores(newest: DataFrame) -> DataFrame:
     return lowest_ratio(sound.withColumn("ratio", margin_ratio()))
 
 
-def _has_key() -> Column:
-    return F.isnotnull(TIME) & F.isnotnull("bidding_zone_from") & F.isnotnull(NAME)
-
-
 def _versions(rows: DataFrame, lineage: Sequence[Column]) -> DataFrame:
     values = [nan_to_null(name).alias(name) if name in _NUMBERS else name for name in VALUES]
     return rows.select(TIME, trimmed("bidding_zone_from").alias(ZONE), NAME, *values, *lineage)

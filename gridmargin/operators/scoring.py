@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.functions.numbers import divide, nan_to_null, sum_if
 from gridmargin.functions.verdicts import complies, fails, share_of_names
-from gridmargin.operators.margins import identified_rows
+from gridmargin.operators.margins import method_input
 from gridmargin.operators.names import aggregate_with_name_count
 from gridmargin.rules import HOME_ZONES, TARGET, Zones
 from gridmargin.schema import MARGIN_COLUMNS, NAME, ZONE, ZONE_MTU, MarginColumns
@@ -27,10 +27,11 @@ def worst_constraint(
     order, to the smallest name.
     """
     tie_break = columns.order if columns.order in margins.columns else NAME
-    rows = identified_rows(margins, zones, columns, trim_zone=True).where(F.isnotnull("ratio"))
+    rows = method_input(margins, zones, columns, trim_zone=True).where(F.isnotnull("ratio"))
+    worst_name = F.min_by(NAME, F.struct("ratio", tie_break))
     return (
         rows.groupBy(ZONE_MTU)
-        .agg(F.min_by(NAME, F.struct("ratio", tie_break)).alias(NAME), F.min("ratio").alias("ratio"))
+        .agg(worst_name.alias(NAME), F.min("ratio").alias("ratio"))
         .select(*ZONE_MTU, NAME, F.col(NAME).alias("worst_cnec"), "ratio")
     )
 
@@ -49,7 +50,7 @@ def compliant_share(
     so repeated failing rows can push it below zero. Zones are compared as written. `by` adds
     grouping columns, and `copies` names a column that says how many times each row counts.
     """
-    rows = identified_rows(margins, zones, columns).where(F.isnotnull("ratio"))
+    rows = method_input(margins, zones, columns).where(F.isnotnull("ratio"))
     n_noncompliant = sum_if(fails("ratio", threshold), copies or F.lit(1))
     counts = aggregate_with_name_count(rows, [*by, ZONE], n_noncompliant=n_noncompliant)
     return counts.withColumn("score", share_of_names("n_noncompliant"))
@@ -67,7 +68,7 @@ def weighted_share(
     can leave [0, 1]; a zero total gives a signed infinity, or null for 0/0. Zones are compared as
     written.
     """
-    rows = identified_rows(margins, zones, columns, ("ratio", "ram", "aac"))
+    rows = method_input(margins, zones, columns, ("ratio", "ram", "aac"))
     weight = F.coalesce("ram", F.lit(0.0)) + F.coalesce("aac", F.lit(0.0))
     compliant, noncompliant = F.col("compliant_weight"), F.col("noncompliant_weight")
     return (

@@ -64,8 +64,7 @@ def _join_neighbours(
         linked.withColumn("_run", F.sum("_starts").over(so_far))
         .groupBy(*keys, "_block", "_run", state)
         .agg(
-            F.min("first_mtu").alias("first_mtu"),
-            F.max("last_mtu").alias("last_mtu"),
+            *_extent(),
             F.sum("n_mtus").alias("n_mtus"),
             F.min_by("previous_state", "first_mtu").alias("previous_state"),
             F.max_by("next_mtu", "first_mtu").alias("next_mtu"),
@@ -136,6 +135,10 @@ def _merge_sorted(
         spans.withColumn("_starts", F.when(continues, 0).otherwise(1))
         .withColumn("_span", F.sum("_starts").over(in_order))
         .groupBy(*keys, "_span")
-        .agg(F.min("first_mtu").alias("first_mtu"), F.max("last_mtu").alias("last_mtu"), *aggregates)
+        .agg(*_extent(), *aggregates)
         .drop("_span")
     )
+
+
+def _extent() -> list[Column]:
+    return [F.min("first_mtu").alias("first_mtu"), F.max("last_mtu").alias("last_mtu")]

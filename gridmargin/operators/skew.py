@@ -13,7 +13,7 @@ HOT_SHARE = 0.01
 SALTS = 256
 
 # The most rows of one group that a single task is allowed to hold.
-MAX_GROUP_ROWS = 500_000
+MAX_GROUP_ROWS = 100_000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

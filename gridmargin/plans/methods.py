@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.operators import convergence, margins, reports, scoring
 from gridmargin.operators.link import with_link_margin
-from gridmargin.operators.prices import PRICE_INPUTS, clean_prices
+from gridmargin.operators.prices import PRICE_INPUTS, clean_prices, parse_prices
 from gridmargin.plans.tables import Tables
 from gridmargin.rules import BRANCH, HOME_OPERATOR, MARGIN_BANDS, TARGET, Bands, Zones
 from gridmargin.schema import NAME, TIME, ZONE, ZONE_MTU, require_inputs
@@ -59,6 +59,11 @@ def credit_non_binding(
     return ResultFolder(spark, output).write("credited_margins", rows)
 
 
+def parse_spot_prices(spark: SparkSession, data: str) -> DataFrame:
+    """Every delivered price row with typed times and numbers, null where they are unreadable."""
+    return parse_prices(Tables(spark, data).delivered_prices)
+
+
 def clean_spot_prices(spark: SparkSession, data: str) -> DataFrame:
     """One valid price per zone and instant: the first that was delivered."""
     return clean_prices(Tables(spark, data).delivered_prices)
@@ -132,8 +137,8 @@ def band_distribution(
     """Each zone's worst-constraint scores by margin band, under the target and a lower one."""
     worst = scoring.worst_constraint(_of_all_operators(spark, data), zones)
     report = reports.band_distribution(worst, None, thresholds, bands, score="ratio")
-    in_percent = F.rint(F.col("threshold") * 100).cast("int")
-    return report.withColumn("threshold", in_percent).withColumnRenamed("threshold", "threshold_pct")
+    in_percent = F.rint(F.col("threshold") * 100).cast("int").alias("threshold_pct")
+    return report.select(ZONE, in_percent, *report.drop(ZONE, "threshold").columns)
 
 
 def _of_all_operators(spark: SparkSession, data: str, *also_required: str) -> DataFrame:

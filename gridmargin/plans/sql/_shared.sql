@@ -1,5 +1,6 @@
 WITH
--- Constraints. `zone` is trimmed, `t` is the MTU, and NaN is null.
+-- Constraints. `zone` is trimmed, `t` is the MTU, and NaN is null. Stored columns are tested with
+-- isnan, because Parquet statistics leave NaN out and DuckDB would drop a comparison with it.
 domain AS (
     SELECT *, nullif((ram + aac) / nullif(fmax, 0), 'NaN') AS ratio,
            coalesce(isfinite(shadow_price) AND shadow_price > 0, false) AS binds
@@ -9,7 +10,8 @@ domain AS (
                           if(isnan(shadow_price), NULL, shadow_price) AS shadow_price,
                           timezone('UTC', published_at) AS published_at),
                timezone('UTC', date_time_utc) AS t,
-               regexp_replace(bidding_zone_from, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS zone
+               regexp_replace(bidding_zone_from, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
+                   AS zone
         FROM fb_domain)),
 scoped AS (
     SELECT *, CASE WHEN shadow_price > 0 THEN ratio ELSE 1 END AS credited
@@ -41,7 +43,8 @@ revised AS (
            NULL::BIGINT AS revision_id
     FROM published ANTI JOIN revisions USING (t, zone, cnec_name)
     UNION ALL
-    SELECT t, zone, cnec_name, tso, cnec_type, if(isnan(fmax), NULL, fmax), if(isnan(ram), NULL, ram),
+    SELECT t, zone, cnec_name, tso, cnec_type,
+           if(isnan(fmax), NULL, fmax), if(isnan(ram), NULL, ram),
            if(isnan(aac), NULL, aac), if(isnan(shadow_price), NULL, shadow_price),
            non_redundant, revision_id
     FROM revisions
@@ -51,7 +54,8 @@ revised AS (
 -- Text files, as one map from header name to value per data line.
 spot_fields AS (
     SELECT file_path, line_no, generate_subscripts(fields, 1) AS position, unnest(fields) AS field
-    FROM (SELECT *, regexp_extract_all(chr(9) || line_text, '\t("(?:[^"]|"")*"|[^\t]*)', 1) AS fields
+    FROM (SELECT *,
+                 regexp_extract_all(chr(9) || line_text, '\t("(?:[^"]|"")*"|[^\t]*)', 1) AS fields
           FROM spot_file_lines
           WHERE file_path LIKE '%.csv' AND file_path NOT LIKE '%/%' AND line_text <> '')),
 spot_values AS (
@@ -97,7 +101,8 @@ text_parts AS (
                || '(?:Z|([+-])(\d\d):([0-5]\d))?$',
                ['day', 'minute', 'second', 'sign', 'hours', 'minutes']) AS part,
            [CASE WHEN regexp_full_match(spelling, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-                  AND isfinite(try_cast(spelling AS DOUBLE)) THEN try_cast(spelling AS DOUBLE) + 0 END
+                  AND isfinite(try_cast(spelling AS DOUBLE))
+                 THEN try_cast(spelling AS DOUBLE) + 0 END
             FOR spelling IN [bare, replace(bare, ',', '.')]] AS numbers
     FROM texts),
 readings AS (
@@ -171,7 +176,8 @@ export_pairs AS (
            nullif(if(fmax = 0, (ram + mncc) * 'inf'::DOUBLE, (ram + mncc) / fmax), 'NaN') + 0
                AS ratio_with_mncc,
            nullif(if(fmax = 0, ram * 'inf'::DOUBLE, ram / fmax), 'NaN') + 0 AS ratio_without_mncc
-    FROM (SELECT c.*, f.row_id AS forecast_row_id, if(isnan(f.fref), NULL, f.fref) + 0 AS forecasted_flow,
+    FROM (SELECT c.*, f.row_id AS forecast_row_id,
+                 if(isnan(f.fref), NULL, f.fref) + 0 AS forecasted_flow,
                  nullif(c.dk1 - c.dk1_vl, 'NaN') + 0 AS link_ptdf,
                  nullif((c.dk1 - c.dk1_vl) * f.fref, 'NaN') + 0 AS mncc
           FROM exports AS c

@@ -1,0 +1,5 @@
+SELECT assessment, bidding_zone, 0.7::DOUBLE AS threshold, unnest([0, 1, 2, 3]) AS band_index,
+       unnest(['MACZT < 20%', '20% ≤ MACZT < 50%', '50% ≤ MACZT < 70%', 'MACZT ≥ 70%']) AS band,
+       unnest([0, 0, 0, pct_from_70]) AS pct_compliant,
+       unnest([pct_below_20, pct_20_to_50, pct_50_to_70, 0]) AS pct_noncompliant
+FROM assessment_reports

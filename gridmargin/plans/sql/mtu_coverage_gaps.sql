@@ -7,7 +7,8 @@ expected AS (
                  max(hour) OVER source AS last
           FROM covered WINDOW source AS (PARTITION BY source_table))),
 missing AS (
-    SELECT *, hour - to_hours(row_number() OVER (PARTITION BY source_table, zone ORDER BY hour)) AS run
+    SELECT *,
+           hour - to_hours(row_number() OVER (PARTITION BY source_table, zone ORDER BY hour)) AS run
     FROM expected ANTI JOIN covered USING (source_table, zone, hour))
 SELECT source_table, zone AS bidding_zone, min(hour) AS first_hour, max(hour) AS last_hour,
        count(*) AS n_hours

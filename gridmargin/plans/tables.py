@@ -5,12 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmargin.operators.convergence import converged_periods, memberships
+from gridmargin.operators.convergence import GROUP_INPUTS, converged_periods, memberships
 from gridmargin.operators.margins import sound_margins
-from gridmargin.operators.prices import clean_prices
+from gridmargin.operators.prices import PRICE_INPUTS, clean_prices
 from gridmargin.operators.scoring import lowest_ratio
+from gridmargin.schema import require_inputs
 from gridmargin.sources.constraints import read_constraints
-from gridmargin.sources.delimited import TextFiles
+from gridmargin.sources.delimited import TextFiles, TextFormat, read_text_table
 from gridmargin.sources.links import LINK_FORMAT, read_link_exports
 from gridmargin.sources.prices import PRICE_FORMAT, read_prices
 from gridmargin.storage import files
@@ -44,12 +45,12 @@ class Tables:
     @cached_property
     def price_files(self) -> TextFiles:
         """Price files that are not loaded yet, from the table that holds their lines."""
-        return TextFiles.from_lines(self.read("spot_file_lines"), PRICE_FORMAT)
+        return self._text_files("spot_file_lines", PRICE_FORMAT)
 
     @cached_property
     def link_files(self) -> TextFiles:
         """Exports that are not loaded yet, from the table that holds their lines."""
-        return TextFiles.from_lines(self.read("link_file_lines"), LINK_FORMAT)
+        return self._text_files("link_file_lines", LINK_FORMAT)
 
     @cached_property
     def zone_groups(self) -> DataFrame:
@@ -78,4 +79,14 @@ class Tables:
     @cached_property
     def converged(self) -> DataFrame:
         """The instants at which each zone's group had one price."""
+        require_inputs(
+            {
+                "prices": (self.delivered_prices, PRICE_INPUTS),
+                "zone groups": (self.zone_groups, GROUP_INPUTS),
+            }
+        )
         return converged_periods(self.prices, self.members)
+
+    def _text_files(self, table: str, text_format: TextFormat) -> TextFiles:
+        lines = read_text_table(self.spark, self.path(table), spread_by=["file_path", "line_no"])
+        return TextFiles.from_lines(lines, text_format)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmargin.analyses import methods, sketches, trends
+from gridmargin.analyses import attribution, methods, sketches, trends
 from gridmargin.plans.tables import Tables
 from gridmargin.storage.results import ResultFolder
 
@@ -70,6 +70,21 @@ def border_compliance(spark: SparkSession, data: str) -> DataFrame:
     return trends.by_border(Tables(spark, data).margins)
 
 
+def time_weighted_compliance(spark: SparkSession, data: str) -> DataFrame:
+    """Monthly compliance as a share of time, in which four quarter hours weigh one hour."""
+    return trends.time_weighted(Tables(spark, data).scores)
+
+
+def compliance_dependence(spark: SparkSession, data: str) -> DataFrame:
+    """How many of a zone's compliant MTUs rest on allocated capacity or on lowered ratings."""
+    return attribution.dependence(Tables(spark, data).margins)
+
+
+def operator_accountability(spark: SparkSession, data: str) -> DataFrame:
+    """Whose constraints made each zone miss the target, alone or together with others."""
+    return attribution.by_operator(Tables(spark, data).margins)
+
+
 def approx_margin_quantiles(spark: SparkSession, data: str) -> DataFrame:
     """The estimated monthly distribution of all margins in each zone, for box plots."""
     return sketches.monthly_quantiles(Tables(spark, data).margins)

@@ -22,6 +22,9 @@ from gridmargin.storage.scratch import materialize
 
 SUFFIX = ".csv"
 
+# Rows per core. Fewer are parsed in no time, and more fill enough splits of their own.
+_WORTH_SPREADING = range(15_000, 500_000)
+
 # What may stand between the quotes of a field: anything, with inner quotes doubled.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
@@ -142,12 +145,27 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def read_text_table(spark: SparkSession, path: str, spread_by: list[str]) -> DataFrame:
+    """Read a Parquet table whose values are still text.
+
+    Spark sizes tasks by bytes, but such text compresses well and is slow to parse, so a table of
+    middling size would keep one or two cores busy. That is spread over all cores by its key.
+    """
+    footers = read_footers(spark, path)
+    table = stack(scan_by_layout(spark, footers))
+    n_cores = spark.sparkContext.defaultParallelism
+    rows_per_core = sum(footer.n_rows for footer in footers) // n_cores
+    if rows_per_core in _WORTH_SPREADING and set(spread_by) <= set(table.columns):
+        return table.repartition(n_cores, *spread_by)
+    return table
+
+
 def read_delivery(spark: SparkSession, path: str, text_format: TextFormat) -> DataFrame:
     """Read the text files at `path`, or the Parquet table that they were loaded into.
 
     A column that no file has is left out, so that a check for required columns names it.
     """
     if not files.data_files(spark, path, SUFFIX) and files.data_files(spark, path, ".parquet"):
-        return stack(scan_by_layout(spark, read_footers(spark, path)))
+        return read_text_table(spark, path, spread_by=["row_id"])
     delivery = TextFiles.from_path(spark, path, text_format)
     return delivery.rows().drop(*delivery.absent_columns())

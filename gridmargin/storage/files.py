@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that every path Spark can read works here too."""
 
 import re
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,17 @@ def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
     )
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest that changes when a top-level file at `path` is added, removed or rewritten."""
+    system, location = resolve(spark, path)
+    entries = sorted(
+        (entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+        for entry in system.listStatus(location)
+        if entry.isFile()
+    )
+    return sha256(repr(entries).encode()).hexdigest()
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name in one step, refusing to replace anything."""
     system, location = resolve(spark, path)

@@ -49,4 +49,4 @@ class ResultFolder:
         if not files.exists(self.spark, path):
             files.write_text(self.spark, path, wanted)
         elif files.read_text(self.spark, path) != wanted:
-            raise ValueError(f"{self.path} belongs to a run with other settings; see {path}")
+            raise ValueError(f"{self.path} belongs to a run with other settings or input files")

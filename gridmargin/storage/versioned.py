@@ -18,6 +18,7 @@ from gridmargin.schema import TIME
 from gridmargin.storage import files
 
 _PERIOD = "period"
+_WRITERS_PER_PERIOD = 4
 
 
 def undivided() -> Column:
@@ -83,6 +84,11 @@ class VersionedTable:
         """Add rows without touching the stored ones."""
         self.replace([], rows, batch)
 
+    def append_as_read(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Append without a shuffle, for rows straight from files that each span few periods."""
+        if not self.has_batch(batch):
+            self._commit(rows.withColumn(_PERIOD, self._period), [], batch)
+
     def append_new(self, rows: DataFrame, key: list[str], batch: str | None = None) -> None:
         """Add those of `rows`, which has one row per key, whose key is not stored yet."""
         if self.periods and not self.has_batch(batch):
@@ -159,8 +165,10 @@ class VersionedTable:
         return self.spark.range(0).select(nulls).where(F.lit(False))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives few files per period, yet splits a large period over many tasks."""
-        return rows.withColumn(_PERIOD, self._period).hint("rebalance", _PERIOD)
+        """Gather each period in a few tasks, and so few files. Spark splits large ones further."""
+        writer = F.pmod(F.hash(*rows.columns), F.lit(_WRITERS_PER_PERIOD))
+        routed = rows.withColumns({_PERIOD: self._period, "_writer": writer})
+        return routed.hint("rebalance", _PERIOD, "_writer").drop("_writer")
 
     def _commit(self, content: DataFrame, replaced: Iterable[str], batch: str | None) -> None:
         folder = uuid4().hex

@@ -15,16 +15,17 @@ class LinkMargins(StreamingJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         constraints, flows = self.table("constraints"), self.table("forecasts")
         needed = ["row_id", *EXPORT_PERIOD, *ZONE_MTU, NAME, "fmax", "ram", "link_ptdf"]
-        constraints.append(assessable_constraints(rows).select(needed), batch)
+        constraints.append_as_read(assessable_constraints(rows).select(needed), batch)
         # A forecast whose time is unreadable has the same text as no assessable constraint.
         timed = forecasts(rows).withColumn(TIME, parse_time(F.col("datetime_utc")))
         flows.append(timed.where(F.isnotnull(TIME)), batch)
 
-        known_flows = flows.read(constraints.batch_periods(batch))
+        known_flows = flows.read(constraints.batch_periods(batch)).drop(TIME)
         pairs = attach_flow(constraints.read_batch(batch), known_flows, "inner")
         waiting = constraints.read_other_batches(batch, flows.batch_periods(batch))
         if waiting.inputFiles():
-            pairs = pairs.unionByName(attach_flow(waiting, flows.read_batch(batch), "inner"))
+            new_flows = flows.read_batch(batch).drop(TIME)
+            pairs = pairs.unionByName(attach_flow(waiting, new_flows, "inner"))
         self.table("result").append(
             pairs.select("row_id", "forecast_row_id", *ZONE_MTU, NAME, "mncc", "ratio_with_mncc"),
             batch,

@@ -20,7 +20,7 @@ class MtuScores(StreamingJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         ledger = self.table("margins")
-        ledger.append(sound_margins(rows).select(*ZONE_MTU, NAME, "ratio", "row_id"), batch)
+        ledger.append_as_read(sound_margins(rows).select(*ZONE_MTU, NAME, "ratio", "row_id"), batch)
         refresh(self.table("result"), batch, [ledger], ZONE_MTU, self._score)
 
     @staticmethod

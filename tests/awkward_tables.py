@@ -43,7 +43,7 @@ _COLUMNS = {
 }
 
 _STARTS = ("2025-09-23 12:00", "2025-09-30 12:00", "2025-10-25 12:00", "2025-12-31 12:00")
-_HOURS = [datetime.fromisoformat(start) + timedelta(hours=n) for start in _STARTS for n in range(20)]
+_HOURS = [datetime.fromisoformat(at) + timedelta(hours=n) for at in _STARTS for n in range(20)]
 _QUARTERS = [hour + timedelta(minutes=m) for hour in _HOURS[29:38] for m in (15, 30, 45)]
 _TIMES = [*_HOURS, *_QUARTERS, _HOURS[0] + timedelta(microseconds=1)]
 _ZONES = ("DK1", "DK2", "SE4", "NO2", "ALL", "")
@@ -117,7 +117,7 @@ class _Maker(random.Random):
             self.mostly("TSO_DK", "tso_dk", "TSO_SE", "", None),
             self.mostly("BRANCH", "branch", "CORRIDOR", None),
             self.mostly(self.number(1000), 800.0),
-            self.mostly(self.number(*range(700, 990, 10)), 100.0, 200.0, 500.0, 600.0, 9e3, share=0.2),
+            self.mostly(self.number(*range(700, 990, 10)), 100, 200, 500, 600, 9000, share=0.2),
             self.number(0, 0, 0, 100),
             self.number(0, 0, 0.5, 12.25),
             self.mostly(self.random() < 0.7, None),
@@ -153,7 +153,8 @@ class _Maker(random.Random):
         return messages + messages[::9]
 
     def prices(self) -> list[tuple]:
-        odd = ("0", "-0,00", "40.51", "41,5", "4.05e1", "+.5", "1.030,00", "1d", "NaN", "1e999", "", None)
+        odd = ("0", "-0,00", "40.51", "41,5", "4.05e1", "+.5")
+        odd += ("1.030,00", "1d", "NaN", "1e999", "", None)
         return [
             (
                 f"{time:%Y_%m}_{self.choice('ab')}.csv",
@@ -189,7 +190,7 @@ class _Maker(random.Random):
             for name in self.choices(names, [4, 4, 4, 1, 1, 1, 1, 1], k=6) + self.choice(forecasts)
         ]
 
-    def lines(self, path: str, header: list[str], records: list[dict], separator: str) -> list[tuple]:
+    def lines(self, path: str, header: list[str], records: list[dict], separator: str) -> list:
         def line(fields: list) -> str:
             text = io.StringIO()
             quoting = self.mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
@@ -215,7 +216,8 @@ class _Maker(random.Random):
             self.lines(path, header, records[start::5], "\t")
             for start, (path, header) in enumerate(headers.items())
         ]
-        return [line for file in [*files, self.lines("empty.csv", usual, [], "\t")] for line in file]
+        files.append(self.lines("empty.csv", usual, [], "\t"))
+        return [line for file in files for line in file]
 
     def export_lines(self) -> list[tuple]:
         usual = "Datetime_UTC criticalBranch_name tsoOrigin fMax ram fRef DK1 DK1_VL".split()

@@ -36,7 +36,8 @@ def select(data: Path | str, query: str) -> list[dict]:
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """The rows of a DataFrame, with times as UTC without a zone."""
-    return [{name: _plain(value) for name, value in row.items()} for row in frame.toArrow().to_pylist()]
+    rows = frame.toArrow().to_pylist()
+    return [{name: _plain(value) for name, value in row.items()} for row in rows]
 
 
 def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:

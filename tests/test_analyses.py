@@ -24,7 +24,13 @@ def data(request):
 @pytest.mark.parametrize("size_limits", ["oversized"], indirect=True)
 @pytest.mark.parametrize(
     "name",
-    ["margin_outliers", "link_margin", "exclude_converged", "validate_spot_rows", "load_spot_folder"],
+    [
+        "margin_outliers",
+        "link_margin",
+        "exclude_converged",
+        "validate_spot_rows",
+        "load_spot_folder",
+    ],
 )
 def test_routes_for_huge_data_give_the_same_rows(spark, awkward_data, size_limits, name):
     assert_same_rows(QUERIES[name](spark, awkward_data), run_sql(awkward_data, statements()[name]))
@@ -118,8 +124,9 @@ def test_estimated_quantiles_are_close_in_rank(spark, data):
 def test_estimated_distinct_failures(spark, data):
     exact = select(
         data,
-        "SELECT tso, grain, date_trunc(grain, t)::DATE AS period_start, count(*) AS n_failing_rows, "
-        "count(DISTINCT cnec_name) AS approx_cnecs, count(DISTINCT (zone, t)) AS approx_zone_mtus "
+        "SELECT tso, grain, date_trunc(grain, t)::DATE AS period_start, "
+        "count(*) AS n_failing_rows, count(DISTINCT cnec_name) AS approx_cnecs, "
+        "count(DISTINCT (zone, t)) AS approx_zone_mtus "
         "FROM (SELECT *, unnest(['month', 'year']) AS grain FROM sound) "
         "WHERE ratio < 0.7 AND tso IS NOT NULL GROUP BY ALL ORDER BY ALL",
     )

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridmargin.functions import times
-from gridmargin.functions.numbers import divide, parse_number
+from gridmargin.functions.numbers import canonical, divide, parse_number
 from gridmargin.functions.text import WHITE_SPACE, first_whole_word, trimmed
 from gridmargin.rules import Bands, zone_list
 from tests.builders import frame
@@ -104,11 +104,11 @@ def test_times_without_a_zone_are_utc(spark):
 @pytest.mark.usefixtures("either_ansi_mode")
 def test_number_text(spark):
     prices = {"40,5": 40.5, "\xa0-3. ": -3.0, "+.5": 0.5, "1E3": 1000.0, "1" * 30: float("1" * 30)}
-    prices |= dict.fromkeys(["1.030,00", "1d", "1f", "0x1p3", "NaN", "Infinity", "1e999", "9" * 400])
-    prices |= dict.fromkeys(["41.20 EUR", "-", ".", "١", "", None])
+    prices |= dict.fromkeys(["1.030,00", "1d", "1f", "0x1p3", "NaN", "Infinity"])
+    prices |= dict.fromkeys(["1e999", "9" * 400, "41.20 EUR", "-", ".", "١", "", None])
     assert applied(spark, lambda text: parse_number(text, decimal_comma=True), prices) == prices
 
-    numbers = applied(spark, parse_number, ["40,5", "-0.00"])
+    numbers = applied(spark, lambda text: canonical(parse_number(text)), ["40,5", "-0.00"])
     assert numbers["40,5"] is None
     assert math.copysign(1, numbers["-0.00"]) == 1
 

@@ -79,6 +79,16 @@ def test_a_stopped_run_from_raw_files_is_finished_by_the_same_command(
     assert command(*arguments, "--threshold", "0.6") == 2
 
 
+def test_a_finished_run_is_not_passed_off_for_new_input_files(spark, deliveries, tmp_path, output):
+    domain = pq.read_table(f"{deliveries.constraints}/first.parquet")
+    arguments = (spark, "assess_weighted_share", Deliveries(constraints=str(tmp_path)), output)
+    pq.write_table(domain, tmp_path / "first.parquet")
+    run_assessment(*arguments)
+    pq.write_table(domain, tmp_path / "second.parquet")
+    with pytest.raises(ValueError, match="input files"):
+        run_assessment(*arguments)
+
+
 def test_nothing_is_written_unless_every_input_passes(spark, deliveries, tmp_path, output):
     with pytest.raises(FileNotFoundError):
         run_all_assessments(spark, replace(deliveries, link_exports=str(tmp_path)), output)
@@ -179,7 +189,8 @@ def test_stores_take_rows_straight_from_files(spark, small_data, deliveries, tmp
     prices.apply_new_files(read_prices(spark, deliveries.prices))
     # In a text file an empty field is a missing value, so the empty zone code cannot be delivered.
     current = (
-        "SELECT zone AS bidding_zone, t AS date_time_utc, price FROM current_prices WHERE zone <> ''"
+        "SELECT zone AS bidding_zone, t AS date_time_utc, price "
+        "FROM current_prices WHERE zone <> ''"
     )
     stored = prices.prices.read().select("bidding_zone", "date_time_utc", "price")
     assert_same_rows(stored, select(small_data, current))

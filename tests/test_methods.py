@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmargin.operators import convergence, reports
-from gridmargin.operators.link import link_margins, with_link_margin
+from gridmargin.operators.link import counted_pairs, with_link_margin
 from gridmargin.operators.margins import (
     credit_non_binding,
     non_redundant,
@@ -151,7 +151,8 @@ def test_non_binding_rows_are_credited_not_removed(margins):
 )
 class TestEveryMethod:
     def test_takes_zones_in_any_form(self, margins, method):
-        assert_same_rows(method(margins, " DK2,"), method(margins, None).where("bidding_zone='DK2'"))
+        every_zone = method(margins, None)
+        assert_same_rows(method(margins, " DK2,"), every_zone.where("bidding_zone = 'DK2'"))
         nothing = method(margins, [])
         assert nothing.isEmpty()
         assert nothing.dtypes == method(margins).dtypes
@@ -235,6 +236,6 @@ def test_a_repeated_forecast_counts_the_rows_of_its_period_twice(spark):
     assert with_link_margin(exports).count() == 13
 
     without = MarginColumns(ratio="ratio_without_mncc")
-    shares = compliant_share(link_margins(exports), columns=without, copies="copies")
+    shares = compliant_share(counted_pairs(exports), columns=without, copies="copies")
     assert column(shares, "score") == [0, 1, 1]
     assert_same_rows(shares, compliant_share(with_link_margin(exports), columns=without))

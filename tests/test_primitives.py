@@ -30,7 +30,8 @@ def chance():
 def test_lookup_join_equals_a_null_safe_join(spark, how):
     keys = ["hot"] * 200 + [None] * 50 + [str(number) for number in range(250)]
     rows = frame(spark, "row_id long, key string", list(enumerate(keys)))
-    lookup = frame(spark, "key string, v int", [("hot", 1), ("hot", 2), (None, 3), ("7", 4), ("", 5)])
+    entries = [("hot", 1), ("hot", 2), (None, 3), ("7", 4), ("", 5)]
+    lookup = frame(spark, "key string, value int", entries)
     plain = rows.join(lookup.toDF("other", "v"), F.expr("key <=> other"), how).drop("other")
     assert_same_rows(skew.lookup_join(rows, lookup, ["key"], how), plain)
 
@@ -50,7 +51,7 @@ def test_a_hot_key_is_spread_when_the_lookup_cannot_be_broadcast(spark, monkeypa
 def test_names_are_counted_exactly_at_any_instant(spark, chance):
     before_1970 = -56 * 366 * 24
     times = [hour(n) for n in (0, 0.25, 1, 63, 64, 65, 128, 1e-9, before_1970, before_1970 + 0.5)]
-    rows = [(chance.choice("XY"), chance.choice(times), chance.choice("abcdefgh ")) for _ in range(300)]
+    rows = [tuple(map(chance.choice, ("XY", times, "abcdefgh "))) for _ in range(300)]
     margins = frame(spark, "zone string, date_time_utc timestamp, cnec_name string", rows)
     n_rows = F.count("*")
     assert_same_rows(
@@ -107,7 +108,8 @@ def test_runs_are_joined_across_months(spark, chance, max_gap_days):
 
     series = frame(spark, "key int, date_time_utc timestamp, state int, value double", rows)
     max_gap = max_gap_days and max_gap_days * 24 * HOUR
-    assert tuples_of(collapse_runs(series, ["key"], "state", max_gap, ["value"])) == sorted(expected)
+    collapsed = collapse_runs(series, ["key"], "state", max_gap, ["value"])
+    assert tuples_of(collapsed) == sorted(expected)
 
 
 def test_trailing_windows_exclude_the_row_one_span_earlier(spark, chance):

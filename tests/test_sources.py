@@ -71,8 +71,8 @@ def test_drifting_parquet_files_are_stacked_by_name(spark, tmp_path, monkeypatch
 def test_files_that_agree_on_types_but_not_on_spelling(spark, tmp_path):
     pq.write_table(pa.table({"cnecName": ["B", "A"], "ram": [1.0, 2.0]}), tmp_path / "1.parquet")
     pq.write_table(pa.table({"cnec_name": ["C"], "aac": [3.0]}), tmp_path / "2.parquet")
-    rows = read_constraints(spark, str(tmp_path)).orderBy("row_id").select("cnec_name", "ram", "aac")
-    assert [tuple(row.values()) for row in rows_of(rows)] == [
+    rows = read_constraints(spark, str(tmp_path)).orderBy("row_id")
+    assert [(row["cnec_name"], row["ram"], row["aac"]) for row in rows_of(rows)] == [
         ("B", 1.0, None),
         ("A", 2.0, None),
         ("C", None, 3.0),

@@ -111,11 +111,16 @@ def test_a_late_row_joins_episodes_of_different_weeks(spark):
     ]
 
 
+@pytest.mark.usefixtures("size_limits")
 def test_a_score_is_withdrawn_and_restored_as_prices_arrive(spark):
-    groups = frame(spark, "assessed_zone string, member_zone string", [("DK1", "DK1"), ("DK1", "DK2")])
-    job = UnconvergedScores(spark, groups)
+    group = [("DK1", "DK1"), ("DK1", "DK2")]
+    job = UnconvergedScores(spark, frame(spark, "assessed_zone string, member_zone string", group))
     at = str(hour(0))
-    steps = [([0], (5, at, "DK1", "40"), 1), ([], (6, at, "DK2", "40"), 0), ([], (1, at, "DK2", "9"), 1)]
+    steps = [
+        ([0], (5, at, "DK1", "40"), 1),
+        ([], (6, at, "DK2", "40"), 0),
+        ([], (1, at, "DK2", "9"), 1),
+    ]
     for batch, (hours, price, n_scores) in enumerate(steps):
         rows = job.combined_feed(binding_rows(spark, *hours), frame(spark, PRICES, [price]))
         job.process(rows, str(batch))
