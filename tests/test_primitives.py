@@ -32,7 +32,7 @@ def test_lookup_join_equals_a_null_safe_join(spark, how):
     rows = frame(spark, "row_id long, key string", list(enumerate(keys)))
     entries = [("hot", 1), ("hot", 2), (None, 3), ("7", 4), ("", 5)]
     lookup = frame(spark, "key string, value int", entries)
-    plain = rows.join(lookup.toDF("other", "v"), F.expr("key <=> other"), how).drop("other")
+    plain = rows.join(lookup.toDF("other", "value"), F.expr("key <=> other"), how).drop("other")
     assert_same_rows(skew.lookup_join(rows, lookup, ["key"], how), plain)
 
 
