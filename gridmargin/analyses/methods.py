@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.functions.numbers import nan_to_null, percent, sum_if
@@ -11,7 +11,9 @@ from gridmargin.functions.verdicts import complies, fails, rate_aggregates, shar
 from gridmargin.operators.frames import named, one_row_each, record
 from gridmargin.operators.margins import credited_ratio
 from gridmargin.operators.names import aggregate_with_name_count
+from gridmargin.operators.quantiles import with_rank
 from gridmargin.schema import ZONE, ZONE_MTU
+from gridmargin.storage.scratch import materialize
 
 METHODS = (
     "worst",
@@ -57,9 +59,8 @@ def rank_zones(method_scores: DataFrame) -> DataFrame:
         .agg(*rate_aggregates())
         .where(F.col("n_mtus") > 0)
     )
-    fraction = F.try_divide("n_compliant_mtus", "n_mtus")
-    best_first = Window.partitionBy("method_name").orderBy(fraction.desc())
-    return rates.withColumn("zone_rank", F.rank().over(best_first).cast("long"))
+    best_first = materialize(rates).withColumn("order", -F.try_divide("n_compliant_mtus", "n_mtus"))
+    return with_rank(best_first, ["method_name"], "order", "zone_rank").drop("order")
 
 
 def agreement_between_methods(method_scores: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,11 @@ from gridmargin.operators.link import counted_pairs, link_inputs
 from gridmargin.operators.margins import (
     MARGIN_INPUTS,
     credit_non_binding,
+    identified_branches,
+    in_zones,
     non_redundant,
     scoped_margins,
+    select_scope,
 )
 from gridmargin.operators.prices import PRICE_INPUTS, clean_prices
 from gridmargin.rules import (
@@ -69,6 +74,15 @@ class _Run:
     criteria: Criteria
     results: ResultFolder
 
+    def narrowed(self) -> Self:
+        """This run on a stored copy of the constraints in scope, so the rest is scanned once."""
+        constraints = self.inputs["constraints"]
+        columns = ["row_id", *MARGIN_INPUTS, "tso", "shadow_price", "non_redundant"]
+        scope = select_scope(identified_branches(constraints), self.criteria.operator)
+        rows = in_zones(scope, self.criteria.zones).select(columns)
+        stored = self.results.finish("assessed_constraints", lambda: rows)
+        return replace(self, inputs={**self.inputs, "constraints": stored})
+
     def worst_constraint(self) -> DataFrame:
         return self._worst(self._margins())
 
@@ -142,12 +156,6 @@ ASSESSMENTS = {
     "assess_link_without_mncc": _Assessment(_Run.link_without_mncc, reads=("link_exports",)),
 }
 
-_READERS = {
-    "constraints": read_constraints,
-    "prices": read_prices,
-    "link_exports": read_link_exports,
-}
-
 
 def run_assessment(
     spark: SparkSession,
@@ -174,12 +182,14 @@ def run_all_assessments(
 ) -> DataFrame:
     """Run every assessment and return the compliance rate of each assessment and zone.
 
-    Writes `scores/<assessment>`, `converged_mtus`, the `rates` and `bands` of all assessments, and
-    `inputs`, the files and rows that were read. Nothing is written unless all inputs pass their
-    checks. Started again with the same arguments, it only computes the tables that are missing.
+    Writes `assessed_constraints`, `scores/<assessment>`, `converged_mtus`, the `rates` and `bands`
+    of all assessments, and `inputs`, the files and rows that were read. Nothing is written unless
+    all inputs pass their checks. Started again with the same arguments, it only computes the
+    tables that are missing.
     """
-    run = _start(spark, ASSESSMENTS, deliveries, output, criteria)
-    results, zones, threshold = run.results, criteria.zones, criteria.threshold
+    whole = _start(spark, ASSESSMENTS, deliveries, output, criteria)
+    run = whole.narrowed()
+    results, zones, threshold = run.results, run.criteria.zones, run.criteria.threshold
 
     def stored_scores(name: str) -> DataFrame:
         scores = results.finish(f"scores/{name}", lambda: ASSESSMENTS[name].score(run))
@@ -191,7 +201,7 @@ def run_all_assessments(
             pool.submit(inheritable_thread_target(spark)(stored_scores), name)
             for name in ASSESSMENTS
         ]
-        results.finish("inputs", lambda: _input_summary(run.inputs))
+        results.finish("inputs", lambda: _input_summary(whole.inputs))
         scores = union_all(task.result() for task in tasks)
 
     by = ["assessment"]
@@ -208,16 +218,12 @@ def assess_each_export(
     """
     require_columns(exports, link_inputs(criteria.link), "link exports")
     variants = {"ratio_with_mncc": "with_mncc", "ratio_without_mncc": "without_mncc"}
+    identity = ["file_name", ZONE, TIME, NAME, "copies"]
     # The exports are scanned for forecasts and for constraints, so their text is parsed up front.
     margins = (
         counted_pairs(materialize(exports), criteria.link)
         .withColumnsRenamed(variants)
-        .unpivot(
-            ["file_name", ZONE, TIME, NAME, "copies"],
-            list(variants.values()),
-            "variant",
-            "ratio",
-        )
+        .unpivot(identity, list(variants.values()), "variant", "ratio")
     )
     by, threshold = ["file_name", "variant"], criteria.threshold
     results = ResultFolder(exports.sparkSession, output)
@@ -234,11 +240,16 @@ def _start(
     criteria: Criteria,
 ) -> _Run:
     """Open and check all inputs of the named assessments, and only then claim the output."""
+    readers = {
+        "constraints": read_constraints,
+        "prices": read_prices,
+        "link_exports": partial(read_link_exports, link=criteria.link),
+    }
     chosen = [ASSESSMENTS[name] for name in names]
-    needed = [kind for kind in _READERS if any(kind in each.reads for each in chosen)]
+    needed = [kind for kind in readers if any(kind in each.reads for each in chosen)]
     if unnamed := [kind for kind in needed if not getattr(deliveries, kind)]:
         raise ValueError(f"no location was given for: {', '.join(unnamed)}")
-    inputs = {kind: _READERS[kind](spark, getattr(deliveries, kind)) for kind in needed}
+    inputs = {kind: readers[kind](spark, getattr(deliveries, kind)) for kind in needed}
 
     further = [column for each in chosen for column in each.also_required]
     required = {

@@ -40,8 +40,7 @@ def load_prices(delivery: TextFiles, output: str | None = None) -> DataFrame:
 
 def load_link_exports(delivery: TextFiles, output: str | None = None) -> DataFrame:
     """Type interconnector exports into the table `link_exports`."""
-    exports = with_link_numbers(delivery.rows(), delivery.text_format)
-    return _load("link_exports", exports, delivery, output)
+    return _load("link_exports", with_link_numbers(delivery.rows()), delivery, output)
 
 
 def _load(name: str, rows: DataFrame, delivery: TextFiles, output: str | None) -> DataFrame:

@@ -37,6 +37,19 @@ def quantile_cuts(rows: DataFrame, keys: list[str], value: str, parts: int) -> D
     )
 
 
+def with_rank(rows: DataFrame, keys: list[str], value: str, result: str) -> DataFrame:
+    """Add each row's rank: 1 plus the rows of its group with a smaller value. Reads `rows` twice.
+
+    Rows are ranked within their slice of the value range, and a histogram supplies the rest.
+    """
+    sliced = rows.withColumn("_slice", _slice(value))
+    histogram = _with_running_count(sliced.groupBy(*keys, "_slice").count(), keys, "_slice")
+    within_slice = F.rank().over(Window.partitionBy(*keys, "_slice").orderBy(value))
+    return sliced.join(histogram, [*keys, "_slice"]).select(
+        *rows.columns, (F.col("_before") + within_slice).alias(result)
+    )
+
+
 def with_sliced_median(rows: DataFrame, keys: list[str], value: str, result: str) -> DataFrame:
     """Add each group's exact lower median and `n_values`, for groups too large for one task."""
     cuts = quantile_cuts(rows, keys, value, parts=2).where(F.col("cut") == 1)

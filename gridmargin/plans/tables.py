@@ -74,7 +74,7 @@ class Tables:
     @cached_property
     def members(self) -> DataFrame:
         """The price groups, ready for joining to the prices."""
-        return memberships(self.zone_groups, self.delivered_prices.select("map_code"))
+        return memberships(self.zone_groups, self.read("spot_prices").select("map_code"))
 
     @cached_property
     def converged(self) -> DataFrame:

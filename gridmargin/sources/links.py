@@ -3,39 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmargin.functions.numbers import as_number
+from gridmargin.rules import HOME_LINK, Interconnector
 from gridmargin.sources.delimited import TextFormat, read_delivery
 
-# Our column names, and what the exports call them.
-LINK_FORMAT = TextFormat(
-    separator=",",
-    columns={
-        "datetime_utc": "Datetime_UTC",
-        "critical_branch_name": "criticalBranch_name",
-        "tso_origin": "tsoOrigin",
-        "fmax": "fMax",
-        "ram": "ram",
-        "fref": "fRef",
-        "dk1": "DK1",
-        "dk1_vl": "DK1_VL",
-    },
-)
-
-# The time stays text, because rows find their forecast by its exact spelling.
-_TEXT_COLUMNS = ("datetime_utc", "critical_branch_name", "tso_origin")
+# Our column names, and what the exports call them. The time stays text, because rows find their
+# forecast by its exact spelling.
+_TEXT_COLUMNS = {
+    "datetime_utc": "Datetime_UTC",
+    "critical_branch_name": "criticalBranch_name",
+    "tso_origin": "tsoOrigin",
+}
+_NUMBER_COLUMNS = {"fmax": "fMax", "ram": "ram", "fref": "fRef"}
 
+
+def link_format(link: Interconnector) -> TextFormat:
+    """The format of a link's exports, whose PTDF columns are headed by a hub code in capitals."""
+    ptdfs = {name: name.upper() for name in (link.zone_ptdf, link.hub_ptdf)}
+    return TextFormat(separator=",", columns=_TEXT_COLUMNS | _NUMBER_COLUMNS | ptdfs)
+
+
+LINK_FORMAT = link_format(HOME_LINK)
 LINK_TYPES = {name: "string" if name in _TEXT_COLUMNS else "double" for name in LINK_FORMAT.columns}
 
 
-def with_link_numbers(exports: DataFrame, text_format: TextFormat = LINK_FORMAT) -> DataFrame:
+def with_link_numbers(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
     """Turn the exports' capacities, flows and sensitivities into numbers, null if unreadable."""
-    numeric = text_format.columns.keys() - set(_TEXT_COLUMNS)
+    numeric = [*_NUMBER_COLUMNS, link.zone_ptdf, link.hub_ptdf]
     return exports.withColumns(
-        {name: as_number(exports, name) for name in exports.columns if name in numeric}
+        {name: as_number(exports, name) for name in numeric if name in exports.columns}
     )
 
 
 def read_link_exports(
-    spark: SparkSession, path: str, text_format: TextFormat = LINK_FORMAT
+    spark: SparkSession, path: str, link: Interconnector = HOME_LINK
 ) -> DataFrame:
     """Read an export, a folder of them or a loaded table of exports."""
-    return with_link_numbers(read_delivery(spark, path, text_format), text_format)
+    return with_link_numbers(read_delivery(spark, path, link_format(link)), link)

@@ -1,7 +1,13 @@
 """Folders of arriving Parquet files as streams with declared schemas."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmargin.operators.link import link_inputs
+from gridmargin.operators.margins import MARGIN_INPUTS
+from gridmargin.operators.prices import PRICE_INPUTS
+from gridmargin.schema import require_columns
 from gridmargin.sources.constraints import CONSTRAINT_TYPES
 from gridmargin.sources.links import LINK_TYPES
 from gridmargin.sources.prices import PRICE_FORMAT
@@ -13,17 +19,29 @@ FILES_PER_BATCH = 1000
 def constraint_feed(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
+    """The constraint rows of the files that are in a folder or arrive there later."""
+    _check_first_file(spark, path, ["row_id", *MARGIN_INPUTS], "constraints")
     return _feed(spark, path, CONSTRAINT_TYPES, files_per_batch)
 
 
 def price_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The same for price rows, whose values are still text."""
+    _check_first_file(spark, path, PRICE_INPUTS, "prices")
     return _feed(spark, path, dict.fromkeys(PRICE_FORMAT.columns, "string"), files_per_batch)
 
 
 def link_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The same for the rows of interconnector exports."""
+    _check_first_file(spark, path, link_inputs(), "link exports")
     return _feed(spark, path, LINK_TYPES, files_per_batch)
 
 
+def _check_first_file(spark: SparkSession, path: str, required: Iterable[str], label: str) -> None:
+    """A declared schema reads a missing column as null, so wrong files would just give no rows."""
+    if present := files.data_files(spark, path, ".parquet"):
+        require_columns(spark.read.parquet(files.literal(present[0])), required, label)
+
+
 def _feed(spark: SparkSession, path: str, types: dict[str, str], files_per_batch: int) -> DataFrame:
     columns = {"row_id": "bigint", "file_name": "string"} | types
     location = files.literal(path)

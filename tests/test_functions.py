@@ -1,3 +1,5 @@
+"""Column expressions. The malformed times and numbers are made up for the tests."""
+
 import math
 from datetime import UTC, date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo

@@ -22,6 +22,7 @@ from gridmargin.jobs.revisions import ConstraintStore, ScoreStore
 from gridmargin.jobs.validation import validate_constraints, validate_prices
 from gridmargin.plans.sql import statements
 from gridmargin.plans.tables import Tables
+from gridmargin.rules import Interconnector
 from gridmargin.schema import MissingColumnsError
 from gridmargin.sources.constraints import read_constraints
 from gridmargin.sources.prices import read_prices
@@ -121,6 +122,22 @@ def test_an_assessment_takes_operator_zones_and_threshold(spark, tables, output)
     assert report.agg(F.sum("n_compliant_mtus")).first()[0] == n_compliant
 
 
+def test_another_interconnector_can_be_assessed(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(
+        "Datetime_UTC,criticalBranch_name,fMax,ram,fRef,NO2,NO2_HUB\n"
+        "2025-01-01 00:00,NO2_EXPORT,1400,0,1000,0,0\n"
+        "2025-01-01 00:00,Line NO2,1000,500,0,0.5,0.25\n"
+    )
+    link = Interconnector("NO2_EXPORT", zone_ptdf="no2", hub_ptdf="no2_hub", zones=["NO2"])
+    report = run_assessment(
+        spark,
+        "assess_link_with_mncc",
+        Deliveries(link_exports=str(tmp_path / "export.csv")),
+        criteria=Criteria(zones="NO2", link=link),
+    )
+    assert tuples_of(report, "bidding_zone", "n_mtus", "pct_compliant") == [("NO2", 1, 100)]
+
+
 @pytest.mark.parametrize(
     ("name", "lines", "result", "query"),
     [
@@ -187,6 +204,7 @@ def test_stores_take_rows_straight_from_files(spark, small_data, deliveries, tmp
 
     prices = PriceStore(spark, str(tmp_path / "prices"))
     prices.apply_new_files(read_prices(spark, deliveries.prices))
+    assert len(list(Path(prices.prices.path, "versions").glob("*.json"))) == 2
     # In a text file an empty field is a missing value, so the empty zone code cannot be delivered.
     current = (
         "SELECT zone AS bidding_zone, t AS date_time_utc, price "

@@ -1,3 +1,5 @@
+"""Result folders, versioned tables and the shared folder."""
+
 from types import SimpleNamespace
 
 import pytest

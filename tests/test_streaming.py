@@ -1,6 +1,8 @@
 """The streaming jobs, fed in several micro-batches, out of order and across a crash."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +10,11 @@ import pytest
 
 from gridmargin.plans import streams
 from gridmargin.plans.sql import statements
+from gridmargin.schema import MissingColumnsError
 from gridmargin.streaming.binding import BindingEpisodes
 from gridmargin.streaming.convergence import UnconvergedScores
-from gridmargin.streaming.scores import DailyCompliance
+from gridmargin.streaming.feeds import constraint_feed
+from gridmargin.streaming.scores import DailyCompliance, MtuScores
 from tests.builders import frame, hour
 from tests.comparison import assert_same_rows, run_sql, select, tuples_of
 from tests.stops import stopped_before
@@ -99,6 +103,41 @@ def test_each_breach_raises_one_alert_from_one_of_its_rows(awkward_data, run_wit
     assert [alert[:3] for alert in alerts] == sorted({breach[:3] for breach in breaches})
 
 
+def test_one_run_takes_a_backlog_in_several_micro_batches(spark, awkward_data, tmp_path):
+    for number in range(N_DELIVERIES):
+        deliver(awkward_data, tmp_path, number)
+    job = MtuScores(spark)
+    query = job.start(constraint_feed(spark, f"{tmp_path}/fb_domain.parquet", files_per_batch=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == N_DELIVERIES - 1
+    assert_same_rows(job.result(), run_sql(awkward_data, statements()["stream_mtu_scores"]))
+
+
+def test_a_running_job_picks_up_new_files_whatever_their_age(spark, awkward_data, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = DailyCompliance(spark)
+    query = job.start(constraint_feed(spark, str(landing)), every="100 milliseconds")
+    try:
+        for number in range(N_DELIVERIES):
+            deliver(awkward_data, tmp_path, number)
+            file = tmp_path / "fb_domain.parquet" / f"{number}.parquet"
+            months_ago = time.time() - number * 90 * 86_400
+            os.utime(file, (months_ago, months_ago))
+            (landing / file.name).hardlink_to(file)
+            # The first call may return on a listing that was taken before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), run_sql(awkward_data, statements()["stream_daily_compliance"]))
+
+
+def test_a_feed_of_the_wrong_files_is_refused(spark, awkward_data):
+    with pytest.raises(MissingColumnsError, match="cnec_name"):
+        constraint_feed(spark, f"{awkward_data}/spot_prices.parquet")
+
+
 def test_a_late_row_joins_episodes_of_different_weeks(spark):
     monday = 5 * 24
     job = BindingEpisodes(spark)
