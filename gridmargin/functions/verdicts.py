@@ -13,6 +13,7 @@ def complies(value: Column | str, threshold: float = TARGET) -> Column:
 
 
 def fails(value: Column | str, threshold: float = TARGET) -> Column:
+    """Whether a margin or score is below the threshold. Null stays null."""
     return ~complies(value, threshold)
 
 

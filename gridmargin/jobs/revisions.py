@@ -50,6 +50,7 @@ class ConstraintStore:
         self.versions.merge(versions, KEY, newest_versions)
 
     def current(self) -> DataFrame:
+        """The stored rows that are not withdrawn."""
         return current_rows(self.versions.read())
 
 

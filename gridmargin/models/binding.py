@@ -50,6 +50,7 @@ class BindingModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `train` saved to `folder`."""
         saved = ResultFolder(spark, folder)
         return cls(saved.read("situations"), saved.read("constraints"))
 

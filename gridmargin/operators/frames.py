@@ -33,7 +33,8 @@ def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> Data
     Catalyst copies a projected expression into every later filter on it, which repeats the work
     of parsing text. It does not push filters through a generator, so the values come from one.
     """
+    if not columns:
+        return frame
     computed = frame.withColumn("_computed", F.explode(F.array(record(**columns))))
-    return computed.withColumns({name: F.col("_computed")[name] for name in columns}).drop(
-        "_computed"
-    )
+    fields = {name: F.col("_computed")[name] for name in columns}
+    return computed.withColumns(fields).drop("_computed")

@@ -26,6 +26,7 @@ def link_inputs(link: Interconnector = HOME_LINK) -> list[str]:
 
 
 def is_forecast(link: Interconnector = HOME_LINK) -> Column:
+    """Whether an export row is one of the link's forecasts. False for a row without a name."""
     return F.col("critical_branch_name").eqNullSafe(link.forecast_name)
 
 

@@ -72,6 +72,7 @@ def quote_fault() -> Column:
 
 
 def usable(all_quotes: DataFrame) -> DataFrame:
+    """The quotes that have a time, a zone and a price."""
     return all_quotes.where(F.isnull(quote_fault()))
 
 
@@ -81,6 +82,7 @@ def first_quote() -> list[Column]:
 
 
 def keep_first(usable_quotes: DataFrame) -> DataFrame:
+    """The first delivery per zone and instant."""
     return usable_quotes.groupBy(ZONE_MTU).agg(*first_quote())
 
 

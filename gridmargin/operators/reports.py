@@ -91,11 +91,12 @@ def band_index(score: str = "score", bands: Bands = MARGIN_BANDS) -> Column:
 
 
 def in_reading_order(rows: DataFrame) -> DataFrame:
-    """Sort by zone, time, name and band, as far as `rows` has them.
+    """Sort by assessment, zone, time, name and band, as far as `rows` has them.
 
     No operator sorts its result, since that costs a shuffle which further processing would waste.
     """
-    order = [name for name in (ZONE, TIME, NAME, "band_index") if name in rows.columns]
+    keys = ("assessment", ZONE, TIME, NAME, "band_index")
+    order = [name for name in keys if name in rows.columns]
     return rows.orderBy(order) if order else rows
 
 

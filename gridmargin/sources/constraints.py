@@ -2,11 +2,12 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmargin.functions.numbers import as_number
 from gridmargin.functions.times import as_utc
+from gridmargin.operators.frames import with_costly_columns
 from gridmargin.sources.footers import Footer, read_footers
 from gridmargin.sources.parquet_folder import scan_by_layout, stack
 
@@ -53,15 +54,17 @@ def _standardized(scan: DataFrame) -> DataFrame:
     scan = scan.withColumnsRenamed(
         {name: _snake_case(name) for name in scan.columns if _snake_case(name) in absent}
     )
-    conversions = {}
-    for name, stored in scan.dtypes:
-        wanted = CONSTRAINT_TYPES.get(name, stored)
-        if stored == wanted:
-            continue
-        if wanted == "timestamp":
-            conversions[name] = as_utc(scan, name)
-        elif wanted == "double":
-            conversions[name] = as_number(scan, name)
-        else:
-            conversions[name] = F.col(name).try_cast(wanted)
-    return scan.withColumns(conversions)
+    drifted = {name: kind for name, kind in scan.dtypes if CONSTRAINT_TYPES.get(name, kind) != kind}
+    parsed = {name: _converted(scan, name) for name in drifted if drifted[name] == "string"}
+    cast = {name: _converted(scan, name) for name in drifted if name not in parsed}
+    return with_costly_columns(scan.withColumns(cast), parsed)
+
+
+def _converted(scan: DataFrame, name: str) -> Column:
+    match CONSTRAINT_TYPES[name]:
+        case "timestamp":
+            return as_utc(scan, name)
+        case "double":
+            return as_number(scan, name)
+        case other:
+            return F.col(name).try_cast(other)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmargin.functions.text import empty_to_null, trimmed
+from gridmargin.operators.frames import with_costly_columns
 from gridmargin.operators.skew import lookup_join
 from gridmargin.sources.footers import read_footers
 from gridmargin.sources.parquet_folder import scan_by_layout, stack
@@ -113,7 +114,7 @@ class TextFiles:
         )
         data = self.lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
         bound = lookup_join(data, positions, ["file_path"], "left", spread_by="line_no")
-        fields = bound.withColumn("fields", self.text_format.split(F.col("line_text")))
+        fields = with_costly_columns(bound, {"fields": self.text_format.split(F.col("line_text"))})
         return fields.select(
             row_position(F.col("file_path"), F.col("line_no")).alias("row_id"),
             F.col("file_path").alias("file_name"),

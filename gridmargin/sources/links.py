@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmargin.functions.numbers import as_number
+from gridmargin.operators.frames import with_costly_columns
 from gridmargin.rules import HOME_LINK, Interconnector
 from gridmargin.sources.delimited import TextFormat, read_delivery
 
@@ -29,9 +30,8 @@ LINK_TYPES = {name: "string" if name in _TEXT_COLUMNS else "double" for name in
 def with_link_numbers(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
     """Turn the exports' capacities, flows and sensitivities into numbers, null if unreadable."""
     numeric = [*_NUMBER_COLUMNS, link.zone_ptdf, link.hub_ptdf]
-    return exports.withColumns(
-        {name: as_number(exports, name) for name in numeric if name in exports.columns}
-    )
+    untyped = [name for name, kind in exports.dtypes if name in numeric and kind != "double"]
+    return with_costly_columns(exports, {name: as_number(exports, name) for name in untyped})
 
 
 def read_link_exports(

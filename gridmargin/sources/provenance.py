@@ -19,6 +19,7 @@ def scanned_file_name() -> Column:
 
 
 def row_position(file_name: Column, position: Column) -> Column:
+    """The `row_id` of a row that comes straight from a file."""
     return record(file_name=file_name, position=position)
 
 

@@ -37,6 +37,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last in sort order of the paths that match a glob pattern, or None."""
+    system, location = resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
     """Full paths of a folder's top-level files that end in `suffix`, or of the file `path`.
 

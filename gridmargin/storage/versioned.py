@@ -20,6 +20,9 @@ from gridmargin.storage import files
 _PERIOD = "period"
 _WRITERS_PER_PERIOD = 4
 
+# Every append adds a folder to the periods it touches. At this many, a period is rewritten as one.
+MAX_FOLDERS_PER_PERIOD = 64
+
 
 def undivided() -> Column:
     """The period of a table that is not divided by time."""
@@ -40,10 +43,7 @@ class VersionedTable:
         self.path = str(path).rstrip("/")
         self._period = (utc_week(TIME) if period is None else period).cast("string")
         self._manifest = {"version": 0, "schema": None, "periods": {}, "batches": {}}
-        names = files.child_names(spark, f"{self.path}/versions")
-        published = [name for name in names if name[0].isdigit()]
-        if published:
-            latest = f"{self.path}/versions/{published[-1]}"
+        if latest := files.last_match(spark, f"{files.literal(self.path)}/versions/[0-9]*.json"):
             self._manifest = json.loads(files.read_text(spark, latest))
 
     @property
@@ -52,10 +52,11 @@ class VersionedTable:
         return sorted(self._manifest["periods"])
 
     def has_batch(self, batch: str | None) -> bool:
+        """Whether a change with this label has been committed."""
         return batch in self._manifest["batches"]
 
     def batch_periods(self, batch: str) -> list[str]:
-        """The periods that hold rows written by a batch."""
+        """The periods to which the newest batch appended."""
         folder = self._manifest["batches"][batch]
         return [period for period in self.periods if folder in self._manifest["periods"][period]]
 
@@ -68,11 +69,11 @@ class VersionedTable:
         return self._scan(self.periods if periods is None else periods, lambda folder: True)
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that a batch appended."""
+        """The rows that the newest batch appended."""
         return self._scan(self.periods, lambda folder: folder == self._manifest["batches"][batch])
 
     def read_other_batches(self, batch: str, periods: Iterable[str]) -> DataFrame:
-        """The rows of some periods, without those that a batch appended."""
+        """The rows of some periods, without those that the newest batch appended."""
         return self._scan(periods, lambda folder: folder != self._manifest["batches"][batch])
 
     def create(self, schema: StructType) -> None:
@@ -81,13 +82,12 @@ class VersionedTable:
             self._publish(schema=schema.jsonValue())
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows without touching the stored ones."""
-        self.replace([], rows, batch)
+        """Add rows to the stored ones."""
+        self._add(self._clustered(rows), batch)
 
     def append_as_read(self, rows: DataFrame, batch: str | None = None) -> None:
         """Append without a shuffle, for rows straight from files that each span few periods."""
-        if not self.has_batch(batch):
-            self._commit(rows.withColumn(_PERIOD, self._period), [], batch)
+        self._add(rows.withColumn(_PERIOD, self._period), batch)
 
     def append_new(self, rows: DataFrame, key: list[str], batch: str | None = None) -> None:
         """Add those of `rows`, which has one row per key, whose key is not stored yet."""
@@ -170,6 +170,16 @@ class VersionedTable:
         routed = rows.withColumns({_PERIOD: self._period, "_writer": writer})
         return routed.hint("rebalance", _PERIOD, "_writer").drop("_writer")
 
+    def _add(self, content: DataFrame, batch: str | None) -> None:
+        if self.has_batch(batch):
+            return
+        # Compacting before an append, not after, leaves the newest batch readable on its own.
+        folders = self._manifest["periods"]
+        crowded = [period for period in folders if len(folders[period]) >= MAX_FOLDERS_PER_PERIOD]
+        if crowded:
+            self.replace(crowded, self.read(crowded))
+        self._commit(content, [], batch)
+
     def _commit(self, content: DataFrame, replaced: Iterable[str], batch: str | None) -> None:
         folder = uuid4().hex
         content.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{folder}")

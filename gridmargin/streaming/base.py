@@ -29,6 +29,7 @@ class StreamingJob(ABC):
         """Bring the tables up to date with one micro-batch. Must be safe to repeat."""
 
     def table(self, name: str, period: Column | None = None) -> VersionedTable:
+        """One of the job's tables, in its current version."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", period)
 
     def result(self) -> DataFrame:

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from gridmargin.operators import reports, scoring
+from gridmargin.operators.link import counted_pairs
 from gridmargin.operators.margins import credit_non_binding, scoped_margins
 from gridmargin.plans.catalog import QUERIES
 from gridmargin.plans.tables import Tables
+from gridmargin.sources.links import LINK_FORMAT, read_link_exports
 
 
 @pytest.fixture
@@ -76,6 +78,13 @@ def test_text_is_parsed_once_however_often_it_is_filtered(tables, plan_of):
     assert not any("RLIKE" in condition for condition in filters)
 
 
+def test_real_files_are_not_parsed_again_by_later_filters(spark, tmp_path, plan_of):
+    (tmp_path / "export.csv").write_text(",".join(LINK_FORMAT.columns.values()))
+    pairs = counted_pairs(read_link_exports(spark, str(tmp_path)))
+    filters = re.findall(r"Condition : (.*)", plan_of(pairs.where("ratio_without_mncc < 0.7")))
+    assert not any("RLIKE" in condition for condition in filters)
+
+
 def test_a_top_five_is_limited_before_its_shuffle(spark, small_data, plan_of):
     plan = plan_of(QUERIES["shadow_price_ranking"](spark, small_data))
     assert re.search(r"row_number\(\), 6, Partial", plan)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gridmargin.storage import versioned
 from gridmargin.storage.results import ResultFolder
 from gridmargin.storage.scratch import materialize, shared_folder
 from gridmargin.storage.versioned import VersionedTable
@@ -70,6 +71,16 @@ def test_a_batch_is_taken_once(spark, table):
     assert reopened(table) == STORED
 
 
+def test_many_appends_are_compacted_but_the_newest_stays_apart(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PERIOD", 2)
+    added = [("Z", FIRST_WEEK, float(number)) for number in range(4)]
+    for number, row in enumerate(added):
+        table.append(frame(spark, SCORES, [row]), str(number))
+        assert tuples_of(table.read_batch(str(number))) == [row]
+    assert reopened(table) == STORED + added
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+
+
 def test_a_failed_change_leaves_the_old_state(table, failing_rows):
     with pytest.raises(PySparkException):
         table.replace(table.periods, failing_rows)
