@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmargin.functions.numbers import nan_to_null
+from gridmargin.operators.frames import exactly
 from gridmargin.operators.prices import parse_prices
 from gridmargin.sources.constraints import stack_constraints
 from gridmargin.sources.delimited import TextFiles
@@ -20,7 +21,8 @@ def load_constraints(spark: SparkSession, folder: str, output: str | None = None
     """Combine a folder's Parquet files into the table `constraints`, with NaN as null."""
     footers = read_footers(spark, folder)
     delivered = stack_constraints(spark, footers)
-    numbers = {name: nan_to_null(name) for name, kind in delivered.dtypes if kind == "double"}
+    doubles = [name for name, kind in delivered.dtypes if kind == "double"]
+    numbers = {name: nan_to_null(exactly(name)) for name in doubles}
     results = ResultFolder(spark, output)
     table = results.write("constraints", delivered.withColumns(numbers))
 

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridmargin.functions import hour_sets
 from gridmargin.functions.text import trimmed
 from gridmargin.functions.times import as_utc
 from gridmargin.operators.frames import one_row_each, record
@@ -119,11 +120,21 @@ def exclude_converged(
     """Price-convergence method: drop the rows whose own zone converged at exactly their MTU.
 
     Zones are trimmed. Every other row stays with all its columns, also without a time or a zone.
+    The converged instants are packed into bit sets, so that those of thousands of zones can be
+    broadcast and the constraint rows need no shuffle.
     """
     require_columns(margins, [columns.time, columns.zone], "constraints")
     rows = margins.withColumns({ZONE: trimmed(columns.zone), TIME: as_utc(margins, columns.time)})
-    spread_by = columns.order if columns.order in rows.columns else F.struct(*rows.columns)
-    return lookup_join(rows, converged.select(ZONE_MTU), ZONE_MTU, "left_anti", spread_by)
+    spread_by = columns.order if columns.order in rows.columns else F.struct("*")
+    block, slot = hour_sets.block_start(TIME), hour_sets.slot_in_block(TIME)
+    packed = converged.groupBy(ZONE, block.alias("_block")).agg(
+        hour_sets.slot_set(slot).alias("_converged")
+    )
+    return (
+        lookup_join(rows.withColumn("_block", block), packed, [ZONE, "_block"], "left", spread_by)
+        .where(~hour_sets.has_slot("_converged", slot))
+        .drop("_block", "_converged")
+    )
 
 
 def unconverged_scores(scores: DataFrame, converged: DataFrame) -> DataFrame:

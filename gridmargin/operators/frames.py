@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def exactly(name: str) -> Column:
+    """The column of that very name, even if it holds a point, as delivered names may."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def named(**columns: Column) -> list[Column]:
     """Each expression under its keyword's name."""
     return [column.alias(name) for name, column in columns.items()]

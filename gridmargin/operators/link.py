@@ -15,6 +15,7 @@ from gridmargin.operators.frames import with_costly_columns
 from gridmargin.operators.skew import lookup_join
 from gridmargin.rules import HOME_LINK, Interconnector
 from gridmargin.schema import NAME, TIME, ZONE, require_columns
+from gridmargin.storage.scratch import materialize
 
 EXPORT_PERIOD = ["file_name", "datetime_utc"]
 
@@ -72,7 +73,7 @@ def attach_flow(constraints: DataFrame, flows: DataFrame, how: str = "left") ->
 
 def with_link_margin(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
     """Every export row, once for each of its forecasts or once if it has none, with its margins."""
-    return attach_flow(as_constraints(exports, link), forecasts(exports, link))
+    return attach_flow(as_constraints(exports, link), materialize(forecasts(exports, link)))
 
 
 def counted_pairs(
@@ -86,7 +87,7 @@ def counted_pairs(
     constraints = assessable_constraints(exports, link)
     flow = F.when(F.lit(with_flow), F.col("forecasted_flow")).alias("forecasted_flow")
     flows = forecasts(exports, link).groupBy(*EXPORT_PERIOD, flow).agg(F.count("*").alias("copies"))
-    return attach_flow(constraints, flows).fillna({"copies": 1})
+    return attach_flow(constraints, materialize(flows)).fillna({"copies": 1})
 
 
 def latest_pairs(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
@@ -98,4 +99,4 @@ def latest_pairs(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFr
         .groupBy(EXPORT_PERIOD)
         .agg(F.max_by("forecasted_flow", "forecast_row_id").alias("forecasted_flow"))
     )
-    return attach_flow(constraints, flows, "inner")
+    return attach_flow(constraints, materialize(flows), "inner")

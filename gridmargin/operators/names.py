@@ -11,13 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.functions.numbers import whole_quotient
-from gridmargin.functions.times import HOUR, shifted, time_into
+from gridmargin.functions import hour_sets
+from gridmargin.functions.times import HOUR, shifted
 from gridmargin.operators.frames import named
 from gridmargin.schema import NAME, TIME
 
-_BLOCK_HOURS = 64
-
 
 def aggregate_with_name_count(
     rows: DataFrame, keys: Sequence[str], **aggregates: Column
@@ -26,22 +24,20 @@ def aggregate_with_name_count(
 
     Every row must have a time and a name.
     """
-    # A block keeps the minutes of its MTUs, so a quarter past is never mistaken for the hour.
-    hour = whole_quotient(time_into(TIME, _BLOCK_HOURS * HOUR), HOUR)
-    located = rows.withColumn("_hour", hour).withColumn(
-        "_block", shifted(TIME, -F.col("_hour") * HOUR)
+    located = rows.withColumns(
+        {"_block": hour_sets.block_start(TIME), "_slot": hour_sets.slot_in_block(TIME)}
     )
-    hour_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_hour").cast("int"))
+    # One pass gives two kinds of row: a name with its slots, and an MTU with its aggregates.
     partials = located.groupingSets(
         [[*keys, NAME, "_block"], [*keys, TIME]], *keys, NAME, "_block", TIME
-    ).agg(F.bit_or(hour_bit).alias("_hours"), *named(**aggregates))
+    ).agg(hour_sets.slot_set(F.col("_slot")).alias("_slots"), *named(**aggregates))
 
     is_name = F.isnotnull("_block")
-    hours = F.when(is_name, F.sequence(F.lit(0), F.lit(_BLOCK_HOURS - 1)))
+    every_slot = F.sequence(F.lit(0), F.lit(hour_sets.BLOCK_HOURS - 1))
     return (
-        partials.withColumn("_hour", F.explode_outer(hours))
-        .where(~is_name | (F.bit_get("_hours", "_hour") == 1))
-        .withColumn(TIME, F.coalesce(TIME, shifted("_block", F.col("_hour") * HOUR)))
+        partials.withColumn("_slot", F.explode_outer(F.when(is_name, every_slot)))
+        .where(~is_name | hour_sets.has_slot("_slots", "_slot"))
+        .withColumn(TIME, F.coalesce(TIME, shifted("_block", F.col("_slot") * HOUR)))
         .groupBy(*keys, TIME)
         .agg(
             F.count_if(is_name).alias("n_cnecs"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampNTZType, TimestampType
 
 from gridmargin.functions.numbers import whole_quotient
-from gridmargin.operators.frames import union_all
+from gridmargin.operators.frames import exactly, union_all
 from gridmargin.sources.footers import Footer
 from gridmargin.sources.provenance import with_provenance
 from gridmargin.storage import files
@@ -36,7 +36,7 @@ def stack(scans: list[DataFrame]) -> DataFrame:
         if len(seen) > 1 and not all(isinstance(kind, NumericType) for kind in seen)
     }
     return union_all(
-        scan.withColumns({name: scan[name].cast("string") for name in mixed & set(scan.columns)})
+        scan.withColumns({name: exactly(name).cast("string") for name in mixed & set(scan.columns)})
         for scan in scans
     )
 
@@ -51,7 +51,7 @@ def _scan(spark: SparkSession, alike: list[Footer]) -> DataFrame:
         has_no_zone = isinstance(field.dataType, TimestampNTZType)
         schema.add(field.name, TimestampType() if has_no_zone else field.dataType)
     scan = with_provenance(files.read_parquet(spark, [footer.path for footer in alike], schema))
-    return scan.withColumns({name: _from_nanoseconds(scan[name]) for name in in_nanoseconds})
+    return scan.withColumns({name: _from_nanoseconds(exactly(name)) for name in in_nanoseconds})
 
 
 def _from_nanoseconds(count: Column) -> Column:

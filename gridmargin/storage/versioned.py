@@ -92,7 +92,8 @@ class VersionedTable:
     def append_new(self, rows: DataFrame, key: list[str], batch: str | None = None) -> None:
         """Add those of `rows`, which has one row per key, whose key is not stored yet."""
         if self.periods and not self.has_batch(batch):
-            rows = rows.join(self.read(self.periods_of(rows)), key, "left_anti")
+            periods = self.periods_of(rows) if len(self.periods) > 1 else self.periods
+            rows = rows.join(self.read(periods), key, "left_anti")
         self.append(rows, batch)
 
     def replace(self, periods: Iterable[str], rows: DataFrame, batch: str | None = None) -> None:
@@ -134,7 +135,7 @@ class VersionedTable:
         self.upsert(pick(rivals.unionByName(rows)), keys, periods, batch)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention job to remove."""
+        """Folders that this version does not use. They can be removed while no job is running."""
         in_use = set(self._paths(self.periods, lambda folder: True))
         written = (
             f"{self.path}/data/{folder}/{_PERIOD}={period}"

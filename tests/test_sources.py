@@ -39,11 +39,13 @@ def test_drifting_parquet_files_are_stacked_by_name(spark, tmp_path, monkeypatch
     (folder / "note.txt").write_text("Files land here.")
     tables = {
         "a.parquet": {"dateTimeUtc": pa.array([hour(0)], pa.timestamp("ns")), "ram": [1]},
-        "b b.parquet": {"ram": [2.5], "date_time_utc": [hour(1)], "ptdf_DK1": [0.5], "tag": [7]},
+        "b b.parquet": {"ram": [2.5], "date_time_utc": [hour(1)], "ptdf.DK1": [0.5], "tag": [7]},
         "c[1].parquet": {"dateTimeUtc": ["2025-01-01T03:00+01:00"], "ram": ["3"], "tag": ["x"]},
         "d.parquet": {
             "dateTimeUtc": pa.array([hour(3), None], pa.timestamp("ms", "Asia/Tokyo")),
             "ram": [math.nan, 5.0],
+            "shadowPrice": [None, None],
+            "tag": [None, None],
         },
         "e.parquet": {"ram": pa.array([], pa.float64())},
         "old/a.parquet": {"ram": [99]},
@@ -52,7 +54,7 @@ def test_drifting_parquet_files_are_stacked_by_name(spark, tmp_path, monkeypatch
         pq.write_table(pa.table(columns), folder / name)
 
     loaded = loading.load_constraints(spark.newSession(), str(folder), str(tmp_path / "out"))
-    assert tuples_of(loaded, "file_name", "date_time_utc", "ram", "ptdf_DK1", "tag") == [
+    assert tuples_of(loaded, "file_name", "date_time_utc", "ram", "`ptdf.DK1`", "tag") == [
         ("a.parquet", hour(0), 1.0, None, None),
         ("b b.parquet", hour(1), 2.5, 0.5, "7"),
         ("c[1].parquet", hour(2), 3.0, None, "x"),
@@ -63,7 +65,7 @@ def test_drifting_parquet_files_are_stacked_by_name(spark, tmp_path, monkeypatch
         ("a.parquet", 1, 2),
         ("b b.parquet", 1, 4),
         ("c[1].parquet", 1, 3),
-        ("d.parquet", 2, 2),
+        ("d.parquet", 2, 4),
         ("e.parquet", 0, 1),
     ]
 
