@@ -74,14 +74,16 @@ class _Run:
     criteria: Criteria
     results: ResultFolder
 
-    def narrowed(self) -> Self:
-        """This run on a stored copy of the constraints in scope, so the rest is scanned once."""
-        constraints = self.inputs["constraints"]
+    def sharing_scans(self) -> Self:
+        """This run with what several assessments start from stored, so it is computed only once."""
         columns = ["row_id", *MARGIN_INPUTS, "tso", "shadow_price", "non_redundant"]
-        scope = select_scope(identified_branches(constraints), self.criteria.operator)
-        rows = in_zones(scope, self.criteria.zones).select(columns)
-        stored = self.results.finish("assessed_constraints", lambda: rows)
-        return replace(self, inputs={**self.inputs, "constraints": stored})
+        branches = in_zones(identified_branches(self.inputs["constraints"]), self.criteria.zones)
+        scope = select_scope(branches, self.criteria.operator).select(columns)
+        shared = {
+            "constraints": self.results.finish("assessed_constraints", lambda: scope),
+            "link_pairs": self.results.finish("assessed_link_rows", self._link_pairs),
+        }
+        return replace(self, inputs={**self.inputs, **shared})
 
     def worst_constraint(self) -> DataFrame:
         return self._worst(self._margins())
@@ -105,10 +107,10 @@ class _Run:
         return convergence.unconverged_scores(scores, converged)
 
     def link_with_mncc(self) -> DataFrame:
-        return self._link_share("ratio_with_mncc", with_flow=True)
+        return self._link_share(self._link_pairs(), "ratio_with_mncc")
 
     def link_without_mncc(self) -> DataFrame:
-        return self._link_share("ratio_without_mncc", with_flow=False)
+        return self._link_share(self._link_pairs(with_flow=False), "ratio_without_mncc")
 
     def _margins(self) -> DataFrame:
         return scoped_margins(self.inputs["constraints"], self.criteria.operator)
@@ -121,9 +123,14 @@ class _Run:
         zones, threshold = self.criteria.zones, self.criteria.threshold
         return scoring.compliant_share(margins, zones, threshold, copies=copies)
 
-    def _link_share(self, ratio: str, with_flow: bool) -> DataFrame:
+    def _link_pairs(self, with_flow: bool = True) -> DataFrame:
+        if "link_pairs" in self.inputs:
+            return self.inputs["link_pairs"]
         pairs = counted_pairs(self.inputs["link_exports"], self.criteria.link, with_flow)
-        return self._share(pairs.withColumn("ratio", F.col(ratio)), copies="copies")
+        return pairs.select(ZONE, TIME, NAME, "copies", "ratio_with_mncc", "ratio_without_mncc")
+
+    def _link_share(self, pairs: DataFrame, ratio: str) -> DataFrame:
+        return self._share(pairs.withColumnRenamed(ratio, "ratio"), copies="copies")
 
     def _converged(self) -> DataFrame:
         groups = self.criteria.price_groups
@@ -182,13 +189,13 @@ def run_all_assessments(
 ) -> DataFrame:
     """Run every assessment and return the compliance rate of each assessment and zone.
 
-    Writes `assessed_constraints`, `scores/<assessment>`, `converged_mtus`, the `rates` and `bands`
-    of all assessments, and `inputs`, the files and rows that were read. Nothing is written unless
-    all inputs pass their checks. Started again with the same arguments, it only computes the
-    tables that are missing.
+    Writes the rows that are assessed, `scores/<assessment>`, `converged_mtus`, the `rates` and
+    `bands` of all assessments, and `inputs`, the files and rows that were read. Nothing is written
+    unless all inputs pass their checks. Started again with the same arguments, it only computes
+    the tables that are missing.
     """
     whole = _start(spark, ASSESSMENTS, deliveries, output, criteria)
-    run = whole.narrowed()
+    run = whole.sharing_scans()
     results, zones, threshold = run.results, run.criteria.zones, run.criteria.threshold
 
     def stored_scores(name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from gridmargin.operators.prices import PRICE_INPUTS, clean_prices
 from gridmargin.operators.scoring import lowest_ratio
 from gridmargin.schema import require_inputs
 from gridmargin.sources.constraints import read_constraints
-from gridmargin.sources.delimited import TextFiles, TextFormat, read_text_table
+from gridmargin.sources.delimited import TextFiles, TextFormat, read_lines_table
 from gridmargin.sources.links import LINK_FORMAT, read_link_exports
 from gridmargin.sources.prices import PRICE_FORMAT, read_prices
 from gridmargin.storage import files
@@ -74,7 +74,7 @@ class Tables:
     @cached_property
     def members(self) -> DataFrame:
         """The price groups, ready for joining to the prices."""
-        return memberships(self.zone_groups, self.read("spot_prices").select("map_code"))
+        return memberships(self.zone_groups, self.delivered_prices.select("map_code"))
 
     @cached_property
     def converged(self) -> DataFrame:
@@ -88,5 +88,4 @@ class Tables:
         return converged_periods(self.prices, self.members)
 
     def _text_files(self, table: str, text_format: TextFormat) -> TextFiles:
-        lines = read_text_table(self.spark, self.path(table), spread_by=["file_path", "line_no"])
-        return TextFiles.from_lines(lines, text_format)
+        return TextFiles.from_lines(read_lines_table(self.spark, self.path(table)), text_format)

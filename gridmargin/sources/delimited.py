@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridmargin.functions.text import empty_to_null, trimmed
 from gridmargin.operators.frames import with_costly_columns
 from gridmargin.operators.skew import lookup_join
+from gridmargin.schema import require_columns
 from gridmargin.sources.footers import read_footers
 from gridmargin.sources.parquet_folder import scan_by_layout, stack
 from gridmargin.sources.provenance import row_position, scanned_file_name
@@ -23,8 +24,10 @@ from gridmargin.storage.scratch import materialize
 
 SUFFIX = ".csv"
 
-# Rows per core. Fewer are parsed in no time, and more fill enough splits of their own.
-_WORTH_SPREADING = range(15_000, 500_000)
+_LINE_COLUMNS = ("file_path", "line_no", "line_text")
+
+# Lines per core. Fewer are parsed in no time, and more fill enough splits of their own.
+_WORTH_SPREADING = range(5_000, 250_000)
 
 # What may stand between the quotes of a field: anything, with inner quotes doubled.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -146,19 +149,19 @@ def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def read_text_table(spark: SparkSession, path: str, spread_by: list[str]) -> DataFrame:
-    """Read a Parquet table whose values are still text.
+def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of file lines.
 
-    Spark sizes tasks by bytes, but such text compresses well and is slow to parse, so a table of
-    middling size would keep one or two cores busy. That is spread over all cores by its key.
+    Spark sizes tasks by bytes, but lines compress well and are slow to parse, so a table of
+    middling size would keep a single core busy. Such a table is spread over all cores.
     """
     footers = read_footers(spark, path)
-    table = stack(scan_by_layout(spark, footers))
+    lines = stack(scan_by_layout(spark, footers))
+    require_columns(lines, _LINE_COLUMNS, "file lines")
     n_cores = spark.sparkContext.defaultParallelism
-    rows_per_core = sum(footer.n_rows for footer in footers) // n_cores
-    if rows_per_core in _WORTH_SPREADING and set(spread_by) <= set(table.columns):
-        return table.repartition(n_cores, *spread_by)
-    return table
+    if sum(footer.n_rows for footer in footers) // n_cores in _WORTH_SPREADING:
+        lines = lines.repartition(n_cores, "file_path", "line_no")
+    return lines.select(*_LINE_COLUMNS)
 
 
 def read_delivery(spark: SparkSession, path: str, text_format: TextFormat) -> DataFrame:
@@ -167,6 +170,6 @@ def read_delivery(spark: SparkSession, path: str, text_format: TextFormat) -> Da
     A column that no file has is left out, so that a check for required columns names it.
     """
     if not files.data_files(spark, path, SUFFIX) and files.data_files(spark, path, ".parquet"):
-        return read_text_table(spark, path, spread_by=["row_id"])
+        return stack(scan_by_layout(spark, read_footers(spark, path)))
     delivery = TextFiles.from_path(spark, path, text_format)
     return delivery.rows().drop(*delivery.absent_columns())
