@@ -27,7 +27,7 @@ SUFFIX = ".csv"
 _LINE_COLUMNS = ("file_path", "line_no", "line_text")
 
 # Lines per core. Fewer are parsed in no time, and more fill enough splits of their own.
-_WORTH_SPREADING = range(5_000, 250_000)
+WORTH_SPREADING = range(5_000, 250_000)
 
 # What may stand between the quotes of a field: anything, with inner quotes doubled.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -159,7 +159,7 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     lines = stack(scan_by_layout(spark, footers))
     require_columns(lines, _LINE_COLUMNS, "file lines")
     n_cores = spark.sparkContext.defaultParallelism
-    if sum(footer.n_rows for footer in footers) // n_cores in _WORTH_SPREADING:
+    if sum(footer.n_rows for footer in footers) // n_cores in WORTH_SPREADING:
         lines = lines.repartition(n_cores, "file_path", "line_no")
     return lines.select(*_LINE_COLUMNS)
 

@@ -10,7 +10,7 @@ from gridmargin.jobs import loading
 from gridmargin.operators.prices import clean_prices
 from gridmargin.plans.tables import Tables
 from gridmargin.schema import MissingColumnsError
-from gridmargin.sources import footers
+from gridmargin.sources import delimited, footers
 from gridmargin.sources.constraints import read_constraints
 from gridmargin.sources.delimited import TextFiles, TextFormat
 from gridmargin.sources.links import LINK_FORMAT, read_link_exports
@@ -98,6 +98,16 @@ def test_real_files_read_like_their_lines_however_they_are_split(
     )
 
 
+def test_a_table_of_lines_reads_the_same_when_spread_over_the_cores(
+    spark, awkward_data, monkeypatch
+):
+    as_stored = Tables(spark, awkward_data).price_files
+    monkeypatch.setattr(delimited, "WORTH_SPREADING", range(1_000_000))
+    spread = Tables(spark, awkward_data).price_files
+    assert spread.lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert_same_rows(spread.rows(), as_stored.rows())
+
+
 def test_fields_and_headers(spark):
     lines = ['b,"a",b', '"x, ""y""",1,2', 'say "hi",""', '"cut, off', "", ",,", f'"{"z" * 50_000}"']
     table = frame(
