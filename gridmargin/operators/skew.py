@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from gridmargin.storage.scratch import materialize
+from gridmargin.storage.scratch import materialize, materialize_unless_scan
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -34,16 +34,28 @@ def lookup_join(
 ) -> DataFrame:
     """Join many `rows` to a `lookup` that has few rows per key. Null keys match each other.
 
-    The lookup is measured first, so materialize it if it is costly. A small one is broadcast.
-    Otherwise the sides are shuffled, and the rows of each hot key are spread over many tasks by
-    the value of `spread_by`, each task getting a copy of that key's lookup rows. `how` is one of
-    `inner`, `left`, `left_semi` and `left_anti`.
+    The lookup is computed once and measured. A small one is broadcast, and any other is left to
+    `salted_join`. `how` is one of `inner`, `left`, `left_semi` and `left_anti`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined as {how!r}")
+    lookup = materialize_unless_scan(lookup)
     if fits_broadcast(lookup):
         return _null_safe_join(rows, F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, how, spread_by)
 
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    spread_by: Column | str = "row_id",
+) -> DataFrame:
+    """`lookup_join` by a shuffle, for a lookup that grows with the data.
+
+    The rows of each hot key are spread over many tasks by the value of `spread_by`, each task
+    getting a copy of that key's lookup rows.
+    """
+    rows = materialize_unless_scan(rows)
     key_hash = F.xxhash64(*on)
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     n_salts = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1).cast("long")
@@ -53,6 +65,8 @@ def lookup_join(
 
 
 def _null_safe_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be joined as {how!r}")
     aliases = {key: f"_lookup_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

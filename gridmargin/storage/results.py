@@ -28,13 +28,13 @@ class ResultFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(files.literal(self.path_of(name)))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Store `rows` as a new table and return a scan of it."""
         path = self.path_of(name)
         if self.has(name):
             raise FileExistsError(f"{path} exists already; choose another output folder")
         draft = files.draft_path(path)
-        rows.write.parquet(draft)
+        rows.write.options(**parquet_options).parquet(draft)
         files.publish(self.spark, draft, path)
         return files.read_parquet(self.spark, [path], rows.schema)
 

@@ -1,27 +1,41 @@
 """Intermediate data in the cluster's shared checkpoint folder, which outlives any executor."""
 
+import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmargin.storage import files
 
+# Plans made of these nodes alone cost no more to run again than a stored copy costs to read.
+_SCAN_NODES = {"LogicalRelation", "LocalRelation", "Project", "Filter", "Generate", "Union"}
+
+_copies_in_scope: ContextVar[list[str] | None] = ContextVar("copies_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    A local session without one gets a temporary folder. On a cluster that would put each
+    A single-process session without one gets a temporary folder. On a cluster that would put each
     executor's files on its own disk, so there the setting is required.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridmargin-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_sessions()
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="gridmargin-")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -30,12 +44,43 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/gridmargin-{application}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute `rows` once into the shared folder and return a scan of the stored copy.
 
     This cuts the lineage, and as the copy is Parquet, later steps prune its columns and plan
-    their joins from its real size.
+    their joins from its real size. The copy stays unless it is made within `temporary_copies`.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    if (copies := _copies_in_scope.get()) is not None:
+        copies.append(path)
+    rows.write.options(**parquet_options).parquet(path)
     return files.read_parquet(rows.sparkSession, [path], rows.schema)
+
+
+def materialize_unless_scan(rows: DataFrame) -> DataFrame:
+    """Make `rows` cheap to read twice: store them, unless they only scan and filter files."""
+    pending = [rows._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() not in _SCAN_NODES:
+            return materialize(rows)
+        children = node.children()
+        pending += [children.apply(index) for index in range(children.size())]
+    return rows
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the copies that `materialize` made in it, and nothing else.
+
+    DataFrames built in the block may depend on those copies, so write results out before leaving.
+    """
+    copies: list[str] = []
+    token = _copies_in_scope.set(copies)
+    try:
+        yield
+    finally:
+        _copies_in_scope.reset(token)
+        for path in copies:
+            system, location = files.resolve(spark, path)
+            system.delete(location, True)
