@@ -46,9 +46,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """One row per id of `docs`, with all columns, unless `unwanted` lists that id."""
-    docs = one_row_per_id(docs)
+    rows = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     ids = store(unwanted.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return lookup_join(rows, ids, ["doc_id"], "left_anti", spread_by="doc_id").select("row.*")
 
 
 def sample_texts(rows: DataFrame, max_rows: int) -> DataFrame:
