@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,22 @@ from gridmargin.llm.tasks import text_batches, utf8
 from gridmargin.operators.skew import MAX_BROADCAST_BYTES
 
 _BATCH_BYTES = 4 * 2**20
-_MAX_CACHED_WORDS = 1_500_000
+_MAX_CACHED_WORDS = 800_000
 _MAX_CACHED_WORD_BYTES = 32
 
-# UTF-8 bytes that can start a white-space character.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The tokenizer is quickest on about this much text at a time.
+_CALL_BYTES = 2**11
 
-# A tokenizer that encodes this word by word as it does whole is trusted to do so for any text.
-_PROBE = " It's  one of the\n\n best \t tests   in the world 's 1 000 ... Σ ́e 中 文 \n"
+# Classes of UTF-8 bytes. Texts are cut between a letter and a stop, and before a blank unless what
+# follows it may be more white space or a special token.
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
+_IS_STOP = np.isin(_BYTES, list(b".,;:!?"))
+_IS_BLANK = np.isin(_BYTES, list(b" \n"))
+_STARTS_WORD = (_BYTES > ord(" ")) & ~np.isin(_BYTES, list(b"<[\xc2\xe1\xe2\xe3"))
+
+# A tokenizer that encodes this piece by piece as it does whole is trusted to do so for any text.
+_PROBE = " It's  one of the\n\n best \t tests,   in\nthe world 's 1 000 x... Σ \u0301e 中 文 ok?!\nNo \n"
 
 
 class TextEncoder:
@@ -72,14 +81,21 @@ class _WordCache:
         self._tokenizer.encode_special_tokens = specials_as_text
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._n_uses = np.zeros(0, np.int32)
+        vocabulary = [
+            self._tokenizer.id_to_token(number) or ""
+            for number in range(max(self._tokenizer.get_vocab().values()) + 1)
+        ]
+        self._starts_word = np.array([token.startswith(("Ġ", "▁")) for token in vocabulary])
+        self._ends_word = np.array([token.endswith("</w>") for token in vocabulary])
         probe = pa.array([_PROBE])
-        by_word = self._tokenize(_cut_before_words(probe)[0])
-        self._splits_at_spaces = by_word.flatten() == self._tokenize(probe).flatten()
+        by_word = self._tokenize(_cut_into_words(probe)[0])
+        self._allows_cuts = by_word.flatten() == self._tokenize(probe).flatten()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
-        if self._splits_at_spaces:
-            words, bounds = _cut_before_words(texts)
+        if self._allows_cuts:
+            words, bounds = _cut_into_words(texts)
             words = words.dictionary_encode()
             ids = self._look_up(words.dictionary).take(words.indices)
         else:
@@ -90,38 +106,69 @@ class _WordCache:
         wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         hits = np.flatnonzero(wanted_at >= 0)
         misses = np.delete(np.arange(len(distinct)), wanted_at[hits])
-        new_words = distinct.take(misses)
-        known_ids, new_ids = self._ids.take(hits), self._tokenize(new_words)
-
-        if len(self._words) > _MAX_CACHED_WORDS:
-            self._words, self._ids = self._words.take(hits), known_ids
+        is_plain = np.array(pc.match_substring_regex(distinct.take(misses), r"^ \pL+$"))
+        plain, others = misses[is_plain], misses[~is_plain]
+        misses = np.concatenate([plain, others])
+        new_words, known_ids = distinct.take(misses), self._ids.take(hits)
+        new_ids = pa.concat_arrays(
+            [self._tokenize_words(distinct.take(plain)), self._tokenize(distinct.take(others))]
+        )
+
+        self._n_uses[hits] += 1
         is_short = pc.less_equal(pc.binary_length(new_words), _MAX_CACHED_WORD_BYTES)
-        self._words = pa.concat_arrays([self._words, new_words.filter(is_short)])
-        self._ids = pa.concat_arrays([self._ids, new_ids.filter(is_short)])
-
+        self._remember(new_words.filter(is_short), new_ids.filter(is_short))
         order = np.argsort(np.concatenate([wanted_at[hits], misses]))
         return pa.concat_arrays([known_ids, new_ids]).take(order)
 
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Add words, first forgetting the less used half of the known ones if there are too many."""
+        if len(self._words) > _MAX_CACHED_WORDS:
+            kept = np.argsort(self._n_uses, kind="stable")[-_MAX_CACHED_WORDS // 2 :]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._n_uses = self._n_uses[kept] // 2
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._n_uses = np.pad(self._n_uses, (0, len(words)))
+
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._ids[:0]]
-        for batch in text_batches([pa.record_batch({"text": texts})], n_bytes=2**12):
-            some = batch["text"].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        for batch in text_batches([pa.record_batch({"text": texts})], n_bytes=_CALL_BYTES):
+            parts.append(pa.array(self._call(batch["text"].to_pylist()), self._ids.type))
         return pa.concat_arrays(parts)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """The same for plain words after a space, at half the cost: many are encoded as one text.
+
+        Their ids are told apart by the marks that the vocabulary puts at a word's start or end.
+        """
+        ids = []
+        for batch in text_batches([pa.record_batch({"text": words})], n_bytes=_CALL_BYTES):
+            ids += self._call(["".join(batch["text"].to_pylist())])[0]
+        ids = np.array(ids, np.int32)
+        is_cut = np.append(self._starts_word[ids], True) | np.append(True, self._ends_word[ids])
+        if is_cut.sum() != len(words) + 1:
+            return self._tokenize(words)
+        return pa.ListArray.from_arrays(np.flatnonzero(is_cut), ids)
+
+    def _call(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
 
 _word_cache = lru_cache(maxsize=1)(_WordCache)
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that a word follows; also give each text's bounds in pieces."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where no token can cross; also give each text's bounds among the pieces."""
     content = b"".join(utf8(texts))
-    data = np.frombuffer(content, np.uint8)
     text_starts = offsets_of(pc.binary_length(texts).to_numpy())
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    data = np.frombuffer(content, np.uint8)
+    places = np.flatnonzero(data[1:-1] < ord("A")) + 1
+    before, at, after = data[places - 1], data[places], data[places + 1]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+    is_cut[places] = _IS_BLANK[at] & _STARTS_WORD[after] | _IS_LETTER[before] & _IS_STOP[at]
+    # What follows the last byte of a text belongs to another.
+    is_cut[text_starts - 1] = False
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
