@@ -6,7 +6,9 @@ two voters that mostly repeat each other do not count as two pieces of evidence.
 
 The dependencies form a forest, chosen by conditional mutual information (Chow and Liu, 1968).
 Forest and probabilities are fitted by expectation maximisation, from the number of texts with each
-combination of votes. Texts with a known label keep it throughout.
+combination of votes; texts with a known label keep it throughout. Dependencies are allowed one more
+at a time, for as long as they improve the Bayesian information criterion, since a full forest could
+explain the voters' agreement without any label.
 """
 
 from dataclasses import dataclass
@@ -40,10 +42,15 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is toxic, for each integer of vote bits."""
+        clean, toxic = self.log_joint(votes)
+        return sigmoid(toxic - clean)
+
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """The log probability of each label together with each of `votes`."""
         fires = _bits(votes, len(self.parents))
         chance = self.firing[:, np.arange(len(self.parents)), _parent_votes(fires, self.parents)]
-        clean, toxic = np.log(np.where(fires, chance, 1 - chance)).sum(axis=2)
-        return sigmoid(toxic - clean + np.log(self.toxic_share / (1 - self.toxic_share)))
+        given_label = np.log(np.where(fires, chance, 1 - chance)).sum(axis=2)
+        return given_label + np.log([[1 - self.toxic_share], [self.toxic_share]])
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -54,13 +61,22 @@ def fit_label_model(
     votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, n_voters: int
 ) -> LabelModel:
     """Fit to `counts` texts for each combination of `votes` and `labels` (0, 1 or NaN)."""
-    fires = _bits(votes, n_voters)
-    belief = np.where(votes != 0, 0.8, 0.01)
-    for _ in range(_N_ITERATIONS):
-        belief = np.where(np.isnan(labels), belief, labels)
-        model = _most_likely_model(fires, np.stack([1 - belief, belief]) * counts)
-        belief = model.posterior(votes)
-    return model
+    fires, is_known = _bits(votes, n_voters), ~np.isnan(labels)
+    best, best_score = None, -np.inf
+    for n_dependencies in range(n_voters):
+        belief = np.where(votes != 0, 0.8, 0.01)
+        for _ in range(_N_ITERATIONS):
+            belief = np.where(is_known, labels, belief)
+            weights = np.stack([1 - belief, belief]) * counts
+            model = _most_likely_model(fires, weights, n_dependencies)
+            belief = model.posterior(votes)
+        clean, toxic = model.log_joint(votes)
+        fit = np.where(is_known, np.where(labels == 1, toxic, clean), np.logaddexp(clean, toxic))
+        score = counts @ fit - n_dependencies * np.log(counts.sum() + 2)
+        if score <= best_score:
+            break
+        best, best_score = model, score
+    return best
 
 
 def _bits(votes: np.ndarray, n_voters: int) -> np.ndarray:
@@ -71,15 +87,17 @@ def _parent_votes(fires: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return np.where(parents >= 0, fires[:, parents], 0)
 
 
-def _most_likely_model(fires: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _most_likely_model(fires: np.ndarray, weights: np.ndarray, n_dependencies: int) -> LabelModel:
     """`weights[label, row]` is the expected number of texts with that label and the row's votes."""
     n_texts, n_fired = weights.sum(axis=1), weights @ fires
     n_both = np.stack([(fires.T * own) @ fires for own in weights])
     rates = (n_fired + _PRIOR_FIRING[:, None]) / (n_texts[:, None] + 1)
 
-    parents = _dependency_forest(n_texts, n_fired, n_both)
+    parents = _heaviest_forest(_mutual_information(n_texts, n_fired, n_both), n_dependencies)
     given = _parent_votes(fires, parents)
-    firing = [(weights @ (fires * case) + rates) / (weights @ case + 1) for case in (1 - given, given)]
+    firing = [
+        (weights @ (fires * case) + rates) / (weights @ case + 1) for case in (1 - given, given)
+    ]
 
     expected = n_fired[:, :, None] * n_fired[:, None, :] / np.maximum(n_texts, 1e-9)[:, None, None]
     covariance = (n_both - expected).sum(axis=0)
@@ -94,22 +112,23 @@ def _most_likely_model(fires: np.ndarray, weights: np.ndarray) -> LabelModel:
     )
 
 
-def _dependency_forest(n_texts: np.ndarray, n_fired: np.ndarray, n_both: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the heaviest forest of the dependencies that pay for their parameters."""
+def _mutual_information(n_texts: np.ndarray, n_fired: np.ndarray, n_both: np.ndarray) -> np.ndarray:
+    """That of each two voters given the label, summed over the texts."""
     total, first, second = n_texts[:, None, None], n_fired[:, :, None], n_fired[:, None, :]
     table = np.array([[total - first - second + n_both, second - n_both], [first - n_both, n_both]])
     table = np.maximum(table, 1e-9)
     independent = table.sum(0, keepdims=True) * table.sum(1, keepdims=True) / table.sum((0, 1))
-    gain = (table * np.log(table / independent)).sum(axis=(0, 1, 2)) - np.log(n_texts.sum() + 2)
+    return (table * np.log(table / independent)).sum(axis=(0, 1, 2))
+
 
-    parents = np.full(len(gain), -1)
-    is_placed = np.zeros(len(gain), bool)
+def _heaviest_forest(weight: np.ndarray, n_edges: int) -> np.ndarray:
+    """Each node's parent, or -1, along the `n_edges` heaviest edges of a maximum spanning tree."""
+    nodes = np.arange(len(weight))
+    parents, is_placed = np.full(len(weight), -1), nodes == 0
     while not is_placed.all():
-        open_gain = np.where(np.outer(is_placed, ~is_placed), gain, 0)
-        if open_gain.max() > 0:
-            parent, voter = np.unravel_index(open_gain.argmax(), gain.shape)
-            parents[voter] = parent
-        else:
-            voter = is_placed.argmin()
-        is_placed[voter] = True
+        outgoing = np.where(np.outer(is_placed, ~is_placed), weight, -np.inf)
+        parent, node = np.unravel_index(outgoing.argmax(), weight.shape)
+        parents[node], is_placed[node] = parent, True
+    heaviest_first = 1 + np.argsort(-weight[parents[1:], nodes[1:]], kind="stable")
+    parents[heaviest_first[n_edges:]] = -1
     return parents
