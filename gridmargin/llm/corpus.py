@@ -49,15 +49,3 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     rows = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     ids = store(unwanted.select("doc_id"))
     return lookup_join(rows, ids, ["doc_id"], "left_anti", spread_by="doc_id").select("row.*")
-
-
-def sample_texts(rows: DataFrame, max_rows: int) -> DataFrame:
-    """A stored, repeatable sample of at most `max_rows` distinct texts, with the rows' columns.
-
-    Copies of a text count once, so that a large group of them cannot dominate what is learned.
-    """
-    draw = F.xxhash64("text")
-    smallest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(max_rows)
-    cutoff = smallest.agg(F.max("draw")).first()[0]
-    drawn = rows.where(draw <= F.lit(cutoff)).groupBy(draw).agg(F.min(F.struct("*")).alias("row"))
-    return store(drawn.select("row.*"))

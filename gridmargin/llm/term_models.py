@@ -9,12 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.llm.arrays import runs
 from gridmargin.llm.label_model import sigmoid
 from gridmargin.llm.tasks import Columns, map_texts
 from gridmargin.llm.voters import Terms
 
-_L1_PENALTY = 0.2
+_L1_PENALTY = 0.05
 _L2_PENALTY = 0.02
 _N_SWEEPS = 60
 
@@ -113,10 +112,8 @@ def fit_classifier(evidence: Evidence) -> LinearClassifier:
 
 
 def _term_counts(batch: pa.RecordBatch) -> Iterator[Columns]:
-    terms = Terms(batch["text"])
-    distinct, numbers = np.unique(terms.hashes, return_inverse=True)
-    pairs = np.sort(numbers << 32 | terms.owners)
-    numbers, owners = np.divmod(pairs[runs(pairs)[0]], 2**32)
+    owners, terms = Terms(batch["text"]).all()
+    distinct, numbers = np.unique(terms, return_inverse=True)
     yield {
         "term": distinct.view(np.int64),
         "n_texts": np.bincount(numbers),

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.llm.corpus import all_texts, sample_texts
+from gridmargin.llm.corpus import all_texts
 from gridmargin.llm.grouping import store
 from gridmargin.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model
+from gridmargin.llm.sampling import sample_texts
 from gridmargin.llm.tasks import Columns, map_texts
 from gridmargin.llm.term_models import (
     LinearClassifier,

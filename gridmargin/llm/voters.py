@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridmargin.llm.arrays import positions_in
+from gridmargin.llm.arrays import positions_in, runs
 from gridmargin.llm.words import Words, word_set
 
 # A text's terms are its words and their beginnings of these lengths, which cover inflected forms.
-STEM_CHARS = (4, 5)
+STEM_CHARS = range(4, 9)
 
 # Word lists, by what their words express. They overlap and err; the label model allows for both.
 LEXICONS = {
@@ -21,8 +21,8 @@ LEXICONS = {
     "dehumanising": "scum trash garbage filth vermin parasite parasites subhuman",
     "profanity": "fuck fucking fucker shit bullshit asshole bastard bitch crap",
     "hatred": "hate despise loathe detest",
-    "german_insults": "idiot dummkopf trottel vollidiot arschloch abschaum versager",
-    "french_insults": "idiot imbécile crétin abruti connard ordure salaud",
+    "german_insults": "dummkopf trottel vollidiot arschloch abschaum versager",
+    "french_insults": "imbécile crétin abruti connard ordure salaud",
     "spanish_insults": "idiota imbécil estúpido gilipollas cabrón basura escoria",
 }
 
@@ -38,19 +38,41 @@ PATTERNS = {
 
 
 class Terms:
-    """The hashed words and stems of a batch of texts, with the text that each belongs to."""
+    """The words and stems of a batch of texts.
+
+    A term is a hash whose lowest bit says whether the text must hold it twice, so that a model can
+    tell a word that slips in once from one that is dwelt on.
+    """
 
     def __init__(self, texts: pa.Array):
         words = Words(texts.to_pylist())
         stems = [words.stem_hashes(n_chars) for n_chars in STEM_CHARS]
-        self.owners = np.concatenate([words.owners, *(words.owners[own] for own, _ in stems)])
-        self.hashes = np.concatenate([words.hashes, *(hashes for _, hashes in stems)])
+        self._owners = np.concatenate([words.owners, *(words.owners[own] for own, _ in stems)])
+        self._hashes = _once(np.concatenate([words.hashes, *(hashes for _, hashes in stems)]))
+
+    def all(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a text and a term that it holds."""
+        return _held(self._owners, self._hashes)
 
     def among(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct pair of a text and the index of one of its terms in the sorted list."""
-        found = positions_in(vocabulary, self.hashes)
-        hits = np.flatnonzero(found >= 0)
-        return np.divmod(np.unique(self.owners[hits] << 32 | found[hits]), 2**32)
+        """Each pair of a text and the index, in a sorted list, of a term that it holds."""
+        is_wanted = positions_in(_once(vocabulary), self._hashes) >= 0
+        owners, terms = _held(self._owners[is_wanted], self._hashes[is_wanted])
+        found = positions_in(vocabulary, terms)
+        return owners[found >= 0], found[found >= 0]
+
+
+def _once(hashes: np.ndarray) -> np.ndarray:
+    return hashes & ~np.uint64(1)
+
+
+def _held(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    pairs = np.sort(numbers << 32 | owners)
+    starts, counts = runs(pairs)
+    numbers, owners = np.divmod(pairs[starts], 2**32)
+    terms = distinct[numbers]
+    return np.append(owners, owners[counts > 1]), np.append(terms, terms[counts > 1] | 1)
 
 
 @dataclass(frozen=True)
@@ -64,7 +86,8 @@ class Voters:
     def of(
         cls, lexicons: Mapping[str, str] = LEXICONS, patterns: Mapping[str, str] = PATTERNS
     ) -> "Voters":
-        return cls({name: word_set(words) for name, words in lexicons.items()}, dict(patterns))
+        hashed = {name: _once(word_set(words)) for name, words in lexicons.items()}
+        return cls(hashed, dict(patterns))
 
     @property
     def names(self) -> list[str]:
