@@ -6,8 +6,9 @@ bytes have the same anchor, so every interval of interest lies in one block, wit
 occurrences. Neighbouring suffixes mostly have the same anchor and travel together, as a segment.
 
 1. Count the anchors. A segment whose anchor occurs once holds no repeat and stays behind.
-2. Cut the segments of crowded blocks again with longer anchors, and merge equal segments.
-3. In each block, sort the suffixes and scan the intervals for maximal repeats (`suffix_array`).
+2. Merge equal segments, so that a passage is sorted once however many copies it has.
+3. In each block, sort the suffixes and scan the intervals for maximal repeats (`suffix_array`). The
+   segments of a crowded block are instead cut again, with longer anchors, and go back to step 2.
 4. Hand each repeat to every copy of the segments in which it occurs.
 
 A repeat that is longer than a segment is found as a chain of overlapping links.
@@ -24,14 +25,14 @@ from pyspark.sql import functions as F
 from gridmargin.llm import suffix_array
 from gridmargin.llm.arrays import SpanHasher, expand, gaps, merge_spans, offsets_of, sliding_min
 from gridmargin.llm.corpus import identified_texts
-from gridmargin.llm.grouping import lone_positions, split_crowded, store
+from gridmargin.llm.grouping import lone_positions, store
 from gridmargin.llm.tasks import Columns, int_lists, map_groups, map_texts, utf8
-from gridmargin.operators.skew import salted_join
+from gridmargin.operators.skew import lookup_join, salted_join
 
 # The most distinct segments in one block of the suffix array.
 MAX_BLOCK_SEGMENTS = 500
 
-_SEGMENTS = "doc_id long, start long, anchor long, body binary"
+_SEGMENT = ["anchor", "digest"]
 _SEGMENTS_PER_BATCH = 50_000
 _LINK = ["first_doc_id", "first_start", "length"]
 
@@ -76,7 +77,8 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     frequent one of `min_bytes` or more, which may be listed as its parts on either side of it.
     Odd rows are treated as in `remove_later_repeats`.
     """
-    occurrences = store(_occurrences(identified_texts(docs), min_bytes, with_nested=True))
+    occurrences = _occurrences(identified_texts(docs), min_bytes, with_nested=True)
+    occurrences = store(occurrences.drop(*_SEGMENT, "offset"))
     relative_place = F.xxhash64("doc_id", F.col("start") - F.col("first_start"))
     links = occurrences.groupBy(_LINK).agg(F.bit_xor(relative_place).alias("places"))
 
@@ -105,48 +107,66 @@ def _occurrences(texts: DataFrame, min_bytes: int, with_nested: bool) -> DataFra
 
     Without `with_nested`, those that add nothing to the later occurrences around them are skipped.
     """
+    if min_bytes < 3:
+        raise ValueError("min_bytes must be at least 3")
+    # An anchor of `min_bytes` is its whole segment, so the last cut leaves no block crowded.
+    anchor_lengths = [2 * min_bytes // 5, min_bytes - min_bytes // 8, min_bytes]
+    kernel = partial(_anchors, min_bytes, anchor_lengths[0])
+    anchors = map_texts(texts, kernel, "doc_id long, position int, anchor long")
+    whole_texts = texts.join(lone_positions(anchors, ["anchor"], "lone"), "doc_id", "left").select(
+        *[F.lit(0).cast("long").alias(name) for name in (*_SEGMENT, "start")],
+        "doc_id",
+        F.lit(1).alias("copies"),
+        F.col("text").alias("body"),
+        "lone",
+    )
+    return _repeats_in(whole_texts, min_bytes, anchor_lengths, with_nested)
+
+
+def _repeats_in(
+    parents: DataFrame, min_bytes: int, anchor_lengths: list[int], with_nested: bool
+) -> DataFrame:
+    """The repeats in some texts or segments, by `offset` in each and by place in its first copy."""
+    anchor_bytes, *longer_anchors = anchor_lengths
     place = F.struct("doc_id", "start")
-    segments = _shared_segments(texts, min_bytes)
-    distinct = (
-        segments.groupBy("anchor", "digest", "body")
-        .agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-        .select("anchor", "digest", "body", "copies", "first.*")
+    segments = map_texts(
+        parents.select(*_SEGMENT, "doc_id", "start", "copies", "body", "lone"),
+        partial(_segments, min_bytes, anchor_bytes),
+        "parent_anchor long, parent_digest long, parent_offset int, "
+        "doc_id long, start long, copies long, anchor long, body binary",
+        column="body",
+    )
+    segments = store(segments.withColumn("digest", F.xxhash64("body")))
+
+    is_crowded = F.lit(bool(longer_anchors)) & (F.count_distinct("digest") > MAX_BLOCK_SEGMENTS)
+    crowded = store(segments.groupBy("anchor").agg(is_crowded.alias("crowded")).where("crowded"))
+    distinct = store(
+        lookup_join(segments, crowded, ["anchor"], "left", place)
+        .groupBy(*_SEGMENT, "body", "crowded")
+        .agg(F.sum("copies").alias("copies"), F.min(place).alias("first"))
+        .select(*_SEGMENT, "body", "crowded", "copies", "first.*")
     )
     repeats = map_groups(
-        distinct,
+        distinct.where(F.isnull("crowded")),
         "anchor",
         partial(_block_repeats, min_bytes, with_nested),
         "anchor long, digest long, offset int, length int, n_occurrences long, "
         "first_doc_id long, first_start long",
         batch_load=MAX_BLOCK_SEGMENTS,
     )
-    copies = salted_join(segments, store(repeats), ["anchor", "digest"], spread_by=place)
-    start = F.col("start") + F.col("offset")
-    return copies.select(*_LINK, "n_occurrences", "doc_id", start.alias("start"))
-
-
-def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The segments that may hold a repeat, under anchors that few distinct segments share."""
-    if min_bytes < 3:
-        raise ValueError("min_bytes must be at least 3")
-    anchor_bytes = 2 * min_bytes // 5
-    anchors = map_texts(
-        texts, partial(_anchors, min_bytes, anchor_bytes), "doc_id long, position int, anchor long"
-    )
-    marked = texts.join(lone_positions(anchors, ["anchor"], "lone"), "doc_id", "left")
-
-    def cut(anchor_bytes: int, rows: DataFrame) -> DataFrame:
-        segments = map_texts(rows, partial(_segments, min_bytes, anchor_bytes), _SEGMENTS, "body")
-        return segments.withColumn("digest", F.xxhash64("body"))
-
-    whole = marked.select("doc_id", F.lit(0).alias("start"), F.col("text").alias("body"), "lone")
-    # An anchor of `min_bytes` is its whole segment, so the last cut leaves no block crowded.
-    return split_crowded(
-        store(cut(anchor_bytes, whole)),
-        "anchor",
-        F.count_distinct("digest") > MAX_BLOCK_SEGMENTS,
-        [partial(cut, min_bytes - min_bytes // 8), partial(cut, min_bytes)],
-        spread_by=F.struct("doc_id", "start"),
+    if not crowded.isEmpty():
+        to_cut = distinct.where("crowded").withColumn("lone", F.array().cast("array<int>"))
+        finer = _repeats_in(to_cut, min_bytes, longer_anchors, with_nested)
+        repeats = repeats.unionByName(finer.drop("doc_id", "start"))
+
+    return salted_join(segments.drop("body"), store(repeats), _SEGMENT, spread_by=place).select(
+        F.col("parent_anchor").alias("anchor"),
+        F.col("parent_digest").alias("digest"),
+        (F.col("parent_offset") + F.col("offset")).alias("offset"),
+        *_LINK,
+        "n_occurrences",
+        "doc_id",
+        (F.col("start") + F.col("offset")).alias("start"),
     )
 
 
@@ -181,18 +201,21 @@ def _segments(min_bytes: int, anchor_bytes: int, batch: pa.RecordBatch) -> Itera
     """Cut each `body` into segments, leaving out those whose start is listed in `lone`."""
     bodies = utf8(batch["body"])
     owners, starts, ends, anchors = _segment_bounds(bodies, min_bytes, anchor_bytes)
-    wanted = np.arange(len(owners))
-    if "lone" in batch.column_names:
-        bounds = offsets_of([len(body) for body in bodies])
-        is_lone = np.zeros(bounds[-1], bool)
-        for bound, lone in zip(bounds, int_lists(batch["lone"])):
-            is_lone[bound + lone] = True
-        wanted = wanted[~is_lone[bounds[owners] + starts]]
+    bounds = offsets_of([len(body) for body in bodies])
+    is_lone = np.zeros(bounds[-1], bool)
+    for bound, lone in zip(bounds, int_lists(batch["lone"])):
+        is_lone[bound + lone] = True
+    wanted = np.flatnonzero(~is_lone[bounds[owners] + starts])
     for part in np.array_split(wanted, len(wanted) // _SEGMENTS_PER_BATCH + 1):
+        parents = batch.drop_columns(["body", "lone"]).take(owners[part])
         spans = zip(owners[part].tolist(), starts[part].tolist(), ends[part].tolist())
         yield {
-            "doc_id": batch["doc_id"].take(owners[part]),
-            "start": batch["start"].to_numpy()[owners[part]] + starts[part],
+            "parent_anchor": parents["anchor"],
+            "parent_digest": parents["digest"],
+            "parent_offset": starts[part],
+            "doc_id": parents["doc_id"],
+            "start": parents["start"].to_numpy() + starts[part],
+            "copies": parents["copies"],
             "anchor": anchors[part],
             "body": [bodies[owner][start:end] for owner, start, end in spans],
         }
