@@ -1,12 +1,16 @@
 """File operations through Hadoop, so that every path Spark can read works here too."""
 
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_PARALLEL_READS = 16
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as Hadoop's object."""
@@ -45,19 +49,30 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 
 def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
-    """Full paths of a folder's top-level files that end in `suffix`, or of the file `path`.
-
-    Hidden files, whose names start with a point or an underscore, are left out, as in Spark.
-    """
+    """Full paths of a folder's top-level files that end in `suffix`, or of the file `path`."""
     system, location = resolve(spark, path)
     if not system.exists(location):
         return []
     paths = (entry.getPath().toString() for entry in system.listStatus(location) if entry.isFile())
-    return sorted(
-        found
-        for found in paths
-        if found.endswith(suffix) and not found.rpartition("/")[2].startswith((".", "_"))
-    )
+    return sorted(found for found in paths if found.endswith(suffix))
+
+
+def name_of(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    settings = spark._jsc.hadoopConfiguration()
+    tools.copy(*resolve(spark, source), *resolve(spark, target), False, settings)
+
+
+def read_each(spark: SparkSession, read: Callable, paths: list[str]) -> list:
+    """`read(spark, path)` for each path, several at a time. For small reads such as headers."""
+    if len(paths) == 1:
+        return [read(spark, paths[0])]
+    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+        return list(pool.map(lambda path: read(spark, path), paths))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -80,10 +95,10 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def draft_path(path: str) -> str:
+def draft_path(path: str, label: str = "draft") -> str:
     """A new hidden name beside `path`, to write under before publishing."""
     folder, _, name = str(path).rpartition("/")
-    return f"{folder}/_draft-{uuid4().hex}-{name}"
+    return f"{folder}/_{label}-{uuid4().hex}-{name}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -95,6 +110,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, without any byte order mark; None if the file is empty."""
+    system, location = resolve(spark, path)
+    java = spark._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(system.open(location), "UTF-8"))
+    try:
+        line = reader.readLine()
+        return line and line.removeprefix("\ufeff")
+    finally:
+        reader.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 

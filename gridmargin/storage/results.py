@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmargin.storage import files
 from gridmargin.storage.scratch import new_folder
 
+_MARKER = "_SUCCESS"
+
 
 class ResultFolder:
-    """Named Parquet tables, each of which appears whole or not at all and is never replaced.
+    """Named Parquet tables, each of which counts once it is whole and is then never replaced.
 
-    Without a `path`, the results go to a new folder under `spark.checkpoint.dir`.
+    A table is written under a draft name, renamed, and only then given its `_SUCCESS` marker, as
+    an object store renames a folder file by file. Without a `path`, the results go to a new folder
+    under `spark.checkpoint.dir`.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -23,7 +27,7 @@ class ResultFolder:
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, self.path_of(name))
+        return files.exists(self.spark, f"{self.path_of(name)}/{_MARKER}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(files.literal(self.path_of(name)))
@@ -31,22 +35,33 @@ class ResultFolder:
     def write(self, name: str, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Store `rows` as a new table and return a scan of it."""
         path = self.path_of(name)
-        if self.has(name):
-            raise FileExistsError(f"{path} exists already; choose another output folder")
+        if files.exists(self.spark, path):
+            self._set_aside_unfinished(path)
         draft = files.draft_path(path)
-        rows.write.options(**parquet_options).parquet(draft)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.options(**parquet_options).parquet(draft)
         files.publish(self.spark, draft, path)
+        system, marker = files.resolve(self.spark, f"{path}/{_MARKER}")
+        system.createNewFile(marker)
         return files.read_parquet(self.spark, [path], rows.schema)
 
     def finish(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table left by an earlier attempt or, if there is none, the one that `build` makes."""
         return self.read(name) if self.has(name) else self.write(name, build())
 
-    def claim(self, settings: Mapping[str, object]) -> None:
+    def claim(self, settings: Mapping[str, object], objection: str | None = None) -> None:
         """Tie the folder to a run's settings, so that a restart cannot mix unlike results."""
         path = self.path_of("settings.json")
         wanted = json.dumps(settings, indent=2, sort_keys=True, default=str)
         if not files.exists(self.spark, path):
             files.write_text(self.spark, path, wanted)
         elif files.read_text(self.spark, path) != wanted:
-            raise ValueError(f"{self.path} belongs to a run with other settings or input files")
+            usual = f"{self.path} belongs to a run with other settings or input files"
+            raise ValueError(objection or usual)
+
+    def _set_aside_unfinished(self, path: str) -> None:
+        """Keep what an interrupted rename left under another name. Anything else is refused."""
+        names = files.child_names(self.spark, path)
+        if not all(name.startswith("part-") for name in names):
+            raise FileExistsError(f"{path} exists already; choose another output folder")
+        files.publish(self.spark, path, files.draft_path(path, "unfinished"))

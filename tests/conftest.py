@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,3 +68,14 @@ def size_limits(request, monkeypatch):
     if request.param == "oversized":
         monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 40)
+
+
+@pytest.fixture
+def new_scratch(spark):
+    """A function that lists what has appeared in the shared folder since the test began."""
+
+    def listing() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("gridmargin-*/*"))
+
+    before = listing()
+    return lambda: listing() - before
