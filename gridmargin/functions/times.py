@@ -4,6 +4,7 @@ Spark's calendar functions follow the session's time zone. These work on microse
 epoch instead, so a result is the same in every session.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -26,6 +27,11 @@ _PLAIN_TIME = rf"\A{_DATE_AND_MINUTE}:[0-5]\dZ?\z"
 _SECONDS = r":[0-5]\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
+# The fields of a time layout, each in its two usual spellings.
+_LAYOUT_FIELD = re.compile(
+    "(?P<year>YYYY|yyyy)|(?P<month>MM)|(?P<day>DD|dd)|(?P<hour>hh|HH)|(?P<minute>mm)|(?P<second>ss)"
+)
+
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A naive `moment` is taken as UTC."""
@@ -38,12 +44,12 @@ def wall_clock_as_utc(wall_clock: Column) -> Column:
     return F.timestamp_micros((since_epoch.cast("decimal(18,6)") * SECOND).cast("long"))
 
 
-def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
+def parse_time(text: Column, layouts: Sequence[str] = ()) -> Column:
     """The instant that the text spells, else null.
 
     Readable text is a date, a space or `T`, hours and minutes, then optional seconds with up to
-    six decimals and an optional `Z` or `±HH:MM`. No offset means UTC. `formats` adds Spark
-    datetime patterns for other UTC layouts, such as `dd/MM/yyyy HH:mm`.
+    six decimals and an optional `Z` or `±HH:MM`. No offset means UTC. Other text is read, as UTC,
+    by the first of `layouts` that it fits, such as `DD.MM.YYYY hh:mm:ss`.
     """
 
     def ends_with(tail: str) -> Column:
@@ -57,13 +63,31 @@ def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
         .when(ends_with(_OFFSET), F.overlay(bare, F.lit(":00"), len("YYYY-MM-DD HH:MM") + 1, 0))
         .when(ends_with(""), F.concat(bare, F.lit(":00Z")))
     )
-    others = [
-        F.try_to_timestamp(F.concat(bare, F.lit(" Z")), F.lit(f"{layout} X")) for layout in formats
-    ]
+    others = [_parse_layout(bare, layout) for layout in layouts]
     unusual = F.coalesce(complete.try_cast("timestamp"), *others)
     return F.when(text.rlike(_PLAIN_TIME), _parse_plain_time(text)).otherwise(unusual)
 
 
+def time_layout_number(text: Column, layouts: Sequence[str]) -> Column:
+    """Which layout `parse_time` reads the text by: 0 for the usual forms, null for none."""
+    bare = F.btrim(text, F.lit(WHITE_SPACE))
+    readings = [parse_time(text), *(_parse_layout(bare, layout) for layout in layouts)]
+    return F.coalesce(*(F.when(F.isnotnull(time), number) for number, time in enumerate(readings)))
+
+
+def _parse_layout(bare: Column, layout: str) -> Column:
+    """Fields are zero-padded and hours run to 23. Those of the time of day may be left out."""
+    found = list(_LAYOUT_FIELD.finditer(layout))
+    fields = {field.lastgroup: F.substring(bare, field.start() + 1, len(field[0])) for field in found}
+    if len(fields) < len(found) or not {"year", "month", "day"} <= fields.keys():
+        raise ValueError(f"a time layout needs YYYY, MM and DD, and no field twice: {layout!r}")
+    shape = _LAYOUT_FIELD.sub(lambda field: r"\d" * len(field[0]), re.escape(layout))
+    parts = [fields.get(name, F.lit("00")) for name in _LAYOUT_FIELD.groupindex]
+    plain = F.concat_ws(" ", F.concat_ws("-", *parts[:3]), F.concat_ws(":", *parts[3:]))
+    fits = bare.rlike(rf"\A{shape}\z") & plain.rlike(_PLAIN_TIME)
+    return F.when(fits, F.concat(plain, F.lit("Z")).try_cast("timestamp"))
+
+
 def _parse_plain_time(text: Column) -> Column:
     """Nearly all text has the plain layout, whose fields are quicker to add up than to cast."""
     hours, minutes, seconds = (F.substring(text, at, 2).try_cast("long") for at in (12, 15, 18))
@@ -71,14 +95,14 @@ def _parse_plain_time(text: Column) -> Column:
     return F.timestamp_seconds(((days * 24 + hours) * 60 + minutes) * 60 + seconds)
 
 
-def as_utc(frame: DataFrame, name: str) -> Column:
+def as_utc(frame: DataFrame, name: str, layouts: Sequence[str] = ()) -> Column:
     """A column of any time or text type as an instant. Values without a zone are UTC."""
     kind = frame.schema[name].dataType
     if isinstance(kind, TimestampType):
         return F.col(name)
     if isinstance(kind, TimestampNTZType | DateType):
         return wall_clock_as_utc(F.col(name).cast("timestamp_ntz"))
-    return parse_time(F.col(name).cast("string"))
+    return parse_time(F.col(name).cast("string"), layouts)
 
 
 def time_into(time: Column | str, period: int) -> Column:

@@ -3,31 +3,37 @@
 Each job writes the table, and beside it `files`: the rows and columns that every file delivered.
 """
 
+from collections.abc import Callable, Collection, Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmargin.functions.numbers import nan_to_null
-from gridmargin.operators.frames import exactly
+from gridmargin.functions.numbers import canonical, nan_to_null, parse_number
+from gridmargin.operators.frames import exactly, one_row_each, record
 from gridmargin.operators.prices import parse_prices
+from gridmargin.operators.skew import lookup_join
 from gridmargin.sources.constraints import stack_constraints
 from gridmargin.sources.delimited import TextFiles
 from gridmargin.sources.footers import read_footers
-from gridmargin.sources.links import with_link_numbers
+from gridmargin.sources.links import with_link_numbers, with_link_times
+from gridmargin.storage import files
 from gridmargin.storage.results import ResultFolder
 
 
-def load_constraints(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def load_constraints(
+    spark: SparkSession, folder: str, output: str | None = None, time_layouts: Sequence[str] = ()
+) -> DataFrame:
     """Combine a folder's Parquet files into the table `constraints`, with NaN as null."""
     footers = read_footers(spark, folder)
-    delivered = stack_constraints(spark, footers)
+    delivered = stack_constraints(spark, footers, time_layouts)
     doubles = [name for name, kind in delivered.dtypes if kind == "double"]
     numbers = {name: nan_to_null(exactly(name)) for name in doubles}
     results = ResultFolder(spark, output)
     table = results.write("constraints", delivered.withColumns(numbers))
 
     report = {
-        "file_name": [footer.path.rpartition("/")[2] for footer in footers],
+        "file_name": [files.name_of(footer.path) for footer in footers],
         "n_rows": [footer.n_rows for footer in footers],
         "n_columns": [footer.n_columns for footer in footers],
     }
@@ -35,14 +41,58 @@ def load_constraints(spark: SparkSession, folder: str, output: str | None = None
     return table
 
 
-def load_prices(delivery: TextFiles, output: str | None = None) -> DataFrame:
+def load_prices(
+    delivery: TextFiles, output: str | None = None, time_layouts: Sequence[str] = ()
+) -> DataFrame:
     """Type price files into the table `prices`, whose `row_id` sorts in source order."""
-    return _load("prices", parse_prices(delivery.require_files().rows()), delivery, output)
+    prices = parse_prices(delivery.require_files().rows(), time_layouts=time_layouts)
+    return _load("prices", prices, delivery, output)
 
 
-def load_link_exports(delivery: TextFiles, output: str | None = None) -> DataFrame:
+def load_link_exports(
+    delivery: TextFiles, output: str | None = None, time_layouts: Sequence[str] = ()
+) -> DataFrame:
     """Type interconnector exports into the table `link_exports`."""
-    return _load("link_exports", with_link_numbers(delivery.rows()), delivery, output)
+    exports = with_link_times(with_link_numbers(delivery.rows()), time_layouts)
+    return _load("link_exports", exports, delivery, output)
+
+
+def load_with_further_columns(
+    prices: TextFiles, exports: TextFiles, output: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Load both deliveries with all their columns, into `prices` and `link_exports` under `output`.
+
+    Returns for each the values that no assessment reads, as text and as numbers: one row per line
+    and further column of its own file's header.
+    """
+    results = ResultFolder(prices.lines.sparkSession, output)
+
+    def further(name: str, parse: Callable, delivery: TextFiles) -> DataFrame:
+        whole = delivery.renumbered().with_further_columns()
+        loaded = _load(name, parse(whole.rows()), whole, results.path_of(name))
+        standard = delivery.text_format.columns.keys() - {"resolution_code"}
+        return _further_values(loaded, whole, standard)
+
+    of_prices = further("prices", parse_prices, prices)
+    return of_prices, further("link_exports", with_link_numbers, exports)
+
+
+def _further_values(loaded: DataFrame, delivery: TextFiles, standard: Collection[str]) -> DataFrame:
+    cells = [
+        record(column_name=header, value_text=exactly(name))
+        for name, header in delivery.text_format.columns.items()
+        if name not in standard
+    ]
+    no_text = F.lit(None).cast("string")
+    cells = cells or [record(column_name=no_text, value_text=no_text)]
+    values = loaded.select(
+        F.col("file_name").alias("file_path"),
+        F.col("row_id.position").alias("line_no"),
+        one_row_each(cells),
+    )
+    names = delivery.headers().select("file_path", F.explode("names").alias("column_name"))
+    present = lookup_join(values, names, ["file_path", "column_name"], "left_semi", "line_no")
+    return present.withColumn("value_number", canonical(parse_number(F.col("value_text"))))
 
 
 def _load(name: str, rows: DataFrame, delivery: TextFiles, output: str | None) -> DataFrame:

@@ -1,13 +1,14 @@
 """From price rows as delivered to one price per zone and instant."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.functions.numbers import as_number, canonical
 from gridmargin.functions.text import trimmed
-from gridmargin.functions.times import as_utc
+from gridmargin.functions.times import as_utc, time_layout_number
 from gridmargin.operators.frames import with_costly_columns
 from gridmargin.operators.picks import first_rows
 from gridmargin.rules import Zones, zone_list
@@ -19,15 +20,19 @@ PRICE_INPUTS = (PRICE_COLUMNS.time, PRICE_COLUMNS.zone, PRICE_COLUMNS.price, PRI
 RECENCY = ("update_time_utc", "sequence_no", "row_id")
 
 
-def parse_prices(delivered: DataFrame, columns: PriceColumns = PRICE_COLUMNS) -> DataFrame:
+def parse_prices(
+    delivered: DataFrame, columns: PriceColumns = PRICE_COLUMNS, time_layouts: Sequence[str] = ()
+) -> DataFrame:
     """Type whichever of the times, the price and the sequence number the rows have.
 
-    An unreadable value becomes null and its row stays. Prices may have a decimal comma.
+    An unreadable value becomes null and its row stays. Prices may have a decimal comma, and times
+    one of `time_layouts`.
     """
+    as_time = partial(as_utc, layouts=time_layouts)
     readers = {
-        columns.time: as_utc,
+        columns.time: as_time,
         columns.price: _as_price,
-        columns.update_time: as_utc,
+        columns.update_time: as_time,
         columns.sequence: _as_sequence,
     }
     return delivered.withColumns(
@@ -35,6 +40,22 @@ def parse_prices(delivered: DataFrame, columns: PriceColumns = PRICE_COLUMNS) ->
     )
 
 
+def time_readings(delivered: DataFrame, time_layouts: Sequence[str]) -> DataFrame:
+    """Every row typed, beside its `time_text` and the `layout_no` by which that was read.
+
+    This shows what a list of layouts does to a delivery, as when day and month could be swapped.
+    """
+    require_columns(delivered, ["row_id", TIME, "price"], "prices")
+    text = F.col(TIME).cast("string")
+    noted = delivered.withColumns(
+        {"time_text": text, "layout_no": time_layout_number(text, time_layouts)}
+    )
+    typed = [name for name in (TIME, "update_time_utc", "price") if name in delivered.columns]
+    return parse_prices(noted, time_layouts=time_layouts).select(
+        "row_id", "time_text", "layout_no", *typed
+    )
+
+
 def quotes(
     delivered: DataFrame,
     columns: PriceColumns = PRICE_COLUMNS,

@@ -1,6 +1,7 @@
 """Flow-based constraints, delivered as Parquet files."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,40 +31,45 @@ CONSTRAINT_TYPES = {
 }
 
 
-def read_constraints(spark: SparkSession, path: str) -> DataFrame:
+def read_constraints(spark: SparkSession, path: str, time_layouts: Sequence[str] = ()) -> DataFrame:
     """Read a Parquet file, or stack a folder's top-level Parquet files by column name.
 
     Known columns get their standard name and type, whether a file calls one `dateTimeUtc` or
     `date_time_utc` and however it stores it. Other columns are kept, and are null for files that
-    lack them. No row is changed or dropped. Raises FileNotFoundError if there is no file.
+    lack them. No row is changed or dropped. Times stored as text may be in one of `time_layouts`.
+    Raises FileNotFoundError if there is no file.
     """
-    return stack_constraints(spark, read_footers(spark, path))
+    return stack_constraints(spark, read_footers(spark, path), time_layouts)
 
 
-def stack_constraints(spark: SparkSession, footers: list[Footer]) -> DataFrame:
+def stack_constraints(
+    spark: SparkSession, footers: list[Footer], time_layouts: Sequence[str] = ()
+) -> DataFrame:
     """The same for files whose footers have been read already."""
-    return stack([_standardized(scan) for scan in scan_by_layout(spark, footers)])
+    return stack([standardized(scan, time_layouts) for scan in scan_by_layout(spark, footers)])
 
 
-def _snake_case(name: str) -> str:
-    return re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower()
-
-
-def _standardized(scan: DataFrame) -> DataFrame:
+def standardized(scan: DataFrame, time_layouts: Sequence[str] = ()) -> DataFrame:
+    """A scan of files that are alike, with the known columns in their standard name and type."""
     absent = CONSTRAINT_TYPES.keys() - set(scan.columns)
     scan = scan.withColumnsRenamed(
         {name: _snake_case(name) for name in scan.columns if _snake_case(name) in absent}
     )
     drifted = {name: kind for name, kind in scan.dtypes if CONSTRAINT_TYPES.get(name, kind) != kind}
-    parsed = {name: _converted(scan, name) for name in drifted if drifted[name] == "string"}
-    cast = {name: _converted(scan, name) for name in drifted if name not in parsed}
+    converted = {name: _converted(scan, name, time_layouts) for name in drifted}
+    parsed = {name: value for name, value in converted.items() if drifted[name] == "string"}
+    cast = {name: value for name, value in converted.items() if name not in parsed}
     return with_costly_columns(scan.withColumns(cast), parsed)
 
 
-def _converted(scan: DataFrame, name: str) -> Column:
+def _snake_case(name: str) -> str:
+    return re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower()
+
+
+def _converted(scan: DataFrame, name: str, time_layouts: Sequence[str]) -> Column:
     match CONSTRAINT_TYPES[name]:
         case "timestamp":
-            return as_utc(scan, name)
+            return as_utc(scan, name, time_layouts)
         case "double":
             return as_number(scan, name)
         case other:

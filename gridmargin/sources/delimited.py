@@ -5,20 +5,25 @@ file orders its columns differently. Here each line is bound through its own fil
 lines are never grouped by file, so one huge file is read by as many tasks as it has splits.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import count
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmargin.functions.text import empty_to_null, trimmed
 from gridmargin.operators.frames import with_costly_columns
 from gridmargin.operators.skew import lookup_join
-from gridmargin.schema import require_columns
+from gridmargin.schema import TIME, require_columns
 from gridmargin.sources.footers import read_footers
 from gridmargin.sources.parquet_folder import scan_by_layout, stack
-from gridmargin.sources.provenance import row_position, scanned_file_name
+from gridmargin.sources.provenance import PROVENANCE, row_position, scannable, scanned_file_name
 from gridmargin.storage import files
 from gridmargin.storage.scratch import materialize
 
@@ -26,9 +31,6 @@ SUFFIX = ".csv"
 
 _LINE_COLUMNS = ("file_path", "line_no", "line_text")
 
-# Lines per core. Fewer are parsed in no time, and more fill enough splits of their own.
-WORTH_SPREADING = range(5_000, 250_000)
-
 # What may stand between the quotes of a field: anything, with inner quotes doubled.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
@@ -62,16 +64,23 @@ def _unquoted(field: Column) -> Column:
 
 @dataclass(frozen=True)
 class TextFiles:
-    """The data files of a folder as `lines` of `file_path`, `line_no` and `line_text`."""
+    """The data files of a folder as `lines` of `file_path`, `line_no` and `line_text`.
+
+    `line_no` is 1 for a header and ascends through its file. In a real file it jumps ahead where
+    Spark splits the file, unless `renumbered`. `header_lines` holds the headers once more, so that
+    they can be checked without reading any data.
+    """
 
     lines: DataFrame
+    header_lines: DataFrame
     text_format: TextFormat
 
     @classmethod
     def from_lines(cls, lines: DataFrame, text_format: TextFormat) -> Self:
         """From a table of lines. Only top-level `*.csv` files count, as in a real folder."""
         path = F.col("file_path")
-        return cls(lines.where(~path.contains("/") & path.endswith(SUFFIX)), text_format)
+        lines = lines.where(~path.contains("/") & path.endswith(SUFFIX)).select(*_LINE_COLUMNS)
+        return cls(lines, lines.where(F.col("line_no") == 1), text_format)
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, text_format: TextFormat) -> Self:
@@ -79,27 +88,60 @@ class TextFiles:
         paths = files.data_files(spark, path, SUFFIX)
         if not paths:
             raise FileNotFoundError(f"no {SUFFIX} files in {path}")
-        return cls(_numbered_lines(spark, paths), text_format)
+        first_lines = pa.array(files.read_each(spark, files.read_first_line, paths), pa.string())
+        headers = pa.table({"file_path": map(files.name_of, paths), "line_text": first_lines})
+        header_lines = spark.createDataFrame(headers).dropna()
+        return cls(_scan_lines(spark, paths), header_lines, text_format)
 
     def require_files(self) -> Self:
         """These files, or FileNotFoundError if they have not even a header between them."""
-        if self.lines.isEmpty():
+        if self.header_lines.isEmpty():
             raise FileNotFoundError(f"the delivery holds no {SUFFIX} file")
         return self
 
     def headers(self) -> DataFrame:
         """Each file's `file_path` and the `names` in its header."""
         names = self.text_format.header_names(F.col("line_text"))
-        return self.lines.where(F.col("line_no") == 1).select("file_path", names.alias("names"))
+        return self.header_lines.select("file_path", names.alias("names"))
+
+    @cached_property
+    def header_names(self) -> set[str]:
+        """Every non-empty name in any header."""
+        names = self.headers().select(F.explode("names")).distinct().collect()
+        return {name for (name,) in names if name}
 
     def absent_columns(self) -> list[str]:
         """The format's columns that no file has."""
-        anywhere = [
-            F.bool_or(F.array_contains("names", header)).alias(column)
-            for column, header in self.text_format.columns.items()
-        ]
-        found = self.headers().select(anywhere).first()
-        return [column for column in self.text_format.columns if not found[column]]
+        columns = self.text_format.columns
+        return [column for column, header in columns.items() if header not in self.header_names]
+
+    def with_further_columns(self) -> Self:
+        """These files, also reading every column that the format does not list, under its header.
+
+        Spark ignores case in column names, so a name that is taken gets `_2`, `_3` and so on.
+        """
+        columns = dict(self.text_format.columns)
+        for header in sorted(self.header_names - set(columns.values())):
+            taken = {name.lower() for name in (*PROVENANCE, TIME, *columns)}
+            names = (header if number == 1 else f"{header}_{number}" for number in count(1))
+            columns[next(name for name in names if name.lower() not in taken)] = header
+        return replace(self, text_format=replace(self.text_format, columns=columns))
+
+    def renumbered(self) -> Self:
+        """These files with their lines numbered without jumps, which costs real files a copy."""
+        if "split" not in self.lines.columns:
+            return self
+        # Stored first, because another scan of the same files could split them differently.
+        lines = materialize(self.lines)
+        n_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
+        jumps = (
+            lines.groupBy("file_path", "split")
+            .agg(F.count("*").alias("n_lines"), F.max("line_no").alias("last"))
+            .select("file_path", "split", (F.col("last") - n_so_far).alias("jump"))
+        )
+        lines = lookup_join(lines, jumps, ["file_path", "split"], spread_by="line_no")
+        lines = lines.withColumn("line_no", F.col("line_no") - F.col("jump"))
+        return replace(self, lines=lines.select(*_LINE_COLUMNS))
 
     def rows(self) -> DataFrame:
         """One row per non-empty data line: `row_id`, `file_name` and the columns as text.
@@ -108,63 +150,54 @@ class TextFiles:
         in a header, the first counts.
         """
         columns = self.text_format.columns
-        positions = self.headers().select(
-            "file_path",
-            *[
-                (F.array_position("names", header) - 1).cast("int").alias(column)
-                for column, header in columns.items()
-            ],
-        )
+        places = [(F.array_position("names", header) - 1).cast("int") for header in columns.values()]
+        positions = self.headers().select("file_path", F.array(*places).alias("positions"))
         data = self.lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
         bound = lookup_join(data, positions, ["file_path"], "left", spread_by="line_no")
         fields = with_costly_columns(bound, {"fields": self.text_format.split(F.col("line_text"))})
+        values = (F.get("fields", F.col("positions")[index]) for index in range(len(columns)))
         return fields.select(
             row_position(F.col("file_path"), F.col("line_no")).alias("row_id"),
             F.col("file_path").alias("file_name"),
-            *[empty_to_null(_unquoted(F.get("fields", name))).alias(name) for name in columns],
+            *[empty_to_null(_unquoted(value)).alias(name) for name, value in zip(columns, values)],
         )
 
 
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Ids run in file order within a split. They are stored before use, because another scan of
-    # the same files could split them differently.
-    lines = materialize(
-        spark.read.text([files.literal(path) for path in paths]).select(
-            scanned_file_name().alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    so_far = Window.partitionBy("file_path").orderBy("split")
-    offsets = (
-        lines.groupBy("file_path", "split")
-        .agg(F.count("*").alias("n_lines"), F.max("id").alias("last_id"))
-        .select(
-            "file_path", "split", (F.sum("n_lines").over(so_far) - F.col("last_id")).alias("offset")
-        )
-    )
-    return lookup_join(lines, materialize(offsets), ["file_path", "split"], spread_by="id").select(
-        "file_path", (F.col("id") + F.col("offset")).alias("line_no"), "line_text"
+def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One scan of the files. Each split counts its lines on from the byte at which it starts."""
+    lines = spark.read.text([files.literal(path) for path in scannable(spark, paths)]).select(
+        scanned_file_name().alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
     )
 
+    # No built-in function counts within a split without a shuffle. This one is defined here so
+    # that it is sent by value and executors need not have this package.
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_numbers = {}
+        for batch in batches:
+            names, splits = batch["file_path"], batch["split"]
+            moves_on = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in (names, splits)))
+            numbers = []
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(moves_on) + 1):
+                name, split = names[rows[0]].as_py(), splits[rows[0]].as_py()
+                numbers.append(last_numbers.get((name, split), split) + 1 + np.arange(len(rows)))
+                last_numbers[name, split] = numbers[-1][-1]
+            yield batch.append_column("line_no", pa.array(np.concatenate(numbers)))
 
-def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of file lines.
+    return lines.mapInArrow(number, "file_path string, split long, line_text string, line_no long")
 
-    Spark sizes tasks by bytes, but lines compress well and are slow to parse, so a table of
-    middling size would keep a single core busy. Such a table is spread over all cores.
-    """
-    footers = read_footers(spark, path)
-    lines = stack(scan_by_layout(spark, footers))
+
+def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of file lines."""
+    lines = stack(scan_by_layout(spark, read_footers(spark, path)))
     require_columns(lines, _LINE_COLUMNS, "file lines")
-    n_cores = spark.sparkContext.defaultParallelism
-    if sum(footer.n_rows for footer in footers) // n_cores in WORTH_SPREADING:
-        lines = lines.repartition(n_cores, "file_path", "line_no")
-    return lines.select(*_LINE_COLUMNS)
+    return lines
 
 
-def read_delivery(spark: SparkSession, path: str, text_format: TextFormat) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, path: str, text_format: TextFormat, further_columns: bool = False
+) -> DataFrame:
     """Read the text files at `path`, or the Parquet table that they were loaded into.
 
     A column that no file has is left out, so that a check for required columns names it.
@@ -172,4 +205,5 @@ def read_delivery(spark: SparkSession, path: str, text_format: TextFormat) -> Da
     if not files.data_files(spark, path, SUFFIX) and files.data_files(spark, path, ".parquet"):
         return stack(scan_by_layout(spark, read_footers(spark, path)))
     delivery = TextFiles.from_path(spark, path, text_format)
-    return delivery.rows().drop(*delivery.absent_columns())
+    rows = (delivery.with_further_columns() if further_columns else delivery).rows()
+    return rows.drop(*delivery.absent_columns())

@@ -1,96 +1,51 @@
 """What the footers of Parquet files say about them, without reading any rows."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
-from hashlib import sha256
+import sys
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridmargin.storage import files
 
-# Up to this many footers are quicker to read directly than in a Spark job.
-MAX_DIRECT_FILES = 256
-_DIRECT_READERS = 16
-
 
 class Footer(NamedTuple):
     """Files with the same `layout` have the same columns, stored in the same types."""
 
     path: str
     layout: str
-    nanosecond_columns: list[str]
     n_rows: int
     n_columns: int
 
+    @property
+    def has_nanoseconds(self) -> bool:
+        return "(TIMESTAMP(NANOS" in self.layout
 
-def read_footers(spark: SparkSession, path: str) -> list[Footer]:
-    """The footers of a Parquet file, or of a folder's top-level `*.parquet` files.
+    @property
+    def nanosecond_columns(self) -> list[str]:
+        """The top-level ones. A field nested in another column is read as a plain count."""
+        return re.findall(r"^  \w+ int64 (.+) \(TIMESTAMP\(NANOS", self.layout, re.MULTILINE)
 
-    Executors read those of a large folder, provided that PyArrow can open its file system.
-    """
+
+def read_footers(spark: SparkSession, path: str) -> list[Footer]:
+    """The footers of a Parquet file, or of a folder's top-level `*.parquet` files."""
     paths = files.data_files(spark, path, ".parquet")
     if not paths:
         raise FileNotFoundError(f"no Parquet files in {path}")
-    if len(paths) > MAX_DIRECT_FILES and _arrow_can_open(paths[0]):
-        return _read_on_executors(spark, paths)
-    if len(paths) == 1:
-        return [_read_directly(spark, paths[0])]
-    with ThreadPoolExecutor(_DIRECT_READERS) as pool:
-        return list(pool.map(lambda file: _read_directly(spark, file), paths))
+    return footers_of(spark, paths)
 
 
-def _read_directly(spark: SparkSession, path: str) -> Footer:
+def footers_of(spark: SparkSession, paths: list[str]) -> list[Footer]:
+    return files.read_each(spark, _read_footer, paths)
+
+
+def _read_footer(spark: SparkSession, path: str) -> Footer:
     readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     system, location = files.resolve(spark, path)
     reader = readers.open(system.getConf(), location)
     try:
         schema = reader.getFileMetaData().getSchema()
-        layout = schema.toString()
-        nanos = re.findall(r"^  \w+ int64 (.+) \(TIMESTAMP\(NANOS", layout, re.MULTILINE)
-        return Footer(path, layout, nanos, reader.getRecordCount(), schema.getFieldCount())
+        layout = sys.intern(schema.toString())
+        return Footer(path, layout, reader.getRecordCount(), schema.getFieldCount())
     finally:
         reader.close()
-
-
-def _arrow_uri(path: str) -> str:
-    return re.sub("^s3a:", "s3:", path.removeprefix("file:"))
-
-
-def _arrow_can_open(path: str) -> bool:
-    try:
-        pq.read_metadata(_arrow_uri(path))
-    except (OSError, pa.ArrowException):
-        return False
-    return True
-
-
-def _read_on_executors(spark: SparkSession, paths: list[str]) -> list[Footer]:
-    arrow_schema = pa.schema(
-        zip(
-            Footer._fields,
-            [pa.string(), pa.string(), pa.list_(pa.string()), pa.int64(), pa.int64()],
-            strict=True,
-        )
-    )
-
-    # Defined here so that it is sent by value and executors need not have this package.
-    def describe(batches):
-        for batch in batches:
-            for file in batch.to_pylist():
-                footer = pq.read_metadata(file["uri"])
-                columns = [(c.path, c.physical_type, str(c.logical_type)) for c in footer.schema]
-                nanos = [name for name, _, kind in columns if "nanoseconds" in kind]
-                n_columns = len(footer.schema.to_arrow_schema())
-                layout = sha256(repr(columns).encode()).hexdigest()
-                values = (file["path"], layout, nanos, footer.num_rows, n_columns)
-                yield pa.record_batch([[value] for value in values], schema=arrow_schema)
-
-    listing = spark.createDataFrame(pa.table({"path": paths, "uri": list(map(_arrow_uri, paths))}))
-    footers = listing.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
-        describe, from_arrow_schema(arrow_schema)
-    )
-    return sorted(Footer(*row) for row in footers.collect())

@@ -1,10 +1,14 @@
 """Constraints with their sensitivities to an interconnector, delivered as comma-separated files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmargin.functions.numbers import as_number
+from gridmargin.functions.times import as_utc
 from gridmargin.operators.frames import with_costly_columns
 from gridmargin.rules import HOME_LINK, Interconnector
+from gridmargin.schema import TIME
 from gridmargin.sources.delimited import TextFormat, read_delivery
 
 # Our column names, and what the exports call them. The time stays text, because rows find their
@@ -34,8 +38,23 @@ def with_link_numbers(exports: DataFrame, link: Interconnector = HOME_LINK) -> D
     return with_costly_columns(exports, {name: as_number(exports, name) for name in untyped})
 
 
+def with_link_times(exports: DataFrame, time_layouts: Sequence[str]) -> DataFrame:
+    """If `time_layouts` are given, add the instant of each row as `date_time_utc`."""
+    if not time_layouts or "datetime_utc" not in exports.columns:
+        return exports
+    return with_costly_columns(exports, {TIME: as_utc(exports, "datetime_utc", time_layouts)})
+
+
 def read_link_exports(
-    spark: SparkSession, path: str, link: Interconnector = HOME_LINK
+    spark: SparkSession,
+    path: str,
+    link: Interconnector = HOME_LINK,
+    time_layouts: Sequence[str] = (),
+    further_columns: bool = False,
 ) -> DataFrame:
-    """Read an export, a folder of them or a loaded table of exports."""
-    return with_link_numbers(read_delivery(spark, path, link_format(link)), link)
+    """Read an export, a folder of them or a loaded table of exports.
+
+    `further_columns` keeps the columns that the link's format does not list, as text.
+    """
+    exports = read_delivery(spark, path, link_format(link), further_columns)
+    return with_link_times(with_link_numbers(exports, link), time_layouts)

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StructType, TimestampNTZType, Timesta
 from gridmargin.functions.numbers import whole_quotient
 from gridmargin.operators.frames import exactly, union_all
 from gridmargin.sources.footers import Footer
-from gridmargin.sources.provenance import with_provenance
+from gridmargin.sources.provenance import scannable, with_provenance
 from gridmargin.storage import files
 
 
@@ -42,15 +42,16 @@ def stack(scans: list[DataFrame]) -> DataFrame:
 
 
 def _scan(spark: SparkSession, alike: list[Footer]) -> DataFrame:
+    paths = scannable(spark, [footer.path for footer in alike])
     in_nanoseconds = alike[0].nanosecond_columns
-    if in_nanoseconds:
+    if alike[0].has_nanoseconds:
         # Spark has no reader option for this. It only affects files that would fail without it.
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     schema = StructType()
-    for field in spark.read.parquet(files.literal(alike[0].path)).schema:
+    for field in spark.read.parquet(files.literal(paths[0])).schema:
         has_no_zone = isinstance(field.dataType, TimestampNTZType)
         schema.add(field.name, TimestampType() if has_no_zone else field.dataType)
-    scan = with_provenance(files.read_parquet(spark, [footer.path for footer in alike], schema))
+    scan = with_provenance(files.read_parquet(spark, paths, schema))
     return scan.withColumns({name: _from_nanoseconds(exactly(name)) for name in in_nanoseconds})
 
 

@@ -1,7 +1,11 @@
 """Day-ahead prices, delivered as tab-separated files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmargin.functions.times import as_utc
+from gridmargin.operators.frames import with_costly_columns
 from gridmargin.sources.delimited import TextFormat, read_delivery
 
 # Our column names, and what the price files call them.
@@ -18,7 +22,26 @@ PRICE_FORMAT = TextFormat(
     trim_header=True,
 )
 
+# The columns once they are parsed.
+PRICE_TYPES = {
+    "date_time_utc": "timestamp",
+    "resolution_code": "string",
+    "map_code": "string",
+    "price": "double",
+    "update_time_utc": "timestamp",
+    "sequence_no": "double",
+}
+
+
+def read_prices(
+    spark: SparkSession, path: str, time_layouts: Sequence[str] = (), further_columns: bool = False
+) -> DataFrame:
+    """Read a price file, a folder of them or a loaded price table, leaving values as delivered.
 
-def read_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Read a price file, a folder of them or a loaded price table, leaving values as delivered."""
-    return read_delivery(spark, path, PRICE_FORMAT)
+    With `time_layouts` the two times are read at once, so that later steps need not know those
+    layouts. `further_columns` keeps the columns that `PRICE_FORMAT` does not list, as text.
+    """
+    delivered = read_delivery(spark, path, PRICE_FORMAT, further_columns)
+    times = [name for name in ("date_time_utc", "update_time_utc") if name in delivered.columns]
+    parsed = {name: as_utc(delivered, name, time_layouts) for name in times if time_layouts}
+    return with_costly_columns(delivered, parsed)

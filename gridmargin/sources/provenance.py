@@ -5,17 +5,36 @@ load order, which settles ties: a number in tables that were loaded before, and
 name and position for rows that come straight from a delivery.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmargin.operators.frames import record
+from gridmargin.storage import files
+from gridmargin.storage.scratch import new_folder
 
 PROVENANCE = ("row_id", "file_name")
 
+_COPY_PREFIX = "gridmargin-visible-"
+
+
+def scannable(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths, with a copy in the shared folder for each file that Spark's readers would skip.
+
+    Those are the files whose names start with a point or an underscore. `scanned_file_name` gives
+    the rows of a copy the original's name.
+    """
+    copies = {}
+    for path in paths:
+        if (name := files.name_of(path)).startswith((".", "_")):
+            copies[path] = f"{new_folder(spark, 'hidden')}/{_COPY_PREFIX}{name}"
+            files.copy(spark, path, copies[path])
+    return [copies.get(path, path) for path in paths]
+
 
 def scanned_file_name() -> Column:
     """The name of the file that a scan is reading, without the percent-encoding Spark gives it."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.substring_index(name, _COPY_PREFIX, -1)
 
 
 def row_position(file_name: Column, position: Column) -> Column:
@@ -23,6 +42,13 @@ def row_position(file_name: Column, position: Column) -> Column:
     return record(file_name=file_name, position=position)
 
 
+def as_row_position(rows: DataFrame) -> Column:
+    """A `row_id` of either kind as a `row_position` that sorts the same way."""
+    if dict(rows.dtypes)["row_id"].startswith("struct"):
+        return F.col("row_id")
+    return row_position(F.lit(""), F.col("row_id").cast("long"))
+
+
 def with_provenance(parquet_scan: DataFrame) -> DataFrame:
     """Add `row_id` and `file_name` to a Parquet scan, unless its files have them already."""
     added = {}

@@ -1,16 +1,16 @@
 """Reading real folders. The file contents, the damaged ones included, are made up for the tests."""
 
 import math
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from gridmargin.jobs import loading
-from gridmargin.operators.prices import clean_prices
+from gridmargin.operators.prices import clean_prices, time_readings
 from gridmargin.plans.tables import Tables
 from gridmargin.schema import MissingColumnsError
-from gridmargin.sources import delimited, footers
 from gridmargin.sources.constraints import read_constraints
 from gridmargin.sources.delimited import TextFiles, TextFormat
 from gridmargin.sources.links import LINK_FORMAT, read_link_exports
@@ -31,9 +31,7 @@ def test_a_folder_without_data_files_is_an_error(spark, tmp_path, read):
             read(spark, str(path))
 
 
-@pytest.mark.parametrize("max_direct_files", [0, 10])
-def test_drifting_parquet_files_are_stacked_by_name(spark, tmp_path, monkeypatch, max_direct_files):
-    monkeypatch.setattr(footers, "MAX_DIRECT_FILES", max_direct_files)
+def test_drifting_parquet_files_are_stacked_by_name(spark, tmp_path):
     folder = tmp_path / "week [1] {a}"
     (folder / "old").mkdir(parents=True)
     (folder / "note.txt").write_text("Files land here.")
@@ -92,20 +90,72 @@ def test_real_files_read_like_their_lines_however_they_are_split(
     session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     tables = Tables(spark, awkward_data)
     folder = write_lines(tables.path(table), tmp_path, line_end)
-    assert_same_rows(
-        TextFiles.from_path(session, folder, text_format).rows(),
-        TextFiles.from_lines(tables.read(table), text_format).rows(),
-    )
-
-
-def test_a_table_of_lines_reads_the_same_when_spread_over_the_cores(
-    spark, awkward_data, monkeypatch
-):
-    as_stored = Tables(spark, awkward_data).price_files
-    monkeypatch.setattr(delimited, "WORTH_SPREADING", range(1_000_000))
-    spread = Tables(spark, awkward_data).price_files
-    assert spread.lines.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert_same_rows(spread.rows(), as_stored.rows())
+    real = TextFiles.from_path(session, folder, text_format)
+    expected = TextFiles.from_lines(tables.read(table), text_format).rows()
+    assert real.lines.select("split").distinct().count() > 1
+    assert_same_rows(real.renumbered().rows(), expected)
+    in_order = [rows_of(rows.orderBy("row_id").drop("row_id")) for rows in (real.rows(), expected)]
+    assert in_order[0] == in_order[1]
+
+
+@pytest.mark.parametrize("n_files", [1, 300])
+def test_the_number_of_files_does_not_change_how_they_load(spark, tmp_path, n_files):
+    nested = pa.array([{"at": hour(0)}], pa.struct([("at", pa.timestamp("ns"))]))
+    for number in range(n_files):
+        pq.write_table(pa.table({"ram": [1.0], "audit": nested}), tmp_path / f"{number}.parquet")
+    loaded = read_constraints(spark.newSession(), str(tmp_path))
+    assert tuples_of(loaded, "ram", "audit.at") == [(1.0, 1_735_689_600 * 10**9)] * n_files
+
+
+def test_files_that_spark_would_hide_are_read_under_their_own_names(spark, tmp_path):
+    stems = [".c", "_b", "a"]
+    for number, stem in enumerate(stems):
+        (tmp_path / f"{stem}.csv").write_text(f"{PRICE_HEADER}\n{hour(0)}\tDK1\t{number}")
+        pq.write_table(pa.table({"ram": [number]}), tmp_path / f"{stem}.parquet")
+    prices = tuples_of(read_prices(spark, str(tmp_path)), "file_name", "price")
+    assert prices == [(f"{stem}.csv", str(number)) for number, stem in enumerate(stems)]
+    constraints = tuples_of(read_constraints(spark, str(tmp_path)), "file_name", "ram")
+    assert constraints == [(f"{stem}.parquet", number) for number, stem in enumerate(stems)]
+
+
+def test_only_the_first_line_is_a_header_and_nothing_is_copied(spark, tmp_path, new_scratch):
+    (tmp_path / "a.csv").write_text(f"{PRICE_HEADER}\n{PRICE_HEADER}\n\t\t\n")
+    (tmp_path / "b.csv").write_text(f"\n{PRICE_HEADER}\n")
+    (tmp_path / "c.csv").touch()
+    assert tuples_of(read_prices(spark, str(tmp_path)), "row_id.*", "map_code") == [
+        ("a.csv", 2, "MapCode"),
+        ("a.csv", 3, None),
+        ("b.csv", 2, None),
+    ]
+    assert not new_scratch()
+
+
+def test_further_columns_are_kept_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("MapCode\tCurrency\tPRICE\t\ta.b\nDK1\tEUR\t1\t2\t3")
+    (tmp_path / "b.csv").write_text("currency\tMapCode\ndkk\tDK2")
+    assert read_prices(spark, str(tmp_path)).columns == ["row_id", "file_name", "map_code"]
+    rows = read_prices(spark, str(tmp_path), further_columns=True).drop("row_id", "file_name")
+    assert rows.columns == ["map_code", "Currency", "PRICE_2", "a.b", "currency_2"]
+    assert tuples_of(rows) == [("DK1", "EUR", "1", "3", None), ("DK2", None, None, None, "dkk")]
+
+
+def test_other_time_layouts_are_read_on_request_and_in_order(spark, tmp_path):
+    layouts = ["YYYY/MM/DD hh:mm", "MM/DD/YYYY hh:mm", "DD/MM/YYYY hh:mm", "DD.MM.YYYY"]
+    cases = [
+        ("2025-01-31T01:00+01:00", 0, datetime(2025, 1, 31)),
+        (" 2025/01/31 23:59\xa0", 1, datetime(2025, 1, 31, 23, 59)),
+        ("01/10/2025 00:00", 2, datetime(2025, 1, 10)),
+        ("13/10/2025 00:00", 3, datetime(2025, 10, 13)),
+        ("29.02.2024", 4, datetime(2024, 2, 29)),
+    ]
+    cases += [(text, None, None) for text in ("29.02.2025", "2025/01/31 24:00", "1/10/2025 00:00")]
+    (tmp_path / "a.csv").write_text(PRICE_HEADER + "".join(f"\n{t}\tDK1\t1" for t, *_ in cases))
+    readings = time_readings(read_prices(spark, str(tmp_path)), layouts)
+    assert tuples_of(readings, "time_text", "layout_no", "date_time_utc") == sorted(cases)
+    assert clean_prices(read_prices(spark, str(tmp_path))).count() == 1
+    assert clean_prices(read_prices(spark, str(tmp_path), layouts)).count() == 5
+    with pytest.raises(ValueError, match="hh:mm"):
+        read_prices(spark, str(tmp_path), ["hh:mm"])
 
 
 def test_fields_and_headers(spark):
