@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from gridmargin.functions.numbers import percent
 from gridmargin.functions.times import utc_month
 from gridmargin.functions.verdicts import fails, gains, rate_aggregates
+from gridmargin.operators.frames import one_row_each, record
 from gridmargin.operators.skew import lookup_join
-from gridmargin.schema import CONSTRAINT, TIME, ZONE, ZONE_MTU
+from gridmargin.schema import CONSTRAINT, NAME, TIME, ZONE, ZONE_MTU
 from gridmargin.storage.scratch import materialize
 
+# Smaller differences between two sums of shares are rounding errors.
+_NO_CHANGE = 1e-9
+
 
 def dependence(margins: DataFrame) -> DataFrame:
     """Per zone and UTC month, the compliant MTUs that would fail under a stricter reading.
@@ -17,18 +21,19 @@ def dependence(margins: DataFrame) -> DataFrame:
     `n_owed_to_aac` would fail if capacity that was allocated earlier did not count as margin.
     `n_owed_to_derating` would fail if margins were measured against each constraint's highest
     rating of the month, since lowering a rating raises the ratio without offering another MW.
-    Rows with a negative rating are left out.
+    A row with a negative rating keeps its own.
     """
-    rows = margins.where(F.col("fmax") > 0).withColumn("month_start", utc_month(TIME))
+    rows = margins.withColumn("month_start", utc_month(TIME))
     constraint_month = [*CONSTRAINT, "month_start"]
     ratings = materialize(rows.groupBy(constraint_month).agg(F.max("fmax").alias("full_fmax")))
+    rating = F.when(F.col("fmax") > 0, F.col("full_fmax")).otherwise(F.col("fmax"))
     per_mtu = (
         lookup_join(rows, ratings, constraint_month)
         .groupBy(*ZONE_MTU, "month_start")
         .agg(
             F.min("ratio").alias("score"),
             F.min(F.try_divide("ram", "fmax")).alias("without_aac"),
-            F.min(F.try_divide(F.col("ram") + F.col("aac"), "full_fmax")).alias("fully_rated"),
+            F.min(F.try_divide(F.col("ram") + F.col("aac"), rating)).alias("fully_rated"),
         )
     )
     return per_mtu.groupBy(ZONE, "month_start").agg(
@@ -60,3 +65,59 @@ def by_operator(margins: DataFrame) -> DataFrame:
             percent(F.count_if(~F.col("is_failing")), F.count("*")).alias("pct_compliant"),
         )
     )
+
+
+def monthly_change(margins: DataFrame) -> DataFrame:
+    """The percentage points by which each constraint moved its zone's rate since the month before.
+
+    A failing MTU is split equally among its failing names, so a zone's contributions add up to the
+    rise of its rate. `presence` tells new and retired constraints from continuing ones.
+    """
+    # One pass notes each MTU without a name, and each name with its failing MTUs or with none.
+    no_name = F.lit(None).cast("string")
+    notes = [
+        record(cnec_name=no_name, date_time_utc=F.col(TIME)),
+        record(cnec_name=F.col(NAME), date_time_utc=F.when(fails("ratio"), F.col(TIME))),
+    ]
+    noted = materialize(
+        margins.select(ZONE, utc_month(TIME).alias("month"), one_row_each(notes)).distinct()
+    )
+    names = noted.where(F.isnotnull(NAME))
+    months = noted.where(F.isnull(NAME)).groupBy(ZONE, "month").agg(F.count("*").alias("value"))
+    parts = names.where(F.isnotnull(TIME)).groupBy(ZONE_MTU).agg((1 / F.count("*")).alias("part"))
+    blamed = (
+        lookup_join(names, parts, ZONE_MTU, "left", spread_by=NAME)
+        .groupBy(*CONSTRAINT, "month")
+        .agg(F.coalesce(F.sum("part"), F.lit(0.0)).alias("value"))
+    )
+
+    steps = _beside_month_before(months, [ZONE], "n_mtus").dropna()
+    compared = _beside_month_before(blamed, CONSTRAINT, "parts")
+    before, now = (
+        percent(F.coalesce(f"parts_{when}", F.lit(0.0)), f"n_mtus_{when}")
+        for when in ("before", "now")
+    )
+    presence = F.when(F.isnull("parts_before"), "new").when(F.isnull("parts_now"), "retired")
+    failing = compared.where(F.greatest("parts_before", "parts_now") > 0)
+    return lookup_join(failing, steps, [ZONE, "month_start"], spread_by=NAME).select(
+        ZONE,
+        "month_start",
+        NAME,
+        before.alias("points_before"),
+        now.alias("points_now"),
+        F.when(F.abs(before - now) < _NO_CHANGE, 0.0).otherwise(before - now).alias("contribution"),
+        presence.otherwise("continuing").alias("presence"),
+    )
+
+
+def _beside_month_before(monthly: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per key and `month_start`, the `value` of that month and of the one before, if it has one."""
+    age = F.col("age")
+    return (
+        monthly.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy(*keys, F.add_months("month", age).alias("month_start"))
+        .agg(
+            F.max(F.when(age == 1, F.col("value"))).alias(f"{name}_before"),
+            F.max(F.when(age == 0, F.col("value"))).alias(f"{name}_now"),
+        )
+    )

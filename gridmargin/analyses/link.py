@@ -42,7 +42,7 @@ def effect_by_constraint(exports: DataFrame, link: Interconnector = HOME_LINK) -
     """
     flow = F.col("forecasted_flow")
     direction = F.when(flow > 0, "export").when(flow < 0, "import").otherwise("idle")
-    pairs = _where_finite(latest_pairs(exports, link), "mncc", _WITH, _WITHOUT)
+    pairs = latest_pairs(exports, link)
     return (
         last_delivered(pairs, CONSTRAINT_MTU, ["forecasted_flow", "mncc", _WITH, _WITHOUT])
         .groupBy(*CONSTRAINT, direction.alias("flow_direction"))

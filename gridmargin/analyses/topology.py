@@ -19,10 +19,13 @@ def equal_price_areas(prices: DataFrame, groups: DataFrame) -> DataFrame:
     smallest zone code, and a zone without an equally priced neighbour is an island by itself.
     """
     priced = materialize(prices.select(*ZONE_MTU, "price"))
+    zones = priced.select(ZONE).distinct()
     borders = (
         groups.where(F.col("assessed_zone") != F.col("member_zone"))
         .select(F.least(*GROUP_INPUTS).alias(ZONE), F.greatest(*GROUP_INPUTS).alias("neighbour"))
         .distinct()
+        .join(zones, ZONE, "left_semi")
+        .join(zones.toDF("neighbour"), "neighbour", "left_semi")
     )
     links = lookup_join(priced, borders, [ZONE], spread_by=TIME).join(
         priced.withColumnRenamed(ZONE, "neighbour"), ["neighbour", TIME, "price"], "left_semi"

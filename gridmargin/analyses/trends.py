@@ -8,6 +8,7 @@ from gridmargin.functions.text import trimmed
 from gridmargin.functions.times import (
     DAY,
     HOUR,
+    QUARTER_HOUR,
     local_hour,
     local_weekday,
     period_number,
@@ -58,19 +59,30 @@ def weekly_pattern(scores: DataFrame, time_zone: str = MARKET_TIME_ZONE) -> Data
 
 
 def time_weighted(scores: DataFrame) -> DataFrame:
-    """Monthly compliance by MTU and by time. An MTU lasts until the next, or to its hour's end."""
+    """Monthly compliance by MTU and by time.
+
+    An MTU on the hour lasts that hour if it is the zone's only one in it. Any other lasts until the
+    next or the hour's end, and at most 15 minutes. What this leaves of the hours with a score is
+    `uncovered_hours`, and counts neither way.
+    """
     start = time_into(TIME, HOUR)
-    within_hour = Window.partitionBy(ZONE, period_number(TIME, HOUR)).orderBy(TIME)
+    hour = Window.partitionBy(ZONE, period_number(TIME, HOUR))
+    until_next = F.lead(start, default=HOUR).over(hour.orderBy(TIME)) - start
+    timed = scores.withColumns(
+        {
+            "duration": F.when(until_next == HOUR, HOUR).otherwise(
+                F.least(until_next, F.lit(QUARTER_HOUR))
+            ),
+            "opens_hour": F.row_number().over(hour.orderBy(TIME)) == 1,
+        }
+    )
     total, compliant = F.sum("duration"), sum_if(complies("score"), "duration")
-    return (
-        scores.withColumn("duration", F.lead(start, default=HOUR).over(within_hour) - start)
-        .groupBy(ZONE, utc_month(TIME).alias("month_start"))
-        .agg(
-            *rate_aggregates(),
-            (total / HOUR).alias("hours"),
-            (compliant / HOUR).alias("compliant_hours"),
-            percent(compliant, total).alias("pct_of_time"),
-        )
+    return timed.groupBy(ZONE, utc_month(TIME).alias("month_start")).agg(
+        *rate_aggregates(),
+        (total / HOUR).alias("hours"),
+        (compliant / HOUR).alias("compliant_hours"),
+        percent(compliant, total).alias("pct_of_time"),
+        (F.count_if("opens_hour") - total / HOUR).alias("uncovered_hours"),
     )
 
 

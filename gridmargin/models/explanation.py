@@ -27,12 +27,16 @@ _LEVEL_PRIOR = 10.0
 
 
 def conditions_by_mtu(constraints: DataFrame, prices: DataFrame, exports: DataFrame) -> DataFrame:
-    """Each scored zone and MTU with `is_failing` and one text column per condition."""
+    """Each scored zone and MTU with `is_failing` and one text column per condition.
+
+    In a large zone some constraint is always derated or out. So `derating` is the state of the
+    constraint with the lowest margin, and `outage` compares the share that is out with the usual.
+    """
     hour_block = F.floor(local_hour(TIME, MARKET_TIME_ZONE) / 4) * 4
     is_weekend = local_weekday(TIME, MARKET_TIME_ZONE) > 5
     conditions = {
-        "derating": F.when(F.col("has_derating"), "derated").otherwise("fully rated"),
-        "outage": F.when(F.col("has_outage"), "outage").otherwise("all in service"),
+        "derating": F.when(F.col("is_worst_derated"), "derated").otherwise("fully rated"),
+        "outage": F.when(F.col("has_more_outages"), "more than usual").otherwise("usual or fewer"),
         "time_of_day": F.format_string("%02d-%02d", hour_block, hour_block + 4),
         "day_type": F.when(is_weekend, "weekend").otherwise("weekday"),
         "price_level": F.coalesce("price_level", F.lit("unknown")),
@@ -114,16 +118,22 @@ def _grid_state(constraints: DataFrame) -> DataFrame:
     in_service = is_finite(fmax) & (fmax > 0)
     ratings = rows.where(in_service).groupBy(CONSTRAINT).agg(F.avg(fmax).alias("usual_fmax"))
     is_derated = in_service & (fmax < _DERATED_BELOW * F.col("usual_fmax"))
-    return (
-        lookup_join(rows, materialize(ratings), CONSTRAINT, "left")
+    ratio = F.when(has_sound_margin(), margin_ratio())
+    states = materialize(
+        lookup_join(rows, ratings, CONSTRAINT, "left")
         .groupBy(ZONE_MTU)
         .agg(
-            fails(F.min(F.when(has_sound_margin(), margin_ratio()))).alias("is_failing"),
-            F.bool_or(is_derated).alias("has_derating"),
-            F.bool_or(fmax == 0).alias("has_outage"),
+            fails(F.min(ratio)).alias("is_failing"),
+            F.min(F.when(is_derated, ratio)).eqNullSafe(F.min(ratio)).alias("is_worst_derated"),
+            F.count_if(fmax == 0).alias("n_out"),
+            F.count("*").alias("n_rows"),
         )
         .where(F.isnotnull("is_failing"))
     )
+    usual = states.groupBy(ZONE).agg((F.sum("n_out") / F.sum("n_rows")).alias("usual_share"))
+    return lookup_join(states, usual, [ZONE], spread_by=TIME).withColumn(
+        "has_more_outages", F.col("n_out") / F.col("n_rows") > F.col("usual_share")
+    )
 
 
 def _price_levels(prices: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +18,9 @@ _FEATURES = ("hour_effect", "day_before", "hours_before", "days_before", "same_t
 # An hour's effect is shrunk as if this many more days had shown none.
 _HOUR_PRIOR = 10.0
 
-_RIDGE_PENALTY = 0.01
-_MIN_TRAINING_MTUS = 10 * len(_FEATURES)
+# Each weight is shrunk as if this share of the MTUs, and this many more, had shown no effect.
+_RIDGE_SHARE = 0.05
+_RIDGE_MTUS = 1.0
 
 
 def day_ahead_forecast(scores: DataFrame, train_before: datetime) -> DataFrame:
@@ -87,12 +87,15 @@ def _with_history(rows: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The fitted deviation as an expression; zero if there is too little to learn from."""
-    if training.where(F.col("deviation") != 0).count() < _MIN_TRAINING_MTUS:
-        return F.lit(0.0)
-    regression = LinearRegression(
-        labelCol="deviation", fitIntercept=False, regParam=_RIDGE_PENALTY, solver="normal"
-    )
-    model = regression.fit(training.withColumn("features", array_to_vector(F.array(*_FEATURES))))
-    weights = model.coefficients.toArray().tolist()
+    """The fitted deviation as an expression, from sums of products that Spark takes in one pass.
+
+    A feature that is zero in all training rows, if there are any, gets no weight.
+    """
+    terms = [F.col(name) for name in (*_FEATURES, "deviation")]
+    sums = [F.coalesce(F.sum(left * right), F.lit(0.0)) for left in terms[:-1] for right in terms]
+    n_mtus, products = training.agg(F.count("*"), F.array(*sums)).first()
+    products = np.reshape(products, (len(_FEATURES), len(terms)))
+    gram, target = products[:, :-1], products[:, -1]
+    penalty = (_RIDGE_SHARE + _RIDGE_MTUS / max(n_mtus, 1)) * np.diag(gram.diagonal())
+    weights = np.linalg.lstsq(gram + penalty, target)[0].tolist()
     return sum(weight * F.col(name) for name, weight in zip(_FEATURES, weights, strict=True))

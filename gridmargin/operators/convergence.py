@@ -6,6 +6,7 @@ leaves it out of the assessment.
 
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +14,10 @@ from gridmargin.functions import hour_sets
 from gridmargin.functions.text import trimmed
 from gridmargin.functions.times import as_utc
 from gridmargin.operators.frames import one_row_each, record
-from gridmargin.operators.skew import fits_broadcast, lookup_join
+from gridmargin.operators.skew import lookup_join
 from gridmargin.rules import HOME_PRICE_GROUPS
 from gridmargin.schema import MARGIN_COLUMNS, TIME, ZONE, ZONE_MTU, MarginColumns, require_columns
+from gridmargin.storage.scratch import materialize
 
 GROUP_INPUTS = ("assessed_zone", "member_zone")
 
@@ -53,8 +55,7 @@ def memberships(groups: DataFrame, priced_zones: DataFrame | None = None) -> Dat
             .where("is_relevant")
             .select(members.columns)
         )
-    # A shuffle by zone instead would put a zone's whole price series in one task.
-    return F.broadcast(members) if fits_broadcast(groups) else members
+    return materialize(members)
 
 
 def listed_memberships(
@@ -62,24 +63,29 @@ def listed_memberships(
 ) -> DataFrame:
     """The same lookup for a few groups, given as a mapping from assessed zone to members."""
     sets = {zone: set(members) for zone, members in groups.items()}
-    if not sets or not all(sets.values()):
-        raise ValueError("there must be a price group, and every group must have a member")
+    if not all(sets.values()):
+        raise ValueError("every price group must have a member")
     rows = [
-        record(
-            bidding_zone=zone,
-            member_zone=member,
-            is_member=member in members,
-            n_members=F.lit(len(members)).cast("long"),
-        )
+        {ZONE: zone, "member_zone": code, "is_member": code in members, "n_members": len(members)}
         for zone, members in sets.items()
-        for member in sorted(members | {zone})
+        for code in sorted(members | {zone})
     ]
-    return F.broadcast(spark.range(0, 1, numPartitions=1).select(one_row_each(rows)))
+    types = {ZONE: "string", "member_zone": "string", "is_member": "bool", "n_members": "int64"}
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(types)))
+
+
+def groups_of(groups: DataFrame, zones: Iterable[str]) -> dict[str, list[str]]:
+    """The members of a few zones' groups, from a table of all groups."""
+    require_columns(groups, GROUP_INPUTS, "zone groups")
+    wanted = groups.where(F.col("assessed_zone").isin(list(zones))).dropna(subset=GROUP_INPUTS)
+    members = F.sort_array(F.collect_set("member_zone"))
+    return dict(wanted.groupBy("assessed_zone").agg(members).collect())
 
 
 def member_prices(prices: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat each price under every assessed zone that `members` lists for the priced zone."""
-    return prices.withColumnRenamed(ZONE, "member_zone").join(members, "member_zone")
+    priced = prices.withColumnRenamed(ZONE, "member_zone")
+    return lookup_join(priced, members, ["member_zone"], spread_by=TIME)
 
 
 def spread(price: Column | str) -> Column:

@@ -12,6 +12,7 @@ from gridmargin.functions.numbers import canonical, divide, is_finite
 from gridmargin.functions.text import first_whole_word
 from gridmargin.functions.times import as_utc
 from gridmargin.operators.frames import with_costly_columns
+from gridmargin.operators.picks import first_rows
 from gridmargin.operators.skew import lookup_join
 from gridmargin.rules import HOME_LINK, Interconnector
 from gridmargin.schema import NAME, TIME, ZONE, require_columns
@@ -31,6 +32,11 @@ def is_forecast(link: Interconnector = HOME_LINK) -> Column:
     return F.col("critical_branch_name").eqNullSafe(link.forecast_name)
 
 
+def time_column(exports: DataFrame) -> str:
+    """Where the exports' instants are: in their time text, unless a reader has parsed that."""
+    return TIME if TIME in exports.columns else "datetime_utc"
+
+
 def as_constraints(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
     """Every export row under the standard names, with zone, instant, `link_ptdf` and `aac` 0.
 
@@ -39,7 +45,7 @@ def as_constraints(exports: DataFrame, link: Interconnector = HOME_LINK) -> Data
     """
     require_columns(exports, link_inputs(link), "link exports")
     renamed = exports.withColumnsRenamed({"critical_branch_name": NAME, "tso_origin": "tso"})
-    parsed = {ZONE: first_whole_word(NAME, link.zones), TIME: as_utc(renamed, "datetime_utc")}
+    parsed = {ZONE: first_whole_word(NAME, link.zones), TIME: as_utc(renamed, time_column(exports))}
     return with_costly_columns(renamed, parsed).withColumns(
         {"aac": F.lit(0.0), "link_ptdf": canonical(F.col(link.zone_ptdf) - F.col(link.hub_ptdf))}
     )
@@ -91,12 +97,22 @@ def counted_pairs(
 
 
 def latest_pairs(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
-    """Each assessable row with the last finite forecast of its period, if there is one."""
-    constraints = assessable_constraints(exports, link)
-    flows = (
-        forecasts(exports, link)
-        .where(is_finite("forecasted_flow"))
-        .groupBy(EXPORT_PERIOD)
-        .agg(F.max_by("forecasted_flow", "forecast_row_id").alias("forecasted_flow"))
+    """Each assessable row with the last of its forecasts that gives it finite margins, if any.
+
+    That is the period's last finite forecast unless the arithmetic overflows, so only the rows for
+    which it does are paired with the earlier ones.
+    """
+    constraints = (
+        assessable_constraints(exports, link)
+        .where(is_finite("link_ptdf") & is_finite(divide(F.col("ram"), F.col("fmax"))))
+        .select("row_id", *EXPORT_PERIOD, ZONE, TIME, NAME, "fmax", "ram", "link_ptdf")
     )
-    return attach_flow(constraints, materialize(flows), "inner")
+    flows = materialize(forecasts(exports, link).where(is_finite("forecasted_flow")))
+    last_first = [F.desc("forecast_row_id")]
+    last_flows = first_rows(flows, EXPORT_PERIOD, last_first)
+    pairs = materialize(attach_flow(constraints, last_flows, "inner"))
+
+    is_sound = (is_finite("mncc") & is_finite("ratio_with_mncc")).eqNullSafe(True)
+    retried = attach_flow(pairs.where(~is_sound).select(constraints.columns), flows, "inner")
+    rescued = first_rows(retried.where(is_sound), ["row_id"], last_first)
+    return pairs.where(is_sound).unionByName(rescued)

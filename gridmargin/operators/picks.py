@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    n: int = 1,
+    rank: str | None = None,
 ) -> DataFrame:
-    """The first `n` whole rows of each group.
+    """The first `n` whole rows of each group, numbered from 1 in the column `rank` if it is named.
 
     Spark applies a limit on `row_number` on both sides of the shuffle, so a task sends at most
     `n` rows per group, however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") <= n).drop("_position")
+    first = rows.withColumn("_position", position).where(F.col("_position") <= n)
+    return first.withColumnRenamed("_position", rank) if rank else first.drop("_position")
 
 
 def last_delivered(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -22,6 +22,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
     for field in frame.schema:
         if isinstance(field.dataType, StringType | ArrayType | StructType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    if frame.isLocal():
+        return sum(size for (size,) in frame.select(row_bytes).collect()) <= MAX_BROADCAST_BYTES
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 

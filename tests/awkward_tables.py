@@ -63,10 +63,14 @@ _GROUPS = {
 }
 
 
+def schema_of(table: str) -> pa.Schema:
+    fields = [column.split(":") for column in _COLUMNS[table].split()]
+    return pa.schema([(name, _TYPES[kind]) for name, kind in fields])
+
+
 def write(folder: Path, with_rows: bool = True, seed: int = 7) -> None:
     for table, rows in _Maker(seed).tables().items():
-        fields = [column.split(":") for column in _COLUMNS[table].split()]
-        schema = pa.schema([(name, _TYPES[kind]) for name, kind in fields])
+        schema = schema_of(table)
         records = [dict(zip(schema.names, row, strict=True)) for row in rows if with_rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")
 

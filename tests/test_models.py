@@ -19,6 +19,7 @@ from gridmargin.plans.tables import Tables
 from tests.brute_force import grouped
 from tests.builders import SCORES, frame, hour
 from tests.comparison import assert_same_rows, rows_of, select, tuples_of
+from tests.small_tables import c, flow, p, write_tables
 
 SPLIT = datetime(2025, 10, 1)
 
@@ -182,3 +183,39 @@ def test_conditions_describe_every_scored_mtu(spark, awkward_data):
     )
     assert_same_rows(conditions.select(*expected[0]), expected)
     assert conditions.dropna().count() == len(expected)
+
+
+@pytest.mark.parametrize("n_training", [40, 49, 50])
+def test_a_short_history_is_enough_to_fit_a_forecast(spark, n_training):
+    rows = [("X", hour(n), 0.5 + 0.4 * math.sin(n * math.tau / 24)) for n in range(100)]
+    forecast = rows_of(day_ahead_forecast(frame(spark, SCORES, rows), hour(n_training)))
+    errors = [
+        sum((row[guess] - row["actual_score"]) ** 2 for row in forecast)
+        for guess in ("predicted_score", "baseline_score")
+    ]
+    assert errors[0] < errors[1] / 2
+
+
+def test_deratings_still_explain_failures_in_a_zone_with_hundreds_of_constraints(spark, tmp_path):
+    draw, rows = random.Random(0), []
+    for at in range(96):
+        # Some roomy constraints are derated in every hour; only a derated bottleneck fails.
+        roomy = [c(at, str(n), 95, fmax=draw.choice([100] * 9 + [80])) for n in range(300)]
+        rows += [*roomy, c(at, "neck", 30, fmax=60) if draw.random() < 0.3 else c(at, "neck", 75)]
+    ranking = learning.explain_noncompliance(spark, write_tables(tmp_path, rows))
+    [first] = rows_of(ranking.where("condition_rank = 1"))
+    assert (first["condition"], first["riskiest_level"]) == ("derating", "derated")
+    assert first["pct_failing_at_level"] == 100 and first["skill"] > 0.8
+
+
+def test_the_levels_of_each_condition(spark, tmp_path):
+    saturday_night = 3 * 24 + 22
+    rows = [c(0, "A", 70), c(3, "A", 70), c(3, "B", 0, fmax=0), c(saturday_night, "A", 69)]
+    rows += [p(0, "DK1", 10), p(1, "DK1", 50), p(3, "DK1", 90), flow(0, 800), flow(3, -5)]
+    tables = Tables(spark, write_tables(tmp_path, rows))
+    conditions = conditions_by_mtu(tables.constraints, tables.prices, tables.link_exports)
+    assert [row[2:] for row in tuples_of(conditions)] == [
+        (False, "fully rated", "usual or fewer", "00-04", "weekday", "low", "strong export"),
+        (False, "fully rated", "more than usual", "04-08", "weekday", "high", "import"),
+        (True, "fully rated", "usual or fewer", "20-24", "weekend", "unknown", "unknown"),
+    ]
