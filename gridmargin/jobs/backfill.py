@@ -10,6 +10,7 @@ from gridmargin.functions.times import DAY, instant, shifted, utc_month
 from gridmargin.functions.verdicts import complies
 from gridmargin.operators.margins import sound_margins
 from gridmargin.schema import TIME, ZONE, ZONE_MTU
+from gridmargin.storage.scratch import materialize, temporary_copies
 from gridmargin.storage.versioned import VersionedTable
 
 
@@ -28,27 +29,32 @@ class ScoreHistory:
     ) -> list[str]:
         """Score the months of a range, by default all, and return those that were computed.
 
-        A month's scores and the record that it is finished are stored in one step. Finished
-        months are skipped, unless `redo` asks for them to be replaced. Each month filters on the
-        bare time column, so its scan skips the files and row groups of other months.
+        All due months are scored in one pass over `constraints`, and then stored one by one, each
+        in a single step. A month that is stored is finished, and is skipped unless `redo` asks for
+        it to be replaced.
         """
-        scores = (
-            sound_margins(constraints)
-            .groupBy(ZONE_MTU)
-            .agg(F.min("ratio").alias("score"), F.count("*").alias("n_source_rows"))
-        )
-        self.scores.create(scores.schema)
-        delivered = self.scores.periods_of(constraints.where(F.isnotnull(TIME)))
         first, last = (first_month or date.min).replace(day=1), last_month or date.max
-        due = [
-            month
-            for month in sorted({*delivered, *self.scores.periods})
-            if first <= date.fromisoformat(month) <= last
-            and (redo or not self.scores.has_batch(month))
-        ]
-        for month in due:
-            label = None if self.scores.has_batch(month) else month
-            self.scores.replace([month], scores.where(_during(month)), label)
+        stored = [m for m in self.scores.periods if first <= date.fromisoformat(m) <= last]
+        # Conditions on the bare time column let the scan skip the files of other months.
+        if first_month:
+            constraints = constraints.where(F.col(TIME) >= _bounds(first_month)[0])
+        if last_month:
+            constraints = constraints.where(F.col(TIME) < _bounds(last_month)[1])
+        for start, end in [] if redo else map(_bounds, map(date.fromisoformat, stored)):
+            constraints = constraints.where((F.col(TIME) < start) | (F.col(TIME) >= end))
+
+        with temporary_copies(constraints.sparkSession):
+            scores = materialize(
+                sound_margins(constraints)
+                .groupBy(ZONE_MTU)
+                .agg(F.min("ratio").alias("score"), F.count("*").alias("n_source_rows"))
+                .withColumn("month", utc_month(TIME))
+                .hint("rebalance", "month")
+            )
+            self.scores.create(scores.drop("month").schema)
+            due = sorted({*self.scores.periods_of(scores), *(stored if redo else [])})
+            for month in due:
+                self.scores.replace([month], scores.where(F.col("month") == month).drop("month"))
         return due
 
     def summary(self) -> DataFrame:
@@ -67,7 +73,7 @@ class ScoreHistory:
         )
 
 
-def _during(month: str) -> Column:
-    start = datetime.fromisoformat(month)
-    length = monthrange(start.year, start.month)[1] * DAY
-    return (F.col(TIME) >= instant(start)) & (F.col(TIME) < shifted(instant(start), length))
+def _bounds(month: date) -> tuple[Column, Column]:
+    """The first instant of a month, and that of the next."""
+    start = instant(datetime(month.year, month.month, 1))
+    return start, shifted(start, monthrange(month.year, month.month)[1] * DAY)

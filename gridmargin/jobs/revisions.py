@@ -21,11 +21,9 @@ from gridmargin.operators.revisions import (
 from gridmargin.operators.scoring import lowest_ratio
 from gridmargin.operators.skew import lookup_join
 from gridmargin.schema import TIME, ZONE_MTU
-from gridmargin.storage.scratch import materialize
+from gridmargin.storage.scratch import materialize, temporary_copies
 from gridmargin.storage.versioned import VersionedTable, undivided
 
-_PUBLISHED = "published"
-
 
 class ConstraintStore:
     """The current version of every constraint row, kept in `folder`."""
@@ -55,10 +53,16 @@ class ConstraintStore:
 
 
 class ScoreStore:
-    """The worst-constraint score of every zone and MTU, kept in `folder`."""
+    """The worst-constraint score of every zone and MTU, kept in `folder`.
+
+    `published` holds the scores from before any revision and never changes, `scores` the current
+    ones, and `changes` what the revisions did. So every step can be repeated with the same outcome.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.published = VersionedTable(spark, f"{folder}/published_scores")
         self.scores = VersionedTable(spark, f"{folder}/scores")
+        self.changes = VersionedTable(spark, f"{folder}/changes")
 
     def score_published(self, constraints: DataFrame) -> None:
         """Store the scores of the published rows, unless that has been done before."""
@@ -66,15 +70,20 @@ class ScoreStore:
             "ratio", F.when(has_sound_margin(), margin_ratio())
         )
         latest = last_delivered(ratios, KEY, ["ratio"]).where(F.isnotnull("ratio"))
-        self.scores.append(lowest_ratio(latest), _PUBLISHED)
+        self.published.append(lowest_ratio(latest), batch=0)
+        self.scores.append_as_read(self.published.read(), batch=0)
 
     def rescore(self, constraints: DataFrame, revisions: DataFrame) -> DataFrame:
         """Recompute the stored scores of the zones and MTUs that revisions name, and no others.
 
-        `revisions` must hold all revisions issued so far for those MTUs. Returns each of them
-        with its `n_revisions`, its stored score before and after, and the `verdict_change`.
+        `revisions` must hold all revisions issued so far for those MTUs. Returns `changes`: each
+        revised MTU with its `n_revisions`, its published and its new score, and the `verdict_change`.
         """
-        revised = revised_versions(revisions)
+        with temporary_copies(constraints.sparkSession):
+            self._rescore(constraints, revised_versions(revisions))
+        return self.changes.read()
+
+    def _rescore(self, constraints: DataFrame, revised: DataFrame) -> None:
         touched = materialize(
             revised.groupBy(ZONE_MTU).agg(F.count_distinct("revision_id").alias("n_revisions"))
         )
@@ -85,12 +94,12 @@ class ScoreStore:
             constraints = constraints.where(F.col(TIME) >= first_week)
         published = lookup_join(published_versions(constraints), keys, ZONE_MTU, "left_semi")
         after = current_scores(newest_versions(published.unionByName(revised)))
-        before = self.scores.read(periods)
+        before = self.published.read(periods)
         changes = materialize(
             touched.join(before.withColumnRenamed("score", "score_before"), ZONE_MTU, "left")
             .join(after.withColumnRenamed("score", "score_after"), ZONE_MTU, "left")
             .withColumn("verdict_change", verdict_change("score_before", "score_after"))
         )
+        self.changes.upsert(changes, keys, periods)
         rescored = changes.select(*ZONE_MTU, F.col("score_after").alias("score"))
         self.scores.upsert(rescored.where(F.isnotnull("score")), keys, periods)
-        return changes

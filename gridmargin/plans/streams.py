@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmargin.plans.tables import Tables
 from gridmargin.streaming.binding import BindingEpisodes, BreachAlerts
 from gridmargin.streaming.convergence import PriceConvergence, UnconvergedScores
-from gridmargin.streaming.feeds import constraint_feed, link_feed, price_feed
+from gridmargin.streaming.feeds import Feed, constraint_feed, link_feed, price_feed
 from gridmargin.streaming.link import LinkMargins
 from gridmargin.streaming.scores import DailyCompliance, MtuScores
 
@@ -46,7 +46,7 @@ def stream_unconverged_scores(
 ) -> DataFrame:
     """The price-convergence method on two feeds, withdrawing a score once its prices converge."""
     job = UnconvergedScores(spark, Tables(spark, data).zone_groups, output)
-    return job.catch_up(job.combined_feed(_constraints(spark, data), _prices(spark, data)))
+    return job.catch_up(_constraints(spark, data), _prices(spark, data))
 
 
 def stream_link_margin(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -55,9 +55,9 @@ def stream_link_margin(spark: SparkSession, data: str, output: str | None = None
     return LinkMargins(spark, output).catch_up(feed)
 
 
-def _constraints(spark: SparkSession, data: str) -> DataFrame:
+def _constraints(spark: SparkSession, data: str) -> Feed:
     return constraint_feed(spark, Tables(spark, data).path("fb_domain"))
 
 
-def _prices(spark: SparkSession, data: str) -> DataFrame:
+def _prices(spark: SparkSession, data: str) -> Feed:
     return price_feed(spark, Tables(spark, data).path("spot_prices"))

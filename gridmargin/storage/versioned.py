@@ -18,7 +18,6 @@ from gridmargin.schema import TIME
 from gridmargin.storage import files
 
 _PERIOD = "period"
-_WRITERS_PER_PERIOD = 4
 
 # Every append adds a folder to the periods it touches. At this many, a period is rewritten as one.
 MAX_FOLDERS_PER_PERIOD = 64
@@ -30,35 +29,46 @@ def undivided() -> Column:
 
 
 class VersionedTable:
-    """A table divided by calendar period, in which a change rewrites only the periods it touches.
+    """A table divided into periods, in which a change rewrites only the periods it touches.
 
-    `period` gives a row's period and defaults to the UTC week of its MTU. A change may carry a
-    `batch` label; a label that was committed before is skipped, which makes replays harmless. An
-    instance sees the version that was current when it was opened, plus its own changes. Use one
-    writer at a time.
+    `period` gives a row's period and defaults to the UTC week of its MTU; it may also divide the
+    calendar further, as by zone. Each is written by `n_writers` tasks, or more if it is large.
+
+    A change may carry a `batch` number. Numbers ascend, and one that is not above the last is
+    skipped, which makes replays harmless. An instance sees the version that was current when it was
+    opened, plus its own changes. Use one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, period: Column | None = None, n_writers: int = 4
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._period = (utc_week(TIME) if period is None else period).cast("string")
-        self._manifest = {"version": 0, "schema": None, "periods": {}, "batches": {}}
+        self._n_writers = n_writers
+        self._manifest = {"version": 0, "schema": None, "periods": {}, "batch": -1, "newest": None}
         if latest := files.last_match(spark, f"{files.literal(self.path)}/versions/[0-9]*.json"):
-            self._manifest = json.loads(files.read_text(spark, latest))
+            self._manifest |= json.loads(files.read_text(spark, latest))
 
     @property
     def periods(self) -> list[str]:
         """The periods that hold rows."""
         return sorted(self._manifest["periods"])
 
-    def has_batch(self, batch: str | None) -> bool:
-        """Whether a change with this label has been committed."""
-        return batch in self._manifest["batches"]
-
-    def batch_periods(self, batch: str) -> list[str]:
+    @property
+    def newest_periods(self) -> list[str]:
         """The periods to which the newest batch appended."""
-        folder = self._manifest["batches"][batch]
-        return [period for period in self.periods if folder in self._manifest["periods"][period]]
+        folders = self._manifest["periods"]
+        return [period for period in self.periods if self._manifest["newest"] in folders[period]]
+
+    @property
+    def has_earlier(self) -> bool:
+        """Whether there are rows from before the newest batch."""
+        return bool(self._paths(self.periods, lambda folder: folder != self._manifest["newest"]))
+
+    def has_batch(self, batch: int | None) -> bool:
+        """Whether a change with this number has been committed."""
+        return batch is not None and batch <= self._manifest["batch"]
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods into which `rows` fall: a list bounded by the calendar, not by the data."""
@@ -68,41 +78,41 @@ class VersionedTable:
         """The rows of some periods, by default of all."""
         return self._scan(self.periods if periods is None else periods, lambda folder: True)
 
-    def read_batch(self, batch: str) -> DataFrame:
+    def read_newest(self) -> DataFrame:
         """The rows that the newest batch appended."""
-        return self._scan(self.periods, lambda folder: folder == self._manifest["batches"][batch])
+        return self._scan(self.periods, lambda folder: folder == self._manifest["newest"])
 
-    def read_other_batches(self, batch: str, periods: Iterable[str]) -> DataFrame:
+    def read_earlier(self, periods: Iterable[str]) -> DataFrame:
         """The rows of some periods, without those that the newest batch appended."""
-        return self._scan(periods, lambda folder: folder != self._manifest["batches"][batch])
+        return self._scan(periods, lambda folder: folder != self._manifest["newest"])
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
         if not self._manifest["version"]:
             self._publish(schema=schema.jsonValue())
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows to the stored ones."""
         self._add(self._clustered(rows), batch)
 
-    def append_as_read(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append_as_read(self, rows: DataFrame, batch: int | None = None) -> None:
         """Append without a shuffle, for rows straight from files that each span few periods."""
         self._add(rows.withColumn(_PERIOD, self._period), batch)
 
-    def append_new(self, rows: DataFrame, key: list[str], batch: str | None = None) -> None:
+    def append_new(self, rows: DataFrame, key: list[str], batch: int | None = None) -> None:
         """Add those of `rows`, which has one row per key, whose key is not stored yet."""
         if self.periods and not self.has_batch(batch):
             periods = self.periods_of(rows) if len(self.periods) > 1 else self.periods
             rows = rows.join(self.read(periods), key, "left_anti")
         self.append(rows, batch)
 
-    def replace(self, periods: Iterable[str], rows: DataFrame, batch: str | None = None) -> None:
+    def replace(self, periods: Iterable[str], rows: DataFrame, batch: int | None = None) -> None:
         """Drop the stored rows of `periods` and add `rows`, in one step."""
         if not self.has_batch(batch):
             self._commit(self._clustered(rows), periods, batch)
 
     def upsert(
-        self, rows: DataFrame, keys: DataFrame, periods: Iterable[str], batch: str | None = None
+        self, rows: DataFrame, keys: DataFrame, periods: Iterable[str], batch: int | None = None
     ) -> None:
         """Within `periods`, swap the stored rows that match a row of `keys` for `rows`.
 
@@ -122,7 +132,7 @@ class VersionedTable:
         rows: DataFrame,
         key: list[str],
         pick: Callable[[DataFrame], DataFrame],
-        batch: str | None = None,
+        batch: int | None = None,
     ) -> None:
         """Let `rows` compete with the stored ones; `pick` keeps the winning row of each key."""
         if self.has_batch(batch):
@@ -167,11 +177,11 @@ class VersionedTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each period in a few tasks, and so few files. Spark splits large ones further."""
-        writer = F.pmod(F.hash(*rows.columns), F.lit(_WRITERS_PER_PERIOD))
+        writer = F.pmod(F.hash(*rows.columns), F.lit(self._n_writers))
         routed = rows.withColumns({_PERIOD: self._period, "_writer": writer})
         return routed.hint("rebalance", _PERIOD, "_writer").drop("_writer")
 
-    def _add(self, content: DataFrame, batch: str | None) -> None:
+    def _add(self, content: DataFrame, batch: int | None) -> None:
         if self.has_batch(batch):
             return
         # Compacting before an append, not after, leaves the newest batch readable on its own.
@@ -181,7 +191,7 @@ class VersionedTable:
             self.replace(crowded, self.read(crowded))
         self._commit(content, [], batch)
 
-    def _commit(self, content: DataFrame, replaced: Iterable[str], batch: str | None) -> None:
+    def _commit(self, content: DataFrame, replaced: Iterable[str], batch: int | None) -> None:
         folder = uuid4().hex
         content.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{folder}")
         kept = set(self.periods) - set(replaced)
@@ -191,7 +201,7 @@ class VersionedTable:
         self._publish(
             schema=self._manifest["schema"] or content.drop(_PERIOD).schema.jsonValue(),
             periods=periods,
-            batches=self._manifest["batches"] | ({batch: folder} if batch else {}),
+            **({} if batch is None else {"batch": batch, "newest": folder}),
         )
 
     def _publish(self, **changes: object) -> None:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored results current as files arrive.
 
 Rows can be weeks late and none may be lost, so no watermark could ever release their state. The
-jobs therefore keep state in tables divided by week, where a micro-batch reads and rewrites only
-the weeks it touches. Each table records the batches it has taken, so a batch that Spark replays
-after a stop changes nothing twice.
+jobs therefore keep state in tables divided by week and by a hash bucket of the zone, of which a
+micro-batch reads and rewrites only the parts that it touches. Each table records the last batch it
+has taken, so a batch that Spark replays after a stop changes nothing twice.
 """

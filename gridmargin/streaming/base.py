@@ -1,85 +1,114 @@
-"""What the streaming jobs share: running a feed, and refreshing the part of a result it touched."""
+"""What the streaming jobs share: running feeds, and refreshing the part of a result they touched."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmargin.functions.times import utc_week
 from gridmargin.operators.frames import union_all
 from gridmargin.operators.skew import lookup_join
-from gridmargin.storage.scratch import new_folder
+from gridmargin.schema import TIME, ZONE
+from gridmargin.storage.results import ResultFolder
+from gridmargin.storage.scratch import new_folder, temporary_copies
 from gridmargin.storage.versioned import VersionedTable
+from gridmargin.streaming.feeds import Feed
+
+N_BUCKETS = 8
 
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint, its state and its result under one `folder`.
 
     Start it on the same folder to resume. Without a folder it takes a new one under
-    `spark.checkpoint.dir`.
+    `spark.checkpoint.dir`. Each week of state is divided into `n_buckets` by zone; with many zones,
+    more buckets make a small delivery cheaper. A folder keeps the number that it started with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    # The feeds that the job takes, by label, with the columns that each of their files must have.
+    NEEDS: ClassVar[Mapping[str, Sequence[str]]]
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, n_buckets: int = N_BUCKETS):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark, "stream")
+        self.n_buckets = n_buckets
 
     @abstractmethod
-    def process(self, rows: DataFrame, batch: str) -> None:
-        """Bring the tables up to date with one micro-batch. Must be safe to repeat."""
+    def process(self, batch: int, **rows: DataFrame) -> None:
+        """Bring the tables up to date with the new rows of each feed. Must be safe to repeat."""
 
-    def table(self, name: str, period: Column | None = None) -> VersionedTable:
-        """One of the job's tables, in its current version."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", period)
+    def table(self, name: str, week: Column | None = None, key: str = ZONE) -> VersionedTable:
+        """One of the job's tables in its current version, divided by `week` and bucket of `key`."""
+        bucket = F.pmod(F.xxhash64(key), F.lit(self.n_buckets))
+        part = F.concat_ws("_", utc_week(TIME) if week is None else week, bucket)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", part, n_writers=1)
 
     def result(self) -> DataFrame:
         """The stored result as of the last finished micro-batch."""
         return self.table("result").read()
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *feeds: Feed, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as "5 minutes", or take those present and stop."""
+        if sorted(feed.label for feed in feeds) != sorted(self.NEEDS):
+            raise ValueError(f"this job takes one feed each of: {', '.join(self.NEEDS)}")
+        for feed in feeds:
+            feed.refuse_hidden_files()
+        ResultFolder(self.spark, self.folder).claim({"n_buckets": self.n_buckets})
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            feed.writeStream.foreachBatch(lambda rows, number: self.process(rows, str(number)))
+            union_all(feed.arrivals() for feed in sorted(feeds, key=lambda feed: feed.label))
+            .writeStream.foreachBatch(partial(self._take, feeds))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def catch_up(self, *feeds: Feed) -> DataFrame:
         """Process the files that have arrived since the last run, and return the result."""
-        self.start(feed).awaitTermination()
+        self.start(*feeds).awaitTermination()
         return self.result()
 
+    def _take(self, feeds: Sequence[Feed], arrivals: DataFrame, batch: int) -> None:
+        """Check all files of a micro-batch, and only then let it change any table."""
+        arrived, rows = arrivals.collect(), {}
+        for feed in feeds:
+            feed.refuse_hidden_files()
+            paths = sorted(file.path for file in arrived if file.label == feed.label)
+            rows[feed.label] = feed.read(paths, self.NEEDS[feed.label])
+            if paths:
+                # Ties are settled by `row_id`, so it must compare with that of earlier files.
+                kind = {"row_id": dict(rows[feed.label].dtypes)["row_id"]}
+                objection = f"the row_id of {paths[0]} has another type than that of earlier files"
+                ResultFolder(self.spark, f"{self.folder}/feeds/{feed.label}").claim(kind, objection)
+        with temporary_copies(self.spark):
+            self.process(batch, **rows)
+
 
 def refresh(
     result: VersionedTable,
-    batch: str,
-    ledgers: Sequence[VersionedTable],
+    batch: int,
+    ledger: VersionedTable,
     key: list[str],
-    compute: Callable[..., DataFrame],
+    compute: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Recompute `result` for the values of `key` that a batch added to any of the ledgers.
+    """Recompute `result` for the values of `key` that a batch added to a ledger divided like it.
 
-    `compute` gets each ledger's old and new rows for those keys. A key for which it returns
-    nothing is withdrawn from the result.
+    `compute` gets the ledger's old and new rows for those keys.
     """
-    if result.has_batch(batch):
-        return
-    periods = {period for ledger in ledgers for period in ledger.batch_periods(batch)}
-    touched = union_all(ledger.read_batch(batch).select(key) for ledger in ledgers).distinct()
-    histories = [
-        ledger.read_batch(batch).unionByName(earlier_rows(ledger, batch, periods, touched))
-        for ledger in ledgers
-    ]
-    result.upsert(compute(*histories), touched, periods, batch)
-
-
-def earlier_rows(
-    ledger: VersionedTable, batch: str, periods: Iterable[str], keys: DataFrame
-) -> DataFrame:
-    """What the batches before `batch` added to a ledger for the given keys."""
-    earlier = ledger.read_other_batches(batch, periods)
-    if not earlier.inputFiles():
-        return earlier
-    return lookup_join(earlier, keys, keys.columns, "left_semi", spread_by=F.struct("*"))
+    if not result.has_batch(batch):
+        touched = ledger.read_newest().select(key).distinct()
+        periods = ledger.newest_periods
+        result.upsert(compute(history(ledger, touched, periods)), touched, periods, batch)
+
+
+def history(ledger: VersionedTable, keys: DataFrame, periods: list[str] | None = None) -> DataFrame:
+    """A ledger's newest batch, and what the batches before it added for the given keys."""
+    if not ledger.has_earlier:
+        return ledger.read_newest()
+    earlier = ledger.read_earlier(ledger.periods_of(keys) if periods is None else periods)
+    wanted = lookup_join(earlier, keys, keys.columns, "left_semi", spread_by=F.struct("*"))
+    return ledger.read_newest().unionByName(wanted)

@@ -5,11 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.functions.times import HOUR, utc_week
+from gridmargin.functions.times import HOUR, shifted, utc_week
 from gridmargin.functions.verdicts import binds, fails
-from gridmargin.operators.margins import sound_margins
+from gridmargin.operators.margins import MARGIN_INPUTS, sound_margins
 from gridmargin.operators.series import merge_spans
 from gridmargin.schema import CONSTRAINT, CONSTRAINT_MTU, TIME
+from gridmargin.storage.scratch import materialize
+from gridmargin.storage.versioned import VersionedTable
 from gridmargin.streaming.base import StreamingJob
 
 # Binding MTUs at most this far apart belong to one episode.
@@ -19,9 +21,11 @@ EPISODE_GAP = 2 * HOUR
 class BreachAlerts(StreamingJob):
     """A log with one alert per constraint and MTU that bound the market below the target."""
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    NEEDS = {"constraints": (*MARGIN_INPUTS, "shadow_price")}
+
+    def process(self, batch: int, constraints: DataFrame) -> None:
         first_breaches = (
-            sound_margins(rows)
+            sound_margins(constraints)
             .where(binds() & fails("ratio"))
             .groupBy(CONSTRAINT_MTU)
             .agg(
@@ -40,32 +44,56 @@ class BindingEpisodes(StreamingJob):
     A ledger of the MTUs seen keeps a repeated one from being counted again.
     """
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    NEEDS = {"constraints": (*MARGIN_INPUTS, "shadow_price")}
+
+    def process(self, batch: int, constraints: DataFrame) -> None:
         episodes = self.table("result", utc_week("last_mtu"))
         ledger = self.table("binding_mtus")
-        binding = sound_margins(rows).where(binds()).groupBy(CONSTRAINT_MTU)
+        binding = sound_margins(constraints).where(binds()).groupBy(CONSTRAINT_MTU)
         ledger.append(
             binding.agg(
                 F.max("shadow_price").alias("max_shadow_price"), F.min("ratio").alias("min_ratio")
             ),
             batch,
         )
-        arrived, weeks = ledger.read_batch(batch), ledger.batch_periods(batch)
-        spans = _as_spans(arrived, seen=ledger.read_other_batches(batch, weeks))
-
-        # Only an episode that ends after the earliest new MTU, or just before it, can change.
-        reachable = [week for week in episodes.periods if weeks and week >= _week_before(weeks[0])]
-        constraints = arrived.select(CONSTRAINT).distinct()
-        if reachable:
-            stored = episodes.read(reachable).join(constraints, CONSTRAINT, "left_semi")
-            spans = spans.unionByName(stored)
+        arrived, periods = ledger.read_newest(), ledger.newest_periods
+        spans = _as_spans(arrived, seen=ledger.read_earlier(periods))
+        nearby, changing = spans, []
+        if episodes.periods:
+            nearby = materialize(_nearby_episodes(episodes, arrived, periods))
+            spans, changing = spans.unionByName(nearby), episodes.periods_of(nearby)
         totals = [
             F.sum("n_mtus").alias("n_mtus"),
             F.max("max_shadow_price").alias("max_shadow_price"),
             F.min("min_ratio").alias("min_ratio"),
         ]
         merged = merge_spans(spans, CONSTRAINT, EPISODE_GAP, totals)
-        episodes.upsert(merged, constraints, reachable, batch)
+        episodes.upsert(merged, nearby.select(*CONSTRAINT, "first_mtu"), changing, batch)
+
+
+def _nearby_episodes(episodes: VersionedTable, arrived: DataFrame, periods: list[str]) -> DataFrame:
+    """The stored episodes that come close to the stretch of time that their constraint received.
+
+    Episodes are filed by their end, which for these is no earlier than just before that stretch.
+    """
+    first_weeks = {}
+    for week, bucket in (period.split("_") for period in periods):
+        first_weeks.setdefault(bucket, _week_before(week))
+    reachable = [
+        f"{week}_{bucket}"
+        for week, bucket in (period.split("_") for period in episodes.periods)
+        if bucket in first_weeks and week >= first_weeks[bucket]
+    ]
+    stretches = arrived.groupBy(CONSTRAINT).agg(
+        shifted(F.min(TIME), -EPISODE_GAP).alias("start"),
+        shifted(F.max(TIME), EPISODE_GAP).alias("end"),
+    )
+    return (
+        episodes.read(reachable)
+        .join(stretches, CONSTRAINT)
+        .where((F.col("last_mtu") >= F.col("start")) & (F.col("first_mtu") <= F.col("end")))
+        .drop("start", "end")
+    )
 
 
 def _as_spans(arrived: DataFrame, seen: DataFrame) -> DataFrame:

@@ -6,69 +6,97 @@ from pyspark.sql import functions as F
 from gridmargin.operators.convergence import (
     converged_periods,
     group_spreads,
+    member_prices,
     memberships,
     unconverged_scores,
 )
-from gridmargin.operators.frames import union_all
-from gridmargin.operators.margins import non_redundant, sound_margins
-from gridmargin.operators.prices import first_quote, keep_current, keep_first, quotes, usable
+from gridmargin.operators.margins import MARGIN_INPUTS, non_redundant, sound_margins
+from gridmargin.operators.prices import PRICE_INPUTS, keep_current, keep_first, quotes, usable
+from gridmargin.operators.skew import lookup_join
 from gridmargin.schema import TIME, ZONE, ZONE_MTU
-from gridmargin.streaming.base import StreamingJob, refresh
+from gridmargin.sources.provenance import as_row_position
+from gridmargin.storage.scratch import materialize_unless_scan
+from gridmargin.storage.versioned import VersionedTable
+from gridmargin.streaming.base import N_BUCKETS, StreamingJob, history
 
 
-class PriceConvergence(StreamingJob):
-    """Each zone's status at each of its price instants, by the newest publication of each price."""
+class _GroupJob(StreamingJob):
+    """A job whose result for a zone depends on rows of its own and on its group's prices."""
 
-    def __init__(self, spark: SparkSession, groups: DataFrame, folder: str | None = None):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        groups: DataFrame,
+        folder: str | None = None,
+        n_buckets: int = N_BUCKETS,
+    ):
+        super().__init__(spark, folder, n_buckets)
         self.groups = groups
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    def affected(self, own: VersionedTable, prices: VersionedTable) -> tuple[DataFrame, DataFrame]:
+        """The `own` rows of each zone and MTU that the batch can change, and the prices they need.
+
+        A new price affects only the zones whose group holds its zone.
+        """
+        if not (own.has_earlier or prices.has_earlier):
+            return own.read_newest(), prices.read_newest()
+        members = memberships(self.groups)
+        neighbours = member_prices(prices.read_newest(), members).select(ZONE_MTU)
+        keys = own.read_newest().select(ZONE_MTU).unionByName(neighbours).distinct()
+        own_rows = materialize_unless_scan(history(own, materialize_unless_scan(keys)))
+        needed = lookup_join(own_rows.select(ZONE_MTU), members, [ZONE], spread_by=TIME)
+        needed = needed.select(F.col("member_zone").alias(ZONE), TIME).distinct()
+        return own_rows, materialize_unless_scan(history(prices, materialize_unless_scan(needed)))
+
+    def store(self, rows: DataFrame, own_rows: DataFrame, batch: int) -> None:
+        """Swap the results of the zones and MTUs of `own_rows` for what `rows` has of them."""
+        result, touched = self.table("result"), own_rows.select(ZONE_MTU).distinct()
+        periods = result.periods_of(own_rows) if result.periods else []
+        result.upsert(rows.join(touched, ZONE_MTU, "left_semi"), touched, periods, batch)
+
+
+class PriceConvergence(_GroupJob):
+    """Each zone's status at each of its price instants, by the newest publication of each price."""
+
+    NEEDS = {"prices": PRICE_INPUTS}
+
+    def process(self, batch: int, prices: DataFrame) -> None:
         ledger = self.table("prices")
-        ledger.append(keep_current(usable(quotes(rows, with_recency=True))), batch)
-        refresh(self.table("result"), batch, [ledger], [TIME], self._statuses)
+        ledger.append(keep_current(usable(quotes(prices, with_recency=True))), batch)
+        own_rows, publications = self.affected(ledger, ledger)
 
-    def _statuses(self, publications: DataFrame) -> DataFrame:
         members = memberships(self.groups, publications.select(ZONE))
         spread = F.col("spread")
         status = F.when(spread == 0, "converged").when(spread > 0, "split").otherwise("incomplete")
-        return group_spreads(keep_current(publications), members, own_instants=True).select(
+        statuses = group_spreads(keep_current(publications), members, own_instants=True).select(
             *ZONE_MTU, "n_members", "n_priced", status.alias("status"), "spread"
         )
+        self.store(statuses, own_rows, batch)
 
 
-class UnconvergedScores(StreamingJob):
+class UnconvergedScores(_GroupJob):
     """Worst-constraint scores of the periods that have not converged, as far as is known.
 
     A score is withdrawn when the last price of its group arrives and agrees, and comes back if an
-    earlier-numbered price turns up that does not. Start the job on the result of `combined_feed`.
+    earlier-numbered price turns up that does not. Either feed may run ahead of the other.
     """
 
-    def __init__(self, spark: SparkSession, groups: DataFrame, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.groups = groups
+    NEEDS = {"constraints": (*MARGIN_INPUTS, "non_redundant"), "prices": PRICE_INPUTS}
 
-    @staticmethod
-    def combined_feed(constraints: DataFrame, prices: DataFrame) -> DataFrame:
-        """Both feeds as one, so that a single writer sees them at whatever pace each runs."""
-        margins = non_redundant(sound_margins(constraints)).select(*ZONE_MTU, "ratio")
-        feeds = {"constraints": margins, "prices": usable(quotes(prices))}
-        return union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
-
-    def process(self, rows: DataFrame, batch: str) -> None:
-        ledger = self.table("partial_results")
-        partial = rows.groupBy("feed", *ZONE_MTU).agg(
-            F.count("*").alias("n_rows"), F.min("ratio").alias("score"), *first_quote()
+    def process(self, batch: int, constraints: DataFrame, prices: DataFrame) -> None:
+        partial_scores, first_prices = self.table("partial_scores"), self.table("prices")
+        margins = non_redundant(sound_margins(constraints)).groupBy(ZONE_MTU)
+        partial_scores.append(
+            margins.agg(F.count("*").alias("n_rows"), F.min("ratio").alias("score")), batch
         )
-        ledger.append(partial, batch)
-        refresh(self.table("result"), batch, [ledger], [TIME], self._scores)
-
-    def _scores(self, partial: DataFrame) -> DataFrame:
-        scores = (
-            partial.where(F.col("feed") == "constraints")
-            .groupBy(ZONE_MTU)
-            .agg(F.sum("n_rows").alias("n_rows"), F.min("score").alias("score"))
+        # The ledger gets its types from the first batch, which may hold no price file to go by.
+        prices = prices.withColumn("row_id", as_row_position(prices))
+        first_prices.append(keep_first(usable(quotes(prices))), batch)
+        own_rows, known_prices = self.affected(partial_scores, first_prices)
+
+        scores = own_rows.groupBy(ZONE_MTU).agg(
+            F.sum("n_rows").alias("n_rows"), F.min("score").alias("score")
         )
-        prices = partial.where(F.col("feed") == "prices")
-        members = memberships(self.groups, prices.select(ZONE))
-        return unconverged_scores(scores, converged_periods(keep_first(prices), members))
+        members = memberships(self.groups, known_prices.select(ZONE))
+        converged = converged_periods(keep_first(known_prices), members)
+        self.store(unconverged_scores(scores, converged), own_rows, batch)

@@ -1,59 +1,101 @@
-"""Folders of arriving Parquet files as streams with declared schemas."""
+"""Folders of arriving Parquet files as streams with declared schemas.
 
-from collections.abc import Iterable
+Spark's Parquet stream would read a column that a file lacks or spells differently as null, and the
+file's rows would then be filtered away unnoticed. So the stream only tracks which files are new.
+The files of each micro-batch are standardised like any other delivery, and checked one by one.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridmargin.operators.link import link_inputs
-from gridmargin.operators.margins import MARGIN_INPUTS
-from gridmargin.operators.prices import PRICE_INPUTS
-from gridmargin.schema import require_columns
-from gridmargin.sources.constraints import CONSTRAINT_TYPES
-from gridmargin.sources.links import LINK_TYPES
-from gridmargin.sources.prices import PRICE_FORMAT
+from gridmargin.operators.frames import union_all
+from gridmargin.operators.prices import parse_prices
+from gridmargin.schema import require_inputs
+from gridmargin.sources.constraints import CONSTRAINT_TYPES, standardized
+from gridmargin.sources.footers import footers_of
+from gridmargin.sources.links import LINK_TYPES, with_link_numbers
+from gridmargin.sources.parquet_folder import scan_by_layout
+from gridmargin.sources.prices import PRICE_TYPES
 from gridmargin.storage import files
 
 FILES_PER_BATCH = 1000
 
 
-def constraint_feed(
-    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The constraint rows of the files that are in a folder or arrive there later."""
-    _check_first_file(spark, path, ["row_id", *MARGIN_INPUTS], "constraints")
-    return _feed(spark, path, CONSTRAINT_TYPES, files_per_batch)
+@dataclass(frozen=True)
+class Feed:
+    """The files that are at `path` or arrive there later, as rows with the columns of `types`."""
+
+    spark: SparkSession
+    path: str
+    label: str
+    types: Mapping[str, str]
+    standardize: Callable[[DataFrame], DataFrame]
+    files_per_batch: int
+
+    def arrivals(self) -> DataFrame:
+        """A stream of each file's `path`, with this feed's `label`. No content is read."""
+        location = files.literal(self.path)
+        if files.is_file(self.spark, self.path):
+            # The file source takes a folder or a pattern, so a lone file is given as a pattern.
+            folder, slash, name = location.rpartition("/")
+            location = f"{folder}{slash}{{{name}}}"
+        return (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
+            .option("pathGlobFilter", "*.parquet")
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            # By default Spark ignores a file whose timestamp is a week behind the newest one.
+            .option("maxFileAge", "36500d")
+            .load(location)
+            .select("path", F.lit(self.label).alias("label"))
+        )
+
+    def refuse_hidden_files(self) -> None:
+        """Spark never reports such a file as new, so it would be missed without a word."""
+        if hidden := files.last_match(self.spark, f"{files.literal(self.path)}/[._]*.parquet"):
+            raise ValueError(f"{hidden} cannot be streamed; give it a name without the '_' or '.'")
+
+    def read(self, paths: list[str], required: Iterable[str]) -> DataFrame:
+        """The rows of some files. Raises an error that names each file without a required column.
+
+        `row_id` stays a number or a position, as the files have it.
+        """
+        alike = defaultdict(list)
+        for footer in footers_of(self.spark, paths):
+            alike[footer.layout].append(footer)
+        scans = {}
+        for footers in alike.values():
+            [scan] = scan_by_layout(self.spark, footers)
+            scans[", ".join(footer.path for footer in footers)] = self.standardize(scan)
+        require_inputs({names: (scan, required) for names, scan in scans.items()})
+        if len({dict(scan.dtypes)["row_id"].startswith("struct") for scan in scans.values()}) > 1:
+            raise ValueError(f"only some of these files number their rows: {'; '.join(scans)}")
 
+        no_rows = self.spark.range(0).where("false").selectExpr("id AS row_id", "'' AS file_name")
+        return union_all(map(self._declared_columns, scans.values() or [no_rows]))
 
-def price_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The same for price rows, whose values are still text."""
-    _check_first_file(spark, path, PRICE_INPUTS, "prices")
-    return _feed(spark, path, dict.fromkeys(PRICE_FORMAT.columns, "string"), files_per_batch)
+    def _declared_columns(self, scan: DataFrame) -> DataFrame:
+        values = [
+            (F.col(name) if name in scan.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in self.types.items()
+        ]
+        return scan.select("row_id", "file_name", *values)
 
 
-def link_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The same for the rows of interconnector exports."""
-    _check_first_file(spark, path, link_inputs(), "link exports")
-    return _feed(spark, path, LINK_TYPES, files_per_batch)
+def constraint_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> Feed:
+    """Constraint files, as delivered or as loaded."""
+    return Feed(spark, str(path), "constraints", CONSTRAINT_TYPES, standardized, files_per_batch)
 
 
-def _check_first_file(spark: SparkSession, path: str, required: Iterable[str], label: str) -> None:
-    """A declared schema reads a missing column as null, so wrong files would just give no rows."""
-    if present := files.data_files(spark, path, ".parquet"):
-        require_columns(spark.read.parquet(files.literal(present[0])), required, label)
+def price_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> Feed:
+    """Loaded price rows, whose values may still be text."""
+    return Feed(spark, str(path), "prices", PRICE_TYPES, parse_prices, files_per_batch)
 
 
-def _feed(spark: SparkSession, path: str, types: dict[str, str], files_per_batch: int) -> DataFrame:
-    columns = {"row_id": "bigint", "file_name": "string"} | types
-    location = files.literal(path)
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a lone file is given as a pattern.
-        folder, slash, name = location.rpartition("/")
-        location = f"{folder}{slash}{{{name}}}"
-    return (
-        spark.readStream.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
-        .option("pathGlobFilter", "*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark ignores a file whose timestamp is a week behind the newest it has seen.
-        .option("maxFileAge", "36500d")
-        .parquet(location)
-    )
+def link_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> Feed:
+    """Loaded rows of interconnector exports."""
+    return Feed(spark, str(path), "link_exports", LINK_TYPES, with_link_numbers, files_per_batch)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.functions.times import parse_time
-from gridmargin.operators.link import EXPORT_PERIOD, assessable_constraints, attach_flow, forecasts
+from gridmargin.operators.link import (
+    EXPORT_PERIOD,
+    assessable_constraints,
+    attach_flow,
+    forecasts,
+    link_inputs,
+)
 from gridmargin.schema import NAME, TIME, ZONE_MTU
 from gridmargin.streaming.base import StreamingJob
 
@@ -12,19 +18,23 @@ from gridmargin.streaming.base import StreamingJob
 class LinkMargins(StreamingJob):
     """Every pair of a constraint row and a forecast of its period, once both have arrived."""
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        constraints, flows = self.table("constraints"), self.table("forecasts")
+    NEEDS = {"link_exports": link_inputs()}
+
+    def process(self, batch: int, link_exports: DataFrame) -> None:
+        # Rows pair up only within their export, so these two are divided by export, not by zone.
+        constraints = self.table("constraints", key="file_name")
+        flows = self.table("forecasts", key="file_name")
         needed = ["row_id", *EXPORT_PERIOD, *ZONE_MTU, NAME, "fmax", "ram", "link_ptdf"]
-        constraints.append_as_read(assessable_constraints(rows).select(needed), batch)
+        constraints.append_as_read(assessable_constraints(link_exports).select(needed), batch)
         # A forecast whose time is unreadable has the same text as no assessable constraint.
-        timed = forecasts(rows).withColumn(TIME, parse_time(F.col("datetime_utc")))
+        timed = forecasts(link_exports).withColumn(TIME, parse_time(F.col("datetime_utc")))
         flows.append(timed.where(F.isnotnull(TIME)), batch)
 
-        known_flows = flows.read(constraints.batch_periods(batch)).drop(TIME)
-        pairs = attach_flow(constraints.read_batch(batch), known_flows, "inner")
-        waiting = constraints.read_other_batches(batch, flows.batch_periods(batch))
+        known_flows = flows.read(constraints.newest_periods).drop(TIME)
+        pairs = attach_flow(constraints.read_newest(), known_flows, "inner")
+        waiting = constraints.read_earlier(flows.newest_periods)
         if waiting.inputFiles():
-            new_flows = flows.read_batch(batch).drop(TIME)
+            new_flows = flows.read_newest().drop(TIME)
             pairs = pairs.unionByName(attach_flow(waiting, new_flows, "inner"))
         self.table("result").append(
             pairs.select("row_id", "forecast_row_id", *ZONE_MTU, NAME, "mncc", "ratio_with_mncc"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.functions.times import DAY, period_number, utc_day
 from gridmargin.functions.verdicts import fails, rate_aggregates, share_of_names
-from gridmargin.operators.margins import sound_margins
+from gridmargin.operators.margins import MARGIN_INPUTS, sound_margins
 from gridmargin.operators.names import aggregate_with_name_count
 from gridmargin.operators.picks import first_rows
 from gridmargin.schema import NAME, TIME, ZONE, ZONE_MTU
@@ -18,10 +18,13 @@ CUT_OFF_DAYS = 2
 class MtuScores(StreamingJob):
     """Each zone's worst-constraint and share score per MTU, however late its rows arrive."""
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    NEEDS = {"constraints": MARGIN_INPUTS}
+
+    def process(self, batch: int, constraints: DataFrame) -> None:
         ledger = self.table("margins")
-        ledger.append_as_read(sound_margins(rows).select(*ZONE_MTU, NAME, "ratio", "row_id"), batch)
-        refresh(self.table("result"), batch, [ledger], ZONE_MTU, self._score)
+        margins = sound_margins(constraints).select(*ZONE_MTU, NAME, "ratio", "row_id")
+        ledger.append_as_read(margins, batch)
+        refresh(self.table("result"), batch, ledger, ZONE_MTU, self._score)
 
     @staticmethod
     def _score(margins: DataFrame) -> DataFrame:
@@ -44,10 +47,12 @@ class DailyCompliance(StreamingJob):
     reaches the same verdicts.
     """
 
-    def process(self, rows: DataFrame, batch: str) -> None:
+    NEEDS = {"constraints": (*MARGIN_INPUTS, "published_at")}
+
+    def process(self, batch: int, constraints: DataFrame) -> None:
         days_after = period_number("published_at", DAY) - period_number(TIME, DAY)
         is_too_late = (days_after > CUT_OFF_DAYS).eqNullSafe(True)
-        margins = sound_margins(rows)
+        margins = sound_margins(constraints)
         self.table("too_late").append(margins.where(is_too_late), batch)
 
         ledger = self.table("partial_scores")
@@ -57,7 +62,7 @@ class DailyCompliance(StreamingJob):
         )
         ledger.append(partial.withColumn("day_utc", utc_day(TIME)), batch)
         report = self.table("result", F.trunc("day_utc", "week"))
-        refresh(report, batch, [ledger], [ZONE, "day_utc"], self._report)
+        refresh(report, batch, ledger, [ZONE, "day_utc"], self._report)
 
     def too_late(self) -> DataFrame:
         """The rows that were set aside, whole."""

@@ -1,5 +1,6 @@
 """Result folders, versioned tables and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,12 @@ from pyspark.sql import functions as F
 
 from gridmargin.storage import versioned
 from gridmargin.storage.results import ResultFolder
-from gridmargin.storage.scratch import materialize, shared_folder
+from gridmargin.storage.scratch import (
+    materialize,
+    materialize_unless_scan,
+    shared_folder,
+    temporary_copies,
+)
 from gridmargin.storage.versioned import VersionedTable
 from tests.builders import SCORES, frame, hour
 from tests.comparison import tuples_of
@@ -20,7 +26,7 @@ STORED = [("X", FIRST_WEEK, 0.1), ("X", LATER_WEEK, 0.2), ("Y", LATER_WEEK, 0.3)
 @pytest.fixture
 def table(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path / "table"))
-    stored.append(frame(spark, SCORES, STORED), "first")
+    stored.append(frame(spark, SCORES, STORED), batch=0)
     return stored
 
 
@@ -38,8 +44,25 @@ def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_block_removes_its_own_copies_and_no_others(spark, new_scratch):
+    earlier = materialize(spark.range(3))
+    with temporary_copies(spark):
+        results = ResultFolder(spark)
+        results.write("ids", materialize(earlier))
+        assert len(new_scratch()) == 3
+    assert len(new_scratch()) == 2
+    assert tuples_of(results.read("ids")) == tuples_of(earlier)
+
+
+def test_only_what_is_costly_to_repeat_is_stored(table):
+    scan, summary = table.read().where("score > 0"), table.read().groupBy("score").count()
+    assert materialize_unless_scan(scan) is scan
+    assert not set(materialize_unless_scan(summary).inputFiles()) & set(scan.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -56,6 +79,18 @@ def test_a_result_is_whole_or_absent_and_never_replaced(spark, tmp_path, table,
     assert tuples_of(results.finish("scores", lambda: failing_rows)) == STORED
 
 
+def test_a_folder_without_its_marker_is_not_finished(spark, tmp_path, table):
+    results = ResultFolder(spark, str(tmp_path))
+    # Made up for the test: what a rename that copies file by file could leave behind.
+    (tmp_path / "scores").mkdir()
+    (tmp_path / "scores" / "part-00000.parquet").write_text("half a table")
+    assert not results.has("scores")
+    assert tuples_of(results.finish("scores", table.read)) == STORED
+    assert [path.read_text() for path in tmp_path.glob("_unfinished-*/*")] == ["half a table"]
+    with pytest.raises(FileExistsError):
+        results.write("table", table.read())
+
+
 def test_an_upsert_rewrites_only_its_periods(spark, table):
     untouched = table.read(table.periods[:1]).inputFiles()
     keys = frame(spark, SCORES, [(zone, LATER_WEEK, None) for zone in "YZ"]).drop("score")
@@ -67,16 +102,23 @@ def test_an_upsert_rewrites_only_its_periods(spark, table):
 
 
 def test_a_batch_is_taken_once(spark, table):
-    VersionedTable(spark, table.path).append(frame(spark, SCORES, STORED), "first")
+    VersionedTable(spark, table.path).append(frame(spark, SCORES, STORED), batch=0)
     assert reopened(table) == STORED
 
 
+def test_manifests_do_not_grow_with_the_batches(table):
+    for batch in range(1, 5):
+        table.replace(table.periods, table.read(), batch)
+    assert table.has_batch(2) and not table.has_batch(5)
+    assert len({path.stat().st_size for path in Path(table.path, "versions").glob("*.json")}) == 1
+
+
 def test_many_appends_are_compacted_but_the_newest_stays_apart(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PERIOD", 2)
     added = [("Z", FIRST_WEEK, float(number)) for number in range(4)]
-    for number, row in enumerate(added):
-        table.append(frame(spark, SCORES, [row]), str(number))
-        assert tuples_of(table.read_batch(str(number))) == [row]
+    for number, row in enumerate(added, start=1):
+        table.append(frame(spark, SCORES, [row]), number)
+        assert tuples_of(table.read_newest()) == [row]
     assert reopened(table) == STORED + added
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
 

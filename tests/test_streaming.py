@@ -7,16 +7,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from gridmargin.jobs.loading import load_constraints
 from gridmargin.plans import streams
 from gridmargin.plans.sql import statements
-from gridmargin.schema import MissingColumnsError
 from gridmargin.streaming.binding import BindingEpisodes
-from gridmargin.streaming.convergence import UnconvergedScores
+from gridmargin.streaming.convergence import PriceConvergence, UnconvergedScores
 from gridmargin.streaming.feeds import constraint_feed
 from gridmargin.streaming.scores import DailyCompliance, MtuScores
 from tests.builders import frame, hour
 from tests.comparison import assert_same_rows, run_sql, select, tuples_of
+from tests.deliveries import write_deliveries
 from tests.stops import stopped_before
 
 FEEDS = ("fb_domain", "spot_prices", "link_domain")
@@ -133,17 +136,107 @@ def test_a_running_job_picks_up_new_files_whatever_their_age(spark, awkward_data
     assert_same_rows(job.result(), run_sql(awkward_data, statements()["stream_daily_compliance"]))
 
 
-def test_a_feed_of_the_wrong_files_is_refused(spark, awkward_data):
-    with pytest.raises(MissingColumnsError, match="cnec_name"):
-        constraint_feed(spark, f"{awkward_data}/spot_prices.parquet")
+def test_each_file_is_read_by_its_own_spelling(spark, awkward_data, tmp_path):
+    for number in range(N_DELIVERIES):
+        deliver(awkward_data, tmp_path, number)
+    second = tmp_path / "fb_domain.parquet" / "1.parquet"
+    pq.write_table(pq.read_table(second).rename_columns({"date_time_utc": "dateTimeUtc"}), second)
+    expected = run_sql(awkward_data, statements()["stream_mtu_scores"])
+    assert_same_rows(streams.stream_mtu_scores(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "feed", "column"),
+    [
+        (streams.stream_breach_alerts, "fb_domain", "shadow_price"),
+        (streams.stream_daily_compliance, "fb_domain", "published_at"),
+        (streams.stream_unconverged_scores, "fb_domain", "non_redundant"),
+        (streams.stream_price_convergence, "spot_prices", "map_code"),
+        (streams.stream_link_margin, "link_domain", "fref"),
+    ],
+)
+def test_a_file_without_a_needed_column_is_named_and_nothing_is_stored(
+    spark, awkward_data, tmp_path, query, feed, column
+):
+    for number in range(2):
+        deliver(awkward_data, tmp_path, number)
+    (tmp_path / "zone_groups.parquet").symlink_to(f"{awkward_data}/zone_groups.parquet")
+    second = tmp_path / f"{feed}.parquet" / "1.parquet"
+    pq.write_table(pq.read_table(second).drop_columns(column), second)
+    with pytest.raises(StreamingQueryException, match=f"/1.parquet: {column}"):
+        query(spark, str(tmp_path), str(tmp_path / "output"))
+    assert not list(tmp_path.glob("output/*/versions"))
+
+
+def test_files_that_cannot_be_followed_are_refused(spark, awkward_data, tmp_path):
+    deliver(awkward_data, tmp_path, 0)
+    landing, job = tmp_path / "fb_domain.parquet", DailyCompliance(spark)
+    job.catch_up(constraint_feed(spark, landing))
+    table = pq.read_table(landing / "0.parquet")
+    pq.write_table(table.drop_columns("row_id"), landing / "unnumbered.parquet")
+    with pytest.raises(StreamingQueryException, match="row_id of .*unnumbered.parquet"):
+        job.catch_up(constraint_feed(spark, landing))
+    pq.write_table(table, landing / "_hidden.parquet")
+    with pytest.raises(ValueError, match="_hidden.parquet"):
+        job.catch_up(constraint_feed(spark, landing))
+
+
+def test_a_loaded_table_can_be_streamed(spark, small_data, tmp_path):
+    load_constraints(spark, write_deliveries(small_data, tmp_path).constraints, tmp_path / "loaded")
+    scores = MtuScores(spark).catch_up(constraint_feed(spark, tmp_path / "loaded" / "constraints"))
+    assert_same_rows(scores, run_sql(small_data, statements()["stream_mtu_scores"]))
+
+
+def spoil_other_buckets(job, *zones: str) -> dict[Path, bytes]:
+    """Make the stored files of all other zones' buckets unreadable, and return their contents."""
+    codes = frame(job.spark, "code string", [(zone,) for zone in zones])
+    buckets = {row[0] for row in codes.select(F.pmod(F.xxhash64("code"), job.n_buckets)).collect()}
+    paths = Path(job.folder).glob("*/data/*/period=*/*.parquet")
+    others = {p: p.read_bytes() for p in paths if int(p.parent.name.split("_")[1]) not in buckets}
+    assert others
+    for path in others:
+        path.write_text("spoilt on purpose")
+    return others
+
+
+@pytest.mark.parametrize("kind", [MtuScores, BindingEpisodes, PriceConvergence, UnconvergedScores])
+def test_a_delivery_for_one_zone_leaves_unrelated_buckets_unread_and_unchanged(spark, kind):
+    zones = ["DK1", "DK2", *"ABCDEFGH"]
+
+    def delivery(codes: list[str], at: int) -> dict:
+        constraints = binding_rows(spark, at).withColumn("row_id", F.lit(at))
+        feeds = {
+            "constraints": constraints.withColumn("bidding_zone_from", F.explode(F.lit(codes))),
+            "prices": frame(spark, PRICES, [(at, str(hour(at)), code, "1") for code in codes]),
+        }
+        return {label: feeds[label] for label in kind.NEEDS}
+
+    groups = frame(spark, "assessed_zone string, member_zone string", [("DK1", "DK2"), ("A", "B")])
+    job = kind(spark, groups) if "prices" in kind.NEEDS else kind(spark)
+    job.process(0, **delivery(zones, 0))
+    before, files_before = tuples_of(job.result()), set(job.result().inputFiles())
+    contents = spoil_other_buckets(job, "DK1", "DK2")
+    job.process(1, **delivery(["DK1"], 1))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert {row[0] for row in set(tuples_of(job.result())) ^ set(before)} == {"DK1"}
+    assert len(files_before - set(job.result().inputFiles())) <= 1
+
+
+def test_a_late_row_leaves_later_episodes_where_they_are(spark):
+    job = BindingEpisodes(spark)
+    job.process(0, binding_rows(spark, 24 * 30, 24 * 60))
+    stored = set(job.result().inputFiles())
+    job.process(1, binding_rows(spark, 0))
+    assert stored < set(job.result().inputFiles())
 
 
 def test_a_late_row_joins_episodes_of_different_weeks(spark):
     monday = 5 * 24
     job = BindingEpisodes(spark)
-    job.process(binding_rows(spark, monday - 2, monday + 2, monday + 9), "0")
+    job.process(0, binding_rows(spark, monday - 2, monday + 2, monday + 9))
     assert job.result().count() == 3
-    job.process(binding_rows(spark, monday, monday + 2), "1")
+    job.process(1, binding_rows(spark, monday, monday + 2))
     assert tuples_of(job.result(), "first_mtu", "last_mtu", "n_mtus") == [
         (hour(monday - 2), hour(monday + 2), 3),
         (hour(monday + 9), hour(monday + 9), 1),
@@ -161,6 +254,5 @@ def test_a_score_is_withdrawn_and_restored_as_prices_arrive(spark):
         ([], (1, at, "DK2", "9"), 1),
     ]
     for batch, (hours, price, n_scores) in enumerate(steps):
-        rows = job.combined_feed(binding_rows(spark, *hours), frame(spark, PRICES, [price]))
-        job.process(rows, str(batch))
+        job.process(batch, binding_rows(spark, *hours), frame(spark, PRICES, [price]))
         assert job.result().count() == n_scores
