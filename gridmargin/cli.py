@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,12 @@ from gridmargin.jobs.assessments import (
     run_assessment,
 )
 from gridmargin.jobs.backfill import ScoreHistory
-from gridmargin.operators.convergence import converged_periods, listed_memberships, memberships
+from gridmargin.jobs.exchange_limits import exchange_limits
+from gridmargin.operators import convergence
 from gridmargin.operators.prices import clean_prices
 from gridmargin.operators.reports import in_reading_order
 from gridmargin.plans.catalog import QUERIES
-from gridmargin.rules import HOME_OPERATOR, HOME_ZONES, TARGET
+from gridmargin.rules import HOME_HUBS, HOME_OPERATOR, HOME_ZONES, TARGET, zone_list
 from gridmargin.schema import MissingColumnsError
 from gridmargin.session import build_session
 from gridmargin.sources.constraints import read_constraints
@@ -30,6 +32,7 @@ from gridmargin.sources.delimited import TextFiles
 from gridmargin.sources.links import LINK_FORMAT, read_link_exports
 from gridmargin.sources.prices import PRICE_FORMAT, read_prices
 from gridmargin.storage.results import ResultFolder
+from gridmargin.storage.scratch import temporary_copies
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -40,7 +43,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
     try:
-        result = args.run(build_session(args.master), args)
+        spark = build_session(args.master)
+        with temporary_copies(spark):
+            result = args.run(spark, args)
     except (FileNotFoundError, FileExistsError, MissingColumnsError, ValueError) as error:
         print(f"gridmargin: {error}", file=sys.stderr)
         return 2
@@ -50,42 +55,60 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _assess(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one assessment, or all eight. Repeat the command to finish a run that was stopped."""
-    deliveries = Deliveries(args.constraints, args.prices, args.link_exports)
+    deliveries = Deliveries(args.constraints, args.prices, args.link_exports, args.time_layouts)
+    criteria = _criteria(args)
+    if args.groups:
+        groups = convergence.groups_of(spark.read.parquet(args.groups), zone_list(args.zones))
+        criteria = replace(criteria, price_groups=groups)
     if args.only:
-        return run_assessment(spark, args.only, deliveries, args.output, _criteria(args))
-    return run_all_assessments(spark, deliveries, args.output, _criteria(args))
+        return run_assessment(spark, args.only, deliveries, args.output, criteria)
+    return run_all_assessments(spark, deliveries, args.output, criteria)
 
 
 def _assess_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Assess each interconnector export on its own, with and without the link's margin."""
-    return assess_each_export(read_link_exports(spark, args.path), args.output, _criteria(args))
+    exports = read_link_exports(spark, args.path, time_layouts=args.time_layouts)
+    return assess_each_export(exports, args.output, _criteria(args))
+
+
+def _exchange_limits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find how much each two hubs could trade per period, as published and at the target."""
+    delivery = TextFiles.from_path(spark, args.path, LINK_FORMAT)
+    return exchange_limits(delivery, args.output, zone_list(args.hubs), args.threshold)
 
 
 def _converged(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find the periods in which each zone's group had one price."""
     if args.groups:
-        members = memberships(spark.read.parquet(args.groups))
+        members = convergence.memberships(spark.read.parquet(args.groups))
     else:
-        members = listed_memberships(spark)
-    converged = converged_periods(clean_prices(read_prices(spark, args.path)), members)
+        members = convergence.listed_memberships(spark)
+    prices = clean_prices(read_prices(spark, args.path, args.time_layouts))
+    converged = convergence.converged_periods(prices, members)
     return ResultFolder(spark, args.output).write("converged_mtus", converged)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a delivery into a typed table, and report the files that were read."""
     if args.kind == "constraints":
-        loading.load_constraints(spark, args.path, args.output)
-    elif args.kind == "prices":
-        loading.load_prices(TextFiles.from_path(spark, args.path, PRICE_FORMAT), args.output)
+        loading.load_constraints(spark, args.path, args.output, args.time_layouts)
     else:
-        loading.load_link_exports(TextFiles.from_path(spark, args.path, LINK_FORMAT), args.output)
+        load, text_format = {
+            "prices": (loading.load_prices, PRICE_FORMAT),
+            "link-exports": (loading.load_link_exports, LINK_FORMAT),
+        }[args.kind]
+        delivery = TextFiles.from_path(spark, args.path, text_format)
+        if args.further_columns:
+            delivery = delivery.with_further_columns()
+        load(delivery, args.output, args.time_layouts)
     return ResultFolder(spark, args.output).read("files")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the score history month by month, skipping the months that are finished."""
     history = ScoreHistory(spark, args.output)
-    history.backfill(read_constraints(spark, args.path), args.first, args.last, args.redo)
+    constraints = read_constraints(spark, args.path, args.time_layouts)
+    history.backfill(constraints, args.first, args.last, args.redo)
     return history.summary()
 
 
@@ -126,11 +149,17 @@ def _parser() -> argparse.ArgumentParser:
     assess.add_argument("--constraints", help="folder of Parquet files")
     assess.add_argument("--prices", help="folder of tab-separated files")
     assess.add_argument("--link-exports", help="comma-separated file, or a folder of them")
+    assess.add_argument("--groups", help="Parquet table of price groups; default: home zones")
     assess.add_argument("--only", choices=ASSESSMENTS)
 
     exports = command("assess-exports", _assess_exports, with_criteria=True)
     exports.add_argument("path", help="comma-separated file, or a folder of them")
 
+    limits = command("exchange-limits", _exchange_limits)
+    limits.add_argument("path", help="comma-separated file, or a folder of them")
+    limits.add_argument("--hubs", default=",".join(HOME_HUBS), help="comma-separated")
+    limits.add_argument("--threshold", type=float, default=TARGET)
+
     converged = command("converged", _converged)
     converged.add_argument("path", help="folder of tab-separated price files")
     converged.add_argument("--groups", help="Parquet table of price groups; default: home zones")
@@ -138,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load)
     load.add_argument("kind", choices=("constraints", "prices", "link-exports"))
     load.add_argument("path", help="file or folder")
+    load.add_argument("--further-columns", action="store_true", help="keep unknown text columns")
 
     backfill = command("backfill", _backfill)
     backfill.add_argument("path", help="folder of Parquet files")
@@ -145,6 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last", type=_month, metavar="YYYY-MM")
     backfill.add_argument("--redo", action="store_true", help="replace finished months too")
 
+    for reader in (assess, exports, converged, load, backfill):
+        reader.add_argument(
+            "--time-layout",
+            action="append",
+            default=[],
+            dest="time_layouts",
+            metavar="LAYOUT",
+            help="a further way in which times are written, such as 'DD.MM.YYYY hh:mm'; repeatable",
+        )
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see `gridmargin list`")
     query.add_argument("data", help="folder with one Parquet table per input")

@@ -1,5 +1,6 @@
 """The eight assessments of an operator's zones, each from deliveries to stored reports."""
 
+import warnings
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from gridmargin.analyses.audits import delivery_summary
 from gridmargin.operators import convergence, reports, scoring
 from gridmargin.operators.frames import union_all
-from gridmargin.operators.link import counted_pairs, link_inputs
+from gridmargin.operators.link import counted_pairs, link_inputs, time_column
 from gridmargin.operators.margins import (
     MARGIN_INPUTS,
     credit_non_binding,
@@ -40,16 +41,20 @@ from gridmargin.sources.links import read_link_exports
 from gridmargin.sources.prices import read_prices
 from gridmargin.storage import files
 from gridmargin.storage.results import ResultFolder
-from gridmargin.storage.scratch import materialize
+from gridmargin.storage.scratch import materialize, temporary_copies
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Where the inputs are. An assessment reads only those that it needs."""
+    """Where the inputs are. An assessment reads only those that it needs.
+
+    `time_layouts` lists, in the order to try, how the inputs write times besides the usual forms.
+    """
 
     constraints: str | None = None
     prices: str | None = None
     link_exports: str | None = None
+    time_layouts: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -177,7 +182,8 @@ def run_assessment(
     A run that was stopped can be started again with the same arguments.
     """
     run = _start(spark, [name], deliveries, output, criteria)
-    scores = run.results.finish("scores", lambda: ASSESSMENTS[name].score(run))
+    with temporary_copies(spark):
+        scores = run.results.finish("scores", lambda: ASSESSMENTS[name].score(run))
     return run.results.finish("report", lambda: reports.zone_report(scores, criteria.threshold))
 
 
@@ -195,7 +201,8 @@ def run_all_assessments(
     the tables that are missing.
     """
     whole = _start(spark, ASSESSMENTS, deliveries, output, criteria)
-    run = whole.sharing_scans()
+    with temporary_copies(spark):
+        run = whole.sharing_scans()
     results, zones, threshold = run.results, run.criteria.zones, run.criteria.threshold
 
     def stored_scores(name: str) -> DataFrame:
@@ -256,7 +263,10 @@ def _start(
     needed = [kind for kind in readers if any(kind in each.reads for each in chosen)]
     if unnamed := [kind for kind in needed if not getattr(deliveries, kind)]:
         raise ValueError(f"no location was given for: {', '.join(unnamed)}")
-    inputs = {kind: readers[kind](spark, getattr(deliveries, kind)) for kind in needed}
+    inputs = {
+        kind: readers[kind](spark, getattr(deliveries, kind), time_layouts=deliveries.time_layouts)
+        for kind in needed
+    }
 
     further = [column for each in chosen for column in each.also_required]
     required = {
@@ -267,12 +277,19 @@ def _start(
     require_inputs({kind: (rows, required[kind]) for kind, rows in inputs.items()})
 
     criteria = replace(criteria, zones=zone_list(criteria.zones))
+    ungrouped = [zone for zone in criteria.zones or () if zone not in criteria.price_groups]
+    if ungrouped and "prices" in needed:
+        warnings.warn(
+            f"no price group for {', '.join(ungrouped)}: no period counts as converged there",
+            stacklevel=3,
+        )
     results = ResultFolder(spark, output)
     sources = {kind: files.fingerprint(spark, getattr(deliveries, kind)) for kind in needed}
+    if deliveries.time_layouts:
+        sources["time_layouts"] = list(deliveries.time_layouts)
     results.claim({"assessments": list(names), "inputs": sources, **asdict(criteria)})
     return _Run(inputs, criteria, results)
 
 
 def _input_summary(inputs: Mapping[str, DataFrame]) -> DataFrame:
-    times = {"constraints": TIME, "prices": TIME, "link_exports": "datetime_utc"}
-    return delivery_summary({kind: (rows, times[kind]) for kind, rows in inputs.items()})
+    return delivery_summary({kind: (rows, time_column(rows)) for kind, rows in inputs.items()})

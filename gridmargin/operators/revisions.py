@@ -28,7 +28,7 @@ REVISION_INPUTS = ("revision_id", "issued_at", "change_type", *_KEY_INPUTS, *VAL
 
 # What makes one version newer than another, most important first. Null ranks lowest, so any
 # revision beats a published row.
-_RECENCY = ("issued_at", "revision_id", "row_id")
+RECENCY = ("issued_at", "revision_id", "row_id")
 
 
 def revision_fault() -> Column:
@@ -37,15 +37,15 @@ def revision_fault() -> Column:
     return F.when(~is_identified(), "incomplete_key").when(~known_change, "unknown_change_type")
 
 
-def published_versions(constraints: DataFrame) -> DataFrame:
-    """The published rows that have a whole key, as versions."""
-    require_columns(constraints, PUBLISHED_INPUTS, "constraints")
+def published_versions(constraints: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The published rows that have a whole key, as versions with the further columns `keep`."""
+    require_columns(constraints, [*PUBLISHED_INPUTS, *keep], "constraints")
     lineage = named(
         revision_id=F.lit(None).cast("long"),
         issued_at=F.lit(None).cast("timestamp"),
         withdrawn=F.lit(False),
     )
-    return _versions(constraints.where(is_identified()), [*lineage, F.col("row_id")])
+    return _versions(constraints.where(is_identified()), [*lineage, "row_id", *keep])
 
 
 def revised_versions(revisions: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def revised_versions(revisions: DataFrame) -> DataFrame:
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The winning version of each key, which may be a withdrawal."""
-    return first_rows(versions, KEY, [F.desc_nulls_last(name) for name in _RECENCY])
+    return first_rows(versions, KEY, [F.desc_nulls_last(name) for name in RECENCY])
 
 
 def current_rows(newest: DataFrame) -> DataFrame:
@@ -72,6 +72,6 @@ def current_scores(newest: DataFrame) -> DataFrame:
     return lowest_ratio(sound.withColumn("ratio", margin_ratio()))
 
 
-def _versions(rows: DataFrame, lineage: Sequence[Column]) -> DataFrame:
+def _versions(rows: DataFrame, lineage: Sequence[Column | str]) -> DataFrame:
     values = [nan_to_null(name).alias(name) if name in _NUMBERS else name for name in VALUES]
     return rows.select(TIME, trimmed("bidding_zone_from").alias(ZONE), NAME, *values, *lineage)

@@ -12,8 +12,7 @@ from gridmargin.jobs.assessments import (
 )
 from gridmargin.operators.reports import BAND_COLUMNS
 from gridmargin.plans.tables import Tables
-from gridmargin.sources.links import with_link_numbers
-from gridmargin.storage.results import ResultFolder
+from gridmargin.sources.links import link_format, with_link_numbers
 
 
 def assess_worst_constraint(
@@ -79,20 +78,12 @@ def full_assessment_run(
     return run_all_assessments(spark, _deliveries(Tables(spark, data)), output, criteria)
 
 
-def assessment_bands(
-    spark: SparkSession, data: str, output: str | None = None, criteria: Criteria = HOME_CRITERIA
-) -> DataFrame:
-    """The band report of all eight assessments: the figures for their stacked-bar charts."""
-    results = ResultFolder(spark, output)
-    full_assessment_run(spark, data, results.path, criteria)
-    return results.read("bands")
-
-
 def assess_link_files(
     spark: SparkSession, data: str, output: str | None = None, criteria: Criteria = HOME_CRITERIA
 ) -> DataFrame:
     """The rates of each newly delivered export on its own, with and without the link's margin."""
-    exports = with_link_numbers(Tables(spark, data).link_files.rows())
+    delivery = Tables(spark, data).text_files("link_file_lines", link_format(criteria.link))
+    exports = with_link_numbers(delivery.rows(), criteria.link)
     return assess_each_export(exports, output, criteria).withColumnRenamed("file_name", "file_path")
 
 

@@ -1,9 +1,14 @@
 """The constraints, lines and interconnector behind the results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmargin.analyses import constraints, link, reinforcement, topology
+from gridmargin.analyses import co_failures, constraints, link, reinforcement, topology
+from gridmargin.jobs.exchange_limits import exchange_limits
+from gridmargin.jobs.registry import build_registry
 from gridmargin.plans.tables import Tables
+from gridmargin.rules import HOME_HUBS, TARGET
 
 
 def limiting_constraint_ranking(spark: SparkSession, data: str) -> DataFrame:
@@ -74,3 +79,25 @@ def link_compliant_flow_range(spark: SparkSession, data: str) -> DataFrame:
 def link_flow_response_fit(spark: SparkSession, data: str) -> DataFrame:
     """How each constraint's margin responds to the link's flow, beside its stated sensitivity."""
     return link.flow_response(Tables(spark, data).link_exports)
+
+
+def co_failing_constraints(spark: SparkSession, data: str) -> DataFrame:
+    """For each failing constraint, the three on other lines whose failures overlap most with it."""
+    return co_failures.closest_partners(Tables(spark, data).margins)
+
+
+def constraint_registry(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """One register of the constraints in both sources, with all spellings of a name united."""
+    tables = Tables(spark, data)
+    return build_registry(tables.constraints, tables.link_exports, output)
+
+
+def hub_exchange_limits(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    hubs: Sequence[str] = HOME_HUBS,
+    target: float = TARGET,
+) -> DataFrame:
+    """The most that each two hubs could trade per MTU, as published and at the target."""
+    return exchange_limits(Tables(spark, data).link_files, output, hubs, target)

@@ -45,12 +45,12 @@ class Tables:
     @cached_property
     def price_files(self) -> TextFiles:
         """Price files that are not loaded yet, from the table that holds their lines."""
-        return self._text_files("spot_file_lines", PRICE_FORMAT)
+        return self.text_files("spot_file_lines", PRICE_FORMAT)
 
     @cached_property
     def link_files(self) -> TextFiles:
         """Exports that are not loaded yet, from the table that holds their lines."""
-        return self._text_files("link_file_lines", LINK_FORMAT)
+        return self.text_files("link_file_lines", LINK_FORMAT)
 
     @cached_property
     def zone_groups(self) -> DataFrame:
@@ -87,5 +87,5 @@ class Tables:
         )
         return converged_periods(self.prices, self.members)
 
-    def _text_files(self, table: str, text_format: TextFormat) -> TextFiles:
+    def text_files(self, table: str, text_format: TextFormat) -> TextFiles:
         return TextFiles.from_lines(read_lines_table(self.spark, self.path(table)), text_format)

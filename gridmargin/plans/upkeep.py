@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridmargin.analyses import audits
 from gridmargin.jobs import loading, validation
 from gridmargin.jobs.backfill import ScoreHistory
 from gridmargin.jobs.current_prices import PriceStore
 from gridmargin.jobs.revisions import ConstraintStore, ScoreStore
+from gridmargin.operators.frames import union_all
 from gridmargin.operators.prices import quotes, usable
 from gridmargin.plans.tables import Tables
 from gridmargin.schema import TIME, ZONE_MTU
@@ -27,6 +29,16 @@ def load_link_exports(spark: SparkSession, data: str, output: str | None = None)
     return exports.drop("row_id").withColumnRenamed("file_name", "file_path")
 
 
+def load_further_columns(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """The values in both text folders that no assessment reads, from loads that keep them all."""
+    tables = Tables(spark, data)
+    values = loading.load_with_further_columns(tables.price_files, tables.link_files, output)
+    return union_all(
+        rows.select(F.lit(table).alias("source_table"), "*")
+        for table, rows in zip(("spot_file_lines", "link_file_lines"), values, strict=True)
+    )
+
+
 def ingest_summary(spark: SparkSession, data: str) -> DataFrame:
     """The files, rows, columns and time range that each of the three inputs delivered."""
     tables = Tables(spark, data)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmargin.analyses import attribution, methods, sketches, trends
+from gridmargin.jobs.restatements import ReportArchive
 from gridmargin.plans.tables import Tables
 from gridmargin.storage.results import ResultFolder
+from gridmargin.storage.scratch import new_folder
 
 
 def method_scores_side_by_side(
@@ -101,3 +103,15 @@ def approx_distinct_failures(
 def _method_scores(spark: SparkSession, data: str) -> DataFrame:
     tables = Tables(spark, data)
     return methods.scores_by_method(tables.margins, tables.converged)
+
+
+def compliance_change_attribution(spark: SparkSession, data: str) -> DataFrame:
+    """The points by which each new, retired or continuing constraint moved a monthly rate."""
+    return attribution.monthly_change(Tables(spark, data).margins)
+
+
+def report_restatements(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Every version of each zone's monthly report, as late rows and revisions restated it."""
+    tables = Tables(spark, data)
+    archive = ReportArchive(spark, output or new_folder(spark, "reports"))
+    return archive.restate(tables.constraints, tables.read("domain_revisions"))

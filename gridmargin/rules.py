@@ -76,3 +76,6 @@ class Interconnector:
 
 
 HOME_LINK = Interconnector("DK1_GB_EXP", zone_ptdf="dk1", hub_ptdf="dk1_vl", zones=HOME_ZONES)
+
+# The hubs to which the home link's exports give sensitivities.
+HOME_HUBS = ("DK1", "DK1_VL", "DK2", "SE4", "NO2")

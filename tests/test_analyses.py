@@ -150,3 +150,9 @@ def test_daily_sketches_stay_small_and_accurate_for_many_names(spark):
     for row in rows_of(sketches.distinct_failures(daily)):
         assert row["approx_cnecs"] == pytest.approx(150_000, rel=0.05)
         assert row["approx_zone_mtus"] == pytest.approx(400_000, rel=0.05)
+
+
+def test_partners_are_the_same_when_a_zone_has_many_blocks(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("gridmargin.analyses.co_failures.BLOCK_NAMES", 2)
+    expected = run_sql(awkward_data, statements()["co_failing_constraints"])
+    assert_same_rows(QUERIES["co_failing_constraints"](spark, awkward_data), expected)

@@ -1,14 +1,16 @@
 """The batch jobs: what they store, and that they survive being stopped and repeated."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridmargin import cli
+from gridmargin.functions.times import instant
 from gridmargin.jobs.assessments import (
     ASSESSMENTS,
     Criteria,
@@ -18,14 +20,19 @@ from gridmargin.jobs.assessments import (
 )
 from gridmargin.jobs.backfill import ScoreHistory
 from gridmargin.jobs.current_prices import PriceStore
+from gridmargin.jobs.loading import load_with_further_columns
+from gridmargin.jobs.restatements import ReportArchive
 from gridmargin.jobs.revisions import ConstraintStore, ScoreStore
 from gridmargin.jobs.validation import validate_constraints, validate_prices
+from gridmargin.plans import grid, upkeep
 from gridmargin.plans.sql import statements
 from gridmargin.plans.tables import Tables
 from gridmargin.rules import Interconnector
 from gridmargin.schema import MissingColumnsError
 from gridmargin.sources.constraints import read_constraints
-from gridmargin.sources.prices import read_prices
+from gridmargin.sources.delimited import TextFiles
+from gridmargin.sources.links import LINK_FORMAT
+from gridmargin.sources.prices import PRICE_FORMAT, read_prices
 from gridmargin.storage.results import ResultFolder
 from tests.comparison import assert_same_rows, run_sql, select, tuples_of
 from tests.deliveries import write_deliveries, write_lines
@@ -90,7 +97,9 @@ def test_a_finished_run_is_not_passed_off_for_new_input_files(spark, deliveries,
         run_assessment(*arguments)
 
 
-def test_nothing_is_written_unless_every_input_passes(spark, deliveries, tmp_path, output):
+def test_nothing_is_written_unless_every_input_passes(
+    spark, deliveries, tmp_path, output, new_scratch
+):
     with pytest.raises(FileNotFoundError):
         run_all_assessments(spark, replace(deliveries, link_exports=str(tmp_path)), output)
 
@@ -102,6 +111,7 @@ def test_nothing_is_written_unless_every_input_passes(spark, deliveries, tmp_pat
         run_all_assessments(spark, lacking, output)
     assert caught.value.missing == {"constraints": ["ram", "non_redundant"], "prices": ["price"]}
     assert not Path(output).exists()
+    assert not new_scratch()
 
 
 def test_an_assessment_takes_operator_zones_and_threshold(spark, tables, output):
@@ -143,6 +153,7 @@ def test_another_interconnector_can_be_assessed(spark, tmp_path):
     [
         ("assess-exports", "link_file_lines", "report", "assess_link_files"),
         ("converged", "spot_file_lines", "converged_mtus", "converged_mtus_from_files"),
+        ("exchange-limits", "link_file_lines", "exchange_limits", "hub_exchange_limits"),
     ],
 )
 def test_commands_on_text_folders(spark, tables, tmp_path, command, name, lines, result, query):
@@ -264,3 +275,108 @@ def test_a_backfill_resumes_and_redoes_single_months(spark, tables, output):
     history.backfill(constraints, october, october, redo=True)
     assert_same_rows(history.summary(), expected)
     assert history.scores.read(["2025-09-01"]).inputFiles() == september
+
+
+def test_a_backfill_reads_its_source_once_however_many_months_are_due(spark, tables, output):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    source = tables.constraints.mapInArrow(counted, tables.constraints.schema)
+    assert len(ScoreHistory(spark, output).backfill(source)) == 4
+    assert n_read.value == tables.constraints.count()
+
+
+def test_rescoring_gives_the_same_changes_after_a_stop_and_when_repeated(spark, tables, output):
+    expected = run_sql(tables.folder, SQL["rescore_after_revisions"])
+    with stopped_before("/scores/versions/000000000002"):
+        upkeep.rescore_after_revisions(spark, tables.folder, output)
+    for _ in range(2):
+        assert_same_rows(upkeep.rescore_after_revisions(spark, tables.folder, output), expected)
+
+
+@pytest.mark.parametrize("cut_off", [datetime(2025, 10, 1), datetime(2030, 1, 1)])
+def test_a_past_report_is_that_of_the_rows_known_by_then(spark, small_data, tmp_path, cut_off):
+    tables = Tables(spark, small_data)
+    constraints, revisions = tables.constraints, tables.read("domain_revisions")
+    first = tuples_of(ReportArchive(spark, str(tmp_path)).restate(constraints, revisions))
+    assert tuples_of(ReportArchive(spark, str(tmp_path)).restate(constraints, revisions)) == first
+
+    def known(rows, arrival: str):
+        return rows.where(F.coalesce(arrival, "date_time_utc") < instant(cut_off))
+
+    store, history = ConstraintStore(spark, str(tmp_path)), ScoreHistory(spark, str(tmp_path))
+    store.add_published(known(constraints, "published_at"))
+    store.apply(known(revisions, "issued_at"))
+    assert history.backfill(store.current().withColumnRenamed("bidding_zone", "bidding_zone_from"))
+    report = ("bidding_zone", "month_start", "n_mtus", "n_compliant_mtus")
+    past = ReportArchive(spark, str(tmp_path)).as_of(cut_off).where("n_mtus > 0")
+    assert tuples_of(past, *report) == tuples_of(history.summary(), *report)
+
+
+def test_the_register_maps_every_spelling(spark, tables, output):
+    registry = grid.constraint_registry(spark, tables.folder, output)
+    spellings = ResultFolder(spark, output).read("spellings").groupBy("name_key").count()
+    assert tuples_of(spellings) == tuples_of(registry, "name_key", "n_spellings")
+
+
+def test_further_values_of_real_folders(spark, tables, tmp_path, output):
+    formats = {"spot_file_lines": PRICE_FORMAT, "link_file_lines": LINK_FORMAT}
+    real = [
+        TextFiles.from_path(spark, write_lines(tables.path(name), tmp_path / name), text_format)
+        for name, text_format in formats.items()
+    ]
+    of_prices, of_exports = load_with_further_columns(*real, output)
+    expected = f"SELECT * EXCLUDE (source_table) FROM ({SQL['load_further_columns']})"
+    assert_same_rows(of_prices.union(of_exports), run_sql(tables.folder, expected))
+    assert "Currency" in ResultFolder(spark, output).read("prices/prices").columns
+
+
+@pytest.fixture
+def swedish_deliveries(tmp_path) -> list[str]:
+    """Two failing hours, of which the first has converged, with all times written day first."""
+    times = ["31.01.2025 00:00", "31.01.2025 01:00"]
+    row = {"biddingZoneFrom": "SE4", "cnecName": "A", "tso": "TSO_SE", "cnecType": "BRANCH"}
+    row |= {"fmax": 10, "ram": 1, "aac": 0, "shadowPrice": 1, "nonRedundant": True}
+    rows = [row | {"dateTimeUtc": time} for time in times]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "constraints.parquet")
+    (tmp_path / "prices.csv").write_text(
+        "DateTime(UTC)\tMapCode\tPrice[Currency/MWh]\tCurrency\n"
+        f"{times[0]}\tSE4\t5\tEUR\n{times[0]}\tSE3\t5\tEUR\n{times[1]}\tSE4\t5\tEUR\n"
+    )
+    (tmp_path / "export.csv").write_text(
+        "Datetime_UTC,criticalBranch_name,fMax,ram,fRef,DK1,DK1_VL\n"
+        f"{times[0]},DK1_GB_EXP,1,0,1,0,0\n{times[0]},Line DK1,10,1,0,0,0\n"
+    )
+    groups = {"assessed_zone": ["SE4", "SE4", "DK1"], "member_zone": ["SE3", "SE4", "DK1"]}
+    pq.write_table(pa.table(groups), tmp_path / "groups.parquet")
+    return [
+        *("assess", "--operator=TSO_SE", "--zones=SE4,DK1", "--time-layout=DD.MM.YYYY hh:mm"),
+        f"--constraints={tmp_path}/constraints.parquet",
+        f"--prices={tmp_path}/prices.csv",
+        f"--link-exports={tmp_path}/export.csv",
+    ]
+
+
+def test_the_command_takes_price_groups_and_time_layouts(
+    spark, swedish_deliveries, tmp_path, command, output
+):
+    assert command(*swedish_deliveries, f"--groups={tmp_path}/groups.parquet") == 0
+    n_mtus = dict(tuples_of(ResultFolder(spark, output).read("rates"), "assessment", "n_mtus"))
+    assert n_mtus == {name: 1 if "link" in name or "converged" in name else 2 for name in ASSESSMENTS}
+
+
+def test_a_zone_without_a_price_group_is_reported(swedish_deliveries, command):
+    with pytest.warns(UserWarning, match="no price group for SE4"):
+        assert command(*swedish_deliveries, "--only=assess_unconverged") == 0
+
+
+@pytest.mark.usefixtures("swedish_deliveries")
+def test_the_load_command_takes_the_reader_options(spark, tmp_path, command, output):
+    options = ["--further-columns", "--time-layout=DD.MM.YYYY hh:mm"]
+    assert command("load", "prices", f"{tmp_path}/prices.csv", *options) == 0
+    loaded = ResultFolder(spark, output).read("prices")
+    assert tuples_of(loaded, "date_time_utc", "Currency")[0] == (datetime(2025, 1, 31), "EUR")
