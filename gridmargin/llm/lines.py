@@ -83,7 +83,8 @@ def _with_kept_lines(docs: DataFrame, max_distance: int, min_similarity: float)
         F.col("doc_id").cast("long"), whole_text().alias("text"), F.struct("*").alias("row")
     )
     kept = _kept_lines(rows.select("doc_id", "text"), max_distance, min_similarity)
-    rows = rows.select("doc_id", "row").join(kept, "doc_id")
+    # Line numbers compress so well that Spark would broadcast them long after they stop being small.
+    rows = rows.select("doc_id", "row").join(kept.hint("merge"), "doc_id")
     rows = with_costly_columns(rows, {"lines": F.split(whole_text("row.text"), "\n")})
     remaining = F.transform("kept", lambda number: F.col("lines")[number])
     return rows.withColumn("text", F.array_join(remaining, "\n"))
@@ -128,7 +129,8 @@ def _relatives(texts: DataFrame, forms: DataFrame, max_distance: int) -> DataFra
     families = families.selectExpr("node AS fingerprint", "component AS family")
     members = store(lookup_join(forms, families, ["fingerprint"], spread_by="form_id"))
     wanted = members.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
-    spelled = map_texts(texts.join(wanted, "doc_id"), _forms, "doc_id long, line int, form string")
+    sources = lookup_join(texts, wanted, ["doc_id"], spread_by="doc_id")
+    spelled = map_texts(sources, _forms, "doc_id long, line int, form string")
     return store(members.join(spelled, ["doc_id", "line"]))
 
 
