@@ -1,25 +1,32 @@
-"""Levenshtein distance by the bit-parallel method of Myers (1999), on Python's long integers."""
+"""An exact test of edit similarity that stays quick on very long lines."""
 
 import numpy as np
 
 from gridmargin.llm.words import code_points
 
+_PROBE_CHARS = 16
+
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
     """Whether one minus the distance, as a share of the longer text, reaches `min_similarity`."""
-    allowed = int((1 - min_similarity) * max(len(left), len(right)) + 1e-9)
-    if abs(len(left) - len(right)) > allowed:
+    left, right = sorted((left, right), key=len)
+    allowed, excess = int((1 - min_similarity) * len(right) + 1e-9), len(right) - len(left)
+    if excess > allowed:
         return False
-    left, right = _without_common_start(left, right)
-    left, right = _without_common_start(left[::-1], right[::-1])
-    return max(len(left), len(right)) <= allowed or edit_distance(left, right) <= allowed
+    if _upper_bound(left, right) <= allowed:
+        return True
+    # Distances never fall along a diagonal of their table, so most unlike texts fail early on it.
+    lengths = sorted({min(2 * allowed, len(left)), len(left)})
+    return all(edit_distance(left[:n], right[: n + excess]) <= allowed for n in lengths)
 
 
 def edit_distance(left: str, right: str) -> int:
-    """The fewest insertions, deletions and substitutions that turn one text into the other."""
-    places: dict[str, int] = {}
-    for index, char in enumerate(left):
-        places[char] = places.get(char, 0) | 1 << index
+    """The Levenshtein distance, by the bit-parallel method of Myers (1999) on long integers."""
+    codes = code_points(left)
+    places = {
+        char: int.from_bytes(np.packbits(codes == ord(char), bitorder="little"), "little")
+        for char in set(left)
+    }
     # A column of the usual table, as the rows at which it rises and those at which it falls.
     all_rows = (1 << len(left)) - 1
     rises, falls = all_rows, 0
@@ -33,6 +40,20 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _upper_bound(left: str, right: str) -> int:
+    """The cost of an alignment that divides both texts at wordings which they share."""
+    left, right = _without_common_start(left, right)
+    left, right = _without_common_start(left[::-1], right[::-1])
+    if len(left) >= 3 * _PROBE_CHARS:
+        for cut in (len(left) // 2, len(left) // 3, 2 * len(left) // 3):
+            probe = left[cut : cut + _PROBE_CHARS]
+            found = {right.find(probe, cut), right.rfind(probe, 0, cut + _PROBE_CHARS)} - {-1}
+            if found:
+                at = min(found, key=lambda place: abs(place - cut))
+                return _upper_bound(left[:cut], right[:at]) + _upper_bound(left[cut:], right[at:])
+    return max(len(left), len(right))
+
+
 def _without_common_start(left: str, right: str) -> tuple[str, str]:
     n = min(len(left), len(right))
     n_equal = int(np.append(code_points(left[:n]) != code_points(right[:n]), True).argmax())

@@ -21,6 +21,20 @@ def test_edit_distance(left, right, min_similarity):
     assert are_similar(left, right, min_similarity) == (distance <= allowed)
 
 
+def test_the_shortcuts_decide_as_the_distance_does():
+    for seed in range(60):
+        words = prose(seed, 80).split()
+        edited = [word[1:] if place % 60 < seed else word for place, word in enumerate(words)]
+        left, right = " ".join(words), " ".join(edited[: 70 + seed % 11] + ["x"] * (seed % 7))
+        assert are_similar(left, right, 0.875) == (edit_distance(left, right) <= len(left) / 8)
+
+
+def test_very_long_lines_are_compared_whole():
+    line = prose(1, 30_000)
+    assert are_similar(line, f"x{with_typo(line, 1)}y", 0.9)
+    assert not are_similar(line, line[::-1], 0.9)
+
+
 def test_most_typos_in_a_long_line_leave_its_fingerprint_close():
     originals = [prose(seed, 60) for seed in range(200)]
     edited = [with_typo(line, seed) for seed, line in enumerate(originals)]
