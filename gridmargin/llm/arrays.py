@@ -119,14 +119,17 @@ def bit_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """At most one link per node, connecting exactly the nodes that the given links connect."""
+    """A spanning forest: the fewest of the given links that connect the same nodes."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+    links, root = ends.reshape(2, -1), np.arange(len(nodes))
+    chosen = [links[:, :0]]
+    # Each tree hooks under the smallest tree that it is linked to, and is then flattened.
+    while (links := links[:, root[links[0]] != root[links[1]]]).size:
+        low, high = root[links].min(axis=0), root[links].max(axis=0)
+        order = np.argsort(high * len(nodes) + low)
+        hooks = order[runs(high[order])[0]]
+        root[high[hooks]] = low[hooks]
+        chosen.append(links[:, hooks])
         while (root != root[root]).any():
             root = root[root]
-    is_child = root != np.arange(len(nodes))
-    return nodes[root[is_child]], nodes[is_child]
+    return tuple(nodes[np.hstack(chosen)])

@@ -4,8 +4,9 @@
    same form are merged at once, so boilerplate counts as one form however often it occurs.
 2. Each form gets a SimHash of its character 4-grams. Forms whose fingerprints are connected through
    pigeonhole blocks make up a family.
-3. Within a family, forms are linked if their fingerprints are close and their edit similarity is
-   high. Only these forms' texts are shuffled, and a pair that is connected already is not compared.
+3. Two forms are linked if their fingerprints are close and their edit similarity is high. The few
+   pairs that hold a family together are verified first, which settles a family of near copies in
+   linear time. Only where that leaves it in parts are other pairs tried, between the parts.
 4. Of each connected group of forms, the earliest occurrence stays.
 """
 
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.llm.arrays import SpanHasher, bit_distance, expand, majority_bits, mix, runs
@@ -26,7 +27,7 @@ from gridmargin.llm.pigeonhole import block_links
 from gridmargin.llm.tasks import Columns, int_lists, map_groups, map_texts
 from gridmargin.llm.words import Words, code_points
 from gridmargin.operators.frames import with_costly_columns
-from gridmargin.operators.skew import lookup_join
+from gridmargin.operators.skew import lookup_join, salted_join
 
 GRAM_CHARS = 4
 
@@ -83,7 +84,7 @@ def _with_kept_lines(docs: DataFrame, max_distance: int, min_similarity: float)
         F.col("doc_id").cast("long"), whole_text().alias("text"), F.struct("*").alias("row")
     )
     kept = _kept_lines(rows.select("doc_id", "text"), max_distance, min_similarity)
-    # Line numbers compress so well that Spark would broadcast them long after they stop being small.
+    # Line numbers compress so well that Spark would take far too many for small, and broadcast.
     rows = rows.select("doc_id", "row").join(kept.hint("merge"), "doc_id")
     rows = with_costly_columns(rows, {"lines": F.split(whole_text("row.text"), "\n")})
     remaining = F.transform("kept", lambda number: F.col("lines")[number])
@@ -100,8 +101,13 @@ def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float) -> D
         .agg(F.min(F.struct("doc_id", "line")).alias("first"))
         .select(F.monotonically_increasing_id().alias("form_id"), "fingerprint", "first.*")
     )
-    relatives = _relatives(texts, forms, max_distance)
-    groups = components(_verified_links(relatives, max_distance, min_similarity))
+    prints = store(forms.groupBy("fingerprint").count())
+    shared = prints.where(F.col("count") > 1).selectExpr("fingerprint AS a", "fingerprint AS b")
+    print_links = store(block_links(prints, max_distance).unionByName(shared))
+    relatives = _relatives(texts, forms, components(print_links))
+    parts = components(_verified_links(relatives, print_links, min_similarity))
+    bridges = _links_between_parts(relatives, parts, max_distance, min_similarity)
+    groups = components(bridges.unionByName(parts.selectExpr("component AS a", "node AS b")))
 
     place = F.struct("doc_id", "line")
     grouped = relatives.join(groups, F.col("form_id") == F.col("node"))
@@ -121,11 +127,8 @@ def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float) -> D
     )
 
 
-def _relatives(texts: DataFrame, forms: DataFrame, max_distance: int) -> DataFrame:
+def _relatives(texts: DataFrame, forms: DataFrame, families: DataFrame) -> DataFrame:
     """The forms that share their `family` with another, each with its text as `form`."""
-    prints = store(forms.groupBy("fingerprint").count())
-    shared = prints.where(F.col("count") > 1).selectExpr("fingerprint AS a", "fingerprint AS b")
-    families = components(block_links(prints, max_distance).unionByName(shared))
     families = families.selectExpr("node AS fingerprint", "component AS family")
     members = store(lookup_join(forms, families, ["fingerprint"], spread_by="form_id"))
     wanted = members.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
@@ -134,42 +137,66 @@ def _relatives(texts: DataFrame, forms: DataFrame, max_distance: int) -> DataFra
     return store(members.join(spelled, ["doc_id", "line"]))
 
 
-def _verified_links(relatives: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """Links `a`, `b` between form ids that connect the same forms as all similar pairs would.
+def _verified_links(
+    relatives: DataFrame, print_links: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Those that pass of the pairs `a`, `b` of form ids that hold the families together.
 
-    A large family is spread over cells. First its leader visits every cell, which joins most of a
-    family of near copies in linear time. Then the forms that did not reach the leader visit every
-    cell, so that no pair is missed that could still connect two groups.
+    Each fingerprint has one form as its head. That is paired with each form of the fingerprint, and
+    with the heads of the fingerprints linked to it.
     """
-    families = relatives.groupBy("family").agg(
-        F.ceil(F.sum(F.length("form")) / MAX_CELL_CHARS).alias("n_cells"),
-        F.min_by("form_id", F.struct("doc_id", "line")).alias("leader"),
+    first = F.min_by(F.struct("form_id", "form"), F.struct("doc_id", "line"))
+    heads = store(relatives.groupBy("fingerprint").agg(first.alias("head")))
+    linked_heads = print_links.join(heads, F.col("b") == F.col("fingerprint"))
+    candidates = relatives.select("fingerprint", "form_id", "form").unionByName(
+        linked_heads.select(F.col("a").alias("fingerprint"), "head.*")
     )
-    relatives = lookup_join(relatives, families, ["family"], spread_by="form_id")
+    pairs = salted_join(candidates, heads, ["fingerprint"], spread_by="form_id").selectExpr(
+        "head.form_id AS a", "form_id AS b", "head.form AS other", "form"
+    )
+    return map_texts(pairs, partial(_similar_pairs, min_similarity), "a long, b long", "form")
+
+
+def _links_between_parts(
+    relatives: DataFrame, parts: DataFrame, max_distance: int, min_similarity: float
+) -> DataFrame:
+    """Links `a`, `b` that join all parts of a family between which any pair of forms passes.
 
-    def link(rows: DataFrame, visits: Column) -> DataFrame:
-        home = F.pmod(F.xxhash64("form_id"), "n_cells")
-        cells = F.when(visits, F.sequence(F.lit(0), F.col("n_cells") - 1)).otherwise(F.array(home))
-        guests = rows.withColumn("number", F.explode(cells)).select(
+    A large family is spread over cells. Its largest part stays put and the other forms visit every
+    cell, so each pair from two different parts meets somewhere.
+    """
+    rooted = store(
+        relatives.join(parts, F.col("form_id") == F.col("node"), "left").select(
+            "family", F.coalesce("component", "form_id").alias("root"), "fingerprint", "form"
+        )
+    )
+    broken_families = (
+        rooted.groupBy("family", "root")
+        .agg(F.sum(F.length("form")).alias("n_chars"))
+        .groupBy("family")
+        .agg(
+            F.count("*").alias("n_parts"),
+            F.ceil(F.sum("n_chars") / MAX_CELL_CHARS).alias("n_cells"),
+            F.max_by("root", "n_chars").alias("largest"),
+        )
+        .where(F.col("n_parts") > 1)
+    )
+    home, every_cell = 1 + F.pmod(F.xxhash64("form"), "n_cells"), F.sequence(F.lit(1), "n_cells")
+    cells = F.when(F.col("root") == F.col("largest"), F.array(home)).otherwise(every_cell)
+    guests = (
+        lookup_join(rooted, broken_families, ["family"], spread_by="form")
+        .withColumn("number", F.explode(cells))
+        .select(
             F.xxhash64("family", "number").alias("cell"),
             (F.col("number") == home).alias("is_home"),
             F.length("form").alias("n_chars"),
             "root",
-            "leader",
             "fingerprint",
             "form",
         )
-        kernel = partial(_link_cells, max_distance, min_similarity)
-        return map_groups(guests, "cell", kernel, "a long, b long", MAX_CELL_CHARS, "n_chars")
-
-    is_leader = F.col("root") == F.col("leader")
-    first_links = store(link(relatives.withColumn("root", F.col("form_id")), is_leader))
-    divided = (
-        relatives.where(F.col("n_cells") > 1)
-        .join(first_links, F.col("form_id") == F.col("b"), "left")
-        .withColumn("root", F.coalesce("a", "form_id"))
     )
-    return first_links.unionByName(link(divided, ~is_leader))
+    kernel = partial(_link_cells, max_distance, min_similarity)
+    return map_groups(guests, "cell", kernel, "a long, b long", MAX_CELL_CHARS, "n_chars")
 
 
 def _describe_lines(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -198,25 +225,28 @@ def _forms(batch: pa.RecordBatch) -> Iterator[Columns]:
     }
 
 
+def _similar_pairs(min_similarity: float, batch: pa.RecordBatch) -> Iterator[Columns]:
+    pairs = zip(batch["form"].to_pylist(), batch["other"].to_pylist())
+    passes = [form != other and are_similar(form, other, min_similarity) for form, other in pairs]
+    yield {end: batch[end].filter(pa.array(passes)) for end in "ab"}
+
+
 def _link_cells(
     max_distance: int, min_similarity: float, batch: pa.RecordBatch
 ) -> Iterator[Columns]:
-    """Merge the groups within each cell, and link each merged group's root `b` to its new one."""
-    forms = batch["form"].to_pylist()
-    prints, leaders, old_roots = (batch[n].to_numpy() for n in ("fingerprint", "leader", "root"))
+    """Merge the parts within each cell, and link each merged part's root `b` to its new one."""
+    forms, prints = batch["form"].to_pylist(), batch["fingerprint"].to_numpy()
     is_home = batch["is_home"].to_numpy(zero_copy_only=False)
+    old_roots = batch["root"].to_numpy()
     roots = old_roots.copy()
     for start, size in zip(*runs(batch["cell"].to_numpy())):
         cell_roots = roots[start : start + size]
         for row in range(start + 1, start + size):
-            distances = bit_distance(prints[start:row], prints[row])
-            others = np.flatnonzero((distances <= max_distance) & (is_home[start:row] | is_home[row]))
-            others = start + others[np.argsort(distances[others], kind="stable")]
+            is_close = bit_distance(prints[start:row], prints[row]) <= max_distance
+            others = start + np.flatnonzero(is_close & (is_home[start:row] | is_home[row]))
             while len(others := others[roots[others] != roots[row]]):
                 if are_similar(forms[others[0]], forms[row], min_similarity):
-                    pair = (roots[others[0]], roots[row])
-                    staying, leaving = pair[::-1] if roots[row] == leaders[row] else pair
-                    cell_roots[cell_roots == leaving] = staying
+                    cell_roots[cell_roots == roots[row]] = roots[others[0]]
                 others = others[1:]
     moved = roots != old_roots
     yield {"a": roots[moved], "b": old_roots[moved]}

@@ -22,7 +22,7 @@ MAX_BUCKET_FINGERPRINTS = 1024
 
 
 def block_links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Links `a`, `b` that connect the same distinct fingerprints as all close pairs would."""
+    """Close pairs `a`, `b`, enough to connect the distinct fingerprints as all of them would."""
     n_blocks = max_distance + 1
 
     def divide(level: int, rows: DataFrame) -> DataFrame:

@@ -57,6 +57,16 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch, max_cell_cha
     assert by_id(remove_repeated_lines(as_docs(spark, texts), max_distance=5), "text") == expected
 
 
+def test_forms_that_fail_against_the_first_of_their_fingerprint_still_find_each_other(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(lines, "MAX_CELL_CHARS", 100)
+    # All of these have the same grams, but only those of about one length are similar.
+    texts = dict(enumerate("ab" * n for n in (10, 40, 80, 43, 47, 11, 86, 25)))
+    kept = by_id(drop_repeated_lines(as_docs(spark, texts)), "text")
+    assert kept == {doc_id: texts[doc_id] for doc_id in (0, 1, 2, 7)}
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = drop_repeated_lines(odd_docs)
     expected = brute_force.without_repeated_lines(ODD_TEXTS, 3, 0.9)

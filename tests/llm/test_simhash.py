@@ -44,6 +44,7 @@ def test_links_connect_what_all_close_pairs_would(
     prints = scattered_fingerprints()
     table = frame(spark, "fingerprint long", [(value,) for value in prints])
     links = {frozenset(link) for link in tuples_of(find_links(table, max_distance))}
+    assert all(brute_force.bit_distance(*link) <= max_distance for link in links)
     found = brute_force.smallest_reachable(prints, lambda *pair: frozenset(pair) in links)
     assert found == brute_force.smallest_reachable(
         prints, lambda *pair: brute_force.bit_distance(*pair) <= max_distance
