@@ -14,7 +14,8 @@ from gridmargin.operators.skew import lookup_join
 
 
 def whole_text(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text with null as empty, and with U+FFFD for any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def all_texts(docs: DataFrame) -> DataFrame:

@@ -49,8 +49,18 @@ def test_majority_bits(counts):
     assert arrays.majority_bits(hashes, np.array(counts)).view(np.uint64).tolist() == expected
 
 
+@given(st.lists(st.tuples(st.integers(-6, 6), st.integers(-6, 6)), max_size=20))
+def test_a_spanning_forest_is_made_of_given_links_and_connects_the_same(links):
+    def labels(chosen):
+        return brute_force.smallest_reachable(range(-6, 7), lambda *p: {p, p[::-1]} & set(chosen))
+
+    forest = list(zip(*arrays.spanning_links(*np.array(links, int).reshape(-1, 2).T)))
+    assert set(forest) <= set(links) and labels(forest) == labels(links)
+    assert len(forest) == 13 - len(set(labels(links).values()))
+
+
 @settings(deadline=None)
-@given(st.lists(st.text("aB3é中́ \n,😀\x00", max_size=12), max_size=5))
+@given(st.lists(st.text("aB3é中\u0301 \n,😀\x00", max_size=12), max_size=5))
 def test_normal_forms(texts):
     assert Words(texts).normal_forms() == [brute_force.normal_form(text) for text in texts]
 
@@ -62,6 +72,12 @@ def test_each_id_counts_once_and_keeps_its_columns(odd_docs):
     assert (whole_rows.dtypes, by_id(whole_rows, "text")) == (odd_docs.dtypes, ODD_TEXTS)
 
 
+def test_broken_encodings_are_replaced(spark):
+    # The stray byte is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "CAST(X'61FF62' AS string) AS text")
+    assert by_id(identified_texts(docs), "text") == {0: "a\ufffdb"}
+
+
 def test_a_sample_is_bounded_and_counts_copies_once(spark):
     docs = as_docs(spark, ["copy"] * 50 + [str(number) for number in range(20)]).select("text")
     sample = tuples_of(sample_texts(docs, 15))
