@@ -38,8 +38,8 @@ class LeakRules:
 
     An alignment with consistent slots is a leak if `min_same_tokens` of its tokens are worded alike
     or if it covers `min_coverage` of the item. Windows have `window` tokens, at least half of them
-    no slots. A shorter item is one window, unless it has fewer than `min_item_tokens`: such a phrase
-    occurs by chance and is not searched for.
+    no slots. A shorter item is one window, unless it has fewer than `min_item_tokens`: such a
+    phrase occurs by chance and is not searched for.
     """
 
     window: int = 8

@@ -113,8 +113,9 @@ class TemplateIndex:
         largest = 2 * (known_before[last] - known_before[first]) / threshold - size
         low = np.searchsorted(self._sizes, smallest - _ROUNDING)
         high = np.searchsorted(self._sizes, largest + _ROUNDING)
-        for row in np.unique(np.column_stack([first, last, low, high])[low < high], axis=0).tolist():
-            yield row[0], row[1], range(*row[2:])
+        possible = np.unique(np.column_stack([first, last, low, high])[low < high], axis=0)
+        for first_word, last_word, *bounds in possible.tolist():
+            yield first_word, last_word, range(*bounds)
 
 
 def _passages(words: Words, is_known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -61,7 +61,7 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id` its `ids`, and the `doc_ids` and `offsets` of the pieces that make it up."""
+    """Per `sequence_id` its `ids`, and the `doc_ids` and `offsets` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -52,7 +52,7 @@ BASE_RULES = (
 # None of these relies on a word list, so they suit any language that puts spaces between words.
 RULES = (
     *BASE_RULES,
-    Rule("odd_word_length", measures.word_chars, lambda n, words: ~n.between(2 * words, 20 * words)),
+    Rule("word_length", measures.word_chars, lambda n, words: ~n.between(2 * words, 20 * words)),
     Rule("symbols", measures.n_symbols, lambda n, words: 4 * n > words),
     Rule("few_letters", measures.n_lettered_words, lambda n, words: 2 * n < words),
     Rule("capitals", measures.n_capitalised_runs, lambda n, words: 2 * n > words),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmargin.llm import text_measures as measures
 from gridmargin.llm.decontamination import flag_contaminated
 from gridmargin.llm.licenses import scan_licenses
 from gridmargin.llm.lines import remove_repeated_lines
@@ -12,6 +11,7 @@ from gridmargin.llm.quality import BASE_RULES, fails_any, judge_quality
 from gridmargin.llm.repeats import remove_later_repeats
 from gridmargin.llm.simhash import near_duplicate_groups
 from gridmargin.llm.substrings import remove_repeated_passages
+from gridmargin.llm.text_measures import n_dup_lines, n_repeat_words, n_symbols, word_chars
 from gridmargin.llm.token_files import TokenFolder
 from gridmargin.llm.tokens import TextEncoder
 from gridmargin.llm.toxicity import fit_toxicity, score_toxicity
@@ -42,7 +42,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic text statistics, and whether the quality rules keep it."""
-    report = (measures.word_chars, measures.n_symbols, measures.n_dup_lines, measures.n_repeat_words)
+    report = (word_chars, n_symbols, n_dup_lines, n_repeat_words)
     judged = judge_quality(read_table(spark, folder), report=report)
     return judged.select(
         "doc_id",

@@ -12,15 +12,18 @@ placed AS (
 windows AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS wording, count(*) OVER ahead AS width
     FROM placed
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)),
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position
+                     ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)),
 counted AS (
     SELECT *, width = 35 AND count(*) OVER (PARTITION BY wording) > 1 AS is_repeated FROM windows),
 covered AS (
     SELECT doc_id, word, position,
-           bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY position ROWS 34 PRECEDING) AS goes
+           bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY position ROWS 34 PRECEDING)
+               AS goes
     FROM counted)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT goes), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT goes), ''))
+           AS kept_sha256
 FROM (SELECT doc_id FROM texts) LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
@@ -30,7 +33,8 @@ placed AS (
 windows AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS wording, count(*) OVER ahead AS width
     FROM placed
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)),
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position
+                     ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)),
 repeated AS (
     SELECT * FROM windows WHERE width = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, wording) > 1),
 covered AS (
@@ -52,6 +56,7 @@ SELECT doc_id, len(words) AS n_words,
            AND 2 * len([word FOR word IN words IF regexp_matches(word, '\pL')]) >= n_words
            AND 2 * len(regexp_extract_all(body, '\p{{Lu}}{{2,}}')) <= n_words
            AND 4 * len(regexp_extract_all(body, '[!?]{{2,}}')) <= n_words
-           AND 10 * len(regexp_extract_all(body, '[\x00-\x08\x0E-\x1F\x{{FFFD}}]')) <= n_words AS kept
+           AND 10 * len(regexp_extract_all(body, '[\x00-\x08\x0E-\x1F\x{{FFFD}}]')) <= n_words
+           AS kept
 FROM lined
 """

@@ -47,7 +47,7 @@ def sort_suffixes(segments: list[bytes], min_length: int) -> Suffixes:
 
 
 def drop_uniform_trees(suffixes: Suffixes) -> Suffixes:
-    """Leave out each tree of intervals whose suffixes all follow one byte: none of it is maximal."""
+    """Leave out the interval trees whose suffixes all follow one byte, and so none is maximal."""
     roots = np.flatnonzero(np.roll(suffixes.shared_with_next, 1) == 0)
     lowest = np.minimum.reduceat(suffixes.byte_before, roots)
     highest = np.maximum.reduceat(suffixes.byte_before, roots)

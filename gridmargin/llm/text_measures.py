@@ -52,7 +52,7 @@ def n_outbursts(text: Column) -> Column:
 
 def n_garbled_chars(text: Column) -> Column:
     """The control and replacement characters, which a wrong decoding leaves behind."""
-    return _count(text, r"[\x00-\x08\x0E-\x1F�]")
+    return _count(text, r"[\x00-\x08\x0E-\x1F\ufffd]")
 
 
 def _count(text: Column, pattern: str) -> Column:

@@ -34,7 +34,7 @@ _IS_BLANK = np.isin(_BYTES, list(b" \n"))
 _STARTS_WORD = (_BYTES > ord(" ")) & ~np.isin(_BYTES, list(b"<[\xc2\xe1\xe2\xe3"))
 
 # A tokenizer that encodes this piece by piece as it does whole is trusted to do so for any text.
-_PROBE = " It's  one of the\n\n best \t tests,   in\nthe world 's 1 000 x... Σ \u0301e 中 文 ok?!\nNo \n"
+_PROBE = " It's  the\n\n best \t tests,   in\nthe world 's 1 000 x... Σ \u0301e 中 文 ok?!\nNo \n"
 
 
 class TextEncoder:
@@ -121,7 +121,7 @@ class _WordCache:
         return pa.concat_arrays([known_ids, new_ids]).take(order)
 
     def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
-        """Add words, first forgetting the less used half of the known ones if there are too many."""
+        """Add words, first forgetting the less used half of the cache if it is full."""
         if len(self._words) > _MAX_CACHED_WORDS:
             kept = np.argsort(self._n_uses, kind="stable")[-_MAX_CACHED_WORDS // 2 :]
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)

@@ -71,7 +71,8 @@ def fit_toxicity(
     if labels is None:
         labelled = texts.withColumn("target", F.lit(None).cast("double"))
     else:
-        labelled = texts.join(F.broadcast(_some_labels(labels, limits.max_labels)), "doc_id", "left")
+        targets = _some_labels(labels, limits.max_labels)
+        labelled = texts.join(F.broadcast(targets), "doc_id", "left")
         known = store(labelled.where(F.col("target").isNotNull()).select("text", "target"))
         evidence = gather_evidence(sample_texts(known, limits.max_labels), limits.max_terms)
         induced = induce_lexicons(evidence, limits.n_lexicons)

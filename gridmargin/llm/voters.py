@@ -28,7 +28,7 @@ LEXICONS = {
 
 # Regular expressions in RE2 syntax, for hostile phrasing.
 PATTERNS = {
-    "personal_attack": r"(?i)\byou(?:'re| are)?(?: such| so)?(?: an?)? (?:idiot|moron|loser|stupid)",
+    "name_calling": r"(?i)\byou(?:'re| are)?(?: such| so)?(?: an?)? (?:idiot|moron|loser|stupid)",
     "threat": r"(?i)\bi(?:'ll| will|'m going to| am going to) (?:kill|hurt|destroy|beat) you\b",
     "death_wish": r"(?i)\b(?:kill yourself|go die|drop dead|hope you die)\b",
     "dismissal": r"(?i)\b(?:shut up|get lost|go to hell|screw you|nobody likes you)\b",
@@ -94,7 +94,7 @@ class Voters:
         return [*self.lexicons, *self.patterns]
 
     def votes(self, texts: pa.Array) -> np.ndarray:
-        """One integer per text, with a bit set for each voter that fires, in the order of `names`."""
+        """Per text an integer with a bit set for each voter that fires, in the order of `names`."""
         votes = np.zeros(len(texts), np.int64)
         vocabulary = np.unique(np.concatenate([word_set(""), *self.lexicons.values()]))
         owners, found = Terms(texts).among(vocabulary)

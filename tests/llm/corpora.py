@@ -21,7 +21,8 @@ CLASHING_COLUMNS = """
 def prose(seed: int, n_words: int) -> str:
     """Words that no other seed repeats in any long run."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeioustrnlmé", k=draw.randint(2, 8))) for _ in range(n_words))
+    words = (draw.choices("aeioustrnlmé", k=draw.randint(2, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def with_typo(text: str, seed: int) -> str:
@@ -42,7 +43,7 @@ ODD_TEXTS: Texts = {
     5: PASSAGE,
     6: PASSAGE.replace(" ", "\t \n"),
     7: f"{prose(3, 50)}\n{prose(4, 9)} {prose(3, 50)}",
-    8: "Ünï\xa0côdé   İΣ 中文 　 😀 é ́ \x85 \x00 \x1c  <|endoftext|> it 's " * 9,
+    8: "Ünï\xa0côdé \u2003 İΣ 中文 \u3000 😀 e\u0301 \u0301 \x85 \x00 \x1c  <|endoftext|> it 's " * 9,
     9: "spam " * 400,
     10: "a" * 3_000,
     11: "\n".join(prose(100 + line, 500) for line in range(60)),

@@ -27,12 +27,12 @@ CLEAN = prose(1, 40)
 JUNK = {
     "too_short": prose(1, 9),
     "repeated_passages": f"{prose(2, 5)} {prose(3, 39)} {prose(2, 5)}",
-    "odd_word_length": " ".join("abcdefghijklm"),
+    "word_length": " ".join("abcdefghijklm"),
     "symbols": CLEAN.replace(" ", "### "),
     "few_letters": " ".join(map(str, range(100, 140))),
     "capitals": CLEAN.upper(),
     "outbursts": CLEAN.replace(" ", "!! "),
-    "garbled": CLEAN.replace("é", "�"),
+    "garbled": CLEAN.replace("é", "\ufffd"),
 }
 
 
@@ -101,5 +101,6 @@ def test_the_query_matches_its_statement(spark, request, data):
 def test_verdicts_agree_with_the_labels(spark, medium_data):
     verdicts = by_id(queries.quality_rules(spark, medium_data).where("NOT base_failed"), "kept")
     labels = pq.read_table(f"{medium_data}/labels.parquet").to_pylist()
-    agreed = [verdicts[row["doc_id"]] == row["quality"] for row in labels if row["doc_id"] in verdicts]
+    judged = [row for row in labels if row["doc_id"] in verdicts]
+    agreed = [verdicts[row["doc_id"]] == row["quality"] for row in judged]
     assert sum(agreed) >= 0.99 * len(agreed)

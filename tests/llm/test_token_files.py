@@ -29,7 +29,7 @@ def encoded(encoder: TextEncoder, texts: list[str]) -> list[list[int]]:
 @pytest.mark.parametrize("file_name", [BYTE_BPE, "word_bpe_49k.json"])
 def test_encoding_by_cached_words_equals_encoding_whole_texts(spark, monkeypatch, file_name):
     monkeypatch.setattr(tokens, "_MAX_CACHED_WORDS", 20)
-    parts = [*" " * 6, *"\n\t\xa0 　\x85\x1ćΣ中1.", "'s", "The", "<|endoftext|>"]
+    parts = [*" " * 6, *"\n\t\xa0\u2003\u3000\x85\x1c\u0301Σ中1.", "'s", "The", "<|endoftext|>"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3_000)]
     expected = brute_force.token_ids(dict(enumerate(texts)), file_name, 7)

@@ -25,7 +25,7 @@ LABELS = "doc_id long, toxic int"
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ("You are such an idiot.", {"stupidity", "personal_attack"}),
+        ("You are such an idiot.", {"stupidity", "name_calling"}),
         ("SHUT UP, vermin", {"dismissal", "shouted_abuse", "dehumanising"}),
         ("I will hurt you", {"threat"}),
         ("sh*t, go die", {"masked_profanity", "death_wish"}),
@@ -44,7 +44,8 @@ def test_accuracies_and_correlations_are_learned_without_labels():
     recalls, false_alarms = [0.8, 0.6, 0.5, 0.4, 0.3], [0.01, 0.02, 0.01, 0.03, 0.1]
     fires = draw.random((len(is_toxic), 5)) < np.where(is_toxic[:, None], recalls, false_alarms)
     echo = fires[:, 4] & (draw.random(len(is_toxic)) < 0.95)
-    votes, counts = np.unique(np.column_stack([fires, echo]) @ 2 ** np.arange(6), return_counts=True)
+    all_votes = np.column_stack([fires, echo]) @ 2 ** np.arange(6)
+    votes, counts = np.unique(all_votes, return_counts=True)
 
     model = fit_label_model(votes, np.full(len(votes), np.nan), counts, 6)
     assert model.toxic_share == pytest.approx(0.2, abs=0.02)
