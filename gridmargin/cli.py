@@ -45,11 +45,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         spark = build_session(args.master)
         with temporary_copies(spark):
-            result = args.run(spark, args)
+            in_reading_order(args.run(spark, args)).show(args.rows, truncate=60)
     except (FileNotFoundError, FileExistsError, MissingColumnsError, ValueError) as error:
         print(f"gridmargin: {error}", file=sys.stderr)
         return 2
-    in_reading_order(result).show(args.rows, truncate=60)
     return 0
 
 
@@ -74,7 +73,8 @@ def _assess_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _exchange_limits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find how much each two hubs could trade per period, as published and at the target."""
     delivery = TextFiles.from_path(spark, args.path, LINK_FORMAT)
-    return exchange_limits(delivery, args.output, zone_list(args.hubs), args.threshold)
+    hubs = zone_list(args.hubs)
+    return exchange_limits(delivery, args.output, hubs, args.threshold, args.time_layouts)
 
 
 def _converged(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -175,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last", type=_month, metavar="YYYY-MM")
     backfill.add_argument("--redo", action="store_true", help="replace finished months too")
 
-    for reader in (assess, exports, converged, load, backfill):
+    for reader in (assess, exports, limits, converged, load, backfill):
         reader.add_argument(
             "--time-layout",
             action="append",

@@ -78,7 +78,7 @@ def time_layout_number(text: Column, layouts: Sequence[str]) -> Column:
 def _parse_layout(bare: Column, layout: str) -> Column:
     """Fields are zero-padded and hours run to 23. Those of the time of day may be left out."""
     found = list(_LAYOUT_FIELD.finditer(layout))
-    fields = {field.lastgroup: F.substring(bare, field.start() + 1, len(field[0])) for field in found}
+    fields = {each.lastgroup: F.substring(bare, each.start() + 1, len(each[0])) for each in found}
     if len(fields) < len(found) or not {"year", "month", "day"} <= fields.keys():
         raise ValueError(f"a time layout needs YYYY, MM and DD, and no field twice: {layout!r}")
     shape = _LAYOUT_FIELD.sub(lambda field: r"\d" * len(field[0]), re.escape(layout))

@@ -23,6 +23,7 @@ def exchange_limits(
     output: str | None = None,
     hubs: Sequence[str] = HOME_HUBS,
     target: float = TARGET,
+    time_layouts: Sequence[str] = (),
     link: Interconnector = HOME_LINK,
 ) -> DataFrame:
     """Write and return `exchange_limits`, with one row per MTU and ordered pair of hubs.
@@ -37,7 +38,8 @@ def exchange_limits(
     columns = {**delivery.text_format.columns, **{name: hub for hub, name in ptdfs.items()}}
     rows = replace(delivery, text_format=replace(delivery.text_format, columns=columns)).rows()
     parsed = {name: parse_number(F.col(name)) for name in ("fmax", "ram", *ptdfs.values())}
-    rows = with_costly_columns(rows, parsed | {TIME: parse_time(F.col("datetime_utc"))})
+    parsed[TIME] = parse_time(F.col("datetime_utc"), time_layouts)
+    rows = with_costly_columns(rows, parsed)
 
     exchanges = [
         record(from_hub=source, to_hub=sink, load=F.col(ptdfs[source]) - F.col(ptdfs[sink]))

@@ -87,7 +87,8 @@ def _mtu_changes(row_changes: DataFrame) -> DataFrame:
     daily = row_changes.groupBy(*ZONE_MTU, "as_of").agg(*_net_counts())
     so_far = Window.partitionBy(*ZONE_MTU).orderBy("as_of")
     n_scored, n_complying = F.sum("n_scored").over(so_far), F.sum("n_complying").over(so_far)
-    return _changes(daily.withColumn("now", F.when(n_scored > 0, n_complying == n_scored)), ZONE_MTU)
+    verdict = F.when(n_scored > 0, n_complying == n_scored)
+    return _changes(daily.withColumn("now", verdict), ZONE_MTU)
 
 
 def _changes(verdicts: DataFrame, key: list[str]) -> DataFrame:

@@ -77,7 +77,7 @@ class ScoreStore:
         """Recompute the stored scores of the zones and MTUs that revisions name, and no others.
 
         `revisions` must hold all revisions issued so far for those MTUs. Returns `changes`: each
-        revised MTU with its `n_revisions`, its published and its new score, and the `verdict_change`.
+        revised MTU with its `n_revisions`, its published and new score, and the `verdict_change`.
         """
         with temporary_copies(constraints.sparkSession):
             self._rescore(constraints, revised_versions(revisions))

@@ -5,6 +5,8 @@ An export gives that flow in a forecast row of each period. Constraint rows find
 the exact text of the time, and count once for each forecast row they find.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +58,15 @@ def assessable_constraints(exports: DataFrame, link: Interconnector = HOME_LINK)
     return as_constraints(exports, link).where(F.isnotnull(ZONE) & F.isnotnull(TIME))
 
 
-def forecasts(exports: DataFrame, link: Interconnector = HOME_LINK) -> DataFrame:
-    """The forecast rows: their file, time text, `forecast_row_id` and `forecasted_flow`."""
+def forecasts(
+    exports: DataFrame, link: Interconnector = HOME_LINK, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The forecast rows: their file, time text, `forecast_row_id`, `forecasted_flow` and `keep`."""
     return exports.where(is_forecast(link)).select(
         *EXPORT_PERIOD,
         F.col("row_id").alias("forecast_row_id"),
         canonical("fref").alias("forecasted_flow"),
+        *keep,
     )
 
 

@@ -150,8 +150,8 @@ class TextFiles:
         in a header, the first counts.
         """
         columns = self.text_format.columns
-        places = [(F.array_position("names", header) - 1).cast("int") for header in columns.values()]
-        positions = self.headers().select("file_path", F.array(*places).alias("positions"))
+        places = F.array(*(F.array_position("names", header) - 1 for header in columns.values()))
+        positions = self.headers().select("file_path", places.cast("array<int>").alias("positions"))
         data = self.lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
         bound = lookup_join(data, positions, ["file_path"], "left", spread_by="line_no")
         fields = with_costly_columns(bound, {"fields": self.text_format.split(F.col("line_text"))})

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: running feeds, and refreshing the part of a result they touched."""
+"""What the streaming jobs share: running feeds, and refreshing the results that they touch."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence

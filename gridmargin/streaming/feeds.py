@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmargin.functions.times import as_utc
 from gridmargin.operators.frames import union_all
+from gridmargin.operators.link import time_column
 from gridmargin.operators.prices import parse_prices
-from gridmargin.schema import require_inputs
+from gridmargin.schema import TIME, require_inputs
 from gridmargin.sources.constraints import CONSTRAINT_TYPES, standardized
 from gridmargin.sources.footers import footers_of
 from gridmargin.sources.links import LINK_TYPES, with_link_numbers
@@ -98,4 +100,9 @@ def price_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_
 
 def link_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> Feed:
     """Loaded rows of interconnector exports."""
-    return Feed(spark, str(path), "link_exports", LINK_TYPES, with_link_numbers, files_per_batch)
+    types = LINK_TYPES | {TIME: "timestamp"}
+    return Feed(spark, str(path), "link_exports", types, _parse_exports, files_per_batch)
+
+
+def _parse_exports(scan: DataFrame) -> DataFrame:
+    return with_link_numbers(scan).withColumn(TIME, as_utc(scan, time_column(scan)))

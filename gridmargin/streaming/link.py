@@ -1,9 +1,7 @@
 """Link margins from a feed of interconnector exports."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridmargin.functions.times import parse_time
 from gridmargin.operators.link import (
     EXPORT_PERIOD,
     assessable_constraints,
@@ -27,8 +25,7 @@ class LinkMargins(StreamingJob):
         needed = ["row_id", *EXPORT_PERIOD, *ZONE_MTU, NAME, "fmax", "ram", "link_ptdf"]
         constraints.append_as_read(assessable_constraints(link_exports).select(needed), batch)
         # A forecast whose time is unreadable has the same text as no assessable constraint.
-        timed = forecasts(link_exports).withColumn(TIME, parse_time(F.col("datetime_utc")))
-        flows.append(timed.where(F.isnotnull(TIME)), batch)
+        flows.append(forecasts(link_exports, keep=[TIME]).dropna(subset=TIME), batch)
 
         known_flows = flows.read(constraints.newest_periods).drop(TIME)
         pairs = attach_flow(constraints.read_newest(), known_flows, "inner")

@@ -50,7 +50,8 @@ def target(start: float, end: float, ratio: float) -> Row:
 
 def text_file(table: str, *lines: str) -> list[Row]:
     numbered = enumerate(lines, start=1)
-    return [(table, {"file_path": "a.csv", "line_no": n, "line_text": text}) for n, text in numbered]
+    rows = ({"file_path": "a.csv", "line_no": n, "line_text": text} for n, text in numbered)
+    return [(table, row) for row in rows]
 
 
 def write_tables(folder: Path, rows: list[Row]) -> str:

@@ -65,7 +65,8 @@ CASES = {
         ],
     ),
     "validate_domain_rows": (
-        [c(0, "A", -5), c(0, None, math.inf, "DK1\t", fmax=0), c(0, "A", 1, " ", fmax=-1, tso=None)],
+        [c(0, "A", -5), c(0, None, math.inf, "DK1\t", fmax=0)]
+        + [c(0, "A", 1, " ", fmax=-1, tso=None)],
         [(2, "a", "padded_zone,no_name,zero_fmax,bad_ram"), (3, "a", "no_zone,no_tso,bad_fmax")],
     ),
     "validate_spot_rows": (
@@ -298,11 +299,11 @@ CASES = {
         [(H0, "DK1", "SE4", 2, 20.0, "A", 112.0)],
     ),
     "load_further_columns": (
-        text_file("spot_file_lines", "MapCode\t Currency\t\tCurrency", 'DK1\t" 1,5"\t2\t3', "", "DK2")
+        text_file("spot_file_lines", "MapCode\t Unit\t\tUnit", 'DK1\t" 1,5"\t2\t3', "", "DK2")
         + text_file("link_file_lines", "ram, ram", "1,-0,surplus"),
         [
-            ("spot_file_lines", "a.csv", 2, "Currency", " 1,5", None),
-            ("spot_file_lines", "a.csv", 4, "Currency", None, None),
+            ("spot_file_lines", "a.csv", 2, "Unit", " 1,5", None),
+            ("spot_file_lines", "a.csv", 4, "Unit", None, None),
             ("link_file_lines", "a.csv", 2, " ram", "-0", 0.0),
         ],
     ),

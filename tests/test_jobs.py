@@ -366,7 +366,8 @@ def test_the_command_takes_price_groups_and_time_layouts(
 ):
     assert command(*swedish_deliveries, f"--groups={tmp_path}/groups.parquet") == 0
     n_mtus = dict(tuples_of(ResultFolder(spark, output).read("rates"), "assessment", "n_mtus"))
-    assert n_mtus == {name: 1 if "link" in name or "converged" in name else 2 for name in ASSESSMENTS}
+    with_one = ("assess_unconverged", "assess_link_with_mncc", "assess_link_without_mncc")
+    assert n_mtus == dict.fromkeys(ASSESSMENTS, 2) | dict.fromkeys(with_one, 1)
 
 
 def test_a_zone_without_a_price_group_is_reported(swedish_deliveries, command):

@@ -172,11 +172,13 @@ def test_conditions_describe_every_scored_mtu(spark, awkward_data):
         awkward_data,
         """
         SELECT zone AS bidding_zone, t AS date_time_utc, score < 0.7 AS is_failing,
-               if(bool_or(fmax > 0 AND fmax < 0.95 * usual), 'derated', 'fully rated') AS derating,
-               if(bool_or(fmax = 0), 'outage', 'all in service') AS outage
+               if(bool_or(fmax > 0 AND fmax < 0.95 * usual AND ratio = score),
+                  'derated', 'fully rated') AS derating,
+               if(avg(is_out) > max(usual_share), 'more than usual', 'usual or fewer') AS outage
         FROM scores JOIN (
             SELECT *, avg(fmax) FILTER (isfinite(fmax) AND fmax > 0)
-                      OVER (PARTITION BY zone, cnec_name) AS usual
+                      OVER (PARTITION BY zone, cnec_name) AS usual,
+                   if(fmax = 0, 1, 0) AS is_out, avg(is_out) OVER (PARTITION BY zone) AS usual_share
             FROM domain WHERE cnec_type = 'BRANCH' AND cnec_name IS NOT NULL AND t IS NOT NULL
         ) USING (zone, t) GROUP BY ALL
         """,
