@@ -25,7 +25,7 @@ from gridmargin.llm.arrays import bit_distance, majority_bits, runs, spanning_li
 from gridmargin.llm.corpus import identified_texts, without_documents
 from gridmargin.llm.grouping import components, split_crowded, store
 from gridmargin.llm.tasks import Columns, map_groups, map_partitions, map_texts, utf8
-from gridmargin.operators.skew import lookup_join
+from gridmargin.operators.skew import salted_join
 
 SHINGLE_SEED = 42
 
@@ -34,6 +34,7 @@ MAX_STEM_VARIANTS = 2**20
 
 _MIN_STEM_BITS = 10
 _STEM_STEP_BITS = 12
+_STEMS_PER_TASK = 2**21
 _STEMS = "fingerprint long, variant long, free_bits int, stem long, n_variants long"
 
 
@@ -53,13 +54,13 @@ def near_duplicate_groups(
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
 
     labels = components(ball_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    firsts = labels.join(distinct, "fingerprint").groupBy("component")
-    firsts = firsts.agg(F.min("doc_id").alias("first_id"))
-    linked = lookup_join(labels, firsts, ["component"], spread_by="fingerprint")
+    members = labels.join(distinct, "fingerprint")
+    firsts = members.groupBy("component").agg(F.min("doc_id").alias("first_id"))
+    linked = salted_join(labels, firsts, ["component"], spread_by="fingerprint")
     groups = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("first_id", "doc_id").alias("component_id")
     )
-    return lookup_join(prints, groups, ["fingerprint"], spread_by="doc_id")
+    return salted_join(prints, groups, ["fingerprint"], spread_by="doc_id")
 
 
 def drop_near_duplicates(
@@ -71,15 +72,18 @@ def drop_near_duplicates(
 
 
 def ball_links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Links `a`, `b` that connect the same distinct fingerprints as all close pairs would."""
+    """Close pairs `a`, `b`, enough to connect the distinct fingerprints as all of them would."""
     radius = math.ceil(max_distance / 2)
-    n_variants = prints.count() * len(_flips(64, radius))
+    n_prints = prints.count()
+    n_variants = n_prints * len(_flips(64, radius))
     stem_bits = max(_MIN_STEM_BITS, (4 * n_variants // MAX_STEM_VARIANTS).bit_length())
 
     def lengthen(n_bits: int, rows: DataFrame) -> DataFrame:
         return map_partitions(rows, partial(_longer_stems, radius, n_bits), _STEMS)
 
-    balls = prints.select(
+    # A few bytes of fingerprint become many rows, so tasks are sized by what they emit.
+    n_tasks = 1 + n_prints * len(_flips(stem_bits, radius)) // _STEMS_PER_TASK
+    balls = prints.repartition(n_tasks, "fingerprint").select(
         "fingerprint", F.col("fingerprint").alias("variant"), F.lit(64).alias("free_bits")
     )
     stems = split_crowded(
