@@ -6,7 +6,7 @@ through its files, or shards: `doc_id`, `shard`, `shard_offset` (the ids before
 
 Reading lengths and positions touches no ids, as they are separate columns. Reading some documents
 or a stretch of the stream skips files and row groups by their statistics, and pages by the page
-index, because both `doc_id` and `shard_offset` ascend.
+index, because `doc_id` ascends.
 """
 
 from collections.abc import Iterator
@@ -98,11 +98,16 @@ class TokenFolder:
 
     def stretch(self, start: int, end: int) -> DataFrame:
         """The parts of `documents` that lie from `start` up to `end` in the stream of all ids."""
-        documents = self.documents()
+        shards = self._folder.read("shards").withColumnRenamed("shard_start", "start")
         first = F.greatest("start", F.lit(start))
         n_tokens = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - first
-        low, high = documents.where(n_tokens > 0).agg(F.min("doc_id"), F.max("doc_id")).first()
-        return documents.where(F.col("doc_id").between(F.lit(low), F.lit(high))).select(
+
+        def spanned_by(rows: DataFrame, first_id: str, last_id: str) -> DataFrame:
+            low, high = rows.where(n_tokens > 0).agg(F.min(first_id), F.max(last_id)).first()
+            return self.documents().where(F.col("doc_id").between(F.lit(low), F.lit(high)))
+
+        in_shards = spanned_by(shards, "first_doc_id", "last_doc_id")
+        return spanned_by(in_shards, "doc_id", "doc_id").select(
             "doc_id",
             first.alias("start"),
             n_tokens.alias("n_tokens"),
