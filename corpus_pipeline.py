@@ -4,8 +4,12 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns that they were given. Null and empty texts go in the first stage;
 rows without an id, and all but one row of a repeated id, go in the second. An empty table passes
 through every stage.
+
+Run it as `spark-submit corpus_pipeline.py DATA OUTPUT`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from gridmargin.llm.packing import pack_documents
 from gridmargin.llm.quality import drop_low_quality
 from gridmargin.llm.queries import packing_encoder, read_table
 from gridmargin.llm.simhash import drop_near_duplicates
+from gridmargin.session import build_session
 from gridmargin.storage import files
 from gridmargin.storage.results import ResultFolder
 from gridmargin.storage.scratch import temporary_copies
@@ -73,3 +78,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 results.write(name, stage(spark, docs, sf_dir))
         docs = results.read(name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    args = parser.parse_args()
+    spark = build_session()
+    run(spark, args.data, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {ResultFolder(spark, args.output).read(name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
