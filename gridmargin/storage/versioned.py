@@ -120,6 +120,7 @@ class VersionedTable:
         """
         if self.has_batch(batch):
             return
+        self._compact()
         stored = set(periods) & set(self.periods)
         content = self._clustered(rows)
         if stored:
@@ -182,14 +183,16 @@ class VersionedTable:
         return routed.hint("rebalance", _PERIOD, "_writer").drop("_writer")
 
     def _add(self, content: DataFrame, batch: int | None) -> None:
-        if self.has_batch(batch):
-            return
-        # Compacting before an append, not after, leaves the newest batch readable on its own.
+        if not self.has_batch(batch):
+            self._compact()
+            self._commit(content, [], batch)
+
+    def _compact(self) -> None:
+        """Done before a change, not after, which leaves the newest batch readable on its own."""
         folders = self._manifest["periods"]
         crowded = [period for period in folders if len(folders[period]) >= MAX_FOLDERS_PER_PERIOD]
         if crowded:
             self.replace(crowded, self.read(crowded))
-        self._commit(content, [], batch)
 
     def _commit(self, content: DataFrame, replaced: Iterable[str], batch: int | None) -> None:
         folder = uuid4().hex

@@ -33,7 +33,7 @@ class LinkMargins(StreamingJob):
         if waiting.inputFiles():
             new_flows = flows.read_newest().drop(TIME)
             pairs = pairs.unionByName(attach_flow(waiting, new_flows, "inner"))
-        self.table("result").append(
+        self.table("result", key="row_id").append(
             pairs.select("row_id", "forecast_row_id", *ZONE_MTU, NAME, "mncc", "ratio_with_mncc"),
             batch,
         )

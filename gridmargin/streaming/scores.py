@@ -53,7 +53,7 @@ class DailyCompliance(StreamingJob):
         days_after = period_number("published_at", DAY) - period_number(TIME, DAY)
         is_too_late = (days_after > CUT_OFF_DAYS).eqNullSafe(True)
         margins = sound_margins(constraints)
-        self.table("too_late").append(margins.where(is_too_late), batch)
+        self.table("too_late", key="row_id").append(margins.where(is_too_late), batch)
 
         ledger = self.table("partial_scores")
         partial = margins.groupBy(ZONE_MTU).agg(
