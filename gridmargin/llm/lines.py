@@ -196,7 +196,8 @@ def _links_between_parts(
         )
     )
     kernel = partial(_link_cells, max_distance, min_similarity)
-    return map_groups(guests, "cell", kernel, "a long, b long", MAX_CELL_CHARS, "n_chars")
+    # A retried task may choose other links, so no shuffle may mix those of two attempts.
+    return store(map_groups(guests, "cell", kernel, "a long, b long", MAX_CELL_CHARS, "n_chars"))
 
 
 def _describe_lines(batch: pa.RecordBatch) -> Iterator[Columns]:
