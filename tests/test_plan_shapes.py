@@ -32,13 +32,15 @@ def n_shuffles(plan: str) -> int:
 
 def test_the_main_assessment_prunes_and_pushes_down(tables, plan_of):
     worst = scoring.worst_constraint(scoped_margins(tables.constraints), "DK1,DK2")
-    plan = plan_of(reports.compliance_rate(worst, score="ratio"))
+    plan = plan_of(worst)
     pushed = re.search(r"PushedFilters: (.*)", plan)[1]
     assert "EqualTo(tso,TSO_DK)" in pushed
     assert "EqualTo(cnec_type,BRANCH)" in pushed
     assert not re.search(r"ReadSchema: .*(shadow_price|substation|file_name)", plan)
-    assert n_shuffles(plan) == 2
-    assert "Sort" not in plan
+    # Carrying the name needs a sort within each task, but only the winning rows are shuffled.
+    assert n_shuffles(plan) == plan.count("Location: ") == 1
+    assert plan.index("partial_min_by") < plan.index("hashpartitioning")
+    assert "Sort" not in plan_of(reports.compliance_rate(worst, score="ratio"))
 
 
 def test_methods_and_reports_start_no_job(spark, tables):
