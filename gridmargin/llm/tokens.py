@@ -60,11 +60,13 @@ class TextEncoder:
             ids, bounds = cache.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], self.end_id)
             yield batch["doc_id"], pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids)
+            # Each batch reallocates the cache, and Arrow would hold on to the old blocks.
+            pa.default_memory_pool().release_unused()
 
 
 def checksums(ids: pa.ListArray) -> list[int]:
     """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    values = ids.flatten().to_numpy().astype("<u4")
+    values = ids.flatten().to_numpy().astype("<i4", copy=False)
     bounds = offsets_of(ids.value_lengths().to_numpy()).tolist()
     return [zlib.crc32(values[start:end]) for start, end in pairwise(bounds)]
 
