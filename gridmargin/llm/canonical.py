@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gridmargin.llm.arrays import positions_in
+from gridmargin.llm.arrays import mix, positions_in
 from gridmargin.llm.words import Words, word_set
 
 # The kinds of token. All but WORD are slots, which a re-parameterised question fills differently.
@@ -52,6 +52,16 @@ class Tokens(NamedTuple):
         """What must agree for two tokens to match: a word's wording, but only a slot's kind."""
         return np.where(self.kinds == WORD, self.values, self.kinds)
 
+    @property
+    def slot_pattern(self) -> np.ndarray:
+        """For each slot, how many tokens earlier its text first has that value; zero for a word."""
+        slots = np.flatnonzero(self.kinds != WORD)
+        fillings = self.values[slots] ^ mix(self.owners[slots].astype(np.uint64))
+        _, firsts, filling = np.unique(fillings, return_index=True, return_inverse=True)
+        pattern = np.zeros(len(self.kinds), np.uint64)
+        pattern[slots] = slots - slots[firsts[filling]]
+        return pattern
+
 
 def as_written(words: Words) -> Tokens:
     """Each word as a token, regardless of case and punctuation."""

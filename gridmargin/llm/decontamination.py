@@ -5,7 +5,8 @@ are hashed and joined to those of the benchmark. Windows that put an item at the
 document form an alignment, which pairs up the slots of the two. The slots are consistent if the
 document replaces each of the item's values in one way throughout, and keeps its names apart.
 
-A bit table of the benchmark's windows, of bounded size, keeps all others from leaving their task.
+A bit table of the benchmark's windows, of bounded size, keeps all others from leaving their task,
+and wording that many items share is joined only once (`benchmark_index`).
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmargin.llm import canonical
-from gridmargin.llm.arrays import SpanHasher, offsets_of
+from gridmargin.llm.arrays import SpanHasher, mix, offsets_of
+from gridmargin.llm.benchmark_index import ALIGNMENT, matching_windows
 from gridmargin.llm.corpus import identified_texts, whole_text, without_documents
 from gridmargin.llm.grouping import store
 from gridmargin.llm.tasks import Columns, map_texts
@@ -30,6 +32,7 @@ from gridmargin.operators.skew import lookup_join
 _FILTER_BITS = range(26, 30)
 
 _WINDOWS = "id long, is_template boolean, key long, position int, values array<long>"
+_ITEM_WINDOWS = f"{_WINDOWS}, kinds array<int>, n_tokens int, template long, slot_pattern long"
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,13 @@ class LeakRules:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per document and benchmark item (`item_id`, `text`) that it contains.
 
-    Gives the `coverage` of the item and `n_changed_slots`, which is zero for a verbatim copy. Items
-    with the same text go by their smallest id, and items without a text match nothing. Rows of
-    `docs` without an id are left out and a repeated id counts once, as described in `corpus`.
+    Gives the `coverage` of the item and `n_changed_slots`, which is zero for wording that the
+    benchmark has verbatim. Wording that items share is not listed for each of them: equal texts
+    and a refilled template go by the smallest id, and an instruction that many items have goes by
+    the shortest of them, unless the document has more of an item than that.
+
+    Items without a text match nothing. Rows of `docs` without an id are left out and a repeated id
+    counts once, as described in `corpus`.
     """
     return _leaks(identified_texts(docs), benchmark, rules)
 
@@ -97,38 +104,46 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFram
     items = benchmark.groupBy(whole_text().alias("text")).agg(
         F.min("item_id").cast("long").alias("id")
     )
-    schema = f"{_WINDOWS}, kinds array<int>, n_tokens int"
-    item_windows = store(map_texts(items, partial(_item_windows, rules), schema))
+    renamed = {"id": "item_id", "position": "item_position", "values": "item_values"}
+    item_windows = map_texts(items, partial(_item_windows, rules), _ITEM_WINDOWS)
+    item_windows = store(item_windows.withColumnsRenamed(renamed))
     widths = [width for (width,) in item_windows.select(F.size("kinds")).distinct().collect()]
     bit_table = texts.sparkSession.sparkContext.broadcast(_bit_table(item_windows))
     windows = map_texts(texts, partial(_document_windows, widths, bit_table), _WINDOWS)
 
-    renamed = {"id": "item_id", "position": "item_position", "values": "item_values"}
-    hits = lookup_join(
-        windows.withColumnRenamed("id", "doc_id"),
-        item_windows.withColumnsRenamed(renamed),
-        ["is_template", "key"],
-        spread_by="doc_id",
-    )
-    alignments = _alignments(hits)
+    hits = matching_windows(windows.withColumnRenamed("id", "doc_id"), item_windows)
     is_leak = (F.col("n_same") >= rules.min_same_tokens) | (F.col("coverage") >= rules.min_coverage)
+    leaks = _alignments(hits).where(F.col("is_consistent") & is_leak)
     n_changed = F.min_by("n_changed_slots", F.struct(-F.col("coverage"), "n_changed_slots"))
     return (
-        alignments.where(F.col("is_consistent") & is_leak)
-        .groupBy("doc_id", "item_id")
+        lookup_join(leaks, _whole_items(item_windows), ["digest"], "left", spread_by="doc_id")
+        .groupBy("doc_id", F.coalesce("copied_id", "item_id").alias("item_id"))
         .agg(F.max("coverage").alias("coverage"), n_changed.alias("n_changed_slots"))
     )
 
 
+def _window_digest() -> Column:
+    return F.xxhash64("template", "is_template", "n_tokens", "item_position", "key")
+
+
+def _whole_items(item_windows: DataFrame) -> DataFrame:
+    """The `digest` by which a verbatim copy tells which of its template's items it is."""
+    return (
+        item_windows.where(~F.col("is_template"))
+        .groupBy("item_id", "template", "n_tokens")
+        .agg(F.bit_xor(_window_digest()).alias("digest"))
+        .groupBy("digest")
+        .agg(F.min("item_id").alias("copied_id"))
+    )
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Sum up the matching windows of each document, item and shift between the two."""
+    """Sum up the matching windows of each alignment, under the last item that adds to it."""
     tokens = hits.select(
-        "doc_id",
+        *ALIGNMENT,
         "item_id",
-        "is_template",
-        "n_tokens",
         "item_position",
-        (F.col("position") - F.col("item_position")).alias("shift"),
+        _window_digest().alias("digest"),
         F.posexplode(F.arrays_zip("kinds", "item_values", "values")).alias("step", "token"),
     )
     kind, given, found = (F.col("token")[name] for name in ("kinds", "item_values", "values"))
@@ -142,7 +157,9 @@ def _alignments(hits: DataFrame) -> DataFrame:
     binding = F.xxhash64(given, found)
     replaced_alike = n_distinct(binding, is_slot) == n_distinct(given, is_slot)
     names_apart = n_distinct(binding, is_name) == n_distinct(found, is_name)
-    return tokens.groupBy("doc_id", "item_id", "is_template", "n_tokens", "shift").agg(
+    return tokens.groupBy(ALIGNMENT).agg(
+        F.max("item_id").alias("item_id"),
+        F.bit_xor(F.when(F.col("step") == 0, F.col("digest"))).alias("digest"),
         (F.size(F.collect_set(position)) / F.col("n_tokens")).alias("coverage"),
         n_distinct(position, given == found).alias("n_same"),
         n_distinct(position, given != found).alias("n_changed_slots"),
@@ -174,23 +191,32 @@ class _Reading:
         self.hasher = SpanHasher(self.tokens.symbols)
         self.lengths = np.bincount(self.tokens.owners, minlength=len(ids))
 
+    def telling(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The `starts` of the windows that lie within one text and are not mostly slots."""
+        owners, kinds, _ = self.tokens
+        n_words = (kinds[starts[:, None] + np.arange(width)] == canonical.WORD).sum(axis=1)
+        return starts[(2 * n_words >= width) & (owners[starts] == owners[starts + width - 1])]
+
     def windows(self, starts: np.ndarray, width: int) -> Columns:
-        """The windows at `starts` that lie within one text and are not mostly slots."""
         owners, kinds, values = self.tokens
-        members = starts[:, None] + np.arange(width)
-        is_telling = 2 * (kinds[members] == canonical.WORD).sum(axis=1) >= width
-        members = members[is_telling & (owners[starts] == owners[starts + width - 1])]
-        starts, bounds = members[:, 0], np.arange(len(members) + 1) * width
+        members = (starts[:, None] + np.arange(width)).ravel()
+        bounds = np.arange(len(starts) + 1) * width
         return {
             "id": self._ids.take(owners[starts]),
             "is_template": np.full(len(starts), self._is_template),
             "key": self.hasher.spans(starts, starts + width).view(np.int64),
             "position": starts - offsets_of(self.lengths)[owners[starts]],
-            "values": pa.ListArray.from_arrays(bounds, values[members].ravel().view(np.int64)),
-            "kinds": pa.ListArray.from_arrays(bounds, kinds[members].ravel().astype(np.int32)),
+            "values": pa.ListArray.from_arrays(bounds, values[members].view(np.int64)),
+            "kinds": pa.ListArray.from_arrays(bounds, kinds[members].astype(np.int32)),
             "n_tokens": self.lengths[owners[starts]],
         }
 
+    def digests(self) -> np.ndarray:
+        """A hash of each text's symbols, and of which of its slots have equal values."""
+        bounds = offsets_of(self.lengths)
+        hasher = SpanHasher(mix(self.tokens.symbols) + self.tokens.slot_pattern)
+        return hasher.spans(bounds[:-1], bounds[1:]).view(np.int64)
+
 
 def _readings(ids: pa.Array, texts: pa.Array) -> list[_Reading]:
     words = Words(texts.to_pylist())
@@ -198,11 +224,19 @@ def _readings(ids: pa.Array, texts: pa.Array) -> list[_Reading]:
 
 
 def _item_windows(rules: LeakRules, batch: pa.RecordBatch) -> Iterator[Columns]:
-    for reading in _readings(batch["id"], batch["text"]):
-        widths = np.minimum(reading.lengths, rules.window)[reading.tokens.owners]
+    as_written, as_template = _readings(batch["id"], batch["text"])
+    templates = as_template.digests()
+    for reading in (as_written, as_template):
+        owners, patterns = reading.tokens.owners, SpanHasher(reading.tokens.slot_pattern)
+        widths = np.minimum(reading.lengths, rules.window)[owners]
         for width in range(min(rules.min_item_tokens, rules.window), rules.window + 1):
             starts = np.flatnonzero(widths == width)
-            yield reading.windows(starts[starts + width <= len(widths)], width)
+            starts = reading.telling(starts[starts + width <= len(widths)], width)
+            yield {
+                **reading.windows(starts, width),
+                "template": templates[owners[starts]],
+                "slot_pattern": patterns.spans(starts, starts + width).view(np.int64),
+            }
 
 
 def _document_windows(
@@ -213,4 +247,5 @@ def _document_windows(
     for reading in _readings(batch["doc_id"], batch["text"]):
         for width in widths:
             slots = (reading.hasher.windows(width) >> (64 - n_bits)).view(np.int64)
-            yield reading.windows(np.flatnonzero(table[slots >> 3] >> (slots & 7) & 1), width)
+            starts = np.flatnonzero(table[slots >> 3] >> (slots & 7) & 1)
+            yield reading.windows(reading.telling(starts, width), width)

@@ -1,8 +1,10 @@
 """Benchmark leaks, verbatim and re-parameterised. The questions are made up for the tests."""
 
+from itertools import product
+
 import pytest
 
-from gridmargin.llm import canonical, queries
+from gridmargin.llm import benchmark_index, canonical, queries
 from gridmargin.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from gridmargin.llm.words import Words
 from tests.builders import frame
@@ -17,6 +19,7 @@ ORIGINAL = {"a": "Tom", "a2": "Tom", "b": "Ann", "x": 12, "y": 5, "y2": 5, "unit
 REFILLED = {"a": "Mary Jo", "a2": "Mary Jo", "b": "Li", "x": "1,200.5", "y": "twenty-one"}
 REFILLED |= {"y2": "twenty-one", "unit": "miles"}
 ITEM = QUESTION.format(**ORIGINAL)
+INSTRUCTION = "read the question below with care and then give the one answer that fits it best"
 
 
 def as_benchmark(spark, rows):
@@ -59,6 +62,51 @@ def test_what_counts_as_a_leak(spark):
     ]
 
 
+def test_items_of_one_template_are_matched_as_one(spark):
+    fillings = product(["Tom", "Sue", "Mary Ann"], range(10, 20), range(1, 9))
+    items = [
+        QUESTION.format(**ORIGINAL | {"a": a, "a2": a, "x": x, "y": y, "y2": y})
+        for a, x, y in fillings
+    ]
+    # The same words, but the last name is a third person's, so this is a template of its own.
+    items.append(QUESTION.format(**ORIGINAL | {"a2": "Omar"}))
+    refilled = REFILLED | {"a": "Zoe", "a2": "Zoe"}
+    texts = [QUESTION.format(**refilled), QUESTION.format(**refilled | {"a2": "Kim"}), items[157]]
+    found = tuples_of(find_leaks(as_docs(spark, texts), as_benchmark(spark, [*enumerate(items)])))
+    assert [leak for leak in found if leak[0] < 2] == [(0, 0, 1.0, 10), (1, 240, 1.0, 10)]
+    assert [leak for leak in found if leak[::2] == (2, 1.0)] == [(2, 0, 1.0, 5), (2, 157, 1.0, 0)]
+
+
+@pytest.mark.usefixtures("size_limits")
+def test_a_shared_instruction_is_matched_once_and_loses_no_leak(spark, monkeypatch):
+    questions = [prose(100 + n, 12 if n == 17 else 20) for n in range(40)]
+    items = [f"task {n}: {INSTRUCTION} {question}" for n, question in enumerate(questions)]
+    benchmark = as_benchmark(spark, [*enumerate(items)])
+    # One window of the instruction and one of the question: too little apart, a leak together.
+    two_windows = [*range(4, 12), *range(25, 33)]
+    texts = [
+        f"{prose(1, 9)} {INSTRUCTION} {prose(2, 9)}",
+        f"{prose(3, 9)} {items[30]}",
+        items[31].replace("31", "77"),
+        " ".join(word if n in two_windows else "x" for n, word in enumerate(items[5].split())),
+        " ".join(INSTRUCTION.split()[:9]),
+    ]
+    docs = as_docs(spark, texts)
+    columns = ("item_id", "coverage", "n_changed_slots", "n_items")
+    found = by_id(flag_contaminated(docs, benchmark), *columns)
+    assert found == {
+        0: (17, len(INSTRUCTION.split()) / len(items[17].split()), 0, 1),
+        1: (30, 1.0, 0, 2),
+        2: (31, 1.0, 1, 2),
+        3: (5, len(two_windows) / len(items[5].split()), 0, 1),
+        4: (None, None, None, 0),
+    }
+
+    monkeypatch.setattr(benchmark_index, "MAX_RARE_PLACES", len(items))
+    item_by_item = by_id(flag_contaminated(docs, benchmark), *columns[:3])
+    assert item_by_item == {doc_id: best[:3] for doc_id, best in found.items()}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     benchmark = as_benchmark(spark, [(None, PASSAGE), (1, None), (1, None)])
     kept = drop_contaminated(odd_docs, benchmark)
