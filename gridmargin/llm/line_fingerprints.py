@@ -1,0 +1,72 @@
+"""Two SimHash fingerprints of a line, either of which can lead to a similar line.
+
+Each bit is the sign of a sum of votes by the line's distinct character grams. In the plain
+fingerprint every gram has an equal vote on every bit. Most sums are then close to zero, and one
+typo in 70 characters flips about seven bits.
+
+In the weighted one, a gram votes on a few bits only and with heavy-tailed weights, as in Li, "Very
+Sparse Stable Random Projections" (2007). A sum then rests on a few grams, which an edit seldom
+touches. As long lines of one language share most of their grams, a fixed share of longer grams,
+the landmarks, outvotes the others; a short line rarely has one.
+"""
+
+import numpy as np
+
+from gridmargin.llm.arrays import SpanHasher, majority_bits, mix, runs
+from gridmargin.llm.words import code_points
+
+GRAM_CHARS = 4
+LANDMARK_CHARS = 12
+GRAMS_PER_LANDMARK = 256
+
+# Longer lines come to hold most grams of their language, so that their plain fingerprints agree.
+MAX_PLAIN_CHARS = 2**14
+
+# A vote takes 21 bits of its gram's hash: six choose the bit, and the rest one of these weights.
+_VOTES_PER_GRAM = 3
+_WEIGHTS = 1 / np.square(np.square(np.arange(1.0, 2**14 + 1)))
+_SIGNED_WEIGHTS = np.concatenate([_WEIGHTS, -_WEIGHTS])
+_LANDMARK_WEIGHT = 2.0**64
+
+
+def fingerprints(forms: list[str]) -> np.ndarray:
+    """One row per form, with its plain and its weighted fingerprint.
+
+    A bit on which no gram has a weighted vote is taken from the plain fingerprint. A form beyond
+    `MAX_PLAIN_CHARS` has its weighted fingerprint in both places.
+    """
+    padding = " " * (GRAM_CHARS - 1)
+    hasher = SpanHasher(code_points(padding.join(["", *forms, ""])))
+    tags = np.arange(len(forms) + 1, dtype=np.uint64) << 32
+    lengths = np.array([len(form) for form in forms], np.int64)
+    owners = np.repeat(tags[:-1], lengths + len(padding))
+    grams = _distinct(owners | hasher.windows(GRAM_CHARS) >> 32, tags)
+
+    long_grams = hasher.windows(LANDMARK_CHARS)
+    starts = np.flatnonzero(long_grams < 2**64 // GRAMS_PER_LANDMARK)
+    starts = starts[owners[starts] == owners[starts + LANDMARK_CHARS - GRAM_CHARS]]
+    landmarks = _distinct(owners[starts] | long_grams[starts] & 0xFFFFFFFF, tags)
+
+    plain = majority_bits(*grams)
+    sums = _weighted_sums(*grams) + _LANDMARK_WEIGHT * _weighted_sums(*landmarks)
+    ones, ties = np.packbits([sums > 0, sums == 0], axis=1, bitorder="little").view("<i8")
+    weighted = ones | (ties & plain)
+    return np.column_stack([np.where(lengths > MAX_PLAIN_CHARS, weighted, plain), weighted])
+
+
+def _distinct(tagged: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each form's distinct grams and their number, from grams tagged by form."""
+    tagged = np.sort(tagged)
+    distinct = tagged[runs(tagged)[0]]
+    return mix(distinct << 32), np.diff(np.searchsorted(distinct, tags))
+
+
+def _weighted_sums(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each run of `counts` hashes, the 64 sums of their weighted votes."""
+    sums = np.zeros(64 * len(counts))
+    first_bits = np.repeat(np.arange(0, len(sums), 64), counts)
+    for vote in range(_VOTES_PER_GRAM):
+        choices = hashes.view(np.int64) >> (21 * vote)
+        weights = _SIGNED_WEIGHTS.take((choices >> 6) & 0x7FFF)
+        sums += np.bincount(first_bits | (choices & 63), weights, len(sums))
+    return sums

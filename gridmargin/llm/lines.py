@@ -2,8 +2,8 @@
 
 1. Each line is reduced to its form: its words in lower case, without punctuation. Lines with the
    same form are merged at once, so boilerplate counts as one form however often it occurs.
-2. Each form gets a SimHash of its character 4-grams. Forms whose fingerprints are connected through
-   pigeonhole blocks make up a family.
+2. Each form gets two SimHashes of its character grams (`line_fingerprints`). Forms whose
+   fingerprints are connected through pigeonhole blocks make up a family, and a form can be in two.
 3. Two forms are linked if their fingerprints are close and their edit similarity is high. The few
    pairs that hold a family together are verified first, which settles a family of near copies in
    linear time. Only where that leaves it in parts are other pairs tried, between the parts.
@@ -19,30 +19,31 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.llm.arrays import SpanHasher, bit_distance, expand, majority_bits, mix, runs
+from gridmargin.llm.arrays import bit_distance, expand, runs
 from gridmargin.llm.corpus import identified_texts, one_row_per_id, whole_text
 from gridmargin.llm.edit_distance import are_similar
 from gridmargin.llm.grouping import components, store
+from gridmargin.llm.line_fingerprints import fingerprints
 from gridmargin.llm.pigeonhole import block_links
 from gridmargin.llm.tasks import Columns, int_lists, map_groups, map_texts
-from gridmargin.llm.words import Words, code_points
+from gridmargin.llm.words import Words
 from gridmargin.operators.frames import with_costly_columns
 from gridmargin.operators.skew import lookup_join, salted_join
 
-GRAM_CHARS = 4
-
 # A family with more characters than this is divided into cells, which are compared separately.
 MAX_CELL_CHARS = 2**17
 
+_LINES = "doc_id long, line int, is_blank boolean, high long, low long, plain long, weighted long"
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.9
 ) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first, by `doc_id` and position.
 
-    Two lines are linked if their fingerprints differ in at most `max_distance` bits and the edit
+    Two lines are linked if a fingerprint of each differ in at most `max_distance` bits and the edit
     distance of their forms is at most `1 - min_similarity` of the longer one. An edit moves the
-    fingerprint of a short line more, so those are mostly linked only when their forms are equal.
+    fingerprints of a short line more, so below about 40 characters mostly equal forms are linked.
 
     Returns per document `n_lines`, `n_removed` and the remaining `text`. Lines end at a line feed;
     those without a letter or digit always stay, and null and empty texts are one such line. Rows
@@ -67,17 +68,6 @@ def drop_repeated_lines(
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def fingerprints(forms: list[str]) -> np.ndarray:
-    """The SimHash of each form's distinct character grams, so that common grams weigh no more."""
-    padding = " " * (GRAM_CHARS - 1)
-    grams = SpanHasher(code_points(padding.join(["", *forms, ""]))).windows(GRAM_CHARS)
-    owners = np.arange(len(forms) + 1, dtype=np.uint64) << 32
-    tagged = np.repeat(owners[:-1], [len(form) + len(padding) for form in forms]) | grams >> 32
-    tagged.sort()
-    distinct = tagged[runs(tagged)[0]]
-    return majority_bits(mix(distinct << 32), np.diff(np.searchsorted(distinct, owners)))
-
-
 def _with_kept_lines(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
     """Each `row` with its `lines`, the numbers of those `kept`, and their `text`."""
     rows = docs.select(
@@ -93,18 +83,19 @@ def _with_kept_lines(docs: DataFrame, max_distance: int, min_similarity: float)
 
 def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
     """Per document, the numbers of the lines `kept`, and whether it still `has_words`."""
-    schema = "doc_id long, line int, is_blank boolean, high long, low long, fingerprint long"
-    lines = store(map_texts(texts, _describe_lines, schema))
+    lines = store(map_texts(texts, _describe_lines, _LINES))
     forms = store(
         lines.where(~F.col("is_blank"))
-        .groupBy("high", "low", "fingerprint")
+        .groupBy("high", "low", "plain", "weighted")
         .agg(F.min(F.struct("doc_id", "line")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("form_id"), "fingerprint", "first.*")
+        .select(F.monotonically_increasing_id().alias("form_id"), "plain", "weighted", "first.*")
     )
-    prints = store(forms.groupBy("fingerprint").count())
+    each_print = F.explode(F.array_distinct(F.array("plain", "weighted"))).alias("fingerprint")
+    printed = forms.select("form_id", "doc_id", "line", each_print)
+    prints = store(printed.groupBy("fingerprint").count())
     shared = prints.where(F.col("count") > 1).selectExpr("fingerprint AS a", "fingerprint AS b")
     print_links = store(block_links(prints, max_distance).unionByName(shared))
-    relatives = _relatives(texts, forms, components(print_links))
+    relatives = _relatives(texts, printed, components(print_links))
     parts = components(_verified_links(relatives, print_links, min_similarity))
     bridges = _links_between_parts(relatives, parts, max_distance, min_similarity)
     groups = components(bridges.unionByName(parts.selectExpr("component AS a", "node AS b")))
@@ -131,7 +122,7 @@ def _relatives(texts: DataFrame, forms: DataFrame, families: DataFrame) -> DataF
     """The forms that share their `family` with another, each with its text as `form`."""
     families = families.selectExpr("node AS fingerprint", "component AS family")
     members = store(lookup_join(forms, families, ["fingerprint"], spread_by="form_id"))
-    wanted = members.groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
+    wanted = members.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     sources = lookup_join(texts, wanted, ["doc_id"], spread_by="doc_id")
     spelled = map_texts(sources, _forms, "doc_id long, line int, form string")
     return store(members.join(spelled, ["doc_id", "line"]))
@@ -205,13 +196,15 @@ def _describe_lines(batch: pa.RecordBatch) -> Iterator[Columns]:
     documents, numbers = expand(np.array([len(lines) for lines in split]))
     forms = Words([line for lines in split for line in lines]).normal_forms()
     digests = b"".join([xxhash.xxh3_128_digest(form.encode()) for form in forms])
+    plain, weighted = fingerprints(forms).T
     yield {
         "doc_id": batch["doc_id"].take(documents),
         "line": numbers,
         "is_blank": [not form for form in forms],
         "high": np.frombuffer(digests, np.int64)[0::2],
         "low": np.frombuffer(digests, np.int64)[1::2],
-        "fingerprint": fingerprints(forms),
+        "plain": plain,
+        "weighted": weighted,
     }
 
 

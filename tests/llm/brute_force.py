@@ -7,12 +7,12 @@ import struct
 import unicodedata
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import xxhash
 from tokenizers import Tokenizer
 
-from gridmargin.llm.lines import fingerprints
+from gridmargin.llm.line_fingerprints import fingerprints
 
 Texts = dict[int, str | None]
 
@@ -100,6 +100,10 @@ def bit_distance(left: int, right: int) -> int:
     return ((left ^ right) % 2**64).bit_count()
 
 
+def closest_distance(left: list[int], right: list[int]) -> int:
+    return min(bit_distance(*pair) for pair in product(left, right))
+
+
 def smallest_reachable(nodes: list, are_linked) -> dict:
     """Each node with the smallest node that a chain of links leads to."""
     labels = {node: node for node in nodes}
@@ -130,7 +134,7 @@ def without_repeated_lines(texts: Texts, max_distance: int, min_similarity: floa
     prints = dict(zip(forms, fingerprints(forms).tolist()))
 
     def are_linked(left: str, right: str) -> bool:
-        if bit_distance(prints[left], prints[right]) > max_distance:
+        if closest_distance(prints[left], prints[right]) > max_distance:
             return False
         return 1 - edit_distance(left, right) / max(len(left), len(right)) >= min_similarity - 1e-12
 

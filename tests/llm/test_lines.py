@@ -1,12 +1,16 @@
 """Fuzzy line dedup against comparing every pair of lines."""
 
+import random
+from itertools import combinations
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from gridmargin.llm import lines, queries
 from gridmargin.llm.edit_distance import are_similar, edit_distance
-from gridmargin.llm.lines import drop_repeated_lines, fingerprints, remove_repeated_lines
+from gridmargin.llm.line_fingerprints import fingerprints
+from gridmargin.llm.lines import drop_repeated_lines, remove_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, as_docs, by_id, prose, stored_texts, with_typo
 
@@ -35,20 +39,34 @@ def test_very_long_lines_are_compared_whole():
     assert not are_similar(line, line[::-1], 0.9)
 
 
-def test_most_typos_in_a_long_line_leave_its_fingerprint_close():
-    originals = [prose(seed, 60) for seed in range(200)]
+@pytest.mark.parametrize(("n_words", "share"), [(12, 0.35), (30, 0.85), (60, 0.95)])
+def test_a_typo_mostly_leaves_the_fingerprint_close(n_words, share):
+    originals = [prose(seed, n_words) for seed in range(400)]
     edited = [with_typo(line, seed) for seed, line in enumerate(originals)]
     pairs = zip(fingerprints(originals).tolist(), fingerprints(edited).tolist())
-    assert sum(brute_force.bit_distance(*pair) <= 3 for pair in pairs) > 100
+    assert sum(brute_force.closest_distance(*pair) <= 3 for pair in pairs) > share * len(originals)
+
+
+@pytest.mark.parametrize("n_words", [3, 40, 20_000])
+def test_unrelated_lines_of_one_vocabulary_are_far_apart(n_words):
+    vocabulary, draw = prose(1, 300).split(), random.Random(0)
+    prints = fingerprints([" ".join(draw.choices(vocabulary, k=n_words)) for _ in range(12)])
+    pairs = combinations(prints.tolist(), 2)
+    assert min(brute_force.closest_distance(*pair) for pair in pairs) > 10
+
+
+@given(st.lists(short_texts, max_size=8))
+def test_a_fingerprint_does_not_depend_on_its_neighbours(forms):
+    assert fingerprints(forms).tolist() == [fingerprints([form])[0].tolist() for form in forms]
 
 
 @pytest.mark.parametrize("max_cell_chars", [lines.MAX_CELL_CHARS, 1_000])
 def test_one_line_of_each_connected_group_stays(spark, monkeypatch, max_cell_chars):
     monkeypatch.setattr(lines, "MAX_CELL_CHARS", max_cell_chars)
     first, second = prose(1, 20), prose(2, 20)
-    # The same grams in another order give the same fingerprint, but fail the edit check.
+    # The same grams in another order give the same plain fingerprint, but fail the edit check.
     twins = [f"the {first} the {second} the", f"the {second} the {first} the"]
-    assert len(set(fingerprints(twins))) == 1
+    assert len(set(fingerprints(twins)[:, 0])) == 1
     variants = [with_typo(twins[seed % 2], seed) for seed in range(30)] + twins
     texts = {n: f"{prose(10 + n, 5)}\n{variant}" for n, variant in enumerate(variants)}
 
