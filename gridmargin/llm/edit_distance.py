@@ -13,7 +13,7 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     allowed, excess = int((1 - min_similarity) * len(right) + 1e-9), len(right) - len(left)
     if excess > allowed:
         return False
-    if _upper_bound(left, right) <= allowed:
+    if _upper_bound(left, right, allowed) <= allowed:
         return True
     # Distances never fall along a diagonal of their table, so most unlike texts fail early on it.
     lengths = sorted({min(2 * allowed, len(left)), len(left)})
@@ -40,11 +40,11 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
-def _upper_bound(left: str, right: str) -> int:
-    """The cost of an alignment that divides both texts at wordings which they share."""
+def _upper_bound(left: str, right: str, enough: int = 0) -> int:
+    """The cost of an alignment that divides both texts at shared wordings, unless low `enough`."""
     left, right = _without_common_start(left, right)
     left, right = _without_common_start(left[::-1], right[::-1])
-    if len(left) >= 3 * _PROBE_CHARS:
+    if len(left) >= 3 * _PROBE_CHARS and max(len(left), len(right)) > enough:
         for cut in (len(left) // 2, len(left) // 3, 2 * len(left) // 3):
             probe = left[cut : cut + _PROBE_CHARS]
             found = {right.find(probe, cut), right.rfind(probe, 0, cut + _PROBE_CHARS)} - {-1}
@@ -55,6 +55,11 @@ def _upper_bound(left: str, right: str) -> int:
 
 
 def _without_common_start(left: str, right: str) -> tuple[str, str]:
-    n = min(len(left), len(right))
-    n_equal = int(np.append(code_points(left[:n]) != code_points(right[:n]), True).argmax())
+    n_equal, at_most = 0, min(len(left), len(right))
+    while n_equal < at_most:
+        middle = (n_equal + at_most + 1) // 2
+        if left.startswith(right[n_equal:middle], n_equal):
+            n_equal = middle
+        else:
+            at_most = middle - 1
     return left[n_equal:], right[n_equal:]

@@ -94,7 +94,8 @@ def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float) -> D
     printed = forms.select("form_id", "doc_id", "line", each_print)
     prints = store(printed.groupBy("fingerprint").count())
     shared = prints.where(F.col("count") > 1).selectExpr("fingerprint AS a", "fingerprint AS b")
-    print_links = store(block_links(prints, max_distance).unionByName(shared))
+    # A pair is found in up to every block. Links are stored first, as a retry may choose others.
+    print_links = store(store(block_links(prints, max_distance)).distinct().unionByName(shared))
     relatives = _relatives(texts, printed, components(print_links))
     parts = components(_verified_links(relatives, print_links, min_similarity))
     bridges = _links_between_parts(relatives, parts, max_distance, min_similarity)

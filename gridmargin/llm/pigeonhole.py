@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.llm.arrays import bit_distance, mix, spanning_links
+from gridmargin.llm.arrays import bit_distance, mix, runs, spanning_links
 from gridmargin.llm.grouping import split_crowded
 from gridmargin.llm.tasks import Columns, map_groups
 
@@ -55,11 +55,10 @@ def _blocks(level: int, n_blocks: int) -> list[int]:
 def _close_fingerprints(max_distance: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     buckets, prints = batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy()
     left, right = [prints[:0]], [prints[:0]]
-    for shift in range(1, len(prints)):
-        in_one_bucket = buckets[:-shift] == buckets[shift:]
-        if not in_one_bucket.any():
-            break
-        is_close = in_one_bucket & (bit_distance(prints[:-shift], prints[shift:]) <= max_distance)
-        left.append(prints[:-shift][is_close])
-        right.append(prints[shift:][is_close])
-    yield dict(zip("ab", spanning_links(np.concatenate(left), np.concatenate(right))))
+    for shift in range(1, runs(buckets)[1].max()):
+        close = np.flatnonzero(bit_distance(prints[:-shift], prints[shift:]) <= max_distance)
+        close = close[buckets[close] == buckets[close + shift]]
+        left.append(prints[close])
+        right.append(prints[close + shift])
+    links = spanning_links(np.concatenate(left), np.concatenate(right))
+    yield {"a": np.minimum(*links), "b": np.maximum(*links)}
