@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from gridmargin.llm.arrays import offsets_of
 from gridmargin.llm.words import code_points
 
 _PROBE_CHARS = 16
@@ -40,6 +41,35 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def edit_distances(text: str, others: list[str]) -> np.ndarray:
+    """`edit_distance` to each of `others` at once, their columns being parted by a spare bit."""
+    codes = code_points("".join([f"{other} " for other in others]))
+    bounds = offsets_of([len(other) + 1 for other in others])
+    is_row = np.ones(len(codes), bool)
+    is_row[bounds[1:] - 1] = False
+    places = {char: _as_bits((codes == ord(char)) & is_row) for char in set(text)}
+    all_rows, first_rows = _as_bits(is_row), _as_bits(~is_row) << 1 | 1
+    rises, falls = all_rows, 0
+    for char in text:
+        matches = places[char]
+        unchanged = (((matches & rises) + rises) ^ rises) | matches | falls
+        grew = (falls | (all_rows ^ (unchanged | rises))) << 1 | first_rows
+        shrank = (rises & unchanged) << 1
+        rises = (shrank | (all_rows ^ (unchanged | grew))) & all_rows
+        falls = grew & unchanged & all_rows
+    steps = _as_flags(rises, len(codes)) - _as_flags(falls, len(codes))
+    return len(text) + np.add.reduceat(steps, bounds[:-1], dtype=np.int64)
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little"), "little")
+
+
+def _as_flags(bits: int, count: int) -> np.ndarray:
+    packed = np.frombuffer(bits.to_bytes(count // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(packed, count=count, bitorder="little").view(np.int8)
+
+
 def _upper_bound(left: str, right: str, enough: int = 0) -> int:
     """The cost of an alignment that divides both texts at shared wordings, unless low `enough`."""
     left, right = _without_common_start(left, right)

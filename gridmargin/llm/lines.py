@@ -2,78 +2,72 @@
 
 1. Each line is reduced to its form: its words in lower case, without punctuation. Lines with the
    same form are merged at once, so boilerplate counts as one form however often it occurs.
-2. Each form gets two SimHashes of its character grams (`line_fingerprints`). Forms whose
-   fingerprints are connected through pigeonhole blocks make up a family, and a form can be in two.
-3. Two forms are linked if their fingerprints are close and their edit similarity is high. The few
-   pairs that hold a family together are verified first, which settles a family of near copies in
-   linear time. Only where that leaves it in parts are other pairs tried, between the parts.
+2. The forms are divided by length into cells of bounded size. Each form also visits the later cells
+   that hold a length to which it could be similar.
+3. In a cell, an index of pigeonhole pieces (`piece_index`) finds every pair that can be similar.
+   Those that are not connected yet are linked if their edit similarity is high.
 4. Of each connected group of forms, the earliest occurrence stays.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.llm.arrays import bit_distance, expand, runs
+from gridmargin.llm.arrays import expand, offsets_of, runs
 from gridmargin.llm.corpus import identified_texts, one_row_per_id, whole_text
-from gridmargin.llm.edit_distance import are_similar
 from gridmargin.llm.grouping import components, store
-from gridmargin.llm.line_fingerprints import fingerprints
-from gridmargin.llm.pigeonhole import block_links
-from gridmargin.llm.tasks import Columns, int_lists, map_groups, map_texts
+from gridmargin.llm.piece_index import PieceIndex, allowed_edits
+from gridmargin.llm.tasks import Columns, map_partitions, map_texts
 from gridmargin.llm.words import Words
 from gridmargin.operators.frames import with_costly_columns
-from gridmargin.operators.skew import lookup_join, salted_join
 
-# A family with more characters than this is divided into cells, which are compared separately.
-MAX_CELL_CHARS = 2**17
+# About the most characters that one task indexes.
+MAX_CELL_CHARS = 2**25
 
-_LINES = "doc_id long, line int, is_blank boolean, high long, low long, plain long, weighted long"
+# A form visits so many cells per shuffle, which bounds the disk in use and the rows of a task.
+_VISITS_PER_PASS = 4
 
 
-def remove_repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.9
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first, by `doc_id` and position.
 
-    Two lines are linked if a fingerprint of each differ in at most `max_distance` bits and the edit
-    distance of their forms is at most `1 - min_similarity` of the longer one. An edit moves the
-    fingerprints of a short line more, so below about 40 characters mostly equal forms are linked.
+    Two lines are linked exactly if the edit distance of their forms is at most `1 - min_similarity`
+    of the longer one.
 
     Returns per document `n_lines`, `n_removed` and the remaining `text`. Lines end at a line feed;
     those without a letter or digit always stay, and null and empty texts are one such line. Rows
     without an id are left out and a repeated id counts once, as described in `corpus`.
     """
-    rows = _with_kept_lines(identified_texts(docs), max_distance, min_similarity)
+    rows = _with_kept_lines(identified_texts(docs), min_similarity)
     n_lines = F.size("lines").cast("long")
     return rows.select(
         "doc_id", n_lines.alias("n_lines"), (n_lines - F.size("kept")).alias("n_removed"), "text"
     )
 
 
-def drop_repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.9
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
     """The rows of `docs`, with the text that `remove_repeated_lines` leaves of each.
 
     A document that loses all its lines with a letter or digit is dropped.
     """
-    rows = _with_kept_lines(one_row_per_id(docs), max_distance, min_similarity)
+    rows = _with_kept_lines(one_row_per_id(docs), min_similarity)
     rows = rows.where(F.col("has_words") | (F.size("kept") == F.size("lines")))
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _with_kept_lines(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _with_kept_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
     """Each `row` with its `lines`, the numbers of those `kept`, and their `text`."""
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     rows = docs.select(
         F.col("doc_id").cast("long"), whole_text().alias("text"), F.struct("*").alias("row")
     )
-    kept = _kept_lines(rows.select("doc_id", "text"), max_distance, min_similarity)
+    kept = _kept_lines(rows.select("doc_id", "text"), min_similarity)
     # Line numbers compress so well that Spark would take far too many for small, and broadcast.
     rows = rows.select("doc_id", "row").join(kept.hint("merge"), "doc_id")
     rows = with_costly_columns(rows, {"lines": F.split(whole_text("row.text"), "\n")})
@@ -81,28 +75,20 @@ def _with_kept_lines(docs: DataFrame, max_distance: int, min_similarity: float)
     return rows.withColumn("text", F.array_join(remaining, "\n"))
 
 
-def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _kept_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     """Per document, the numbers of the lines `kept`, and whether it still `has_words`."""
-    lines = store(map_texts(texts, _describe_lines, _LINES))
-    forms = store(
-        lines.where(~F.col("is_blank"))
-        .groupBy("high", "low", "plain", "weighted")
-        .agg(F.min(F.struct("doc_id", "line")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("form_id"), "plain", "weighted", "first.*")
+    place, is_blank = F.struct("doc_id", "line"), F.col("form") == ""
+    lines = store(
+        map_texts(texts, _describe_lines, "doc_id long, line int, form string")
+        .groupBy("form", F.when(is_blank, place).alias("blank_place"))
+        .agg(F.min(place).alias("first"))
+        .select(F.monotonically_increasing_id().alias("form_id"), "form", "first.*")
+        .withColumns({"is_blank": is_blank, "n_chars": F.length("form")})
     )
-    each_print = F.explode(F.array_distinct(F.array("plain", "weighted"))).alias("fingerprint")
-    printed = forms.select("form_id", "doc_id", "line", each_print)
-    prints = store(printed.groupBy("fingerprint").count())
-    shared = prints.where(F.col("count") > 1).selectExpr("fingerprint AS a", "fingerprint AS b")
-    # A pair is found in up to every block. Links are stored first, as a retry may choose others.
-    print_links = store(store(block_links(prints, max_distance)).distinct().unionByName(shared))
-    relatives = _relatives(texts, printed, components(print_links))
-    parts = components(_verified_links(relatives, print_links, min_similarity))
-    bridges = _links_between_parts(relatives, parts, max_distance, min_similarity)
-    groups = components(bridges.unionByName(parts.selectExpr("component AS a", "node AS b")))
-
-    place = F.struct("doc_id", "line")
-    grouped = relatives.join(groups, F.col("form_id") == F.col("node"))
+    forms = lines.where(~F.col("is_blank"))
+    groups = components(_similar_links(forms, min_similarity))
+
+    grouped = forms.join(groups, F.col("form_id") == F.col("node"))
     earliest = grouped.groupBy("component").agg(F.min(place).alias("first")).select("first.*")
     ungrouped = forms.join(groups, F.col("form_id") == F.col("node"), "left_anti")
     worded = ungrouped.select("doc_id", "line").unionByName(earliest)
@@ -119,129 +105,69 @@ def _kept_lines(texts: DataFrame, max_distance: int, min_similarity: float) -> D
     )
 
 
-def _relatives(texts: DataFrame, forms: DataFrame, families: DataFrame) -> DataFrame:
-    """The forms that share their `family` with another, each with its text as `form`."""
-    families = families.selectExpr("node AS fingerprint", "component AS family")
-    members = store(lookup_join(forms, families, ["fingerprint"], spread_by="form_id"))
-    wanted = members.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    sources = lookup_join(texts, wanted, ["doc_id"], spread_by="doc_id")
-    spelled = map_texts(sources, _forms, "doc_id long, line int, form string")
-    return store(members.join(spelled, ["doc_id", "line"]))
-
-
-def _verified_links(
-    relatives: DataFrame, print_links: DataFrame, min_similarity: float
-) -> DataFrame:
-    """Those that pass of the pairs `a`, `b` of form ids that hold the families together.
-
-    Each fingerprint has one form as its head. That is paired with each form of the fingerprint, and
-    with the heads of the fingerprints linked to it.
-    """
-    first = F.min_by(F.struct("form_id", "form"), F.struct("doc_id", "line"))
-    heads = store(relatives.groupBy("fingerprint").agg(first.alias("head")))
-    linked_heads = print_links.join(heads, F.col("b") == F.col("fingerprint"))
-    candidates = relatives.select("fingerprint", "form_id", "form").unionByName(
-        linked_heads.select(F.col("a").alias("fingerprint"), "head.*")
-    )
-    pairs = salted_join(candidates, heads, ["fingerprint"], spread_by="form_id").selectExpr(
-        "head.form_id AS a", "form_id AS b", "head.form AS other", "form"
-    )
-    return map_texts(pairs, partial(_similar_pairs, min_similarity), "a long, b long", "form")
-
-
-def _links_between_parts(
-    relatives: DataFrame, parts: DataFrame, max_distance: int, min_similarity: float
-) -> DataFrame:
-    """Links `a`, `b` that join all parts of a family between which any pair of forms passes.
-
-    A large family is spread over cells. Its largest part stays put and the other forms visit every
-    cell, so each pair from two different parts meets somewhere.
-    """
-    rooted = store(
-        relatives.join(parts, F.col("form_id") == F.col("node"), "left").select(
-            "family", F.coalesce("component", "form_id").alias("root"), "fingerprint", "form"
-        )
-    )
-    broken_families = (
-        rooted.groupBy("family", "root")
-        .agg(F.sum(F.length("form")).alias("n_chars"))
-        .groupBy("family")
-        .agg(
-            F.count("*").alias("n_parts"),
-            F.ceil(F.sum("n_chars") / MAX_CELL_CHARS).alias("n_cells"),
-            F.max_by("root", "n_chars").alias("largest"),
-        )
-        .where(F.col("n_parts") > 1)
-    )
-    home, every_cell = 1 + F.pmod(F.xxhash64("form"), "n_cells"), F.sequence(F.lit(1), "n_cells")
-    cells = F.when(F.col("root") == F.col("largest"), F.array(home)).otherwise(every_cell)
-    guests = (
-        lookup_join(rooted, broken_families, ["family"], spread_by="form")
-        .withColumn("number", F.explode(cells))
-        .select(
-            F.xxhash64("family", "number").alias("cell"),
-            (F.col("number") == home).alias("is_home"),
-            F.length("form").alias("n_chars"),
-            "root",
-            "fingerprint",
-            "form",
+def _similar_links(forms: DataFrame, min_similarity: float) -> DataFrame:
+    """Similar pairs `a`, `b` of form ids, enough to connect the forms as all of them would."""
+    spark = forms.sparkSession
+    # Forms of n characters in all have fewer than the root of 2n different lengths.
+    histogram = sorted(forms.groupBy("n_chars").count().collect())
+    if not histogram:
+        return forms.selectExpr("form_id AS a", "form_id AS b")
+    lengths, counts = np.array(histogram).T
+    bounds = offsets_of(lengths * counts)
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    cell_chars = min(MAX_CELL_CHARS, int(bounds[-1]) // n_tasks + 1)
+    reach = np.searchsorted(lengths - allowed_edits(lengths, min_similarity), lengths, "right")
+    last_cells = (bounds[reach] - 1) // cell_chars
+    layout = {"n_chars": lengths, "start": bounds[:-1], "count": counts, "last_cell": last_cells}
+
+    offset = F.col("start") + F.pmod(F.xxhash64("form_id"), "count") * F.col("n_chars")
+    placed = forms.join(F.broadcast(spark.createDataFrame(pa.table(layout))), "n_chars")
+    placed = placed.withColumn("home", F.floor(offset / cell_chars))
+    n_steps = int((last_cells - bounds[:-1] // cell_chars).max()) + 1
+    links = []
+    for first in range(0, n_steps, _VISITS_PER_PASS):
+        steps = sorted({0, *range(first, first + _VISITS_PER_PASS)})
+        visits = (
+            placed.withColumn("step", F.explode(F.lit(steps)))
+            .withColumn("cell", (F.col("home") + F.col("step")).cast("int"))
+            .where(F.col("cell") <= F.col("last_cell"))
+            .select("cell", (F.col("step") > 0).alias("is_guest"), "n_chars", "form_id", "form")
+            .repartitionById(int(last_cells[-1]) + 1, "cell")
+            .sortWithinPartitions("is_guest", "n_chars")
         )
-    )
-    kernel = partial(_link_cells, max_distance, min_similarity)
-    # A retried task may choose other links, so no shuffle may mix those of two attempts.
-    return store(map_groups(guests, "cell", kernel, "a long, b long", MAX_CELL_CHARS, "n_chars"))
+        link = partial(_link_cell, min_similarity, first == 0)
+        # A retried task may choose other links, so no shuffle may mix those of two attempts.
+        links.append(store(map_partitions(visits, link, "a long, b long")))
+    return reduce(DataFrame.unionByName, links)
 
 
 def _describe_lines(batch: pa.RecordBatch) -> Iterator[Columns]:
     split = [text.split("\n") for text in batch["text"].to_pylist()]
     documents, numbers = expand(np.array([len(lines) for lines in split]))
     forms = Words([line for lines in split for line in lines]).normal_forms()
-    digests = b"".join([xxhash.xxh3_128_digest(form.encode()) for form in forms])
-    plain, weighted = fingerprints(forms).T
-    yield {
-        "doc_id": batch["doc_id"].take(documents),
-        "line": numbers,
-        "is_blank": [not form for form in forms],
-        "high": np.frombuffer(digests, np.int64)[0::2],
-        "low": np.frombuffer(digests, np.int64)[1::2],
-        "plain": plain,
-        "weighted": weighted,
-    }
-
-
-def _forms(batch: pa.RecordBatch) -> Iterator[Columns]:
-    chosen = []
-    for text, wanted in zip(batch["text"].to_pylist(), int_lists(batch["wanted"])):
-        chosen += map(text.split("\n").__getitem__, wanted)
-    yield {
-        "doc_id": np.repeat(batch["doc_id"].to_numpy(), batch["wanted"].value_lengths()),
-        "line": batch["wanted"].flatten(),
-        "form": Words(chosen).normal_forms(),
-    }
-
-
-def _similar_pairs(min_similarity: float, batch: pa.RecordBatch) -> Iterator[Columns]:
-    pairs = zip(batch["form"].to_pylist(), batch["other"].to_pylist())
-    passes = [form != other and are_similar(form, other, min_similarity) for form, other in pairs]
-    yield {end: batch[end].filter(pa.array(passes)) for end in "ab"}
-
-
-def _link_cells(
-    max_distance: int, min_similarity: float, batch: pa.RecordBatch
+    yield {"doc_id": batch["doc_id"].take(documents), "line": numbers, "form": forms}
+
+
+def _link_cell(
+    min_similarity: float, with_inner_links: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Merge the parts within each cell, and link each merged part's root `b` to its new one."""
-    forms, prints = batch["form"].to_pylist(), batch["fingerprint"].to_numpy()
-    is_home = batch["is_home"].to_numpy(zero_copy_only=False)
-    old_roots = batch["root"].to_numpy()
-    roots = old_roots.copy()
-    for start, size in zip(*runs(batch["cell"].to_numpy())):
-        cell_roots = roots[start : start + size]
-        for row in range(start + 1, start + size):
-            is_close = bit_distance(prints[start:row], prints[row]) <= max_distance
-            others = start + np.flatnonzero(is_close & (is_home[start:row] | is_home[row]))
-            while len(others := others[roots[others] != roots[row]]):
-                if are_similar(forms[others[0]], forms[row], min_similarity):
-                    cell_roots[cell_roots == roots[row]] = roots[others[0]]
-                others = others[1:]
-    moved = roots != old_roots
-    yield {"a": roots[moved], "b": old_roots[moved]}
+    """Index a cell's own forms, which come first, and let its guests stream past them."""
+    parts = (
+        batch.slice(start, size)
+        for batch in batches
+        for start, size in zip(*runs(batch["is_guest"].to_numpy(zero_copy_only=False)))
+    )
+    ids, forms, links = [], [], []
+    for is_guest, alike in groupby(parts, lambda part: part["is_guest"][0].as_py()):
+        if not is_guest:
+            for part in alike:
+                ids += part["form_id"].to_pylist()
+                forms += part["form"].to_pylist()
+            index = PieceIndex(forms, min_similarity)
+            if with_inner_links:
+                links += [(ids[a], ids[b]) for a, b in index.inner_links()]
+        elif forms:
+            for part in alike:
+                guest_ids, guests = part["form_id"].to_pylist(), part["form"].to_pylist()
+                links += [(guest_ids[a], ids[b]) for a, b in index.links_from(guests)]
+    yield {"a": [a for a, _ in links], "b": [b for _, b in links]}

@@ -7,13 +7,11 @@ import struct
 import unicodedata
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations
 
 import xxhash
 from tokenizers import Tokenizer
 
-from gridmargin.llm.line_fingerprints import fingerprints
-
 Texts = dict[int, str | None]
 
 
@@ -100,10 +98,6 @@ def bit_distance(left: int, right: int) -> int:
     return ((left ^ right) % 2**64).bit_count()
 
 
-def closest_distance(left: list[int], right: list[int]) -> int:
-    return min(bit_distance(*pair) for pair in product(left, right))
-
-
 def smallest_reachable(nodes: list, are_linked) -> dict:
     """Each node with the smallest node that a chain of links leads to."""
     labels = {node: node for node in nodes}
@@ -123,20 +117,38 @@ def edit_distance(left: str, right: str) -> int:
     return row[-1]
 
 
+def is_within(left: str, right: str, n_edits: int) -> bool:
+    """Whether `edit_distance` is at most `n_edits`, from how far each diagonal gets per edit."""
+    goal, reach = len(right) - len(left), {0: -1}
+    for spent in range(n_edits + 1):
+        before, reach, spare = reach, {}, n_edits - spent
+        for shift in range(max(-spent, goal - spare), min(spent, goal + spare) + 1):
+            moves = before.get(shift, -2) + 1, before.get(shift + 1, -2) + 1
+            at, end = max(*moves, before.get(shift - 1, -1)), min(len(left), len(right) - shift)
+            while at < end and left[at] == right[at + shift]:
+                at += 1
+            if shift == goal and at >= end:
+                return True
+            reach[shift] = at
+    return False
+
+
 def normal_form(line: str) -> str:
     spaced = "".join(char if unicodedata.category(char)[0] in "LMN" else " " for char in line)
     return " ".join(spaced.lower().split())
 
 
-def without_repeated_lines(texts: Texts, max_distance: int, min_similarity: float) -> Texts:
+def without_repeated_lines(texts: Texts, min_similarity: float) -> Texts:
     lines = {doc_id: (text or "").split("\n") for doc_id, text in sorted(texts.items())}
     forms = sorted({normal_form(line) for own in lines.values() for line in own} - {""})
-    prints = dict(zip(forms, fingerprints(forms).tolist()))
+    grams = {form: set(map("".join, windows(form, 4))) for form in forms}
 
     def are_linked(left: str, right: str) -> bool:
-        if closest_distance(prints[left], prints[right]) > max_distance:
+        n_edits = int((1 - min_similarity + 1e-12) * max(len(left), len(right)))
+        # An edit changes the length by one at most, and takes away four grams at most.
+        if abs(len(left) - len(right)) > n_edits or len(grams[left] - grams[right]) > 4 * n_edits:
             return False
-        return 1 - edit_distance(left, right) / max(len(left), len(right)) >= min_similarity - 1e-12
+        return is_within(left, right, n_edits)
 
     groups, seen, result = smallest_reachable(forms, are_linked), set(), {}
     for doc_id, own in lines.items():

@@ -30,6 +30,13 @@ def with_typo(text: str, seed: int) -> str:
     return f"{text[:place]}x{text[place + 1 :]}"
 
 
+def with_other_words(text: str, seed: int, n_words: int) -> str:
+    words = text.split()
+    for place in random.Random(seed).sample(range(len(words)), n_words):
+        words[place] = prose(10**6 + 100 * seed + place, 1)
+    return " ".join(words)
+
+
 PASSAGE = prose(0, 60)
 
 ODD_TEXTS: Texts = {

@@ -1,18 +1,26 @@
 """Fuzzy line dedup against comparing every pair of lines."""
 
 import random
-from itertools import combinations
+from unittest.mock import patch
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridmargin.llm import lines, queries
-from gridmargin.llm.edit_distance import are_similar, edit_distance
-from gridmargin.llm.line_fingerprints import fingerprints
+from gridmargin.llm import lines, piece_index, queries
+from gridmargin.llm.edit_distance import are_similar, edit_distance, edit_distances
 from gridmargin.llm.lines import drop_repeated_lines, remove_repeated_lines
+from gridmargin.llm.piece_index import PieceIndex
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, as_docs, by_id, prose, stored_texts, with_typo
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    as_docs,
+    by_id,
+    prose,
+    stored_texts,
+    with_other_words,
+    with_typo,
+)
 
 short_texts = st.text("abé😀", max_size=90)
 
@@ -23,6 +31,13 @@ def test_edit_distance(left, right, min_similarity):
     assert edit_distance(left, right) == distance
     allowed = (1 - min_similarity) * max(len(left), len(right))
     assert are_similar(left, right, min_similarity) == (distance <= allowed)
+    assert brute_force.is_within(left, right, int(allowed)) == (distance <= allowed)
+
+
+@given(short_texts, st.lists(short_texts, min_size=1, max_size=5))
+def test_many_distances_at_once(text, others):
+    expected = [brute_force.edit_distance(text, other) for other in others]
+    assert edit_distances(text, others).tolist() == expected
 
 
 def test_the_shortcuts_decide_as_the_distance_does():
@@ -39,45 +54,73 @@ def test_very_long_lines_are_compared_whole():
     assert not are_similar(line, line[::-1], 0.9)
 
 
-@pytest.mark.parametrize(("n_words", "share"), [(12, 0.35), (30, 0.85), (60, 0.95)])
-def test_a_typo_mostly_leaves_the_fingerprint_close(n_words, share):
-    originals = [prose(seed, n_words) for seed in range(400)]
+@pytest.mark.parametrize("n_words", [4, 12, 30, 60])
+def test_every_typo_is_found(n_words):
+    originals = sorted((prose(seed, n_words) for seed in range(400)), key=len)
+    # The typos are made up for the test.
     edited = [with_typo(line, seed) for seed, line in enumerate(originals)]
-    pairs = zip(fingerprints(originals).tolist(), fingerprints(edited).tolist())
-    assert sum(brute_force.closest_distance(*pair) <= 3 for pair in pairs) > share * len(originals)
+    for line, copy in zip(originals, edited):
+        assert list(PieceIndex([line], 0.9).links_from([copy])) == [(0, 0)]
 
 
 @pytest.mark.parametrize("n_words", [3, 40, 20_000])
-def test_unrelated_lines_of_one_vocabulary_are_far_apart(n_words):
+def test_unrelated_lines_of_one_vocabulary_are_not_compared(monkeypatch, n_words):
+    monkeypatch.setattr(piece_index, "are_similar", lambda *_: pytest.fail("compared"))
     vocabulary, draw = prose(1, 300).split(), random.Random(0)
-    prints = fingerprints([" ".join(draw.choices(vocabulary, k=n_words)) for _ in range(12)])
-    pairs = combinations(prints.tolist(), 2)
-    assert min(brute_force.closest_distance(*pair) for pair in pairs) > 10
-
-
-@given(st.lists(short_texts, max_size=8))
-def test_a_fingerprint_does_not_depend_on_its_neighbours(forms):
-    assert fingerprints(forms).tolist() == [fingerprints([form])[0].tolist() for form in forms]
+    forms = [" ".join(draw.choices(vocabulary, k=n_words)) for _ in range(12)]
+    assert not list(PieceIndex(sorted(forms, key=len), 0.9).inner_links())
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.integers(), st.sampled_from(["ab", "abé😀 ", "abcdefghijklmnop"]), st.integers(3, 10))
+def test_the_index_connects_what_all_pairs_would(seed, alphabet, tenths):
+    draw, min_similarity = random.Random(seed), tenths / 10
+    # Made-up strings, each about as many edits from an earlier one as are allowed.
+    forms = ["".join(draw.choices(alphabet, k=draw.randint(1, 150)))]
+    for _ in range(8):
+        form = draw.choice(forms)
+        for _ in range(len(form) * (10 - tenths) // 10 + draw.randint(0, 2)):
+            at, (cut, put) = draw.randint(0, len(form)), draw.choice([(0, 1), (1, 0), (1, 1)])
+            form = form[:at] + draw.choice(alphabet) * put + form[at + cut :]
+        forms.append(form)
+    forms = sorted(sorted(set(forms) - {""}), key=len)
+    with patch.object(piece_index, "_QUICK_CHECK_CHARS", draw.choice([0, 10**6])):
+        links = {(forms[a], forms[b]) for a, b in PieceIndex(forms, min_similarity).inner_links()}
+    expected = brute_force.smallest_reachable(forms, lambda a, b: are_similar(a, b, min_similarity))
+    assert brute_force.smallest_reachable(forms, lambda *pair: pair in links) == expected
+
+
+def test_lines_are_linked_right_up_to_the_threshold(spark):
+    # Made-up lines, with replaced words or with every tenth character spoiled or left out.
+    edits = [
+        lambda line, seed: with_other_words(line, seed, 1 + len(line) // 100),
+        lambda line, _: "".join("x" if at % 10 == 9 else char for at, char in enumerate(line)),
+        lambda line, _: "".join(char for at, char in enumerate(line) if at % 10 != 9),
+    ]
+    originals = [prose(seed, 3 + seed % 50) for seed in range(150)]
+    copies = [edits[seed % 3](line, seed) for seed, line in enumerate(originals)]
+    texts = dict(enumerate(originals + copies))
+    expected = brute_force.without_repeated_lines(texts, 0.9)
+    assert 120 < sum(not text for text in expected.values()) < 150
+    assert by_id(remove_repeated_lines(as_docs(spark, texts)), "text") == expected
 
 
 @pytest.mark.parametrize("max_cell_chars", [lines.MAX_CELL_CHARS, 1_000])
 def test_one_line_of_each_connected_group_stays(spark, monkeypatch, max_cell_chars):
     monkeypatch.setattr(lines, "MAX_CELL_CHARS", max_cell_chars)
     first, second = prose(1, 20), prose(2, 20)
-    # The same grams in another order give the same plain fingerprint, but fail the edit check.
+    # The same grams in another order pass for a copy until the edit check.
     twins = [f"the {first} the {second} the", f"the {second} the {first} the"]
-    assert len(set(fingerprints(twins)[:, 0])) == 1
+    assert len({frozenset(brute_force.windows(twin, 4)) for twin in twins}) == 1
     variants = [with_typo(twins[seed % 2], seed) for seed in range(30)] + twins
     texts = {n: f"{prose(10 + n, 5)}\n{variant}" for n, variant in enumerate(variants)}
 
-    expected = brute_force.without_repeated_lines(texts, 5, 0.9)
+    expected = brute_force.without_repeated_lines(texts, 0.9)
     assert 2 <= sum("\n" in text for text in expected.values()) < 25
-    assert by_id(remove_repeated_lines(as_docs(spark, texts), max_distance=5), "text") == expected
+    assert by_id(remove_repeated_lines(as_docs(spark, texts)), "text") == expected
 
 
-def test_forms_that_fail_against_the_first_of_their_fingerprint_still_find_each_other(
-    spark, monkeypatch
-):
+def test_forms_that_fail_against_the_first_of_their_kind_still_find_each_other(spark, monkeypatch):
     monkeypatch.setattr(lines, "MAX_CELL_CHARS", 100)
     # All of these have the same grams, but only those of about one length are similar.
     texts = dict(enumerate("ab" * n for n in (10, 40, 80, 43, 47, 11, 86, 25)))
@@ -87,7 +130,7 @@ def test_forms_that_fail_against_the_first_of_their_fingerprint_still_find_each_
 
 def test_odd_rows(odd_docs, no_docs):
     kept = drop_repeated_lines(odd_docs)
-    expected = brute_force.without_repeated_lines(ODD_TEXTS, 3, 0.9)
+    expected = brute_force.without_repeated_lines(ODD_TEXTS, 0.9)
     assert expected.pop(5) == expected.pop(2**62) == ""
     assert expected[12] == "\n\n---\nSame line.\n"
     assert by_id(kept, "text") == expected
@@ -97,7 +140,7 @@ def test_odd_rows(odd_docs, no_docs):
 
 def test_the_query(spark, small_data):
     texts = stored_texts(small_data)
-    expected = brute_force.without_repeated_lines(texts, 3, 0.9)
+    expected = brute_force.without_repeated_lines(texts, 0.9)
     found = by_id(queries.line_dedup(spark, small_data), "n_lines", "n_removed", "kept_sha256")
     for doc_id, kept in expected.items():
         n_lines, n_kept = texts[doc_id].count("\n") + 1, len(kept.splitlines())
