@@ -9,7 +9,7 @@ import corpus_pipeline
 from gridmargin.storage.results import ResultFolder
 from tests.comparison import rows_of, tuples_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, as_odd_docs, by_id, prose
+from tests.llm.corpora import ODD_TEXTS, as_docs, as_odd_docs, by_id, prose, with_other_words
 from tests.llm.test_packing import assert_well_packed
 from tests.stops import stopped_before
 
@@ -56,5 +56,16 @@ def test_each_stage_works_on_what_the_last_kept(spark, tmp_path):
     assert all(brute_force.crc32(piece["ids"]) == piece["ids_crc32"] for piece in pieces)
 
 
+def test_no_remnant_of_a_near_copy_is_packed(spark, tmp_path):
+    lines = [prose(seed, 30) for seed in range(200, 230)]
+    # A made-up near copy, with none, one or two words replaced in each line.
+    edited = [with_other_words(line, number, number % 3) for number, line in enumerate(lines)]
+    texts = {1: "\n".join(lines), 2: "\n".join(edited)}
+    assert brute_force.without_repeated_lines(texts, 0.9) == {1: texts[1], 2: ""}
+    pieces = rows_of(corpus_pipeline.run(spark, write_inputs(as_docs(spark, texts), tmp_path)))
+    assert {piece["doc_id"] for piece in pieces} == {1}
+    assert_well_packed(pieces, {1: texts[1]}, 2048)
+
+
 def test_an_empty_table_passes_through(spark, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(no_docs, tmp_path)).isEmpty()
