@@ -128,6 +128,13 @@ def test_forms_that_fail_against_the_first_of_their_kind_still_find_each_other(s
     assert kept == {doc_id: texts[doc_id] for doc_id in (0, 1, 2, 7)}
 
 
+def test_very_long_lines_are_linked_like_any_others(spark):
+    line = prose(13, 3_000)
+    # The replaced words are made up for the test.
+    docs = as_docs(spark, [line, with_other_words(line, 13, 40)])
+    assert by_id(drop_repeated_lines(docs), "text") == {0: line}
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = drop_repeated_lines(odd_docs)
     expected = brute_force.without_repeated_lines(ODD_TEXTS, 0.9)
