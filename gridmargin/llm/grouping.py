@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmargin.operators.components import connected_components
+from gridmargin.operators.components import components_of_one_graph
 from gridmargin.operators.skew import lookup_join
 from gridmargin.storage.scratch import materialize
 
@@ -72,5 +72,4 @@ def split_crowded(
 
 def components(links: DataFrame) -> DataFrame:
     """Each `node` of the links between `a` and `b`, with the smallest node of its `component`."""
-    labels = connected_components(links.withColumn("graph", F.lit(0)), ["graph"], "a", "b")
-    return store(labels.drop("graph"))
+    return store(components_of_one_graph(links, "a", "b"))

@@ -25,13 +25,22 @@ def connected_components(links: DataFrame, graph: list[str], a: str, b: str) ->
     `links` holds undirected links between the non-null nodes `a` and `b`; the `graph` columns say
     which graph a link belongs to. Repeated links and links from a node to itself are fine.
     """
-    ends = [F.least(a, b).alias("low"), F.greatest(a, b).alias("high")]
-    edges = materialize(links.select(*graph, *ends).distinct())
+    edges = _edges(links, graph, a, b)
     ordinary, oversized = skew.split_oversized(edges, graph, spread_by=F.struct("low", "high"))
     labels = _label_in_tasks(ordinary, graph, edges.count())
     return labels if oversized is None else labels.unionByName(_label_by_joins(oversized, graph))
 
 
+def components_of_one_graph(links: DataFrame, a: str, b: str) -> DataFrame:
+    """`connected_components` for a single graph, which is labelled by joins whatever its size."""
+    return _label_by_joins(_edges(links, [], a, b), [])
+
+
+def _edges(links: DataFrame, graph: list[str], a: str, b: str) -> DataFrame:
+    ends = [F.least(a, b).alias("low"), F.greatest(a, b).alias("high")]
+    return materialize(links.select(*graph, *ends).distinct())
+
+
 def _label_in_tasks(edges: DataFrame, graph: list[str], n_edges: int) -> DataFrame:
     """Deal whole graphs into buckets of bounded size, and label each bucket with NumPy."""
     schema = edges.select(*graph, *named(node=F.col("low"), component=F.col("low"))).schema

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.llm import arrays
 from gridmargin.llm.corpus import identified_texts, one_row_per_id
-from gridmargin.llm.grouping import split_crowded
+from gridmargin.llm.grouping import components, split_crowded
 from gridmargin.llm.sampling import sample_texts
 from gridmargin.llm.tasks import map_groups
 from gridmargin.llm.words import Words
@@ -112,3 +112,10 @@ def test_only_crowded_groups_are_split(spark):
     rows = spark.range(9).withColumn("key", (F.col("id") < 6).cast("long"))
     split = split_crowded(rows, "key", F.count("*") > 3, [halve, pytest.fail], "id")
     assert tuples_of(split.groupBy("key").count()) == [(0, 3), (10, 3), (11, 3)]
+
+
+def test_a_link_graph_is_never_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInArrow", lambda *_: pytest.fail("gathered"))
+    links = spark.range(8).selectExpr("id + 2 AS a", "id AS b").union(spark.sql("SELECT 20, 20"))
+    expected = {node: node % 2 for node in range(10)} | {20: 20}
+    assert dict(tuples_of(components(links), "node", "component")) == expected
