@@ -22,6 +22,10 @@ _BATCH_LOAD = 2**15
 _GRAM_CHARS = 4
 _KEY_BITS = 31
 
+# A slot with more entries than this is crowded, as by a family of near copies.
+_CROWDED_SLOT = 32
+_N_FIRST_MET = 4
+
 # Up to this length whole distances are quick. Beyond it, the exact shortcuts are worth their cost.
 _QUICK_CHECK_CHARS = 2**11
 
@@ -49,13 +53,20 @@ class PieceIndex:
         self._gram_bits = lru_cache(maxsize=2**14)(_gram_bits)
 
         entries = np.vstack([self._entries_of(batch) for batch in _batches(self._lengths)])
-        self._entries = entries.take(np.argsort(entries[:, 0]), axis=0)
+        order = np.sort(entries[:, 0].astype(np.int64) << 32 | np.arange(len(entries)))
+        self._entries = entries.take(order & 0xFFFFFFFF, axis=0)
         # The leading bits of a key are its slot, and `_bounds` says where a slot's entries lie.
         n_bits = min(_KEY_BITS, len(entries).bit_length() + 1)
         self._slot_shift = _KEY_BITS - n_bits
         self._bounds = np.zeros(2**n_bits + 1, np.int32)
         np.add.at(self._bounds[1:], self._entries[:, 0] >> self._slot_shift, np.int32(1))
         np.cumsum(self._bounds, dtype=np.int32, out=self._bounds)
+        # A byte per slot tells how its keys end, which turns most windows away at one look.
+        self._marks = np.zeros(2**n_bits, np.uint8)
+        keys = self._entries[:, 0]
+        np.bitwise_or.at(self._marks, keys >> self._slot_shift, _mark(keys))
+        # At a slot's start: a text of the group that fills most of it, and how many others it has.
+        self._insiders, self._n_outside = np.full((2, len(entries)), -1, np.int32)
 
     def inner_links(self) -> Iterator[tuple[int, int]]:
         """Similar pairs of indexed texts, enough to connect them as all such pairs would."""
@@ -67,8 +78,9 @@ class PieceIndex:
 
     def _links(self, texts: list[str], places: np.ndarray) -> Iterator[tuple[int, int]]:
         """Each text meets the indexed ones after its place, unless already connected to them."""
-        for row, others in self._candidates(texts, places):
-            own = self._roots(places[row : row + 1])[0] if places[row] >= 0 else -1
+        anchors = places.copy()
+        for row, others in self._candidates(texts, places, anchors):
+            own = self._root(anchors[row])
             roots = self._roots(others)
             joined, apart = {own}, roots != own
             text, n_at_once = texts[row], 1
@@ -85,7 +97,10 @@ class PieceIndex:
                 if len(text) <= _QUICK_CHECK_CHARS:
                     n_at_once = min(16 * n_at_once, 1 + _BATCH_LOAD // len(text))
             if merged := list(joined - {-1}):
-                self._parents[merged] = min(merged)
+                self._parents[merged] = anchors[row] = min(merged)
+
+    def _root(self, member: int) -> int:
+        return int(self._roots(np.array([member]))[0]) if member >= 0 else -1
 
     def _roots(self, members: np.ndarray) -> np.ndarray:
         roots = self._parents[members]
@@ -130,11 +145,13 @@ class PieceIndex:
         columns = [keys[heads], batch.start + rows[first], pieces[first], pieces[last]]
         return np.column_stack(columns).astype(np.int32)
 
-    def _candidates(self, texts: list[str], places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def _candidates(
+        self, texts: list[str], places: np.ndarray, anchors: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each of `texts` by its number, with the indexed texts of which it holds enough pieces."""
         lengths = np.array([len(text) for text in texts], np.int64)
         limits = np.searchsorted(self._shortest, lengths, "right")
-        for rows, positions, keys, windows, entries in self._matches(texts, lengths):
+        for rows, positions, keys, windows, entries in self._matches(texts, lengths, anchors):
             rows, owners = rows.take(windows), entries[:, 1].astype(np.int64)
             is_near = (owners > places.take(rows)) & (owners < limits.take(rows))
             near = np.flatnonzero(is_near & (entries[:, 0] == keys.take(windows)))
@@ -153,29 +170,76 @@ class PieceIndex:
             for start, size in zip(*runs(pairs >> 32)):
                 yield int(pairs[start] >> 32), pairs[start : start + size] & 0xFFFFFFFF
 
-    def _matches(self, texts: list[str], lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _matches(
+        self, texts: list[str], lengths: np.ndarray, anchors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """A few texts at a time: each window's text, position and key, then pairs of a window
         and an entry of its slot.
+
+        The caller keeps `anchors` current: for each text an indexed one connected to it, or -1.
         """
+        for rows, positions, keys in self._windows(texts, lengths):
+            slots = keys >> self._slot_shift
+            starts = self._bounds.take(slots)
+            counts = self._bounds[1:].take(slots) - starts
+            heads, sizes = runs(rows)
+            # A near copy finds its family in the slots of a good part of its pieces.
+            n_crowded = np.add.reduceat(counts > _CROWDED_SLOT, heads)
+            in_family = 4 * n_crowded * self._distinct_widths[-1] > lengths[rows[heads]]
+            in_family &= np.add.reduceat(counts, heads) > _CROWDED_SLOT**2
+            # A guest first meets a few of them, and can then skip all that it is connected to.
+            n_first = np.where(anchors.take(rows) < 0, _N_FIRST_MET, 0)
+            taken = np.where(np.repeat(in_family, sizes), np.minimum(counts, n_first), counts)
+            cuts = np.append(heads, len(rows))
+            for part in _batches(np.add.reduceat(taken, heads)):
+                windows, steps = expand(taken[cuts[part.start] : cuts[part.stop]])
+                windows += cuts[part.start]
+                found = starts.take(windows) + steps
+                yield rows, positions, keys, windows, self._entries.take(found, axis=0)
+            for head, size in zip(heads[in_family], sizes[in_family]):
+                own, part = self._root(anchors[rows[head]]), slice(head, head + size)
+                windows, found = self._entries_outside(own, starts[part], counts[part])
+                yield rows, positions, keys, head + windows, found
+
+    def _entries_outside(
+        self, root: int, starts: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of one of these slots, by number, and an entry of it whose text has another root.
+
+        Where the group fills most of a slot, the others are moved to its end and counted. Groups
+        only grow, so the group's next member need not look at the rest.
+        """
+        insiders = self._insiders[starts]
+        is_known = (insiders >= 0) & (self._roots(insiders) == root)
+        n_open = np.where(is_known, self._n_outside[starts], counts)
+        slots, steps = expand(n_open)
+        found = (starts + counts - n_open).take(slots) + steps
+        entries = self._entries.take(found, axis=0)
+        is_outside = self._roots(entries[:, 1]) != root
+        n_outside = np.bincount(slots[is_outside], minlength=len(starts))
+        shrunk = (n_outside < n_open) & (2 * n_outside < counts)
+        moved = np.flatnonzero(shrunk.take(slots))
+        order = np.argsort(2 * slots[moved] + is_outside[moved], kind="stable")
+        self._entries[found[moved]] = entries[moved[order]]
+        self._insiders[starts[shrunk]], self._n_outside[starts[shrunk]] = root, n_outside[shrunk]
+        return slots[is_outside], entries.compress(is_outside, axis=0)
+
+    def _windows(self, texts: list[str], lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """By batch and width, the text, position and key of each window that may be filed."""
         for batch in _batches(lengths):
             hasher = SpanHasher(code_points("".join(texts[batch])))
             rows, positions = expand(lengths[batch])
-            rows, zones = rows + batch.start, positions // self._zone_chars
+            zones = positions // self._zone_chars
             for width in self._distinct_widths:
                 hashes = hasher.windows(width)
                 keys = _keys(hashes, zones[: len(hashes)])
-                slots = keys >> self._slot_shift
-                starts = self._bounds.take(slots)
-                counts = self._bounds[1:].take(slots) - starts
-                before = offsets_of(counts)
-                shifts = starts - before[:-1]
-                cuts = offsets_of(lengths[batch]).clip(max=len(hashes))
-                for part in _batches(np.diff(before[cuts])):
-                    low, high = cuts[part.start], cuts[part.stop]
-                    filled = low + np.flatnonzero(counts[low:high] > 0)
-                    windows = np.repeat(filled, counts.take(filled))
-                    found = np.arange(before[low], before[high]) + shifts.take(windows)
-                    yield rows, positions, keys, windows, self._entries.take(found, axis=0)
+                hits = np.flatnonzero(self._marks.take(keys >> self._slot_shift) & _mark(keys) > 0)
+                if len(hits):
+                    yield batch.start + rows.take(hits), positions.take(hits), keys.take(hits)
+
+
+def _mark(keys: np.ndarray) -> np.ndarray:
+    return np.uint8(1) << (keys.astype(np.uint8) & 7)
 
 
 def _keys(hashes: np.ndarray, zones: np.ndarray) -> np.ndarray:

@@ -152,3 +152,44 @@ def test_the_query(spark, small_data):
     for doc_id, kept in expected.items():
         n_lines, n_kept = texts[doc_id].count("\n") + 1, len(kept.splitlines())
         assert found[doc_id] == (n_lines, n_lines - n_kept, brute_force.sha256(kept))
+
+
+@pytest.fixture
+def matched_pieces(monkeypatch) -> list[int]:
+    matches, counts = PieceIndex._matches, []
+
+    def counting_matches(*arguments):
+        for found in matches(*arguments):
+            counts.append(len(found[-1]))
+            yield found
+
+    monkeypatch.setattr(PieceIndex, "_matches", counting_matches)
+    return counts
+
+
+def test_the_work_on_a_family_of_near_copies_follows_its_size(matched_pieces):
+    totals = []
+    for size in (200, 800):
+        # The near copies are made up for the test.
+        family = sorted({with_other_words(prose(1, 60), seed, 1) for seed in range(size)}, key=len)
+        guests, index = family[: size // 2], PieceIndex(family[size // 2 :], 0.9)
+        assert len([*index.inner_links(), *index.links_from(guests)]) == len(family) - 1
+        totals.append(sum(matched_pieces) - sum(totals))
+    assert totals[1] < 6 * totals[0]
+
+
+@pytest.mark.parametrize("seed", range(25))
+def test_crowded_slots_lose_no_link(monkeypatch, seed):
+    monkeypatch.setattr(piece_index, "_CROWDED_SLOT", 1 + seed % 3)
+    draw, forms = random.Random(seed), [prose(seed, 20)]
+    # Made-up near copies of near copies, some of them too far from all others.
+    for number in range(40):
+        forms.append(with_other_words(draw.choice(forms), number, draw.randint(1, 3)))
+    forms = sorted(sorted(set(forms)), key=len)
+    guests, hosts = forms[:15], forms[15:]
+    index = PieceIndex(hosts, 0.9)
+    links = {(guests[a], guests[b]) for a, b in PieceIndex(guests, 0.9).inner_links()}
+    links |= {(hosts[a], hosts[b]) for a, b in index.inner_links()}
+    links |= {(guests[a], hosts[b]) for a, b in index.links_from(guests)}
+    expected = brute_force.smallest_reachable(forms, lambda a, b: are_similar(a, b, 0.9))
+    assert brute_force.smallest_reachable(forms, lambda *pair: pair in links) == expected
