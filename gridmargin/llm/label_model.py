@@ -9,6 +9,10 @@ Forest and probabilities are fitted by expectation maximisation, from the number
 combination of votes; texts with a known label keep it throughout. Dependencies are allowed one more
 at a time, for as long as they improve the Bayesian information criterion, since a full forest could
 explain the voters' agreement without any label.
+
+Texts without a label together weigh no more than those with one. In a large corpus they would
+otherwise outvote the labels, and the hidden label would come to mean whatever most voters share,
+such as abuse in English.
 """
 
 from dataclasses import dataclass
@@ -23,6 +27,9 @@ _PRIOR_FIRING = np.array([0.01, 0.3])
 
 _N_ITERATIONS = 50
 
+# However few the labels, the other texts may weigh this much, so that they still teach something.
+_MIN_UNLABELLED_WEIGHT = 500
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -62,6 +69,10 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to `counts` texts for each combination of `votes` and `labels` (0, 1 or NaN)."""
     fires, is_known = _bits(votes, n_voters), ~np.isnan(labels)
+    n_unknown = counts[~is_known].sum()
+    most_unknown = max(counts[is_known].sum(), _MIN_UNLABELLED_WEIGHT)
+    if (labels == 1).any() and n_unknown > most_unknown:
+        counts = np.where(is_known, counts, counts * (most_unknown / n_unknown))
     best, best_score = None, -np.inf
     for n_dependencies in range(n_voters):
         belief = np.where(votes != 0, 0.8, 0.01)

@@ -56,6 +56,25 @@ def test_accuracies_and_correlations_are_learned_without_labels():
     assert echoed == pytest.approx(alone, abs=0.05) and independent > 0.9
 
 
+@pytest.mark.parametrize("unlabelled_per_label", [1, 30, 10_000])
+def test_a_large_corpus_does_not_outvote_the_labels(unlabelled_per_label):
+    draw = np.random.default_rng(0)
+    is_toxic, is_english = draw.random((2, 5_000, 1)) < [[[0.1]], [[0.6]]]
+    english_lists = is_toxic & is_english & (draw.random((5_000, 6)) < 0.7)
+    induced_lists = is_toxic & (draw.random((5_000, 4)) < 0.995)
+    all_votes = np.hstack([english_lists, induced_lists]) @ 2 ** np.arange(10)
+    (votes, labels), counts = np.unique([all_votes, is_toxic[:, 0]], axis=1, return_counts=True)
+
+    model = fit_label_model(
+        np.tile(votes, 2),
+        np.append(labels, np.full(len(votes), np.nan)),
+        np.append(counts, counts * unlabelled_per_label),
+        10,
+    )
+    flagged = counts * (model.posterior(votes) >= 0.7)
+    assert flagged @ labels >= 0.99 * (counts @ labels) and flagged @ (1 - labels) == 0
+
+
 def test_the_classifier_learns_words_that_no_voter_knows(spark):
     draw = random.Random(0)
     insults = ["moron", "loser", "vile", "scum"]
