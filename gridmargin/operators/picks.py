@@ -1,10 +1,12 @@
-"""Choosing rows within groups. Each task reduces its rows before any are shuffled."""
+"""Choosing rows within groups, in tasks of bounded size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmargin.operators.spreading import DAY_KEY, spread_by_day
+
 
 def first_rows(
     rows: DataFrame,
@@ -16,10 +18,11 @@ def first_rows(
     """The first `n` whole rows of each group, numbered from 1 in the column `rank` if it is named.
 
     Spark applies a limit on `row_number` on both sides of the shuffle, so a task sends at most
-    `n` rows per group, however large the group is.
+    `n` rows per group, however large the group is. Groups within an MTU go by `spread_by_day`.
     """
+    rows, keys = spread_by_day(rows, keys)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    first = rows.withColumn("_position", position).where(F.col("_position") <= n)
+    first = rows.withColumn("_position", position).where(F.col("_position") <= n).drop(DAY_KEY)
     return first.withColumnRenamed("_position", rank) if rank else first.drop("_position")
 
 

@@ -15,6 +15,9 @@ SALTS = 256
 # The most rows of one group that a single task is allowed to hold.
 MAX_GROUP_ROWS = 100_000
 
+# The size of a Bloom filter, in words of 64 bits.
+FILTER_WORDS = 2**20
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a hash table of the rows is small enough to broadcast, from a pass over them."""
@@ -66,6 +69,28 @@ def salted_join(
     return _null_safe_join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
+def split_by_possible_match(
+    rows: DataFrame, lookup: DataFrame, on: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `lookup`, and those whose key surely is not, without a shuffle.
+
+    A Bloom filter of bounded size is broadcast. The more keys it holds, the more rows pass it in
+    vain, but no match is ever lost. Null keys match each other.
+    """
+    # Equal values of unlike types have unlike hashes, so such columns cannot rule anything out.
+    alike = [key for key in on if rows.schema[key].dataType == lookup.schema[key].dataType]
+    key_hash = F.xxhash64(F.lit(0), *alike)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+        for place in (F.shiftright(key_hash, shift) for shift in (46, 52, 58))
+    )
+    word, bits = F.pmod(key_hash, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    words = materialize(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
 def _null_safe_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
