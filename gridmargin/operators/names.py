@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridmargin.functions import hour_sets
 from gridmargin.functions.times import HOUR, shifted
 from gridmargin.operators.frames import named
+from gridmargin.operators.spreading import spread
 from gridmargin.schema import NAME, TIME
 
 
@@ -32,15 +33,21 @@ def aggregate_with_name_count(
         [[*keys, NAME, "_block"], [*keys, TIME]], *keys, NAME, "_block", TIME
     ).agg(hour_sets.slot_set(F.col("_slot")).alias("_slots"), *named(**aggregates))
 
-    is_name = F.isnotnull("_block")
+    # Bits are unpacked where the rest of their block is, or each task would hold nearly every MTU.
+    block = F.coalesce("_block", hour_sets.block_start(TIME))
+    partials = spread(partials.withColumn("_block", block), [*keys, "_block"])
+
+    is_name = F.col("_is_name")
     every_slot = F.sequence(F.lit(0), F.lit(hour_sets.BLOCK_HOURS - 1))
     return (
-        partials.withColumn("_slot", F.explode_outer(F.when(is_name, every_slot)))
+        partials.withColumn("_is_name", F.isnull(TIME))
+        .withColumn("_slot", F.explode_outer(F.when(is_name, every_slot)))
         .where(~is_name | hour_sets.has_slot("_slots", "_slot"))
         .withColumn(TIME, F.coalesce(TIME, shifted("_block", F.col("_slot") * HOUR)))
-        .groupBy(*keys, TIME)
+        .groupBy(*keys, "_block", TIME)
         .agg(
             F.count_if(is_name).alias("n_cnecs"),
             *[F.max(F.when(~is_name, F.col(name))).alias(name) for name in aggregates],
         )
+        .drop("_block")
     )

@@ -103,3 +103,7 @@ def test_a_merge_neither_joins_nor_sorts_the_stored_table(spark, plans_if_large)
     assert is_spread(plans, "bidding_zone, cnec_name, _day")
     assert not re.search("LeftAnti|LeftSemi|period ASC", "".join(plans))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_names_are_counted_block_by_block(plans_if_large):
+    assert is_spread(plans_if_large("threshold_sweep"), "bidding_zone, _block")
