@@ -17,7 +17,8 @@ from gridmargin.operators.frames import named
 from gridmargin.operators.margins import has_sound_margin, margin_ratio
 from gridmargin.operators.picks import first_rows
 from gridmargin.operators.revisions import KEY, RECENCY, published_versions, revised_versions
-from gridmargin.schema import TIME, ZONE, ZONE_MTU
+from gridmargin.operators.spreading import spread_by_day
+from gridmargin.schema import NAME, TIME, ZONE, ZONE_MTU
 from gridmargin.storage.versioned import VersionedTable
 
 _REPORT = [ZONE, "month_start"]
@@ -55,8 +56,9 @@ def report_versions(constraints: DataFrame, revisions: DataFrame) -> DataFrame:
         n_gained=F.count_if(~was & now),
         n_lost=F.count_if(was & ~now),
     )
+    verdicts, mtu = spread_by_day(_verdicts(constraints, revisions), ZONE_MTU)
     daily = (
-        _mtu_changes(_row_changes(constraints, revisions))
+        _mtu_changes(_row_changes(verdicts, [*mtu, NAME]), mtu)
         .groupBy(ZONE, utc_month(TIME).alias("month_start"), "as_of")
         .agg(*changes, *_net_counts())
     )
@@ -68,27 +70,32 @@ def report_versions(constraints: DataFrame, revisions: DataFrame) -> DataFrame:
     return daily.select(*_REPORT, "as_of", *totals, "n_added", "n_removed", "n_gained", "n_lost")
 
 
-def _row_changes(constraints: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The midnights at which a key's verdict went from `was` to `now`; null stands for unscored."""
+def _verdicts(constraints: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The `verdict` of each version, and the midnight `as_of` from which it counts."""
     versions = published_versions(constraints, keep=["published_at"]).unionByName(
         revised_versions(revisions), allowMissingColumns=True
     )
     day = period_number(F.coalesce("published_at", "issued_at", TIME), DAY)
     verdict = F.when(~F.col("withdrawn") & has_sound_margin(), complies(margin_ratio()))
-    daily = versions.groupBy(*KEY, F.timestamp_micros((day + 1) * DAY).alias("as_of")).agg(
-        F.max(F.struct(*RECENCY, verdict.alias("verdict"))).alias("newest")
-    )
-    so_far = Window.partitionBy(*KEY).orderBy("as_of")
-    return _changes(daily.withColumn("now", F.max("newest").over(so_far)["verdict"]), KEY)
+    as_of = F.timestamp_micros((day + 1) * DAY)
+    return versions.select(*KEY, *RECENCY, *named(as_of=as_of, verdict=verdict))
+
+
+def _row_changes(verdicts: DataFrame, key: list[str]) -> DataFrame:
+    """The midnights at which a key's verdict went from `was` to `now`; null stands for unscored."""
+    newest = F.max(F.struct(*RECENCY, "verdict")).alias("newest")
+    daily = verdicts.groupBy(*key, "as_of").agg(newest)
+    so_far = Window.partitionBy(*key).orderBy("as_of")
+    return _changes(daily.withColumn("now", F.max("newest").over(so_far)["verdict"]), key)
 
 
-def _mtu_changes(row_changes: DataFrame) -> DataFrame:
+def _mtu_changes(row_changes: DataFrame, mtu: list[str]) -> DataFrame:
     """The same for each zone's MTUs, which comply while all their scored rows do."""
-    daily = row_changes.groupBy(*ZONE_MTU, "as_of").agg(*_net_counts())
-    so_far = Window.partitionBy(*ZONE_MTU).orderBy("as_of")
+    daily = row_changes.groupBy(*mtu, "as_of").agg(*_net_counts())
+    so_far = Window.partitionBy(*mtu).orderBy("as_of")
     n_scored, n_complying = F.sum("n_scored").over(so_far), F.sum("n_complying").over(so_far)
     verdict = F.when(n_scored > 0, n_complying == n_scored)
-    return _changes(daily.withColumn("now", verdict), ZONE_MTU)
+    return _changes(daily.withColumn("now", verdict), mtu)
 
 
 def _changes(verdicts: DataFrame, key: list[str]) -> DataFrame:

@@ -107,3 +107,9 @@ def test_a_merge_neither_joins_nor_sorts_the_stored_table(spark, plans_if_large)
 
 def test_names_are_counted_block_by_block(plans_if_large):
     assert is_spread(plans_if_large("threshold_sweep"), "bidding_zone, _block")
+
+
+def test_restatements_shuffle_their_rows_once(plans_if_large):
+    plans = plans_if_large("report_restatements")
+    assert is_spread(plans, "bidding_zone, _day")
+    assert not re.search(r"hashpartitioning\(.*date_time_utc", "".join(plans))
