@@ -9,6 +9,7 @@ from gridmargin.functions.numbers import divide, nan_to_null, sum_if
 from gridmargin.functions.verdicts import complies, fails, share_of_names
 from gridmargin.operators.margins import method_input
 from gridmargin.operators.names import aggregate_with_name_count
+from gridmargin.operators.spreading import spread_by_day
 from gridmargin.rules import HOME_ZONES, TARGET, Zones
 from gridmargin.schema import MARGIN_COLUMNS, NAME, ZONE, ZONE_MTU, MarginColumns
 
@@ -29,8 +30,9 @@ def worst_constraint(
     tie_break = columns.order if columns.order in margins.columns else NAME
     rows = method_input(margins, zones, columns, trim_zone=True).where(F.isnotnull("ratio"))
     worst_name = F.min_by(NAME, F.struct("ratio", tie_break))
+    rows, mtu = spread_by_day(rows, ZONE_MTU)
     return (
-        rows.groupBy(ZONE_MTU)
+        rows.groupBy(mtu)
         .agg(worst_name.alias(NAME), F.min("ratio").alias("ratio"))
         .select(*ZONE_MTU, NAME, F.col(NAME).alias("worst_cnec"), "ratio")
     )

@@ -113,3 +113,9 @@ def test_restatements_shuffle_their_rows_once(plans_if_large):
     plans = plans_if_large("report_restatements")
     assert is_spread(plans, "bidding_zone, _day")
     assert not re.search(r"hashpartitioning\(.*date_time_utc", "".join(plans))
+
+
+def test_the_worst_constraint_is_sorted_out_after_the_shuffle(plans_if_large):
+    [plan] = [plan for plan in plans_if_large("worst_constraint_per_mtu") if "min_by" in plan]
+    assert is_spread([plan], "bidding_zone, _day")
+    assert plan.index("hashpartitioning") < plan.index("ASC NULLS FIRST")
