@@ -119,3 +119,9 @@ def test_the_worst_constraint_is_sorted_out_after_the_shuffle(plans_if_large):
     [plan] = [plan for plan in plans_if_large("worst_constraint_per_mtu") if "min_by" in plan]
     assert is_spread([plan], "bidding_zone, _day")
     assert plan.index("hashpartitioning") < plan.index("ASC NULLS FIRST")
+
+
+def test_prices_are_merged_without_a_join_on_their_keys(plans_if_large):
+    plans = plans_if_large("upsert_spot_prices")
+    assert is_spread(plans, "bidding_zone, _day")
+    assert not re.search(r"Right keys .*date_time_utc", "".join(plans))
