@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from gridmargin.functions.times import utc_week
 from gridmargin.operators.skew import split_by_possible_match
+from gridmargin.operators.spreading import is_large
 from gridmargin.schema import TIME
 from gridmargin.storage import files
 from gridmargin.storage.scratch import temporary_copies
@@ -102,8 +103,14 @@ class VersionedTable:
         self._add(self._clustered(rows), batch)
 
     def append_as_read(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Append without a shuffle, for rows straight from files that each span few periods."""
-        self._add(rows.withColumn(_PERIOD, self._period), batch)
+        """Append rows that come straight from files, without a shuffle if those are small.
+
+        A task's share of a large delivery can span so many periods that it would sort all of it.
+        """
+        if is_large(rows):
+            self.append(rows, batch)
+        else:
+            self._add(rows.withColumn(_PERIOD, self._period), batch)
 
     def append_new(self, rows: DataFrame, key: list[str], batch: int | None = None) -> None:
         """Add those of `rows`, which has one row per key, whose key is not stored yet."""

@@ -125,3 +125,10 @@ def test_prices_are_merged_without_a_join_on_their_keys(plans_if_large):
     plans = plans_if_large("upsert_spot_prices")
     assert is_spread(plans, "bidding_zone, _day")
     assert not re.search(r"Right keys .*date_time_utc", "".join(plans))
+
+
+def test_a_large_micro_batch_is_divided_before_it_is_stored_and_scored(plans_if_large):
+    plans = plans_if_large("stream_mtu_scores")
+    [ledger] = [plan for plan in plans if re.search(r"Arguments: \S*/margins/data/", plan)]
+    assert "REBALANCE" in ledger and "period ASC" not in ledger
+    assert is_spread(plans, "bidding_zone, _day")
