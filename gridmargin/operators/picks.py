@@ -28,7 +28,9 @@ def first_rows(
 
 def last_delivered(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The `values` of each group's highest `row_id`. For numbers and flags this needs no sort."""
-    return rows.groupBy(*keys).agg(*[F.max_by(name, "row_id").alias(name) for name in values])
+    rows, group = spread_by_day(rows, keys)
+    latest = rows.groupBy(*group).agg(*[F.max_by(name, "row_id").alias(name) for name in values])
+    return latest.select(*keys, *values)
 
 
 def leaders(

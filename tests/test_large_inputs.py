@@ -132,3 +132,9 @@ def test_a_large_micro_batch_is_divided_before_it_is_stored_and_scored(plans_if_
     [ledger] = [plan for plan in plans if re.search(r"Arguments: \S*/margins/data/", plan)]
     assert "REBALANCE" in ledger and "period ASC" not in ledger
     assert is_spread(plans, "bidding_zone, _day")
+
+
+def test_the_scorecard_drops_repeats_after_the_shuffle(plans_if_large):
+    plans = plans_if_large("constraint_scorecard")
+    plan = next(plan for plan in plans if is_spread([plan], "bidding_zone, cnec_name, _day"))
+    assert plan.index("hashpartitioning") < plan.index("max_by")
