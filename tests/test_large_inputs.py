@@ -138,3 +138,9 @@ def test_the_scorecard_drops_repeats_after_the_shuffle(plans_if_large):
     plans = plans_if_large("constraint_scorecard")
     plan = next(plan for plan in plans if is_spread([plan], "bidding_zone, cnec_name, _day"))
     assert plan.index("hashpartitioning") < plan.index("max_by")
+
+
+def test_the_shadow_price_ranking_drops_repeats_after_the_shuffle(plans_if_large):
+    plans = plans_if_large("shadow_price_ranking")
+    plan = next(plan for plan in plans if is_spread([plan], "bidding_zone, cnec_name, _day"))
+    assert plan.index("hashpartitioning") < plan.index("max_by")
