@@ -40,11 +40,14 @@ def lookup_join(
     """Join many `rows` to a `lookup` that has few rows per key. Null keys match each other.
 
     The lookup is computed once and measured. A small one is broadcast, and any other is left to
-    `salted_join`. `how` is one of `inner`, `left`, `left_semi` and `left_anti`.
+    `salted_join`. `how` is one of `inner`, `left`, `left_semi` and `left_anti`. A semi join
+    shuffles only the rows that may match.
     """
     lookup = materialize_unless_scan(lookup)
     if fits_broadcast(lookup):
         return _null_safe_join(rows, F.broadcast(lookup), on, how)
+    if how == "left_semi":
+        rows, _ = split_by_possible_match(rows, lookup, on)
     return salted_join(rows, lookup, on, how, spread_by)
 
 

@@ -144,3 +144,17 @@ def test_the_shadow_price_ranking_drops_repeats_after_the_shuffle(plans_if_large
     plans = plans_if_large("shadow_price_ranking")
     plan = next(plan for plan in plans if is_spread([plan], "bidding_zone, cnec_name, _day"))
     assert plan.index("hashpartitioning") < plan.index("max_by")
+
+
+def test_rescoring_shuffles_only_the_rows_of_revised_mtus(plans_if_large, monkeypatch):
+    join, counts = skew.salted_join, []
+
+    def counting_join(rows, *arguments):
+        joined = join(rows, *arguments)
+        counts.append((rows.count(), joined.count()))
+        return joined
+
+    monkeypatch.setattr(skew, "salted_join", counting_join)
+    plans_if_large("rescore_after_revisions")
+    [(n_shuffled, n_matched)] = counts
+    assert 0 < n_matched == n_shuffled
