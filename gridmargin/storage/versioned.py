@@ -25,10 +25,6 @@ _PERIOD = "period"
 # Every append adds a folder to the periods it touches. At this many, a period is rewritten as one.
 MAX_FOLDERS_PER_PERIOD = 64
 
-# A task writes up to so many periods side by side. Only with more does it sort its rows by period.
-_MAX_OPEN_FILES = 64
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-
 
 def undivided() -> Column:
     """The period of a table that is not divided by time."""
@@ -150,20 +146,17 @@ class VersionedTable:
     ) -> None:
         """Let `rows` compete with the stored ones; `pick` keeps the winning row of each key.
 
-        Stored rows that surely have no rival are copied without a shuffle.
+        Stored rows that surely have no rival are only gathered by period, and never by key.
         """
         if self.has_batch(batch):
             return
         if not self.periods:
             self.append(pick(rows), batch)
             return
-        self._compact()
         periods = self.periods_of(rows)
         with temporary_copies(self.spark):
             rivals, untouched = split_by_possible_match(self.read(periods), rows, key)
-            winners = self._clustered(pick(rivals.unionByName(rows)))
-            content = winners.unionByName(untouched.withColumn(_PERIOD, self._period))
-            self._commit(content, periods, batch)
+            self.replace(periods, pick(rivals.unionByName(rows)).unionByName(untouched), batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that this version does not use. They can be removed while no job is running."""
@@ -216,7 +209,7 @@ class VersionedTable:
 
     def _commit(self, content: DataFrame, replaced: Iterable[str], batch: int | None) -> None:
         folder = uuid4().hex
-        _write_by_period(content, f"{self.path}/data/{folder}")
+        content.write.partitionBy(_PERIOD).parquet(f"{self.path}/data/{folder}")
         kept = set(self.periods) - set(replaced)
         periods = {period: self._manifest["periods"][period] for period in kept}
         for period in self._periods_in(folder):
@@ -232,14 +225,3 @@ class VersionedTable:
         path = f"{self.path}/versions/{manifest['version']:012d}.json"
         files.write_text(self.spark, path, json.dumps(manifest))
         self._manifest = manifest
-
-
-def _write_by_period(content: DataFrame, path: str) -> None:
-    """Spark has no writer option for the open files, so the session's setting is borrowed."""
-    settings = content.sparkSession.conf
-    previous = settings.get(_OPEN_FILES_SETTING)
-    settings.set(_OPEN_FILES_SETTING, int(previous) or _MAX_OPEN_FILES)
-    try:
-        content.write.partitionBy(_PERIOD).parquet(path)
-    finally:
-        settings.set(_OPEN_FILES_SETTING, previous)

@@ -75,6 +75,11 @@ def is_spread(plans: list[str], keys: str) -> bool:
     return any(re.search(shuffle, plan) for plan in plans)
 
 
+def writes_in_bounded_parts(plan: str) -> bool:
+    above_shuffle = plan[: plan.index("Exchange")]
+    return "REBALANCE" in plan and not re.search("Union|Scan", above_shuffle)
+
+
 def test_the_number_of_tasks_follows_the_input(spark, data, monkeypatch):
     monkeypatch.setattr(spreading, "FILE_BYTES_PER_TASK", 100)
     rows = Tables(spark, data).margins
@@ -101,7 +106,9 @@ def test_the_bloom_filter_loses_no_match(spark, monkeypatch, n_words, kind, at_m
 def test_a_merge_neither_joins_nor_sorts_the_stored_table(spark, plans_if_large):
     plans = plans_if_large("merge_domain_revisions")
     assert is_spread(plans, "bidding_zone, cnec_name, _day")
-    assert not re.search("LeftAnti|LeftSemi|period ASC", "".join(plans))
+    assert not re.search("LeftAnti|LeftSemi", "".join(plans))
+    writes = [plan for plan in plans if re.search(r"Arguments: \S*/constraints/data/", plan)]
+    assert len(writes) == 2 and all(map(writes_in_bounded_parts, writes))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
@@ -130,7 +137,7 @@ def test_prices_are_merged_without_a_join_on_their_keys(plans_if_large):
 def test_a_large_micro_batch_is_divided_before_it_is_stored_and_scored(plans_if_large):
     plans = plans_if_large("stream_mtu_scores")
     [ledger] = [plan for plan in plans if re.search(r"Arguments: \S*/margins/data/", plan)]
-    assert "REBALANCE" in ledger and "period ASC" not in ledger
+    assert writes_in_bounded_parts(ledger)
     assert is_spread(plans, "bidding_zone, _day")
 
 
