@@ -1,12 +1,117 @@
 """An exact test of edit similarity that stays quick on very long lines."""
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from gridmargin.llm.arrays import offsets_of
+from gridmargin.llm.arrays import offsets_of, runs
 from gridmargin.llm.words import code_points
 
 _PROBE_CHARS = 16
 
+# Pairs advance by so many characters between two looks at which of them are decided.
+_STRIDE = 48
+# So many diagonals of their tables are computed side by side, which stays in the CPU's cache.
+_BATCH_DIAGONALS = 2**17
+
+
+class TextPairs:
+    """Pairs of `texts` by number, each to be tested for a distance of at most its `allowed`.
+
+    A start or end that two texts share does not change their distance, and is cut off.
+    `differing_chars` is what remains of the shorter one.
+    """
+
+    def __init__(
+        self, texts: list[str], shorter: np.ndarray, longer: np.ndarray, allowed: np.ndarray
+    ):
+        margin = "\0" * (int(allowed.max()) + 2 * _STRIDE + 4)
+        codes = code_points("".join([margin, *texts, margin]))
+        self._codes, self._allowed = codes.astype(np.min_scalar_type(codes.max())), allowed
+        bounds = len(margin) + offsets_of([len(text) for text in texts])
+        numbers = np.stack([shorter, longer])
+        starts, ends = bounds[numbers], bounds[numbers + 1]
+        lengths = ends - starts
+        n_start = _common_lengths(self._codes, starts, lengths[0])
+        n_end = _common_lengths(self._codes[::-1].copy(), len(codes) - ends, lengths[0] - n_start)
+        self._starts, self._excess = starts + n_start, lengths[1] - lengths[0]
+        self.differing_chars = lengths[0] - n_start - n_end
+
+    def close_among(self, pairs: np.ndarray) -> np.ndarray:
+        """Those of `pairs`, by number, whose distance is allowed."""
+        pairs = pairs[self._excess[pairs] <= self._allowed[pairs]]
+        is_sure = self.differing_chars[pairs] + self._excess[pairs] <= self._allowed[pairs]
+        close, pairs = [pairs[is_sure]], pairs[~is_sure]
+        pairs = pairs[np.argsort(self._allowed[pairs])]
+        widths = self._allowed[pairs] + 1
+        # A batch is computed at the width of its widest band, so unlike bands are kept apart.
+        batches = widths.cumsum() // _BATCH_DIAGONALS + np.frexp(widths // _STRIDE)[1]
+        close += [self._close_in_band(pairs[at : at + size]) for at, size in zip(*runs(batches))]
+        return np.concatenate(close)
+
+    def _close_in_band(self, pairs: np.ndarray) -> np.ndarray:
+        """Fill the usual tables, but only the diagonals that an allowed alignment can reach.
+
+        Even and odd diagonals advance in turn, so no cell waits for another of the same step.
+        Distances never fall along a diagonal, so a pair fails once its last one is too high.
+        """
+        too_far = int(self._allowed[pairs].max()) + 1
+        height, close, done = too_far // 2 + 2, [], 0
+        middles = (self._allowed - self._excess + 2) // 4
+        diagonals = np.arange(-1, 2 * height + 1)[:, None] - 2 * middles[pairs]
+        band = abs(diagonals).clip(max=too_far).astype(np.min_scalar_type(too_far + _STRIDE + 1))
+        band[[0, -1]] = too_far
+        while len(pairs):
+            middle, excess = middles[pairs], self._excess[pairs]
+            lengths = self.differing_chars[pairs]
+            left, right = self._starts[:, pairs]
+            left = self._stretch(left, lengths, done + middle - height, height)[::-1].copy()
+            right = self._stretch(right, lengths + excess, done - middle, height).copy()
+            odd, even = band[0::2].copy(), band[1::2].copy()
+            odd_step, even_step = (odd[1:], even[:-1], even[1:]), (even[:-1], odd[:-1], odd[1:])
+            for step in range(_STRIDE):
+                chars, at = right[step : step + height], _STRIDE - step
+                _advance(*odd_step, left[at : at + height] != chars)
+                _advance(*even_step, left[at - 1 : at - 1 + height] != chars)
+            band[0::2], band[1::2], done = odd, even, done + _STRIDE
+            reached = band[1 + 2 * middle + excess, np.arange(len(pairs))]
+            is_close, is_done = reached <= self._allowed[pairs], done > lengths + excess // 2
+            close.append(pairs[is_close & is_done])
+            is_open = is_close & ~is_done
+            pairs, band = pairs[is_open], np.minimum(band.compress(is_open, axis=1), too_far)
+        return np.concatenate(close)
+
+    def _stretch(
+        self, starts: np.ndarray, lengths: np.ndarray, offsets: np.ndarray, height: int
+    ) -> np.ndarray:
+        """A column per text, with the characters that a stride reads from its offset on.
+
+        All texts continue with zeros, which is a shared end and so leaves distances as they are.
+        """
+        chars = sliding_window_view(self._codes, height + _STRIDE)[starts + offsets]
+        ending = np.flatnonzero(lengths - offsets < chars.shape[1])
+        chars[ending] *= np.arange(chars.shape[1]) < (lengths - offsets)[ending, None]
+        return chars.T
+
+
+def _advance(cells: np.ndarray, below: np.ndarray, above: np.ndarray, differs: np.ndarray) -> None:
+    by_gap = np.minimum(below, above)
+    by_gap += 1
+    cells += differs.view(np.uint8)
+    np.minimum(cells, by_gap, out=cells)
+
+
+def _common_lengths(codes: np.ndarray, starts: np.ndarray, at_most: np.ndarray) -> np.ndarray:
+    """For each column of two `starts`, how many codes are equal from there on."""
+    windows = sliding_window_view(codes, 2 * _STRIDE)
+    lengths, going = np.zeros_like(at_most), np.arange(len(at_most))
+    while len(going):
+        differs = np.not_equal(*windows[starts[:, going] + lengths[going]])
+        differs[:, -1] = True
+        n_equal = differs.argmax(axis=1)
+        lengths[going] += n_equal
+        going = going[(n_equal == differs.shape[1] - 1) & (lengths[going] < at_most[going])]
+    return np.minimum(lengths, at_most)
+
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
     """Whether one minus the distance, as a share of the longer text, reaches `min_similarity`."""

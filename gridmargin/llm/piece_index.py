@@ -1,26 +1,38 @@
 """An index of texts that finds every one within a given edit similarity of a shorter text.
 
-A text that allows `k` edits is cut into `n > k` pieces. An edit spoils one piece at most, so by the
-pigeonhole principle a similar text holds `n - k` of them unchanged. These can be chosen so that no
-more edits than pieces lie on either side of each, which bounds how far they have moved; see Li et
-al., "Pass-Join" (2011). A collision of hashes can add a candidate, but never hide one.
+A text that allows `k` edits is cut into pieces, of which the `n > k` rarest are filed. An edit
+spoils one piece at most, so by the pigeonhole principle a similar text holds `n - k` of them
+unchanged. These can be chosen so that no more edits than filed pieces lie on either side of each,
+which bounds how far they have moved; see Li et al., "Pass-Join" (2011). A collision of hashes can
+add a candidate, but never hide one.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import combinations, islice, pairwise
 
 import numpy as np
 
-from gridmargin.llm.arrays import SpanHasher, expand, offsets_of, runs
-from gridmargin.llm.edit_distance import are_similar, edit_distances
+from gridmargin.llm.arrays import SpanHasher, expand, mix, offsets_of, runs
+from gridmargin.llm.edit_distance import TextPairs, are_similar, edit_distances
 from gridmargin.llm.words import code_points
 
 # So many characters, or matches of pieces, are handled at a time.
-_BATCH_LOAD = 2**15
+_BATCH_LOAD = 2**16
 _GRAM_CHARS = 4
 _KEY_BITS = 31
+_TALLY_BITS = 20
+
+# A window's characters, a byte of each, are read as one integer.
+_MAX_WIDTH = 8
+
+# Every text is divided into so many equal zones, and a window only meets pieces of its own zone.
+_N_ZONES = 20
+_ZONE_HASHES = mix(np.arange(_N_ZONES, dtype=np.uint64))
+
+# Three of sixteen bits for each last byte of a key.
+_MARKS = np.uint16([sum(bits) for bits in combinations(2 ** np.arange(16), 3)])[:512:2].copy()
 
 # A slot with more entries than this is crowded, as by a family of near copies.
 _CROWDED_SLOT = 32
@@ -29,6 +41,10 @@ _N_FIRST_MET = 4
 # Up to this length whole distances are quick. Beyond it, the exact shortcuts are worth their cost.
 _QUICK_CHECK_CHARS = 2**11
 
+# Candidates wait until there are this many, and are checked together unless they are only a few.
+_WAITING_PAIRS = 2**12
+_FEW_PAIRS = 8
+
 
 def allowed_edits(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
     """The largest distance that `are_similar` accepts, by the length of the longer text."""
@@ -44,29 +60,35 @@ class PieceIndex:
         self._allowed = allowed_edits(self._lengths, min_similarity)
         self._shortest = self._lengths - self._allowed
         # Unrelated texts often share one piece, but seldom two.
-        self._widths = np.maximum(1, self._lengths // (self._allowed + 2))
-        self._n_pieces = self._lengths // self._widths
-        self._n_needed = self._n_pieces - self._allowed
-        self._distinct_widths = np.unique(self._widths).tolist()
-        self._zone_chars = int(self._allowed[-1]) + 1
+        self._widths = np.clip(self._lengths // (self._allowed + 2), 1, _MAX_WIDTH)
+        n_spare = self._lengths // self._widths - self._allowed
+        self._n_needed = np.minimum(n_spare, 2 + n_spare // 5)
+        self._n_pieces = self._allowed + self._n_needed
+        self._first_pieces = offsets_of(self._n_pieces)
+        self._members_by_width = {
+            width: np.flatnonzero(self._widths == width) for width in np.unique(self._widths)
+        }
         self._parents = np.arange(len(texts))
         self._gram_bits = lru_cache(maxsize=2**14)(_gram_bits)
 
-        entries = np.vstack([self._entries_of(batch) for batch in _batches(self._lengths)])
-        order = np.sort(entries[:, 0].astype(np.int64) << 32 | np.arange(len(entries)))
-        self._entries = entries.take(order & 0xFFFFFFFF, axis=0)
+        self._piece_starts = self._rarest_pieces()
+        self._entries = self._sorted_entries()
+        self._keys, self._owners = self._entries[:2]
         # The leading bits of a key are its slot, and `_bounds` says where a slot's entries lie.
-        n_bits = min(_KEY_BITS, len(entries).bit_length() + 1)
+        n_bits = min(_KEY_BITS, len(self._keys).bit_length())
         self._slot_shift = _KEY_BITS - n_bits
         self._bounds = np.zeros(2**n_bits + 1, np.int32)
-        np.add.at(self._bounds[1:], self._entries[:, 0] >> self._slot_shift, np.int32(1))
+        # A mark per slot tells how its keys end, which turns most windows away at one look.
+        self._marks = np.zeros(2**n_bits, np.uint16)
+        for start in range(0, len(self._keys), _BATCH_LOAD):
+            keys = self._keys[start : start + _BATCH_LOAD].astype(np.int64)
+            heads, sizes = runs(keys >> self._slot_shift)
+            slots = keys.take(heads) >> self._slot_shift
+            self._bounds[1:][slots] += sizes
+            self._marks[slots] |= np.bitwise_or.reduceat(_MARKS.take(keys & 255), heads)
         np.cumsum(self._bounds, dtype=np.int32, out=self._bounds)
-        # A byte per slot tells how its keys end, which turns most windows away at one look.
-        self._marks = np.zeros(2**n_bits, np.uint8)
-        keys = self._entries[:, 0]
-        np.bitwise_or.at(self._marks, keys >> self._slot_shift, _mark(keys))
         # At a slot's start: a text of the group that fills most of it, and how many others it has.
-        self._insiders, self._n_outside = np.full((2, len(entries)), -1, np.int32)
+        self._insiders, self._n_outside = np.full((2, len(self._keys)), -1, np.int32)
 
     def inner_links(self) -> Iterator[tuple[int, int]]:
         """Similar pairs of indexed texts, enough to connect them as all such pairs would."""
@@ -79,7 +101,51 @@ class PieceIndex:
     def _links(self, texts: list[str], places: np.ndarray) -> Iterator[tuple[int, int]]:
         """Each text meets the indexed ones after its place, unless already connected to them."""
         anchors = places.copy()
-        for row, others in self._candidates(texts, places, anchors):
+        lengths = np.array([len(text) for text in texts], np.int64)
+        has_family = np.zeros(len(texts), bool)
+        # Near copies meet their whole family last, when they can skip most of it.
+        for is_last in (False, True):
+            matches = self._matches(texts, lengths, anchors, has_family, is_last)
+            for pairs in _gathered(self._candidates(matches, lengths, places)):
+                yield from self._link_together(texts, anchors, *pairs)
+
+    def _link_together(
+        self,
+        texts: list[str],
+        anchors: np.ndarray,
+        rows: np.ndarray,
+        others: np.ndarray,
+        n_shared: np.ndarray,
+    ) -> Iterator[tuple[int, int]]:
+        """Check candidates in bulk, each text's likeliest first, as their links spare the rest."""
+        order = np.lexsort((-n_shared, rows))
+        rows, others = rows[order], others[order]
+        heads, sizes = runs(rows)
+        shorter, ranks = expand(sizes)
+        members, longer = np.unique(others, return_inverse=True)
+        involved = [texts[row] for row in rows[heads]] + [self._texts[one] for one in members]
+        pairs = TextPairs(involved, shorter, len(heads) + longer, self._allowed[others])
+        is_open, n_first = np.ones(len(rows), bool), 2
+        pending = np.flatnonzero(pairs.differing_chars <= _QUICK_CHECK_CHARS)
+        while len(pending := self._apart(pending, anchors[rows], others)) > _FEW_PAIRS:
+            chosen, n_first = pending[ranks[pending] < n_first], 16 * n_first
+            if len(chosen) <= _FEW_PAIRS:
+                continue
+            is_open[chosen] = False
+            pending, similar = pending[is_open[pending]], pairs.close_among(chosen)
+            for row, other in zip(rows[similar].tolist(), others[similar].tolist()):
+                joined = {self._root(anchors[row]), self._root(other)}
+                if len(joined) > 1:
+                    anchors[row] = self._unite(joined)
+                    yield row, other
+        rest = self._apart(np.flatnonzero(is_open), anchors[rows], others)
+        yield from self._link_singly(texts, anchors, rows[rest], others[rest])
+
+    def _link_singly(
+        self, texts: list[str], anchors: np.ndarray, rows: np.ndarray, candidates: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        for start, size in zip(*runs(rows)):
+            row, others = int(rows[start]), candidates[start : start + size]
             own = self._root(anchors[row])
             roots = self._roots(others)
             joined, apart = {own}, roots != own
@@ -96,11 +162,25 @@ class PieceIndex:
                         yield row, other
                 if len(text) <= _QUICK_CHECK_CHARS:
                     n_at_once = min(16 * n_at_once, 1 + _BATCH_LOAD // len(text))
-            if merged := list(joined - {-1}):
-                self._parents[merged] = anchors[row] = min(merged)
+            anchors[row] = self._unite(joined)
+
+    def _apart(self, pairs: np.ndarray, anchors: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Those of `pairs`, by number, that are not connected yet."""
+        own = anchors[pairs]
+        return pairs[(own < 0) | (self._roots(own) != self._roots(others[pairs]))]
+
+    def _unite(self, roots: set[int]) -> int:
+        """Merge these groups and return their root, -1 standing for no group."""
+        root, *others = sorted(roots - {-1}) or [-1]
+        for other in others:
+            self._parents[other] = root
+        return root
 
     def _root(self, member: int) -> int:
-        return int(self._roots(np.array([member]))[0]) if member >= 0 else -1
+        while member >= 0 and (parent := self._parents[member]) != member:
+            self._parents[member] = self._parents[parent]
+            member = parent
+        return int(member)
 
     def _roots(self, members: np.ndarray) -> np.ndarray:
         roots = self._parents[members]
@@ -116,8 +196,8 @@ class PieceIndex:
         lost = self._gram_bits(longer, n_bits) & ~self._gram_bits(text, n_bits)
         if lost.bit_count() > _GRAM_CHARS * self._allowed[other]:
             return False
-        width, n_needed = int(self._widths[other]), self._n_needed[other]
-        return len(longer) <= _QUICK_CHECK_CHARS or not _lacks_chain(text, longer, width, n_needed)
+        allowed = int(self._allowed[other])
+        return len(longer) <= _QUICK_CHECK_CHARS or not _lacks_chain(text, longer, allowed)
 
     def _similar_among(self, text: str, others: list[int]) -> list[int]:
         longer = [self._texts[other] for other in others]
@@ -125,81 +205,151 @@ class PieceIndex:
             return others if are_similar(text, longer[0], self._min_similarity) else []
         return np.compress(edit_distances(text, longer) <= self._allowed[others], others).tolist()
 
-    def _entries_of(self, batch: slice) -> np.ndarray:
-        """Rows of key, text, first and last piece. A piece is filed in each zone it can move to.
+    def _rarest_pieces(self) -> np.ndarray:
+        """Where the pieces to file start, text after text. Common ones would match by chance."""
+        batches = _batches(self._lengths)
+        buckets, tally = [], np.zeros(2**_TALLY_BITS, np.int32)
+        for batch in batches:
+            rows, starts = self._all_pieces(batch)
+            hashes = self._piece_hashes(batch, rows, starts)
+            buckets.append((hashes >> (64 - _TALLY_BITS)).astype(np.int32))
+            np.add.at(tally, buckets[-1], np.int32(1))
+        tally, chosen = tally.clip(max=2**15 - 1).astype(np.int16), []
+        for batch, bucket in zip(batches, buckets):
+            rows, starts = self._all_pieces(batch)
+            by_tally = np.sort((rows << 15 | tally.take(bucket)) << 31 | starts)
+            is_rare = starts < (self._n_pieces[batch] * self._widths[batch]).take(rows)
+            by_start = np.sort((rows << 32 | by_tally & 0x7FFFFFFF).compress(is_rare))
+            chosen.append(by_start.astype(np.int32))
+        return np.concatenate(chosen)
+
+    def _all_pieces(self, batch: slice) -> tuple[np.ndarray, np.ndarray]:
+        rows, numbers = expand(self._lengths[batch] // self._widths[batch])
+        return rows, numbers * self._widths[batch].take(rows)
+
+    def _piece_hashes(self, batch: slice, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        packed = _packed_windows("".join(self._texts[batch]))
+        places = offsets_of(self._lengths[batch]).take(rows) + starts
+        return _hashes(packed[places], self._widths[batch].take(rows))
+
+    def _sorted_entries(self) -> np.ndarray:
+        """Columns of key, text, first and last piece, the pieces being numbered through all texts.
 
         A text's equal pieces share an entry, so that repetitive texts do not multiply matches.
         """
+        filed = np.concatenate([self._filed_pieces(batch) for batch in _batches(self._lengths)])
+        filed.sort()
+        piece_owners = np.arange(len(self._texts), dtype=np.int32).repeat(self._n_pieces)
+        entries, n_entries = np.empty((4, len(filed)), np.int32), 0
+        for start in range(0, len(filed), _BATCH_LOAD):
+            part = filed[start : start + _BATCH_LOAD]
+            keys, pieces = part >> 32, part & 0xFFFFFFFF
+            owners = piece_owners.take(pieces)
+            heads, sizes = runs(keys << 32 | owners)
+            columns = [keys[heads], owners[heads], pieces[heads], pieces[heads + sizes - 1]]
+            np.stack(columns, out=entries[:, n_entries : n_entries + len(heads)])
+            n_entries += len(heads)
+        return entries[:, :n_entries]
+
+    def _filed_pieces(self, batch: slice) -> np.ndarray:
+        """For each zone that a piece can move to, its key there followed by its number."""
         rows, pieces = expand(self._n_pieces[batch])
-        widths, allowed = self._widths[batch][rows], self._allowed[batch][rows]
-        starts = offsets_of(self._lengths[batch])[rows] + pieces * widths
-        hashes = SpanHasher(code_points("".join(self._texts[batch]))).spans(starts, starts + widths)
-        # In a text that is no longer, each step towards the end takes an insertion and a deletion.
-        low = (pieces * widths - np.minimum(pieces, allowed)) // self._zone_chars
-        high = (pieces * widths + np.minimum(pieces, allowed // 2)) // self._zone_chars
+        first = self._first_pieces[batch.start]
+        starts = self._piece_starts[first : first + len(rows)]
+        hashes = self._piece_hashes(batch, rows, starts)
+        # Its share of the way through a text is extreme where the bounds from both ends meet.
+        lengths, allowed = self._lengths[batch].take(rows), self._allowed[batch].take(rows)
+        allowed = np.minimum(allowed, lengths - 1)
+        n_after = self._n_pieces[batch].take(rows) - 1 - pieces
+        excess = np.minimum(np.maximum(pieces - n_after, 0), allowed)
+        low = (starts - np.minimum(pieces, n_after + excess)) * _N_ZONES / (lengths - excess)
+        excess = np.minimum(np.maximum(n_after - pieces, 0), allowed)
+        high = (starts + np.minimum(pieces, n_after - excess)) * _N_ZONES / (lengths - excess)
+        low, high = low.astype(np.int64), high.astype(np.int64)
         filed, steps = expand(high - low + 1)
-        tagged = np.sort(_keys(hashes[filed], low[filed] + steps) << 32 | filed)
-        keys, filed = tagged >> 32, tagged & 0xFFFFFFFF
-        heads, sizes = runs(keys << 32 | rows[filed])
-        first, last = filed[heads], filed[heads + sizes - 1]
-        columns = [keys[heads], batch.start + rows[first], pieces[first], pieces[last]]
-        return np.column_stack(columns).astype(np.int32)
+        keys = _keys(hashes.take(filed), _ZONE_HASHES.take(low.take(filed) + steps))
+        return keys << 32 | first + filed
 
     def _candidates(
-        self, texts: list[str], places: np.ndarray, anchors: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each of `texts` by its number, with the indexed texts of which it holds enough pieces."""
-        lengths = np.array([len(text) for text in texts], np.int64)
+        self, matches: Iterator[tuple[np.ndarray, ...]], lengths: np.ndarray, places: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Columns of a text, an indexed text of which it holds enough pieces, and their number."""
         limits = np.searchsorted(self._shortest, lengths, "right")
-        for rows, positions, keys, windows, entries in self._matches(texts, lengths, anchors):
-            rows, owners = rows.take(windows), entries[:, 1].astype(np.int64)
-            is_near = (owners > places.take(rows)) & (owners < limits.take(rows))
-            near = np.flatnonzero(is_near & (entries[:, 0] == keys.take(windows)))
-            rows, owners = rows.take(near), owners.take(near)
-            positions = positions.take(windows.take(near))
-            first, last = entries.take(near, axis=0).T[2:].astype(np.int64, order="C")
-            widths, final = self._widths.take(owners), self._n_pieces.take(owners) - 1
-            most, least = positions - first * widths, positions - last * widths
+        # Any text that is long enough to be met needs at least so many pieces.
+        n_least = np.minimum.accumulate(self._n_needed[::-1])[::-1]
+        n_least = n_least.take(np.searchsorted(self._lengths, lengths), mode="clip")
+        for rows, positions, keys, repeats, windows, found in matches:
+            owners = self._owners.take(found)
+            if repeats is None:
+                counts = _rough_counts((rows * 0x4F1BBCDD).take(windows) + owners)
+                often = np.flatnonzero(counts >= n_least[rows[0] : rows[-1] + 1].min())
+                windows, found, owners = windows.take(often), found.take(often), owners.take(often)
+            rows = rows.take(windows)
+            near = np.flatnonzero((owners > places.take(rows)) & (owners < limits.take(rows)))
+            near = near.compress(self._keys.take(found.take(near)) == keys.take(windows.take(near)))
+            rows, windows, found = rows.take(near), windows.take(near), found.take(near)
+            owners = owners.take(near).astype(np.int64)
+            last_positions, n_repeats = repeats or (positions, np.ones_like(positions))
+
+            first, last = (column.take(found).astype(np.int64) for column in self._entries[2:])
+            most = last_positions.take(windows) - self._piece_starts.take(first)
+            least = positions.take(windows) - self._piece_starts.take(last)
+            base, final = self._first_pieces.take(owners), self._first_pieces[1:].take(owners) - 1
             excess = self._lengths.take(owners) - lengths.take(rows)
-            fits = (most >= -first) & (least <= last)
+            fits = (most >= base - first) & (least <= last - base)
             fits &= (most + excess >= first - final) & (least + excess <= final - last)
-            pairs = np.sort((rows << 32 | owners).compress(fits))
+            n_shared = np.minimum(n_repeats.take(windows), last - first + 1) * fits
+            pairs = np.sort((rows << 32 | owners).repeat(n_shared))
             heads, counts = runs(pairs)
-            pairs = pairs.take(heads)
-            pairs = pairs[counts >= self._n_needed.take(pairs & 0xFFFFFFFF)]
-            for start, size in zip(*runs(pairs >> 32)):
-                yield int(pairs[start] >> 32), pairs[start : start + size] & 0xFFFFFFFF
+            rows, owners = pairs.take(heads) >> 32, pairs.take(heads) & 0xFFFFFFFF
+            yield np.stack([rows, owners, counts])[:, counts >= self._n_needed.take(owners)]
 
     def _matches(
-        self, texts: list[str], lengths: np.ndarray, anchors: np.ndarray
+        self,
+        texts: list[str],
+        lengths: np.ndarray,
+        anchors: np.ndarray,
+        has_family: np.ndarray,
+        is_last: bool,
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """A few texts at a time: each window's text, position and key, then pairs of a window
-        and an entry of its slot.
+        """A few texts at a time: each window's text, position and key; its last position and
+        count if equal ones were merged; then pairs of a window and an entry of its slot.
 
-        The caller keeps `anchors` current: for each text an indexed one connected to it, or -1.
+        The first pass sets `has_family` for the texts that it leaves to the last. The caller keeps
+        in `anchors` for each text an indexed one connected to it, or -1.
         """
-        for rows, positions, keys in self._windows(texts, lengths):
+        chosen = np.flatnonzero(has_family) if is_last else np.arange(len(texts))
+        for rows, positions, keys in self._windows(texts, lengths, chosen):
             slots = keys >> self._slot_shift
             starts = self._bounds.take(slots)
             counts = self._bounds[1:].take(slots) - starts
             heads, sizes = runs(rows)
+            if is_last:
+                for head, size in zip(heads, sizes):
+                    # Equal windows go as one, so that repetitive texts do not multiply matches.
+                    by_key = head + np.argsort(keys[head : head + size], kind="stable")
+                    firsts, n_repeats = runs(keys[by_key])
+                    own, part = self._root(anchors[rows[head]]), by_key[firsts]
+                    repeats = positions[by_key[firsts + n_repeats - 1]], n_repeats
+                    outside = self._entries_outside(own, starts[part], counts[part])
+                    yield rows[part], positions[part], keys[part], repeats, *outside
+                continue
             # A near copy finds its family in the slots of a good part of its pieces.
             n_crowded = np.add.reduceat(counts > _CROWDED_SLOT, heads)
-            in_family = 4 * n_crowded * self._distinct_widths[-1] > lengths[rows[heads]]
-            in_family &= np.add.reduceat(counts, heads) > _CROWDED_SLOT**2
-            # A guest first meets a few of them, and can then skip all that it is connected to.
-            n_first = np.where(anchors.take(rows) < 0, _N_FIRST_MET, 0)
-            taken = np.where(np.repeat(in_family, sizes), np.minimum(counts, n_first), counts)
-            cuts = np.append(heads, len(rows))
-            for part in _batches(np.add.reduceat(taken, heads)):
-                windows, steps = expand(taken[cuts[part.start] : cuts[part.stop]])
-                windows += cuts[part.start]
-                found = starts.take(windows) + steps
-                yield rows, positions, keys, windows, self._entries.take(found, axis=0)
+            in_family = 4 * n_crowded * max(self._members_by_width) > lengths[rows[heads]]
+            n_matches = np.add.reduceat(counts, heads)
+            in_family |= n_matches > _MAX_WIDTH * lengths[rows[heads]]
+            in_family &= n_matches > _CROWDED_SLOT**2
+            has_family[rows[heads[in_family]]] = True
             for head, size in zip(heads[in_family], sizes[in_family]):
-                own, part = self._root(anchors[rows[head]]), slice(head, head + size)
-                windows, found = self._entries_outside(own, starts[part], counts[part])
-                yield rows, positions, keys, head + windows, found
+                # A guest first meets a few of them, and can then skip all that it is connected to.
+                n_first = _N_FIRST_MET if anchors[rows[head]] < 0 else 0
+                counts[head : head + size] = np.minimum(counts[head : head + size], n_first)
+            cuts = np.append(heads, len(rows))
+            for batch in _batches(np.add.reduceat(counts, heads)):
+                part = slice(cuts[batch.start], cuts[batch.stop])
+                windows, found = _ranges(starts[part], counts[part])
+                yield rows[part], positions[part], keys[part], None, windows, found
 
     def _entries_outside(
         self, root: int, starts: np.ndarray, counts: np.ndarray
@@ -212,38 +362,81 @@ class PieceIndex:
         insiders = self._insiders[starts]
         is_known = (insiders >= 0) & (self._roots(insiders) == root)
         n_open = np.where(is_known, self._n_outside[starts], counts)
-        slots, steps = expand(n_open)
-        found = (starts + counts - n_open).take(slots) + steps
-        entries = self._entries.take(found, axis=0)
-        is_outside = self._roots(entries[:, 1]) != root
+        slots, found = _ranges(starts + counts - n_open, n_open)
+        is_outside = self._roots(self._owners.take(found)) != root
         n_outside = np.bincount(slots[is_outside], minlength=len(starts))
         shrunk = (n_outside < n_open) & (2 * n_outside < counts)
         moved = np.flatnonzero(shrunk.take(slots))
         order = np.argsort(2 * slots[moved] + is_outside[moved], kind="stable")
-        self._entries[found[moved]] = entries[moved[order]]
+        self._entries[:, found[moved]] = self._entries[:, found[moved[order]]]
+        is_outside[moved] = is_outside[moved[order]]
         self._insiders[starts[shrunk]], self._n_outside[starts[shrunk]] = root, n_outside[shrunk]
-        return slots[is_outside], entries.compress(is_outside, axis=0)
+        return slots[is_outside], found[is_outside]
 
-    def _windows(self, texts: list[str], lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _windows(
+        self, texts: list[str], lengths: np.ndarray, chosen: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """By batch and width, the text, position and key of each window that may be filed."""
-        for batch in _batches(lengths):
-            hasher = SpanHasher(code_points("".join(texts[batch])))
-            rows, positions = expand(lengths[batch])
-            zones = positions // self._zone_chars
-            for width in self._distinct_widths:
-                hashes = hasher.windows(width)
-                keys = _keys(hashes, zones[: len(hashes)])
-                hits = np.flatnonzero(self._marks.take(keys >> self._slot_shift) & _mark(keys) > 0)
+        for batch in _batches(lengths[chosen]):
+            rows, sizes = chosen[batch], lengths[chosen[batch]]
+            packed = _packed_windows("".join([texts[row] for row in rows.tolist()]))
+            zone_sizes = np.diff(-(np.outer(-sizes, np.arange(_N_ZONES + 1)) // _N_ZONES))
+            zones = np.tile(_ZONE_HASHES, len(rows)).repeat(zone_sizes.ravel())
+            bounds = offsets_of(sizes)
+            # Only the indexed texts of a length within reach say which widths are needed.
+            first = np.searchsorted(self._lengths, sizes.min())
+            last = np.searchsorted(self._shortest, sizes.max(), "right")
+            for width, members in self._members_by_width.items():
+                if np.searchsorted(members, first) >= np.searchsorted(members, last):
+                    continue
+                keys = _keys(_hashes(packed, width), zones)
+                marks = _MARKS.take(keys & 255)
+                hits = np.flatnonzero(self._marks.take(keys >> self._slot_shift) & marks == marks)
                 if len(hits):
-                    yield batch.start + rows.take(hits), positions.take(hits), keys.take(hits)
+                    n_hits = np.diff(hits.searchsorted(bounds))
+                    yield rows.repeat(n_hits), hits - bounds[:-1].repeat(n_hits), keys.take(hits)
+
+
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The columns of `parts`, at least `_WAITING_PAIRS` at a time until they run out."""
+    waiting, n_waiting = [], 0
+    for part in parts:
+        if part.size:
+            waiting.append(part)
+            n_waiting += part.shape[1]
+        if n_waiting >= _WAITING_PAIRS:
+            yield np.hstack(waiting)
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield np.hstack(waiting)
+
+
+def _packed_windows(text: str) -> np.ndarray:
+    """For each position, the low bytes of the `_MAX_WIDTH` characters from there, as an integer."""
+    low_bytes = code_points(text + "\0" * _MAX_WIDTH).astype(np.uint8)
+    return np.ndarray(len(text), "<u8", low_bytes, strides=1)
+
+
+def _hashes(packed: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+    """Hashes of the first `widths` characters of packed windows. Use their leading bits."""
+    return packed * (np.uint64(0x9E3779B97F4A7C15) << np.uint64(64 - 8 * widths))
+
+
+def _keys(hashes: np.ndarray, zone_hashes: np.ndarray) -> np.ndarray:
+    return ((hashes + zone_hashes) >> (64 - _KEY_BITS)).view(np.int64)
 
 
-def _mark(keys: np.ndarray) -> np.ndarray:
-    return np.uint8(1) << (keys.astype(np.uint8) & 7)
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each number in ranges with these starts and lengths: its range, and the number."""
+    bounds = offsets_of(counts)
+    ranges = np.bincount(bounds[1:], minlength=1)[:-1].cumsum()
+    return ranges, (starts - bounds[:-1]).take(ranges) + np.arange(len(ranges))
 
 
-def _keys(hashes: np.ndarray, zones: np.ndarray) -> np.ndarray:
-    return (hashes.view(np.int64) + zones * 0x4F1BBCDD) & (2**_KEY_BITS - 1)
+def _rough_counts(values: np.ndarray) -> np.ndarray:
+    """For each value, a number that is no less than how often it occurs. This needs no sort."""
+    buckets = values & 2 ** len(values).bit_length() - 1
+    return np.bincount(buckets).take(buckets)
 
 
 def _batches(loads: np.ndarray) -> list[slice]:
@@ -253,18 +446,22 @@ def _batches(loads: np.ndarray) -> list[slice]:
 
 
 def _gram_bits(text: str, n_bits: int) -> int:
-    """The set of a text's grams, by hashes of `n_bits` bits."""
+    """The set of a text's grams, by hashes of `n_bits` bits. Each repeat counts as a new gram."""
+    grams = _hashes(_packed_windows(text)[: 1 - _GRAM_CHARS], _GRAM_CHARS)
+    grams = np.sort((grams >> (64 - n_bits)).view(np.int64))
+    repeats = np.arange(len(grams)) - grams.searchsorted(grams)
     is_present = np.zeros(2**n_bits, bool)
-    is_present[SpanHasher(code_points(text)).windows(_GRAM_CHARS) >> (64 - n_bits)] = True
+    is_present[(grams + repeats * (2 * grams + 1)) & (2**n_bits - 1)] = True
     return int.from_bytes(np.packbits(is_present))
 
 
-def _lacks_chain(text: str, longer: str, width: int, n_needed: int) -> bool:
-    """Whether `text` surely has no `n_needed` pieces of `longer` in a row that edits could explain.
+def _lacks_chain(text: str, longer: str, allowed: int) -> bool:
+    """Whether `text` surely has too few pieces of `longer` in a row for `allowed` edits to explain.
 
     Very long texts share many pieces by chance. In a similar text, the shift changes from one
     chosen piece to the next by no more than the number of pieces between them.
     """
+    width = max(1, len(longer) // (allowed + 2))
     pieces = SpanHasher(code_points(longer)).windows(width)[::width].view(np.int64) >> 32 << 32
     windows = SpanHasher(code_points(text)).windows(width).view(np.int64) >> 32 << 32
     windows, numbers = np.sort(windows | np.arange(len(windows))), np.arange(len(pieces))
@@ -280,4 +477,4 @@ def _lacks_chain(text: str, longer: str, width: int, n_needed: int) -> bool:
     for value in behind[np.lexsort((-behind, ahead))].tolist():
         at = bisect_left(ends, value)
         ends[at : at + 1] = [value]
-    return len(ends) < n_needed
+    return len(ends) < len(pieces) - allowed

@@ -3,12 +3,13 @@
 import random
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridmargin.llm import lines, piece_index, queries
-from gridmargin.llm.edit_distance import are_similar, edit_distance, edit_distances
+from gridmargin.llm.edit_distance import TextPairs, are_similar, edit_distance, edit_distances
 from gridmargin.llm.lines import drop_repeated_lines, remove_repeated_lines
 from gridmargin.llm.piece_index import PieceIndex
 from tests.llm import brute_force
@@ -193,3 +194,54 @@ def test_crowded_slots_lose_no_link(monkeypatch, seed):
     links |= {(guests[a], hosts[b]) for a, b in index.links_from(guests)}
     expected = brute_force.smallest_reachable(forms, lambda a, b: are_similar(a, b, 0.9))
     assert brute_force.smallest_reachable(forms, lambda *pair: pair in links) == expected
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "aš😀\0", "abcdefghijklmnop"])
+def test_pairs_in_bulk_are_decided_right_at_their_distance(alphabet):
+    draw = random.Random(0)
+    # Made-up strings that share starts, middles and ends.
+    parts = ["".join(draw.choices(alphabet, k=size)) for size in (0, 1, 3, 20, 47, 48, 100, 300)]
+    texts = sorted(("".join(draw.choices(parts, k=3)) for _ in range(25)), key=len)
+    shorter, longer = np.triu_indices(len(texts), 1)
+    distances = np.array([edit_distance(texts[a], texts[b]) for a, b in zip(shorter, longer)])
+    for allowed in (distances, (distances - 1).clip(min=0), np.full_like(distances, 30)):
+        close = TextPairs(texts, shorter, longer, allowed).close_among(np.arange(len(allowed)))
+        assert sorted(close) == np.flatnonzero(distances <= allowed).tolist()
+
+
+def test_lines_that_share_a_passage_are_not_checked_one_by_one(monkeypatch):
+    similar_among, checked = PieceIndex._similar_among, []
+
+    def counting_check(index, text, others):
+        checked.extend(others)
+        return similar_among(index, text, others)
+
+    monkeypatch.setattr(PieceIndex, "_similar_among", counting_check)
+    # Made-up lines with one ending; only those with little before it are similar.
+    forms = sorted((f"{prose(n + 1, 3 + n % 20)} {prose(0, 60)}" for n in range(80)), key=len)
+    links = {(forms[a], forms[b]) for a, b in PieceIndex(forms, 0.9).inner_links()}
+    expected = brute_force.smallest_reachable(forms, lambda a, b: are_similar(a, b, 0.9))
+    assert brute_force.smallest_reachable(forms, lambda *pair: pair in links) == expected
+    assert 5 < len(links) < 60 and len(checked) < len(forms)
+
+
+def test_the_work_on_repetitive_lines_does_not_follow_their_length(matched_pieces):
+    totals = []
+    for n_repeats in (300, 1_200):
+        # The stuttering lines are made up for the test.
+        forms = sorted((prose(seed, 3) + " again" * n_repeats for seed in range(40)), key=len)
+        assert len(list(PieceIndex(forms, 0.9).inner_links())) == len(forms) - 1
+        totals.append(sum(matched_pieces) - sum(totals))
+    assert totals[1] < 2 * totals[0]
+
+
+@pytest.mark.parametrize("n_words", [5, 30, 200])
+def test_pieces_are_found_however_far_the_allowed_edits_move_them(n_words):
+    line = prose(1, n_words)
+    allowed = len(line) // 10
+    for step in (1, 8, 9, 10):
+        for first in (0, (len(line) - step * allowed) // 2, len(line) - step * allowed):
+            # A made-up copy that lacks as many characters as it may.
+            lost = range(first, first + step * allowed, step)
+            copy = "".join(char for at, char in enumerate(line) if at not in lost)
+            assert list(PieceIndex([line], 0.9).links_from([copy])) == [(0, 0)]
