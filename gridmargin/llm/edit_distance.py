@@ -12,6 +12,8 @@ _PROBE_CHARS = 16
 _STRIDE = 48
 # So many diagonals of their tables are computed side by side, which stays in the CPU's cache.
 _BATCH_DIAGONALS = 2**17
+# The same stride for a single pair, at which the band of its table is moved on.
+_LONG_STRIDE = 512
 
 
 class TextPairs:
@@ -121,29 +123,49 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
         return False
     if _upper_bound(left, right, allowed) <= allowed:
         return True
-    # Distances never fall along a diagonal of their table, so most unlike texts fail early on it.
-    lengths = sorted({min(2 * allowed, len(left)), len(left)})
-    return all(edit_distance(left[:n], right[: n + excess]) <= allowed for n in lengths)
-
-
-def edit_distance(left: str, right: str) -> int:
-    """The Levenshtein distance, by the bit-parallel method of Myers (1999) on long integers."""
-    codes = code_points(left)
-    places = {
-        char: int.from_bytes(np.packbits(codes == ord(char), bitorder="little"), "little")
-        for char in set(left)
-    }
-    # A column of the usual table, as the rows at which it rises and those at which it falls.
-    all_rows = (1 << len(left)) - 1
-    rises, falls = all_rows, 0
-    for char in right:
-        matches = places.get(char, 0)
-        unchanged = (((matches & rises) + rises) ^ rises) | matches | falls
-        grew = (falls | ~(unchanged | rises)) << 1 | 1
-        shrank = (rises & unchanged) << 1
-        rises = (shrank | ~(unchanged | grew)) & all_rows
-        falls = grew & unchanged & all_rows
-    return len(right) + rises.bit_count() - falls.bit_count()
+    return edit_distance(left, right, allowed) <= allowed
+
+
+def edit_distance(left: str, right: str, at_most: int | None = None) -> int:
+    """The Levenshtein distance, by the bit-parallel method of Myers (1999) on long integers.
+
+    Any distance above `at_most` is given as one more than that, which needs only a band of the
+    usual table.
+    """
+    left, right = sorted((left, right), key=len)
+    at_most, excess = len(right) if at_most is None else at_most, len(right) - len(left)
+    if excess > at_most:
+        return at_most + 1
+    codes, slack = code_points(left), (at_most - excess) // 2
+    # A column from `top` to `bottom`, as the rows at which it rises and those at which it falls.
+    top = bottom = at_top = rises = falls = distance = 0
+    for start in range(0, len(right), _LONG_STRIDE):
+        chars = right[start : start + _LONG_STRIDE]
+        n_passed, end = max(0, start - excess - slack) - top, start + len(chars)
+        at_top += _climb(rises, falls, n_passed) + len(chars)
+        top += n_passed
+        n_known, bottom = bottom - top, min(len(left), end + slack)
+        all_rows = (1 << bottom - top) - 1
+        rises, falls = rises >> n_passed | all_rows >> n_known << n_known, falls >> n_passed
+        places = {char: _as_bits(codes[top:bottom] == ord(char)) for char in set(chars)}
+        for char in chars:
+            matches = places[char]
+            unchanged = (((matches & rises) + rises) ^ rises) | matches | falls
+            grew = (falls | (all_rows ^ (unchanged | rises))) << 1 | 1
+            shrank = (rises & unchanged) << 1
+            rises = (shrank | (all_rows ^ (unchanged | grew))) & all_rows
+            falls = grew & unchanged & all_rows
+        # Distances never fall along a diagonal, so most unlike texts fail early on the last one.
+        distance = at_top + _climb(rises, falls, max(0, end - excess - top))
+        if distance > at_most:
+            return at_most + 1
+    return distance
+
+
+def _climb(rises: int, falls: int, n_rows: int) -> int:
+    """By how much a column grows over its first `n_rows`."""
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()
 
 
 def edit_distances(text: str, others: list[str]) -> np.ndarray:

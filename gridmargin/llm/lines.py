@@ -142,7 +142,7 @@ def _similar_links(forms: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _describe_lines(batch: pa.RecordBatch) -> Iterator[Columns]:
-    split = [text.split("\n") for text in batch["text"].to_pylist()]
+    split = [text.split("\n") for text in _values(batch["text"])]
     documents, numbers = expand(np.array([len(lines) for lines in split]))
     forms = Words([line for lines in split for line in lines]).normal_forms()
     yield {"doc_id": batch["doc_id"].take(documents), "line": numbers, "form": forms}
@@ -161,13 +161,18 @@ def _link_cell(
     for is_guest, alike in groupby(parts, lambda part: part["is_guest"][0].as_py()):
         if not is_guest:
             for part in alike:
-                ids += part["form_id"].to_pylist()
-                forms += part["form"].to_pylist()
+                ids += _values(part["form_id"])
+                forms += _values(part["form"])
             index = PieceIndex(forms, min_similarity)
             if with_inner_links:
                 links += [(ids[a], ids[b]) for a, b in index.inner_links()]
         elif forms:
             for part in alike:
-                guest_ids, guests = part["form_id"].to_pylist(), part["form"].to_pylist()
+                guest_ids, guests = _values(part["form_id"]), _values(part["form"])
                 links += [(guest_ids[a], ids[b]) for a, b in index.links_from(guests)]
     yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
+
+
+def _values(column: pa.Array) -> list:
+    """`to_pylist` for a column without nulls, but without an Arrow scalar for each value."""
+    return column.to_numpy(zero_copy_only=False).tolist()

@@ -1,38 +1,42 @@
 """An index of texts that finds every one within a given edit similarity of a shorter text.
 
-A text that allows `k` edits is cut into pieces, of which the `n > k` rarest are filed. An edit
-spoils one piece at most, so by the pigeonhole principle a similar text holds `n - k` of them
-unchanged. These can be chosen so that no more edits than filed pieces lie on either side of each,
-which bounds how far they have moved; see Li et al., "Pass-Join" (2011). A collision of hashes can
-add a candidate, but never hide one.
+Of a text that allows `k` edits, `n > k` rare pieces that do not overlap are filed. An edit spoils
+one piece at most, so by the pigeonhole principle a similar text holds `n - k` of them unchanged.
+These can be chosen so that no more edits than filed pieces lie on either side of each, which bounds
+how far they have moved; see Li et al., "Pass-Join" (2011). A collision of hashes can add a
+candidate, but never hide one.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations, islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from gridmargin.llm.arrays import SpanHasher, expand, mix, offsets_of, runs
+from gridmargin.llm.arrays import SpanHasher, expand, offsets_of, runs
 from gridmargin.llm.edit_distance import TextPairs, are_similar, edit_distances
 from gridmargin.llm.words import code_points
 
 # So many characters, or matches of pieces, are handled at a time.
 _BATCH_LOAD = 2**16
 _GRAM_CHARS = 4
-_KEY_BITS = 31
+_MIN_KEY_BITS, _MAX_KEY_BITS = 12, 26
 _TALLY_BITS = 20
 
 # A window's characters, a byte of each, are read as one integer.
 _MAX_WIDTH = 8
 
+# Pieces are placed in runs of so many, each piece at one of so many shifts. A run's total tally
+# and a shift must fit sixteen bits together.
+_RUN_PIECES, _N_SHIFTS, _MAX_TALLY = 16, 32, 127
+
 # Every text is divided into so many equal zones, and a window only meets pieces of its own zone.
 _N_ZONES = 20
-_ZONE_HASHES = mix(np.arange(_N_ZONES, dtype=np.uint64))
 
-# Three of sixteen bits for each last byte of a key.
-_MARKS = np.uint16([sum(bits) for bits in combinations(2 ** np.arange(16), 3)])[:512:2].copy()
+# Texts of so many characters sweep the zones together, so one zone at a time is in the CPU's cache.
+_SWEEP_CHARS = 2**21
 
 # A slot with more entries than this is crowded, as by a family of near copies.
 _CROWDED_SLOT = 32
@@ -56,7 +60,7 @@ class PieceIndex:
 
     def __init__(self, texts: list[str], min_similarity: float):
         self._texts, self._min_similarity = texts, min_similarity
-        self._lengths = np.array([len(text) for text in texts])
+        self._lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self._allowed = allowed_edits(self._lengths, min_similarity)
         self._shortest = self._lengths - self._allowed
         # Unrelated texts often share one piece, but seldom two.
@@ -64,31 +68,17 @@ class PieceIndex:
         n_spare = self._lengths // self._widths - self._allowed
         self._n_needed = np.minimum(n_spare, 2 + n_spare // 5)
         self._n_pieces = self._allowed + self._n_needed
-        self._first_pieces = offsets_of(self._n_pieces)
         self._members_by_width = {
             width: np.flatnonzero(self._widths == width) for width in np.unique(self._widths)
         }
         self._parents = np.arange(len(texts))
         self._gram_bits = lru_cache(maxsize=2**14)(_gram_bits)
 
-        self._piece_starts = self._rarest_pieces()
-        self._entries = self._sorted_entries()
-        self._keys, self._owners = self._entries[:2]
-        # The leading bits of a key are its slot, and `_bounds` says where a slot's entries lie.
-        n_bits = min(_KEY_BITS, len(self._keys).bit_length())
-        self._slot_shift = _KEY_BITS - n_bits
-        self._bounds = np.zeros(2**n_bits + 1, np.int32)
-        # A mark per slot tells how its keys end, which turns most windows away at one look.
-        self._marks = np.zeros(2**n_bits, np.uint16)
-        for start in range(0, len(self._keys), _BATCH_LOAD):
-            keys = self._keys[start : start + _BATCH_LOAD].astype(np.int64)
-            heads, sizes = runs(keys >> self._slot_shift)
-            slots = keys.take(heads) >> self._slot_shift
-            self._bounds[1:][slots] += sizes
-            self._marks[slots] |= np.bitwise_or.reduceat(_MARKS.take(keys & 255), heads)
-        np.cumsum(self._bounds, dtype=np.int32, out=self._bounds)
-        # At a slot's start: a text of the group that fills most of it, and how many others it has.
-        self._insiders, self._n_outside = np.full((2, len(self._keys)), -1, np.int32)
+        n_bits = int(self._n_pieces.sum()).bit_length()
+        self._key_bits = min(max(n_bits, _MIN_KEY_BITS), _MAX_KEY_BITS)
+        self._file_pieces(*map(np.concatenate, zip(*self._rarest_pieces())))
+        # So many entries at the start of each slot are known to belong to one group.
+        self._n_inside = np.zeros(len(self._bounds), np.int32)
 
     def inner_links(self) -> Iterator[tuple[int, int]]:
         """Similar pairs of indexed texts, enough to connect them as all such pairs would."""
@@ -101,7 +91,7 @@ class PieceIndex:
     def _links(self, texts: list[str], places: np.ndarray) -> Iterator[tuple[int, int]]:
         """Each text meets the indexed ones after its place, unless already connected to them."""
         anchors = places.copy()
-        lengths = np.array([len(text) for text in texts], np.int64)
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         has_family = np.zeros(len(texts), bool)
         # Near copies meet their whole family last, when they can skip most of it.
         for is_last in (False, True):
@@ -205,58 +195,37 @@ class PieceIndex:
             return others if are_similar(text, longer[0], self._min_similarity) else []
         return np.compress(edit_distances(text, longer) <= self._allowed[others], others).tolist()
 
-    def _rarest_pieces(self) -> np.ndarray:
-        """Where the pieces to file start, text after text. Common ones would match by chance."""
-        batches = _batches(self._lengths)
-        buckets, tally = [], np.zeros(2**_TALLY_BITS, np.int32)
-        for batch in batches:
-            rows, starts = self._all_pieces(batch)
-            hashes = self._piece_hashes(batch, rows, starts)
-            buckets.append((hashes >> (64 - _TALLY_BITS)).astype(np.int32))
-            np.add.at(tally, buckets[-1], np.int32(1))
-        tally, chosen = tally.clip(max=2**15 - 1).astype(np.int16), []
-        for batch, bucket in zip(batches, buckets):
-            rows, starts = self._all_pieces(batch)
-            by_tally = np.sort((rows << 15 | tally.take(bucket)) << 31 | starts)
-            is_rare = starts < (self._n_pieces[batch] * self._widths[batch]).take(rows)
-            by_start = np.sort((rows << 32 | by_tally & 0x7FFFFFFF).compress(is_rare))
-            chosen.append(by_start.astype(np.int32))
-        return np.concatenate(chosen)
-
-    def _all_pieces(self, batch: slice) -> tuple[np.ndarray, np.ndarray]:
-        rows, numbers = expand(self._lengths[batch] // self._widths[batch])
-        return rows, numbers * self._widths[batch].take(rows)
-
-    def _piece_hashes(self, batch: slice, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        packed = _packed_windows("".join(self._texts[batch]))
-        places = offsets_of(self._lengths[batch]).take(rows) + starts
-        return _hashes(packed[places], self._widths[batch].take(rows))
-
-    def _sorted_entries(self) -> np.ndarray:
-        """Columns of key, text, first and last piece, the pieces being numbered through all texts.
-
-        A text's equal pieces share an entry, so that repetitive texts do not multiply matches.
+    def _rarest_pieces(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """The key, zones and reach of each piece to file. Common ones would match by chance."""
+        batches = _batches(self._n_pieces + _RUN_PIECES)
+        windows = [_packed_windows(self._texts[batch], self._lengths[batch]) for batch in batches]
+        tally = np.zeros(2 ** min(_TALLY_BITS, self._key_bits), np.int32)
+        for batch, packed in zip(batches, windows):
+            for buckets in self._buckets(batch, packed, _MAX_WIDTH):
+                np.add.at(tally, buckets, np.int32(1))
+        tally = tally.clip(max=_MAX_TALLY).astype(np.uint8)
+        for batch, packed in zip(batches, windows):
+            lengths, n_pieces = self._lengths[batch], self._n_pieces[batch]
+            costs = np.concatenate([tally.take(part) for part in self._buckets(batch, packed, 1)])
+            places = _cheapest_places(costs, lengths, n_pieces, self._widths[batch])
+            keys = _keys(packed[places], self._widths[batch].repeat(n_pieces), self._key_bits)
+            starts = places - offsets_of(lengths)[:-1].repeat(n_pieces)
+            yield keys.astype(np.int32), *self._whereabouts(batch, starts)
+
+    def _buckets(self, batch: slice, packed: np.ndarray, step: int) -> Iterator[np.ndarray]:
+        """Part by part, where every `step`-th window of these texts is tallied."""
+        widths, bounds = self._widths[batch], offsets_of(self._lengths[batch])
+        for head, size in zip(*runs(widths)):
+            for part in _parts(packed[bounds[head] : bounds[head + size] : step]):
+                yield _keys(part, widths[head], min(_TALLY_BITS, self._key_bits))
+
+    def _whereabouts(self, batch: slice, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The first and the last zone that each of these pieces can move to, and its reach.
+
+        A reach is the earliest position, counted from a text's start and from its end, followed
+        by the latest.
         """
-        filed = np.concatenate([self._filed_pieces(batch) for batch in _batches(self._lengths)])
-        filed.sort()
-        piece_owners = np.arange(len(self._texts), dtype=np.int32).repeat(self._n_pieces)
-        entries, n_entries = np.empty((4, len(filed)), np.int32), 0
-        for start in range(0, len(filed), _BATCH_LOAD):
-            part = filed[start : start + _BATCH_LOAD]
-            keys, pieces = part >> 32, part & 0xFFFFFFFF
-            owners = piece_owners.take(pieces)
-            heads, sizes = runs(keys << 32 | owners)
-            columns = [keys[heads], owners[heads], pieces[heads], pieces[heads + sizes - 1]]
-            np.stack(columns, out=entries[:, n_entries : n_entries + len(heads)])
-            n_entries += len(heads)
-        return entries[:, :n_entries]
-
-    def _filed_pieces(self, batch: slice) -> np.ndarray:
-        """For each zone that a piece can move to, its key there followed by its number."""
         rows, pieces = expand(self._n_pieces[batch])
-        first = self._first_pieces[batch.start]
-        starts = self._piece_starts[first : first + len(rows)]
-        hashes = self._piece_hashes(batch, rows, starts)
         # Its share of the way through a text is extreme where the bounds from both ends meet.
         lengths, allowed = self._lengths[batch].take(rows), self._allowed[batch].take(rows)
         allowed = np.minimum(allowed, lengths - 1)
@@ -265,44 +234,78 @@ class PieceIndex:
         low = (starts - np.minimum(pieces, n_after + excess)) * _N_ZONES / (lengths - excess)
         excess = np.minimum(np.maximum(n_after - pieces, 0), allowed)
         high = (starts + np.minimum(pieces, n_after - excess)) * _N_ZONES / (lengths - excess)
-        low, high = low.astype(np.int64), high.astype(np.int64)
-        filed, steps = expand(high - low + 1)
-        keys = _keys(hashes.take(filed), _ZONE_HASHES.take(low.take(filed) + steps))
-        return keys << 32 | first + filed
+        reach = np.empty((len(rows), 4), np.min_scalar_type(-2 * self._lengths[-1]))
+        reach[:, 0], reach[:, 1] = starts - pieces, starts - lengths - n_after
+        reach[:, 2], reach[:, 3] = starts + pieces, starts - lengths + n_after
+        return low.astype(np.int8), high.astype(np.int8), reach
+
+    def _file_pieces(
+        self, keys: np.ndarray, low: np.ndarray, high: np.ndarray, reach: np.ndarray
+    ) -> None:
+        """Give each key of each zone a slot, with an entry for each text that has such a piece.
+
+        A text's equal pieces share an entry, so that repetitive texts do not multiply matches.
+        """
+        piece_owners = np.arange(len(self._texts), dtype=np.int32).repeat(self._n_pieces)
+        n_filed, n_entries, starts = int((high - low + 1).sum()), 0, []
+        self._owners = np.empty(n_filed, np.int32)
+        self._reach = np.empty((n_filed, 4), reach.dtype)
+        self._n_equal = np.empty(n_filed, reach.dtype)
+        # A bit per key tells whether it has a slot, and the bits before it tell which.
+        self._marks = np.zeros((_N_ZONES, 2**self._key_bits // 64), "<u8")
+        for zone in range(_N_ZONES):
+            pieces = np.flatnonzero((low <= zone) & (zone <= high))
+            filed = np.sort(keys.take(pieces).astype(np.int64) << 32 | np.arange(len(pieces)))
+            order = filed & 0xFFFFFFFF
+            owners = piece_owners.take(pieces).take(order)
+            heads, sizes = runs(filed - order + owners)
+            entries = slice(n_entries, n_entries + len(heads))
+            self._owners[entries], self._n_equal[entries] = owners.take(heads), sizes
+            in_zone, merged = reach.take(pieces, axis=0), np.flatnonzero(sizes > 1)
+            self._reach[entries] = in_zone.take(order.take(heads), axis=0)
+            self._reach[entries][merged, 2:] = in_zone[order[heads[merged] + sizes[merged] - 1], 2:]
+
+            entry_keys = filed.take(heads) >> 32
+            heads = np.flatnonzero(np.diff(entry_keys, prepend=-1) > 0)
+            distinct = entry_keys.take(heads)
+            np.add.at(self._marks[zone], distinct >> 6, 1 << (distinct & 63).view(np.uint64))
+            starts.append((n_entries + heads).astype(np.int32))
+            n_entries = entries.stop
+        self._bounds = np.concatenate([*starts, np.int32([n_entries])])
+        n_marks = np.bitwise_count(self._marks)
+        self._slot_ends = n_marks.cumsum(dtype=np.int32).reshape(n_marks.shape)
 
     def _candidates(
-        self, matches: Iterator[tuple[np.ndarray, ...]], lengths: np.ndarray, places: np.ndarray
+        self, matches: Iterator[tuple], lengths: np.ndarray, places: np.ndarray
     ) -> Iterator[np.ndarray]:
         """Columns of a text, an indexed text of which it holds enough pieces, and their number."""
-        limits = np.searchsorted(self._shortest, lengths, "right")
-        # Any text that is long enough to be met needs at least so many pieces.
-        n_least = np.minimum.accumulate(self._n_needed[::-1])[::-1]
-        n_least = n_least.take(np.searchsorted(self._lengths, lengths), mode="clip")
-        for rows, positions, keys, repeats, windows, found in matches:
-            owners = self._owners.take(found)
-            if repeats is None:
-                counts = _rough_counts((rows * 0x4F1BBCDD).take(windows) + owners)
-                often = np.flatnonzero(counts >= n_least[rows[0] : rows[-1] + 1].min())
-                windows, found, owners = windows.take(often), found.take(often), owners.take(often)
-            rows = rows.take(windows)
+        limits = np.searchsorted(self._shortest, lengths, "right").astype(np.int32)
+        places, lengths, shared = places.astype(np.int32), lengths.astype(np.int32), []
+        for is_complete, rows, positions, repeats, windows, found in matches:
+            owners, rows = self._owners.take(found), rows.take(windows)
             near = np.flatnonzero((owners > places.take(rows)) & (owners < limits.take(rows)))
-            near = near.compress(self._keys.take(found.take(near)) == keys.take(windows.take(near)))
             rows, windows, found = rows.take(near), windows.take(near), found.take(near)
-            owners = owners.take(near).astype(np.int64)
-            last_positions, n_repeats = repeats or (positions, np.ones_like(positions))
-
-            first, last = (column.take(found).astype(np.int64) for column in self._entries[2:])
-            most = last_positions.take(windows) - self._piece_starts.take(first)
-            least = positions.take(windows) - self._piece_starts.take(last)
-            base, final = self._first_pieces.take(owners), self._first_pieces[1:].take(owners) - 1
-            excess = self._lengths.take(owners) - lengths.take(rows)
-            fits = (most >= base - first) & (least <= last - base)
-            fits &= (most + excess >= first - final) & (least + excess <= final - last)
-            n_shared = np.minimum(n_repeats.take(windows), last - first + 1) * fits
-            pairs = np.sort((rows << 32 | owners).repeat(n_shared))
-            heads, counts = runs(pairs)
-            rows, owners = pairs.take(heads) >> 32, pairs.take(heads) & 0xFFFFFFFF
-            yield np.stack([rows, owners, counts])[:, counts >= self._n_needed.take(owners)]
+            first, ends = positions.take(windows), lengths.take(rows)
+            last = repeats[0].take(windows) if repeats else first
+            reach = self._reach.take(found, axis=0).T
+            fits = (last >= reach[0]) & (last - ends >= reach[1])
+            fits = np.flatnonzero(fits & (first <= reach[2]) & (first - ends <= reach[3]))
+            pairs = rows.take(fits) << 32 | owners.take(near.take(fits))
+            if repeats:
+                n_equal = self._n_equal.take(found.take(fits))
+                pairs = pairs.repeat(np.minimum(repeats[1].take(windows.take(fits)), n_equal))
+            shared.append(pairs)
+            if is_complete:
+                candidates, shared = self._often_enough(np.concatenate(shared)), []
+                for start in range(0, candidates.shape[1], _WAITING_PAIRS):
+                    yield candidates[:, start : start + _WAITING_PAIRS]
+
+    def _often_enough(self, pairs: np.ndarray) -> np.ndarray:
+        pairs.sort()
+        heads, counts = runs(pairs)
+        pairs = pairs.take(heads)
+        often = np.flatnonzero(counts >= self._n_needed.take(pairs & 0xFFFFFFFF))
+        return np.stack([pairs[often] >> 32, pairs[often] & 0xFFFFFFFF, counts[often]])
 
     def _matches(
         self,
@@ -311,90 +314,123 @@ class PieceIndex:
         anchors: np.ndarray,
         has_family: np.ndarray,
         is_last: bool,
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """A few texts at a time: each window's text, position and key; its last position and
-        count if equal ones were merged; then pairs of a window and an entry of its slot.
+    ) -> Iterator[tuple]:
+        """Part by part: whether it completes its texts; each window's text and position; its last
+        position and count if equal ones were merged; pairs of a window and an entry of its slot.
 
         The first pass sets `has_family` for the texts that it leaves to the last. The caller keeps
         in `anchors` for each text an indexed one connected to it, or -1.
         """
         chosen = np.flatnonzero(has_family) if is_last else np.arange(len(texts))
-        for rows, positions, keys in self._windows(texts, lengths, chosen):
-            slots = keys >> self._slot_shift
-            starts = self._bounds.take(slots)
-            counts = self._bounds[1:].take(slots) - starts
-            heads, sizes = runs(rows)
+        for sweep, zones in self._windows(texts, lengths, chosen):
             if is_last:
-                for head, size in zip(heads, sizes):
-                    # Equal windows go as one, so that repetitive texts do not multiply matches.
-                    by_key = head + np.argsort(keys[head : head + size], kind="stable")
-                    firsts, n_repeats = runs(keys[by_key])
-                    own, part = self._root(anchors[rows[head]]), by_key[firsts]
-                    repeats = positions[by_key[firsts + n_repeats - 1]], n_repeats
-                    outside = self._entries_outside(own, starts[part], counts[part])
-                    yield rows[part], positions[part], keys[part], repeats, *outside
+                yield from self._family_matches(*map(np.concatenate, zip(*zones)), anchors)
                 continue
+            parts, n_crowded, n_matches = [], 0, 0
+            for rows, positions, slots in zones:
+                starts = self._bounds.take(slots)
+                counts = self._bounds[1:].take(slots) - starts
+                parts.append((rows, positions, starts, counts))
+                numbers = rows - sweep[0]
+                n_crowded += np.bincount(numbers[counts > _CROWDED_SLOT], minlength=len(sweep))
+                n_matches = n_matches + np.bincount(numbers, counts, len(sweep))
             # A near copy finds its family in the slots of a good part of its pieces.
-            n_crowded = np.add.reduceat(counts > _CROWDED_SLOT, heads)
-            in_family = 4 * n_crowded * max(self._members_by_width) > lengths[rows[heads]]
-            n_matches = np.add.reduceat(counts, heads)
-            in_family |= n_matches > _MAX_WIDTH * lengths[rows[heads]]
+            in_family = 4 * n_crowded * max(self._members_by_width) > lengths[sweep]
+            in_family |= n_matches > _MAX_WIDTH * lengths[sweep]
             in_family &= n_matches > _CROWDED_SLOT**2
-            has_family[rows[heads[in_family]]] = True
-            for head, size in zip(heads[in_family], sizes[in_family]):
-                # A guest first meets a few of them, and can then skip all that it is connected to.
-                n_first = _N_FIRST_MET if anchors[rows[head]] < 0 else 0
-                counts[head : head + size] = np.minimum(counts[head : head + size], n_first)
-            cuts = np.append(heads, len(rows))
-            for batch in _batches(np.add.reduceat(counts, heads)):
-                part = slice(cuts[batch.start], cuts[batch.stop])
-                windows, found = _ranges(starts[part], counts[part])
-                yield rows[part], positions[part], keys[part], None, windows, found
-
-    def _entries_outside(
-        self, root: int, starts: np.ndarray, counts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+            has_family[sweep[in_family]] = True
+            # A guest first meets a few of them, and can then skip all that it is connected to.
+            n_met = np.where(in_family, _N_FIRST_MET * (anchors[sweep] < 0), len(self._texts))
+            for zone, (rows, positions, starts, counts) in enumerate(parts, 1):
+                if in_family.any():
+                    counts = np.minimum(counts, n_met.take(rows - sweep[0]))
+                for part in _batches(counts):
+                    is_complete = zone == len(parts) and part.stop == len(counts)
+                    windows, found = _ranges(starts[part], counts[part])
+                    yield is_complete, rows[part], positions[part], None, windows, found
+
+    def _family_matches(
+        self, rows: np.ndarray, positions: np.ndarray, slots: np.ndarray, anchors: np.ndarray
+    ) -> Iterator[tuple]:
+        """`_matches` for one text at a time, without the entries that it is connected to."""
+        # Equal windows go as one, so that repetitive texts do not multiply matches.
+        kinds = rows << 32 | slots
+        order = np.argsort(kinds, kind="stable")
+        heads, n_repeats = runs(kinds.take(order))
+        firsts, lasts = order.take(heads), order.take(heads + n_repeats - 1)
+        for head, size in zip(*runs(rows.take(firsts))):
+            part = slice(head, head + size)
+            own, repeats = firsts[part], (positions[lasts[part]], n_repeats[part])
+            outside = self._entries_outside(self._root(anchors[rows[own[0]]]), slots[own])
+            yield True, rows[own], positions[own], repeats, *outside
+
+    def _entries_outside(self, root: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of one of these slots, by number, and an entry of it whose text has another root.
 
-        Where the group fills most of a slot, the others are moved to its end and counted. Groups
-        only grow, so the group's next member need not look at the rest.
+        Where the group fills most of a slot, its entries are moved to the start and counted. Groups
+        only grow, so the group's next member need only look at the rest.
         """
-        insiders = self._insiders[starts]
-        is_known = (insiders >= 0) & (self._roots(insiders) == root)
-        n_open = np.where(is_known, self._n_outside[starts], counts)
-        slots, found = _ranges(starts + counts - n_open, n_open)
+        starts, ends = self._bounds.take(slots), self._bounds[1:].take(slots)
+        is_known = self._roots(self._owners.take(starts)) == root
+        n_open = ends - starts - self._n_inside.take(slots) * is_known
+        numbers, found = _ranges(ends - n_open, n_open)
         is_outside = self._roots(self._owners.take(found)) != root
-        n_outside = np.bincount(slots[is_outside], minlength=len(starts))
-        shrunk = (n_outside < n_open) & (2 * n_outside < counts)
-        moved = np.flatnonzero(shrunk.take(slots))
-        order = np.argsort(2 * slots[moved] + is_outside[moved], kind="stable")
-        self._entries[:, found[moved]] = self._entries[:, found[moved[order]]]
-        is_outside[moved] = is_outside[moved[order]]
-        self._insiders[starts[shrunk]], self._n_outside[starts[shrunk]] = root, n_outside[shrunk]
-        return slots[is_outside], found[is_outside]
+        n_outside = np.bincount(numbers[is_outside], minlength=len(slots))
+        shrunk = (n_outside < n_open) & (2 * n_outside < ends - starts)
+        moved = np.flatnonzero(shrunk.take(numbers))
+        order = moved[np.argsort(2 * numbers[moved] + is_outside[moved], kind="stable")]
+        for column in (self._owners, self._reach, self._n_equal):
+            column[found[moved]] = column.take(found[order], axis=0)
+        is_outside[moved] = is_outside[order]
+        self._n_inside[slots[shrunk]] = (ends - starts - n_outside)[shrunk]
+        return numbers[is_outside], found[is_outside]
 
     def _windows(
         self, texts: list[str], lengths: np.ndarray, chosen: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """By batch and width, the text, position and key of each window that may be filed."""
-        for batch in _batches(lengths[chosen]):
+    ) -> Iterator[tuple[np.ndarray, list]]:
+        """By sweep and width: the texts of the sweep, and their `_filed_windows`."""
+        # Short texts may have more matches per character, so fewer of them share a sweep.
+        loads = np.maximum(lengths[chosen], _CROWDED_SLOT**2 // _MAX_WIDTH)
+        for batch in _batches(loads, _SWEEP_CHARS):
             rows, sizes = chosen[batch], lengths[chosen[batch]]
-            packed = _packed_windows("".join([texts[row] for row in rows.tolist()]))
-            zone_sizes = np.diff(-(np.outer(-sizes, np.arange(_N_ZONES + 1)) // _N_ZONES))
-            zones = np.tile(_ZONE_HASHES, len(rows)).repeat(zone_sizes.ravel())
-            bounds = offsets_of(sizes)
+            parts = _parts(_packed_windows([texts[row] for row in rows.tolist()], sizes))
             # Only the indexed texts of a length within reach say which widths are needed.
             first = np.searchsorted(self._lengths, sizes.min())
             last = np.searchsorted(self._shortest, sizes.max(), "right")
             for width, members in self._members_by_width.items():
                 if np.searchsorted(members, first) >= np.searchsorted(members, last):
                     continue
-                keys = _keys(_hashes(packed, width), zones)
-                marks = _MARKS.take(keys & 255)
-                hits = np.flatnonzero(self._marks.take(keys >> self._slot_shift) & marks == marks)
-                if len(hits):
-                    n_hits = np.diff(hits.searchsorted(bounds))
-                    yield rows.repeat(n_hits), hits - bounds[:-1].repeat(n_hits), keys.take(hits)
+                keys = [_keys(part, width, self._key_bits).astype(np.int32) for part in parts]
+                if zones := list(self._filed_windows(np.concatenate(keys), rows, sizes)):
+                    yield rows, zones
+
+    def _filed_windows(
+        self, keys: np.ndarray, rows: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Zone by zone, the text, position and slot of each window whose key is filed there."""
+        borders = -(np.outer(np.arange(_N_ZONES + 1), -sizes) // _N_ZONES)
+        # Texts of one length are the rows of a table, of which a zone is some columns.
+        heads, _ = runs(sizes)
+        tables = np.split(keys, offsets_of(sizes)[heads[1:]])
+        tables = [table.reshape(-1, max(1, size)) for table, size in zip(tables, sizes[heads])]
+        for zone, (starts, ends) in enumerate(pairwise(borders)):
+            columns = zip(tables, starts[heads].tolist(), ends[heads].tolist())
+            in_zone = np.concatenate([table[:, start:end] for table, start, end in columns], None)
+            hits, slots = self._slots(zone, in_zone)
+            if len(hits):
+                numbers = np.arange(len(rows)).repeat(ends - starts).take(hits)
+                positions = hits + (ends - (ends - starts).cumsum()).take(numbers)
+                yield rows.take(numbers), positions.astype(np.int32), slots
+
+    def _slots(self, zone: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of `keys`, by number, that are filed in this zone, and their ascending slots."""
+        marks = self._marks[zone]
+        is_filed = marks.view(np.uint8).take(keys >> 3) >> (keys.astype(np.uint8) & 7) & 1
+        hits = np.flatnonzero(is_filed.view(bool))
+        hits = np.sort(keys.take(hits).astype(np.int64) << 32 | hits)
+        words, bits = hits >> 38, (hits >> 32 & 63).view(np.uint64)
+        n_from_here = np.bitwise_count(marks.take(words) >> bits)
+        return hits & 0xFFFFFFFF, self._slot_ends[zone].take(words) - n_from_here
 
 
 def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
@@ -411,10 +447,15 @@ def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
-def _packed_windows(text: str) -> np.ndarray:
+def _packed_windows(texts: list[str], lengths: np.ndarray | list[int]) -> np.ndarray:
     """For each position, the low bytes of the `_MAX_WIDTH` characters from there, as an integer."""
-    low_bytes = code_points(text + "\0" * _MAX_WIDTH).astype(np.uint8)
-    return np.ndarray(len(text), "<u8", low_bytes, strides=1)
+    joined = chain(("".join(texts[batch]) for batch in _batches(lengths)), ["\0" * _MAX_WIDTH])
+    low_bytes = np.concatenate([code_points(text).astype(np.uint8) for text in joined])
+    return np.ndarray(len(low_bytes) - _MAX_WIDTH, "<u8", low_bytes, strides=1)
+
+
+def _parts(values: np.ndarray) -> list[np.ndarray]:
+    return [values[start : start + _BATCH_LOAD] for start in range(0, len(values), _BATCH_LOAD)]
 
 
 def _hashes(packed: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
@@ -422,32 +463,62 @@ def _hashes(packed: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
     return packed * (np.uint64(0x9E3779B97F4A7C15) << np.uint64(64 - 8 * widths))
 
 
-def _keys(hashes: np.ndarray, zone_hashes: np.ndarray) -> np.ndarray:
-    return ((hashes + zone_hashes) >> (64 - _KEY_BITS)).view(np.int64)
+def _keys(packed: np.ndarray, widths: np.ndarray | int, n_bits: int) -> np.ndarray:
+    hashes = _hashes(packed, widths)
+    hashes >>= 64 - n_bits
+    return hashes.view(np.int64)
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each number in ranges with these starts and lengths: its range, and the number."""
-    bounds = offsets_of(counts)
-    ranges = np.bincount(bounds[1:], minlength=1)[:-1].cumsum()
-    return ranges, (starts - bounds[:-1]).take(ranges) + np.arange(len(ranges))
+def _cheapest_places(
+    costs: np.ndarray, lengths: np.ndarray, n_pieces: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
+    """Where the pieces of texts laid end to end start, so that none overlap and they cost little.
+
+    Each run of pieces gets its share of the text, and the cheapest places within it. A piece's
+    shift is the room that its run leaves unused before it, so shifts never fall along a run.
+    """
+    n_runs = -(-n_pieces // _RUN_PIECES)
+    rows, numbers = expand(n_runs)
+    cuts = np.stack([numbers, numbers + 1]) * n_pieces[rows] // n_runs[rows]
+    starts, ends = offsets_of(lengths)[rows] + cuts * lengths[rows] // n_pieces[rows]
+    sizes, widths = cuts[1] - cuts[0], widths[rows]
+    pieces = np.arange(sizes.max())[:, None]
+    places = starts + np.minimum(pieces, sizes - 1) * widths
+    stretches = sliding_window_view(np.append(costs, np.zeros(_N_SHIFTS, np.uint8)), _N_SHIFTS)
+
+    # By piece, largest shift and run: the least cost so far, with that piece's shift below it.
+    tables, totals = [], np.uint16(0)
+    for unshifted in places:
+        best = stretches[unshifted].T.astype(np.uint16, order="C") * _N_SHIFTS + totals
+        best += np.arange(_N_SHIFTS, dtype=np.uint16)[:, None]
+        for before, row in pairwise(best):
+            np.minimum(before, row, out=row)
+        tables.append(best)
+        totals = best & ~np.uint16(_N_SHIFTS - 1)
+    shifts = np.minimum(ends - starts - sizes * widths, _N_SHIFTS - 1)
+    for piece in reversed(range(len(places))):
+        chosen = tables[piece].take(shifts * len(rows) + np.arange(len(rows))) & _N_SHIFTS - 1
+        shifts = np.where(piece < sizes, chosen, shifts)
+        places[piece] += shifts
+    return places.T[(pieces < sizes).T]
 
 
-def _rough_counts(values: np.ndarray) -> np.ndarray:
-    """For each value, a number that is no less than how often it occurs. This needs no sort."""
-    buckets = values & 2 ** len(values).bit_length() - 1
-    return np.bincount(buckets).take(buckets)
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each number in ranges with these starts and lengths: its range, and the number."""
+    ranges = np.arange(len(counts)).repeat(counts)
+    return ranges, (starts + counts - counts.cumsum()).take(ranges) + np.arange(len(ranges))
 
 
-def _batches(loads: np.ndarray) -> list[slice]:
-    """Slices with a load of about `_BATCH_LOAD` each, or of one larger item."""
-    starts, _ = runs(offsets_of(loads)[:-1] // _BATCH_LOAD)
-    return [slice(*ends) for ends in pairwise([*starts.tolist(), len(loads)])]
+def _batches(loads: np.ndarray, size: int = _BATCH_LOAD) -> list[slice]:
+    """Slices with a load of about `size` each, or of one larger item."""
+    before = offsets_of(loads)
+    cuts = before.searchsorted(np.arange(size, before[-1], size))
+    return [slice(*ends) for ends in pairwise(sorted({0, *cuts.tolist(), len(loads)}))]
 
 
 def _gram_bits(text: str, n_bits: int) -> int:
     """The set of a text's grams, by hashes of `n_bits` bits. Each repeat counts as a new gram."""
-    grams = _hashes(_packed_windows(text)[: 1 - _GRAM_CHARS], _GRAM_CHARS)
+    grams = _hashes(_packed_windows([text], [len(text)])[: 1 - _GRAM_CHARS], _GRAM_CHARS)
     grams = np.sort((grams >> (64 - n_bits)).view(np.int64))
     repeats = np.arange(len(grams)) - grams.searchsorted(grams)
     is_present = np.zeros(2**n_bits, bool)

@@ -245,3 +245,39 @@ def test_pieces_are_found_however_far_the_allowed_edits_move_them(n_words):
             lost = range(first, first + step * allowed, step)
             copy = "".join(char for at, char in enumerate(line) if at not in lost)
             assert list(PieceIndex([line], 0.9).links_from([copy])) == [(0, 0)]
+
+
+def test_pieces_are_placed_around_common_wording(matched_pieces):
+    draw = random.Random(0)
+    # Made-up lines in which every other stretch of eight characters is the same word.
+    forms = [
+        "".join("chapters" + "".join(draw.choices("abcdefghijklmnop", k=8)) for _ in range(20))
+        for _ in range(400)
+    ]
+    assert not list(PieceIndex(forms, 0.9).inner_links())
+    assert sum(matched_pieces) < sum(map(len, forms))
+
+
+@pytest.mark.parametrize("stride", [1, 7, 512])
+@settings(deadline=None)
+@given(short_texts, short_texts, short_texts)
+def test_a_bounded_distance_is_exact_up_to_its_bound(stride, start, shared, end):
+    left, right = start + shared, shared + end
+    distance = brute_force.edit_distance(left, right)
+    with patch("gridmargin.llm.edit_distance._LONG_STRIDE", stride):
+        for at_most in {0, distance // 2, max(0, distance - 1), distance, distance + 1}:
+            assert edit_distance(left, right, at_most) == min(distance, at_most + 1)
+
+
+@pytest.mark.parametrize("sweep_chars", [1, 3_000])
+def test_links_do_not_depend_on_sweeps_or_on_colliding_keys(monkeypatch, sweep_chars):
+    monkeypatch.setattr(piece_index, "_SWEEP_CHARS", sweep_chars)
+    monkeypatch.setattr(piece_index, "_MAX_KEY_BITS", 6)
+    originals = [prose(seed, 2 + seed) for seed in range(60)]
+    # The replaced words are made up for the test.
+    copies = [with_other_words(line, seed, 1 + seed // 12) for seed, line in enumerate(originals)]
+    forms = sorted(sorted({*originals, *copies}), key=len)
+    links = {(forms[a], forms[b]) for a, b in PieceIndex(forms, 0.9).inner_links()}
+    expected = brute_force.smallest_reachable(forms, lambda a, b: are_similar(a, b, 0.9))
+    assert brute_force.smallest_reachable(forms, lambda *pair: pair in links) == expected
+    assert 10 < len(links) < 60
