constraint_registry: parse names after counting them

Symptom: Building the register took 1,013 CPU seconds a GB, nearly all of it in the two scans.
Evidence: Spark moved the filters for blank and forecast names below the grouping, so 6.9 million names went through lower-casing and a regex; the scans took 53 and 11 of 65 JVM seconds.
Fix: Apply both filters to the counted spellings, which the job stores anyway. Null names are still dropped at the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1236 -> 272 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 92 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 6821 -> 601 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.62 GB, longest task 102 -> 6 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 954 -> 265 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 81 -> 7 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -37,7 +37,8 @@ def build_registry(
     )
     results = ResultFolder(constraints.sparkSession, output)
     with temporary_copies(constraints.sparkSession):
-        uses = materialize(_uses(constraints, exports, link))
+        # Filtering any earlier makes Spark move the filter to the scan and parse every row's name.
+        uses = materialize(_uses(constraints, exports, link)).where(_names_a_constraint(link))
         results.write("spellings", uses.select(NAME, "name_key").distinct())
         return results.write("registry", _registry(uses))
 
@@ -53,11 +54,16 @@ def _uses(constraints: DataFrame, exports: DataFrame, link: Interconnector) -> D
     exported = (
         exports.groupBy(F.col("critical_branch_name").alias(NAME))
         .agg(F.count("*").alias("n_rows"), F.lit(True).alias("is_export"))
-        .where(trimmed(NAME) != link.forecast_name)
         .withColumn("named_zone", first_whole_word(NAME, link.zones))
     )
     keyed = union_all([published, exported]).withColumn("name_key", name_key(NAME))
-    return keyed.where(F.col("name_key") != "")
+    return keyed.where(F.isnotnull(NAME))
+
+
+def _names_a_constraint(link: Interconnector) -> Column:
+    """False for a name without words, and for the forecast rows of the exports."""
+    is_forecast = F.col("is_export") & (trimmed(NAME) == link.forecast_name)
+    return (F.col("name_key") != "") & ~is_forecast
 
 
 def _registry(uses: DataFrame) -> DataFrame:

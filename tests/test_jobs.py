@@ -21,6 +21,7 @@ from gridmargin.jobs.assessments import (
 from gridmargin.jobs.backfill import ScoreHistory
 from gridmargin.jobs.current_prices import PriceStore
 from gridmargin.jobs.loading import load_with_further_columns
+from gridmargin.jobs.registry import build_registry
 from gridmargin.jobs.restatements import ReportArchive
 from gridmargin.jobs.revisions import ConstraintStore, ScoreStore
 from gridmargin.jobs.validation import validate_constraints, validate_prices
@@ -34,6 +35,7 @@ from gridmargin.sources.delimited import TextFiles
 from gridmargin.sources.links import LINK_FORMAT
 from gridmargin.sources.prices import PRICE_FORMAT, read_prices
 from gridmargin.storage.results import ResultFolder
+from tests.builders import frame, hour
 from tests.comparison import assert_same_rows, run_sql, select, tuples_of
 from tests.deliveries import write_deliveries, write_lines
 from tests.stops import stopped_before
@@ -323,6 +325,28 @@ def test_the_register_maps_every_spelling(spark, tables, output):
     assert tuples_of(spellings) == tuples_of(registry, "name_key", "n_spellings")
 
 
+def test_the_register_leaves_out_only_blank_names_and_exported_forecasts(spark, output):
+    blanks = [None, "", " _/\xa0"]
+    constraints = frame(
+        spark,
+        "cnec_name string, bidding_zone_from string, tso string, date_time_utc timestamp",
+        [
+            *[("L1_DK2", "DE", "A", hour(1))] * 2,
+            *[("l1 dk2", zone, None, hour(2)) for zone in ("DK1", " DK1", "DK1\t")],
+            ("DK1_GB_EXP", None, None, None),
+            *[(name, "DK1", "A", hour(0)) for name in blanks],
+        ],
+    )
+    names = ["L1 DK2", "L1 DK2", "L1_DK2", "DK1_GB_EXP", "\xa0DK1_GB_EXP ", *blanks]
+    exports = frame(spark, "critical_branch_name string", [(name,) for name in names])
+    assert tuples_of(build_registry(constraints, exports, output)) == [
+        ("dk1 gb exp", "DK1_GB_EXP", 1, None, None, None, None, 1, 0, 0, 0),
+        ("l1 dk2", "L1_DK2", 3, "DK1", "A", hour(1), hour(2), 5, 3, 1, 2),
+    ]
+    spellings = ResultFolder(spark, output).read("spellings")
+    assert dict(tuples_of(spellings)).keys() == {"DK1_GB_EXP", "L1 DK2", "L1_DK2", "l1 dk2"}
+
+
 def test_further_values_of_real_folders(spark, tables, tmp_path, output):
     formats = {"spot_file_lines": PRICE_FORMAT, "link_file_lines": LINK_FORMAT}
     real = [

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from gridmargin.jobs import registry
 from gridmargin.operators import reports, scoring
 from gridmargin.operators.link import counted_pairs
 from gridmargin.operators.margins import credit_non_binding, scoped_margins
 from gridmargin.plans.catalog import QUERIES
 from gridmargin.plans.tables import Tables
 from gridmargin.sources.links import LINK_FORMAT, read_link_exports
+from gridmargin.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -87,6 +89,21 @@ def test_real_files_are_not_parsed_again_by_later_filters(spark, tmp_path, plan_
     assert not any("RLIKE" in condition for condition in filters)
 
 
+def test_the_register_parses_names_only_after_counting_them(tables, plan_of, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(registry, "materialize", recording)
+    registry.build_registry(tables.constraints, tables.link_exports)
+    (counting,) = plans
+    filters = re.findall(r"Condition : (.*)", counting)
+    assert not any(re.search("regexp|lower|trim", condition) for condition in filters)
+    assert counting.count("Location: ") == 2
+
+
 def test_a_top_five_is_limited_before_its_shuffle(spark, small_data, plan_of):
     plan = plan_of(QUERIES["shadow_price_ranking"](spark, small_data))
     assert re.search(r"row_number\(\), 6, Partial", plan)
