load_other_time_layouts: test each layout with one match

Symptom: Reading 1.5 million price rows with four time layouts took 64 CPU seconds, 51 of them JVM time in the stage that parses the times.
Evidence: Each layout trimmed the text again for every field and cast it to see whether the date was real, and did so once more for the layout number. The generated method had 21,896 bytes, above the 8,000 that the JVM compiles.
Fix: One pattern per layout decides whether the text is a real date and time. Only the first layout that fits is rearranged and cast, and the method shrinks to 7,559 bytes. Reading without layouts has the same plan as before.
Effect: at 1 GB of input CPU 878 -> 484 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 59 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4852 -> 1803 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 242 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1011 -> 407 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 65 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,7 +5,7 @@ epoch instead, so a result is the same in every session.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,17 @@ _LAYOUT_FIELD = re.compile(
     "(?P<year>YYYY|yyyy)|(?P<month>MM)|(?P<day>DD|dd)|(?P<hour>hh|HH)|(?P<minute>mm)|(?P<second>ss)"
 )
 
+# What those fields hold in a real date and time. The cast could tell too, but it is slower than a
+# match, and builds an exception for each text that it refuses.
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_REAL_DATES = (
+    {"year": r"\d{4}", "month": "0[1-9]|1[0-2]", "day": r"0[1-9]|1\d|2[0-8]"},
+    {"year": r"\d{4}", "month": "0[13-9]|1[0-2]", "day": "29|30"},
+    {"year": r"\d{4}", "month": "0[13578]|1[02]", "day": "31"},
+    {"year": _LEAP_YEAR, "month": "02", "day": "29"},
+)
+_REAL_TIME_OF_DAY = {"hour": r"[01]\d|2[0-3]", "minute": r"[0-5]\d", "second": r"[0-5]\d"}
+
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A naive `moment` is taken as UTC."""
@@ -63,29 +74,44 @@ def parse_time(text: Column, layouts: Sequence[str] = ()) -> Column:
         .when(ends_with(_OFFSET), F.overlay(bare, F.lit(":00"), len("YYYY-MM-DD HH:MM") + 1, 0))
         .when(ends_with(""), F.concat(bare, F.lit(":00Z")))
     )
-    others = [_parse_layout(bare, layout) for layout in layouts]
-    unusual = F.coalesce(complete.try_cast("timestamp"), *others)
-    return F.when(text.rlike(_PLAIN_TIME), _parse_plain_time(text)).otherwise(unusual)
+    is_plain = text.rlike(_PLAIN_TIME)
+    usual = F.when(is_plain, _parse_plain_time(text)).otherwise(complete.try_cast("timestamp"))
+    return F.coalesce(usual, F.when(~is_plain, _parse_layout(text, layouts))) if layouts else usual
 
 
 def time_layout_number(text: Column, layouts: Sequence[str]) -> Column:
     """Which layout `parse_time` reads the text by: 0 for the usual forms, null for none."""
-    bare = F.btrim(text, F.lit(WHITE_SPACE))
-    readings = [parse_time(text), *(_parse_layout(bare, layout) for layout in layouts)]
-    return F.coalesce(*(F.when(F.isnotnull(time), number) for number, time in enumerate(readings)))
+    readable = [F.isnotnull(parse_time(text)), *(_fits(text, layout) for layout in layouts)]
+    return F.coalesce(*(F.when(is_read, number) for number, is_read in enumerate(readable)))
+
+
+def _parse_layout(text: Column, layouts: Sequence[str]) -> Column:
+    """The instant by the first of `layouts` that the text fits, else null."""
+    plain = (F.when(_fits(text, layout), _as_plain_time(text, layout)) for layout in layouts)
+    return F.coalesce(*plain).try_cast("timestamp")
 
 
-def _parse_layout(bare: Column, layout: str) -> Column:
+def _fits(text: Column, layout: str) -> Column:
+    """Whether the whole trimmed text is a real date and time in the layout."""
+    choice = "|".join(_layout_pattern(layout, date | _REAL_TIME_OF_DAY) for date in _REAL_DATES)
+    return F.btrim(text, F.lit(WHITE_SPACE)).rlike(rf"\A(?:{choice})\z")
+
+
+def _layout_pattern(layout: str, values: Mapping[str, str]) -> str:
     """Fields are zero-padded and hours run to 23. Those of the time of day may be left out."""
-    found = list(_LAYOUT_FIELD.finditer(layout))
-    fields = {each.lastgroup: F.substring(bare, each.start() + 1, len(each[0])) for each in found}
-    if len(fields) < len(found) or not {"year", "month", "day"} <= fields.keys():
+    names = [field.lastgroup for field in _LAYOUT_FIELD.finditer(layout)]
+    if len(set(names)) < len(names) or not {"year", "month", "day"} <= set(names):
         raise ValueError(f"a time layout needs YYYY, MM and DD, and no field twice: {layout!r}")
-    shape = _LAYOUT_FIELD.sub(lambda field: r"\d" * len(field[0]), re.escape(layout))
-    parts = [fields.get(name, F.lit("00")) for name in _LAYOUT_FIELD.groupindex]
-    plain = F.concat_ws(" ", F.concat_ws("-", *parts[:3]), F.concat_ws(":", *parts[3:]))
-    fits = bare.rlike(rf"\A{shape}\z") & plain.rlike(_PLAIN_TIME)
-    return F.when(fits, F.concat(plain, F.lit("Z")).try_cast("timestamp"))
+    return _LAYOUT_FIELD.sub(lambda field: f"(?:{values[field.lastgroup]})", re.escape(layout))
+
+
+def _as_plain_time(text: Column, layout: str) -> Column:
+    """Text that fits the layout, as `YYYY-MM-DD hh:mm:ssZ`."""
+    shape = _LAYOUT_FIELD.sub(lambda field: "(" + r"\d" * len(field[0]) + ")", re.escape(layout))
+    fields = enumerate(_LAYOUT_FIELD.finditer(layout), start=1)
+    groups = {field.lastgroup: f"${number}" for number, field in fields}
+    parts = (groups.get(name, "00") for name in _LAYOUT_FIELD.groupindex)
+    return F.regexp_replace(text, rf"\A\D*{shape}\D*", "{}-{}-{} {}:{}:{}Z".format(*parts))
 
 
 def _parse_plain_time(text: Column) -> Column:

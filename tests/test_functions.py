@@ -1,6 +1,7 @@
 """Column expressions. The malformed times and numbers are made up for the tests."""
 
 import math
+from calendar import monthrange
 from datetime import UTC, date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -62,6 +63,41 @@ def test_further_time_formats(spark):
     assert parsed == expected
 
 
+def assert_read_by_layouts(spark, layouts, cases):
+    numbers = {text: number for text, number, _ in cases}
+    instants = {text: instant for text, _, instant in cases}
+    assert applied(spark, lambda text: times.time_layout_number(text, layouts), numbers) == numbers
+    assert applied(spark, lambda text: times.parse_time(text, layouts), instants) == instants
+
+
+def test_a_layout_reads_exactly_the_days_of_the_calendar(spark):
+    def case(year, month, day):
+        text = f"{day:02}.{month:02}.{year}"
+        is_real = 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+        return (text, 1, datetime(year, month, day)) if is_real else (text, None, None)
+
+    cases = [case(2024, month, day) for month in range(14) for day in range(33)]
+    cases += [case(year, 2, 29) for year in range(1600, 2401)]
+    assert_read_by_layouts(spark, ["DD.MM.YYYY"], cases)
+
+
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_layouts_on_odd_text(spark):
+    layouts = ["YYYY MM DD hh", "YYYY hh DD MM", "($) ssmmhh YYYYMMDD00", "YYYY-DD-MM hh:mm"]
+    cases = [
+        ("\u3000 2025 02 28 03\n", 1, datetime(2025, 2, 28, 3)),
+        ("2025 02 29 03", 2, datetime(2025, 3, 29, 2)),
+        ("\t($) 595823 2025123100", 3, datetime(2025, 12, 31, 23, 58, 59)),
+        ("2025-12-01 00:00", 0, datetime(2025, 12, 1)),
+        ("2025-13-01 00:00", 4, datetime(2025, 1, 13)),
+    ]
+    unreadable = [
+        *("2025 02 28 24", "($) 605823 2025123100", "($) 596023 2025123100", "٢٠٢٥ 02 28 03"),
+        *("x2025 02 28 03", "2025 02 28 03x", "2025 02 28 030", "2025 2 28 03", " ", "", None),
+    ]
+    assert_read_by_layouts(spark, layouts, cases + [(text, None, None) for text in unreadable])
+
+
 @batches
 @given(
     st.lists(

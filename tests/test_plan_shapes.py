@@ -8,6 +8,7 @@ from gridmargin.jobs import registry
 from gridmargin.operators import reports, scoring
 from gridmargin.operators.link import counted_pairs
 from gridmargin.operators.margins import credit_non_binding, scoped_margins
+from gridmargin.operators.prices import time_readings
 from gridmargin.plans.catalog import QUERIES
 from gridmargin.plans.tables import Tables
 from gridmargin.sources.links import LINK_FORMAT, read_link_exports
@@ -104,6 +105,14 @@ def test_the_register_parses_names_only_after_counting_them(tables, plan_of, mon
     assert counting.count("Location: ") == 2
 
 
+def test_reading_several_time_layouts_stays_small_enough_to_compile(tables, capsys):
+    layouts = ["DD.MM.YYYY hh:mm:ss", "MM/DD/YYYY hh:mm", "DD/MM/YYYY hh:mm", "YYYYMMDDhhmm"]
+    time_readings(tables.delivered_prices, layouts).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets a method of more bytes than this.
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_a_top_five_is_limited_before_its_shuffle(spark, small_data, plan_of):
     plan = plan_of(QUERIES["shadow_price_ranking"](spark, small_data))
     assert re.search(r"row_number\(\), 6, Partial", plan)
